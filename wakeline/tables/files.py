@@ -1,0 +1,88 @@
+"""The few file operations that jobs need besides Spark's readers and writers.
+
+They go through Hadoop's file system interface, so a path may lie wherever Spark can write.
+"""
+
+from __future__ import annotations
+
+import threading
+import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote
+
+from pyspark.sql import SparkSession
+
+_PUBLISHING = threading.Lock()
+
+
+def path_of_uri(uri: str) -> str:
+    """The path that Spark's readers take, for a file name as Spark reports it."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
+class Files:
+    """File operations under the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._configuration = spark._jsc.hadoopConfiguration()
+
+    def _locate(self, path: str):
+        location = self._path(path)
+        return location.getFileSystem(self._configuration), location
+
+    def qualified(self, path: str) -> str:
+        """``path`` with its scheme, and absolute."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, in order of name."""
+        system, location = self._locate(pattern)
+        return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+    def last_matching(self, pattern: str) -> str | None:
+        """The last of ``matching``, without fetching the others from the JVM."""
+        system, location = self._locate(pattern)
+        statuses = system.globStatus(location)
+        return statuses[-1].getPath().toString() if statuses else None
+
+    def larger_than(self, paths: Iterable[str], size: int) -> bool:
+        """Whether the files and folders together hold more than ``size`` bytes."""
+        for path in paths:
+            system, location = self._locate(path)
+            size -= system.getContentSummary(location).getLength()
+            if size < 0:
+                return True
+        return False
+
+    def read_text(self, path: str) -> str:
+        system, location = self._locate(path)
+        stream = system.open(location)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, path: str, text: str) -> bool:
+        """Make a complete file appear at ``path``. Returns False if there is one already."""
+        system, location = self._locate(path)
+        draft = self._path(location.getParent(), f"draft-{uuid.uuid4().hex}")
+        stream = system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        with _PUBLISHING:
+            return not system.exists(location) and system.rename(draft, location)
+
+    def make_folder(self, path: str) -> None:
+        system, location = self._locate(path)
+        system.mkdirs(location)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that is still free."""
+        system, location = self._locate(target)
+        system.mkdirs(location.getParent())
+        if system.exists(location) or not system.rename(self._path(source), location):
+            raise OSError(f"could not move {source} to {target}")
