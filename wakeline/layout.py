@@ -10,9 +10,10 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-# Operation codes of a captured change. Merges only ask whether it is a delete.
+# Operation codes of a captured change. Sources leave out the image of a row before its update.
 DELETE = 1
 INSERT = 2
+BEFORE_UPDATE = 3
 UPDATE = 4
 
 # The order of a change log. The operation comes last, so an insert follows the delete at its position.

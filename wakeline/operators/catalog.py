@@ -114,15 +114,14 @@ class Catalog:
             F.expr("sort_array(collect_list(struct(column_id, column_name, kind))) AS columns"),
             F.expr(f"{_names_in_order('key_ordinal, column_id', 'key_ordinal IS NOT NULL')} AS keys"),
         )
-        preferred = F.struct((F.col("schema_name") == DEFAULT_SCHEMA).alias("default"), "object_id", "is_tracked_by_cdc")
+        in_default = F.col("schema_name") == DEFAULT_SCHEMA
+        preferred = F.struct(in_default.alias("in_default"), "object_id", "schema_name", "is_tracked_by_cdc")
         names = self.tables.groupBy("table_name").agg(
             F.max(preferred).alias("chosen"),
             F.count("*").alias("namesakes"),
-            F.count_if(preferred["default"]).alias("defaults"),
-        )
-        chosen = names.selectExpr(
-            "table_name", "chosen.object_id", "chosen.is_tracked_by_cdc", "namesakes > 1 AND defaults != 1 AS ambiguous"
+            F.count_if(in_default).alias("defaults"),
         )
+        chosen = names.selectExpr("table_name", "chosen.*", "namesakes > 1 AND defaults != 1 AS ambiguous")
         return chosen.join(layouts, "object_id", "left")
 
 

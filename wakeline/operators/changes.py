@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.lsn import lsn_literal
-from wakeline.functions.names import quote_all
+from wakeline.functions.names import others, quote, quote_all
 from wakeline.functions.times import cut_to_millis, time_literal
 from wakeline.layout import CHANGED_AT, LOG_ORDER, MERGED_AT, OPERATION
 from wakeline.spec import TableSpec
@@ -34,11 +34,12 @@ def distinct_changes(log: DataFrame) -> DataFrame:
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The one greatest row of each key by the ``order`` columns, with nulls lowest.
 
-    Spark keeps only the best row of a key on each side of the shuffle, so a key with a billion
-    rows sends no more than one row from each map task.
+    It is an aggregation, not a window, so a key with a billion rows sends no more than one row
+    from each map task. The other columns break ties, which makes a retried task choose alike.
     """
-    newest_first = Window.partitionBy(*quote_all(keys)).orderBy(*map(F.desc, quote_all(order)))
-    return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
+    row = F.struct(*quote_all(order), *quote_all(others(rows.columns, *keys, *order)))
+    newest = rows.groupBy(*quote_all(keys)).agg(F.max(row).alias("_newest"))
+    return newest.selectExpr(*(quote(name) if name in keys else f"_newest.{quote(name)}" for name in rows.columns))
 
 
 def net_changes(log: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -38,6 +38,11 @@ def of_destination(destination: str) -> Column:
     return F.col("destination") == destination
 
 
+def destinations_of(control: DataFrame, database: str, table: str) -> DataFrame:
+    """Each ``destination`` that some control row names for a source table, active or not."""
+    return control.where(of_table(database, table)).select("destination").dropna().distinct()
+
+
 def least_position(control: DataFrame, scope: Column) -> bytes | None:
     """The least position of the active rows in ``scope``: reading from there misses nothing."""
     least = active(control).where(scope).agg(F.min("last_lsn_synced")).collect()[0][0]
@@ -49,7 +54,7 @@ def plan_runs(control: DataFrame) -> DataFrame:
 
     A single active row without a position asks for a full load. That holds even if it is locked,
     since a load can simply be done again. A single unlocked active row with a position allows an
-    incremental run. Anything else is refused: it is switched off, running, or ambiguous.
+    incremental run. Anything else is refused, and ``refusal`` says why.
     """
     unlocked = "active = 1 AND last_sync_end IS NOT NULL"
     counts = control.groupBy(*REPLICATION).agg(
@@ -62,6 +67,11 @@ def plan_runs(control: DataFrame) -> DataFrame:
                     WHEN active_rows = 1 AND unloaded_rows = 1 THEN '{FULL}'
                     WHEN unlocked_rows = 1 AND unlocked_lsn IS NOT NULL THEN '{INCREMENTAL}'
                     ELSE '{REJECT}' END"""
+    refusal = f"""CASE WHEN mode != '{REJECT}' THEN NULL
+                       WHEN destination IS NULL THEN 'no_destination'
+                       WHEN active_rows = 0 THEN 'inactive'
+                       WHEN active_rows > 1 THEN 'ambiguous'
+                       ELSE 'locked' END"""
     return counts.withColumn("mode", F.expr(mode)).selectExpr(
         *REPLICATION,
         "active_rows",
@@ -70,6 +80,7 @@ def plan_runs(control: DataFrame) -> DataFrame:
         f"if(mode = '{INCREMENTAL}', unlocked_lsn, NULL) AS from_lsn",
         f"""CASE mode WHEN '{FULL}' THEN destination
                       WHEN '{INCREMENTAL}' THEN destination || '{LANDING_SUFFIX}' END AS write_table""",
+        f"{refusal} AS refusal",
     )
 
 
@@ -80,6 +91,12 @@ def acquire(control: DataFrame, now: datetime, scope: Column | None = None, take
     return _update(control, "acquired", _runnable(state, scope), changes)
 
 
+def advance(control: DataFrame, lsn: Column, now: datetime, scope: Column | None = None) -> DataFrame:
+    """Move the locked active rows in ``scope`` on to ``lsn`` and keep them locked, flagged as ``advanced``."""
+    changes = {"last_lsn_synced": lsn, "last_sync_start": time_literal(now)}
+    return _update(control, "advanced", _runnable("last_sync_end IS NULL", scope), changes)
+
+
 def release(control: DataFrame, lsn: Column, now: datetime, scope: Column | None = None) -> DataFrame:
     """Unlock the locked active rows in ``scope`` at the position ``lsn``, flagged as ``released``."""
     changes = {"last_lsn_synced": lsn, "last_sync_end": time_literal(now)}
@@ -101,13 +118,14 @@ def new_replications(tables: DataFrame, control: DataFrame, database: str, proje
     """A control row for each captured table that has none, ready for its first load."""
     registered = control.where(F.col("database_name") == database).select("table_name").distinct()
     captured = tables.where("is_tracked_by_cdc").select("table_name").distinct()
-    values = {
-        "database_name": F.lit(database),
-        "table_name": F.col("table_name"),
-        "destination": F.concat(F.lit(f"{project}.{dataset}."), "table_name"),
-        "active": F.lit(1),
-    }
-    return captured.join(registered, "table_name", "left_anti").select(
+    names = {"database_name": F.lit(database), "destination": F.concat(F.lit(f"{project}.{dataset}."), "table_name")}
+    return unloaded_rows(captured.join(registered, "table_name", "left_anti").withColumns(names))
+
+
+def unloaded_rows(replications: DataFrame) -> DataFrame:
+    """An active control row for each named replication, without a position or a past run."""
+    values = {"active": F.lit(1), **{name: F.col(name) for name in REPLICATION}}
+    return replications.select(
         *(values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in CONTROL_SCHEMA)
     )
 

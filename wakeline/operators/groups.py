@@ -19,18 +19,14 @@ from wakeline.layout import CHANGED_AT
 from wakeline.operators.changes import dated
 from wakeline.operators.joins import attach
 from wakeline.runtime import materialize
+from wakeline.settings import TASK_LINKS
 
-# The most links that one task takes on. Busier hours are shrunk by joins until they have no more.
-TASK_LINKS = 1_000_000
 
-
-def transaction_groups(
-    log: DataFrame, commits: DataFrame, keys: Sequence[str], task_links: int = TASK_LINKS
-) -> DataFrame:
+def transaction_groups(log: DataFrame, commits: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each dated transaction with its hour, the least position in its group and the group's size."""
     changes = dated(log.select("start_lsn", F.struct(*quote_all(keys)).alias("key")), commits)
     links = changes.select(cut_to_hour(CHANGED_AT).alias("hour_start"), F.col("start_lsn").alias("node"), "key")
-    groups = _components(materialize(links.distinct(), "links"), task_links)
+    groups = _components(materialize(links.distinct(), "links"), TASK_LINKS.of(log.sparkSession))
     return groups.selectExpr("node AS start_lsn", "hour_start", "least AS group_lsn", "size AS group_size")
 
 

@@ -11,24 +11,19 @@ from wakeline.functions.names import column, quote, quote_all
 from wakeline.layout import DELETE, INSERT, LOG_ORDER, UPDATE
 from wakeline.operators.changes import net_changes, with_commit_time
 from wakeline.operators.merge import without_keys
-from wakeline.operators.sequence import Scan, hot_keys, scan_all, scan_keys
+from wakeline.operators.sequence import Scan, scan_all, scan_keys
 
 
-def number_versions(
-    changes: DataFrame, keys: Sequence[str], following: Mapping[str, Column], hot: Sequence[int] | None = None
-) -> DataFrame:
-    """Each distinct change with its ``version`` and the ``following`` values of the key's next change.
-
-    Every insert and update starts a version. A delete only ends one, and keeps that one's number.
-    """
-    scan = Scan(following=following, running={"version": F.expr(f"int(operation != {DELETE})")})
-    return scan_keys(changes, keys, LOG_ORDER, scan, hot)
+def starts_version() -> Column:
+    """1 for an insert or an update. A delete only ends a version, and counts 0."""
+    return F.expr(f"bigint(operation != {DELETE})")
 
 
 def row_versions(log: DataFrame, commits: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Every version of every row, valid from its commit to that of the key's next change."""
     timed = with_commit_time(log.select(*LOG_ORDER, *quote_all([*keys, *values])), commits, "valid_from")
-    versions = number_versions(timed, keys, {"_next": F.struct("valid_from")}, hot_keys(log, keys))
+    scan = Scan(following={"_next": F.struct("valid_from")}, running={"version": starts_version()})
+    versions = scan_keys(timed, keys, LOG_ORDER, scan, like=log)
     return versions.where(f"operation != {DELETE}").selectExpr(
         *quote_all(keys),
         "version",

@@ -102,9 +102,9 @@ def last_merged(landing: DataFrame, keys: Sequence[str]) -> DataFrame:
     return newest_per_key(merged(landing), keys, [MERGED_AT, *landing_order(landing, keys)])
 
 
-def compact(landing: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each distinct pending row and each key's last merged row: all that later merges and checks need."""
-    return pending(landing).distinct().unionByName(last_merged(landing, keys))
+def compact(landing: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Each distinct pending row, and each key's last merged row: all that later merges and checks need."""
+    return pending(landing).distinct(), last_merged(landing, keys)
 
 
 def ghost_keys(replica: DataFrame, landing: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wakeline.functions.names import column, others, quote, quote_all
@@ -33,9 +33,16 @@ class MergeRule(Enum):
 
 
 def merge(
-    replica: DataFrame, changes: DataFrame, keys: Sequence[str], rule: MergeRule = MergeRule.REPLACE
+    replica: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    rule: MergeRule = MergeRule.REPLACE,
+    inserts: Observation | None = None,
 ) -> DataFrame:
-    """The replica after ``changes``, which hold an operation and the replica's columns, once per key."""
+    """The replica after ``changes``, which hold an operation and the replica's columns, once per key.
+
+    ``inserts`` is told the ``change_counts`` of the changes that are written as new rows.
+    """
     if not keys:
         raise ValueError("changes cannot be merged without a key")
     columns = quote_all(replica.columns)
@@ -46,9 +53,16 @@ def merge(
         kept, added = _update_matched(replica, changes, keys), _unmatched(changes, replica, keys)
         if rule is MergeRule.GUARDED:
             added = added.where(f"{OPERATION} IS DISTINCT FROM {DELETE}")
+    if inserts is not None:
+        added = added.observe(inserts, *change_counts())
     return kept.select(*columns).union(added.select(*columns))
 
 
+def change_counts() -> tuple[Column, Column]:
+    """Aggregates that count ``changes``, and the ``deletes`` among them."""
+    return F.expr("count(*) AS changes"), F.expr(f"count_if({OPERATION} = {DELETE}) AS deletes")
+
+
 def merge_actions(replica: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``changes`` with the number of replica rows that each matches, and what a literal merge does."""
     matched = changes.join(rows_per_key(replica, changes, keys, "matched_rows"), list(keys), "left")
@@ -61,12 +75,12 @@ def merge_actions(replica: DataFrame, changes: DataFrame, keys: Sequence[str]) -
 
 def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``."""
-    return rows.join(wanted.select(*quote_all(keys)), list(keys), "left_semi")
+    return rows.join(wanted.select(*quote_all(keys)), list(keys), "left_semi").select(*quote_all(rows.columns))
 
 
 def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``unwanted``."""
-    return rows.join(unwanted.select(*quote_all(keys)), list(keys), "left_anti")
+    return rows.join(unwanted.select(*quote_all(keys)), list(keys), "left_anti").select(*quote_all(rows.columns))
 
 
 def rows_per_key(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -7,6 +7,7 @@ one row per chunk carries the values across the cuts. The result is exactly that
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -14,15 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.names import quote_all
-from wakeline.runtime import materialize
+from wakeline.operators.ranges import even_cuts
+from wakeline.runtime import materialize, shuffle_partitions
+from wakeline.settings import CHUNK_ROWS
 
-# A key with fewer rows than this is never worth cutting up.
-HOT_KEY_ROWS = 20_000
-
-# The sample that looks for hot keys is sized to hold this many rows of the smallest one.
-_SAMPLED_ROWS_PER_HOT_KEY = 200
+# Chunks are dealt to partitions by hash, which only comes out even if each gets several.
+_CHUNKS_PER_PARTITION = 8
 
+_ALL = "_all"
 _CHUNK = "_chunk"
+_KEY_HASH = "_key_hash"
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,7 @@ class Scan:
     """The columns to add to each row of a sequence, by name.
 
     ``previous`` and ``following`` give the nearest value that is not null, before and after the row.
-    ``running`` gives the sum up to and including the row.
+    ``running`` gives the sum up to and including the row, of a value that is never null.
     """
 
     previous: Mapping[str, Column] = field(default_factory=dict)
@@ -38,51 +40,46 @@ class Scan:
     running: Mapping[str, Column] = field(default_factory=dict)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> list[int]:
-    """Hashes of the keys that would fill half of an average shuffle partition or more.
-
-    There cannot be more than two per partition. They are found in a sample of the key columns; a
-    key that is misjudged is handled more slowly, but with the same result.
-    """
-    most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-    sample = rows.select(F.xxhash64(*quote_all(keys)).alias("key")).sample(fraction, seed=0)
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count"), "key").limit(most + 1).collect())
-    needed = max(min_rows * fraction, counts.pop(None, 0) / most)
-    return [key for key, count in counts.items() if count >= needed]
-
-
 def scan_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scan: Scan, hot: Sequence[int] | None = None
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scan: Scan, like: DataFrame | None = None
 ) -> DataFrame:
     """Run ``scan`` along the rows of each key. Rows that agree in key and order count once.
 
-    Ordinary keys take one shuffle and one window; only hot keys are cut into chunks. ``hot`` saves
-    the search for them when the caller has a cheaper way to call ``hot_keys``.
+    Ordinary keys take one shuffle and one window. Only hot keys, which fill more than a chunk, are
+    cut up. They are found in a sample of ``rows``, or of ``like`` if that has the same keys and is
+    cheaper to read. A key that the sample misjudges is handled more slowly, with the same result.
     """
-    hot = hot_keys(rows, keys) if hot is None else hot
+    spark = rows.sparkSession
+    key_hash = F.xxhash64(*quote_all(keys))
+    places = (rows if like is None else like).select(key_hash.alias(_KEY_HASH), *quote_all(order))
+    cuts = even_cuts(places, _CHUNKS_PER_PARTITION * shuffle_partitions(spark), CHUNK_ROWS.of(spark))
+    hot = {key for key, count in Counter(point.value[_KEY_HASH] for point in cuts.points).items() if count > 1}
     if not hot:
         return _scan_whole_keys(rows, keys, order, scan)
-    is_hot = F.xxhash64(*quote_all(keys)).isin(list(hot))
-    crowded = rows.where(is_hot).dropDuplicates([*keys, *order])
+
+    is_hot = key_hash.isin(sorted(hot))
+    crowded = rows.where(is_hot).dropDuplicates([*keys, *order]).withColumn(_KEY_HASH, key_hash)
+    chunk = cuts.where(lambda place: place[_KEY_HASH] in hot).range_number()
     ordinary = _scan_whole_keys(rows.where(~is_hot), keys, order, scan)
-    return ordinary.unionByName(_scan_chunks(_cut(crowded, [*keys, *order]), keys, order, scan))
+    return ordinary.unionByName(scan_ranges(crowded, keys, order, scan, chunk).drop(_KEY_HASH))
 
 
 def scan_all(rows: DataFrame, order: Sequence[str], scan: Scan) -> DataFrame:
-    """Run ``scan`` along all rows, which must differ in ``order``."""
-    return _scan_chunks(_cut(rows, order), [], order, scan)
+    """Run ``scan`` along all rows, as if they had one hot key. They must differ in ``order``."""
+    stored = materialize(rows.withColumn(_ALL, F.lit(True)), "sequence")
+    cuts = even_cuts(stored.select(*quote_all(order)), _CHUNKS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    return scan_ranges(stored, [_ALL], order, scan, cuts.range_number()).drop(_ALL)
 
 
 def scan_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scan: Scan, chunk: Column) -> DataFrame:
     """Run ``scan`` where the caller knows good cuts: ``chunk`` must never fall as ``order`` rises."""
-    return _scan_chunks(rows.withColumn(_CHUNK, chunk), keys, order, scan)
-
-
-def _cut(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number ranges of about equal size. They come from a sample, so they are stored to stay fixed."""
-    ranges = rows.repartitionByRange(*quote_all(order))
-    return materialize(ranges.withColumn(_CHUNK, F.spark_partition_id()), "chunks")
+    chunked = rows.withColumn(_CHUNK, chunk)
+    carried = {name: f"_carried_{name}" for name in (*scan.previous, *scan.following, *scan.running)}
+    combined = {name: F.coalesce(name, carried[name]) for name in (*scan.previous, *scan.following)}
+    combined |= {name: F.col(name) + F.coalesce(carried[name], F.lit(0)) for name in scan.running}
+    inside = chunked.withColumns(_window_columns([*keys, _CHUNK], order, scan))
+    joined = inside.join(_across_chunks(chunked, keys, order, scan, carried), [*keys, _CHUNK], "left")
+    return joined.withColumns(combined).drop(_CHUNK, *carried.values())
 
 
 def _scan_whole_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scan: Scan) -> DataFrame:
@@ -90,16 +87,6 @@ def _scan_whole_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return distinct.withColumns(_window_columns(keys, order, scan))
 
 
-def _scan_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scan: Scan) -> DataFrame:
-    chunk = [*keys, _CHUNK]
-    carried = {name: f"_carried_{name}" for name in (*scan.previous, *scan.following, *scan.running)}
-    combined = {name: F.coalesce(name, carried[name]) for name in (*scan.previous, *scan.following)}
-    combined |= {name: F.col(name) + F.coalesce(carried[name], F.lit(0)) for name in scan.running}
-    inside = rows.withColumns(_window_columns(chunk, order, scan))
-    joined = inside.join(_across_chunks(rows, keys, order, scan, carried), chunk)
-    return joined.withColumns(combined).drop(_CHUNK, *carried.values())
-
-
 def _across_chunks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], scan: Scan, carried: Mapping[str, str]
 ) -> DataFrame:
@@ -127,4 +114,5 @@ def _window_columns(keys: Sequence[str], order: Sequence[str], scan: Scan) -> di
 
 
 def _nearest(direction: str, value: Column) -> Column:
+    """``lag`` or ``lead`` that skips nulls, an option which the Python functions do not offer."""
     return F.call_function(direction, value, F.lit(1), F.lit(None), F.lit(True))

@@ -7,11 +7,12 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from typing import TypeVar
+from itertools import islice
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -34,6 +35,11 @@ def build_session(app_name: str = "wakeline", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which every executor can reach and which outlives each.
 
@@ -73,6 +79,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that lets the optimizer drop the joins and unions they take part in."""
+    return spark.read.schema(schema).parquet().limit(0)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -88,3 +99,15 @@ def in_parallel(
     with ThreadPoolExecutor(workers) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions side by side, and return their results in order."""
+    return in_parallel(spark, lambda action: action(), actions)
+
+
+def in_waves(rows: DataFrame, size: int = 256) -> Iterator[list[Row]]:
+    """Rows that each stand for a job to start, a bounded number at a time."""
+    remaining = rows.toLocalIterator()
+    while wave := list(islice(remaining, size)):
+        yield wave

@@ -11,6 +11,9 @@ from wakeline.functions.names import quote_all
 # How times are written in records: ISO 8601 without a zone, cut to milliseconds.
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 
+# The column in which a line that does not fit is handed back.
+REJECTED = "_rejected"
+
 # JSON allows these inside a string, but some readers take them for the end of a line.
 _UNICODE_LINE_BREAKS = "\u0085\u2028\u2029"
 
@@ -33,7 +36,7 @@ def write_records(rows: DataFrame, folder: str) -> None:
 
 
 def parse_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """The columns of ``schema`` from each line in ``value``, or else the line itself in ``rejected``.
+    """The columns of ``schema`` from each line in ``value``, or else the line itself in ``REJECTED``.
 
     A line fits if it is exactly one JSON object whose values have the declared types; a name that is
     missing counts as null. Spark's JSON reader is too forgiving for that: it takes a number for a
@@ -56,7 +59,7 @@ def parse_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
         value = _typed(member, field.dataType)
         values.append(value.alias(field.name))
         fits &= member.isNull() | F.is_variant_null(member) | value.isNotNull()
-    return texts.select(*values, F.when(fits, None).otherwise(F.col("_line")).alias("rejected"))
+    return texts.select(*values, F.when(fits, None).otherwise(F.col("_line")).alias(REJECTED))
 
 
 def _member(name: str) -> Column:

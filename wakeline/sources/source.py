@@ -7,6 +7,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from wakeline.functions.names import quote_all
+from wakeline.layout import LOG_ORDER
 from wakeline.operators.changes import between, high_water_mark
 from wakeline.spec import TableSpec
 
@@ -31,6 +33,14 @@ class Source(Protocol):
         """The database's newest committed position."""
 
 
+def newest_position(source: Source) -> bytes:
+    """The position up to which a run reads. Without one there would be nothing to continue from."""
+    mark = source.high_water_mark()
+    if mark is None:
+        raise LookupError(f"{source.spec.database} has no commit records; is change capture switched on?")
+    return mark
+
+
 @dataclass(frozen=True)
 class FrameSource:
     """A source whose table, log and commit records are DataFrames, such as Parquet extracts."""
@@ -44,7 +54,7 @@ class FrameSource:
         return self.rows
 
     def changes(self, from_lsn: bytes, to_lsn: bytes) -> DataFrame:
-        return between(self.log, from_lsn, to_lsn)
+        return between(self.log, from_lsn, to_lsn).select(*LOG_ORDER, *quote_all(self.spec.columns))
 
     def commits(self, from_lsn: bytes, to_lsn: bytes) -> DataFrame:
         return between(self.commit_records, from_lsn, to_lsn)

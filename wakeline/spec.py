@@ -49,10 +49,21 @@ class TableSpec:
 
         ``declared`` gives the types that the schema cannot show, such as a time of day held as text.
         """
-        if len(set(schema.names)) < len(schema):
+        declared = declared or {}
+        unknown = others(declared, *schema.names)
+        if unknown:
+            raise UnsupportedTable(f"{name}: types are declared for {unknown}, which are not in the table")
+        columns = [(field.name, declared.get(field.name) or warehouse_type_of(field.dataType)) for field in schema]
+        return cls.from_columns(database, name, columns, keys)
+
+    @classmethod
+    def from_columns(
+        cls, database: str, name: str, columns: Sequence[tuple[str, str | None]], keys: Sequence[str] = ()
+    ) -> TableSpec:
+        """Describe a table by the name and warehouse type of each column, as a catalog lists them."""
+        if len(dict(columns)) < len(columns):
             raise UnsupportedTable(f"{name}: a column name occurs twice")
-        derived = {field.name: warehouse_type_of(field.dataType) for field in schema}
-        return cls(database, name, {**derived, **(declared or {})}, tuple(keys))
+        return cls(database, name, dict(columns), tuple(keys))
 
     @property
     def columns(self) -> list[str]:
@@ -71,13 +82,17 @@ class TableSpec:
     def landing_schema(self) -> StructType:
         return landing_schema(self.replica_schema)
 
-    def require_mergeable(self) -> None:
-        """Refuse a table whose changes could not be matched to rows or told from the job's own columns."""
+    @property
+    def merge_obstacle(self) -> str | None:
+        """Why the table's changes could not be matched to rows or told from the job's own columns."""
         if not self.keys:
-            raise UnsupportedTable(f"{self.name}: changes cannot be merged without a declared key")
+            return "changes cannot be merged without a declared key"
         reserved = [name for name in self.types if name.lower() in (*LANDING_COLUMNS, *LOG_ORDER)]
-        if reserved:
-            raise UnsupportedTable(f"{self.name}: the change log and the landing table use the names {reserved}")
+        return f"the change log and the landing table use the names {reserved}" if reserved else None
+
+    def require_mergeable(self) -> None:
+        if self.merge_obstacle:
+            raise UnsupportedTable(f"{self.name}: {self.merge_obstacle}")
 
     def convert(self, rows: DataFrame) -> DataFrame:
         """``rows`` with this table's columns in their warehouse types, and any others as they are."""

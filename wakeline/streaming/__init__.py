@@ -1 +1,7 @@
-"""Structured Streaming jobs that keep tables up to date while change files arrive."""
+"""Structured Streaming jobs that keep tables up to date while change files arrive.
+
+Each job takes a streaming DataFrame and returns a writer, to which the caller adds a checkpoint
+location and a trigger. No change may be dropped for being late, so there are no watermarks. What a
+job must remember lies in Parquet, as a part of the table that it writes, and is published together
+with the rows. A batch that is run again therefore has no further effect.
+"""

@@ -6,13 +6,13 @@ from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.lsn import lsn_literal
 from wakeline.layout import CONTROL_SCHEMA, REPLICATION
 from wakeline.operators import control
-from wakeline.tables.table import Table, Version, retrying
+from wakeline.tables.table import ROWS, Table, Version, retrying
 
 _SEPARATOR = "\0"
 
@@ -25,6 +25,14 @@ class Replication(NamedTuple):
     destination: str
 
 
+class Claim(NamedTuple):
+    """What a run may do: load in full, read the log from a position, or nothing, for a reason."""
+
+    mode: str
+    from_lsn: bytes | None = None
+    refusal: str | None = None
+
+
 def rows_of(replications: Iterable[Replication]) -> Column:
     """True for the control rows of these replications."""
     names = F.concat_ws(_SEPARATOR, *REPLICATION)
@@ -44,33 +52,50 @@ class ControlTable(Table):
         """Write what ``change`` makes of the rows, and return them with any flags that it added."""
         return retrying(lambda: self._update(self.current(), change))
 
-    def claim(self, replications: Collection[Replication], modes: Collection[str], now: datetime) -> dict[Replication, Row]:
-        """Plan these replications, and lock those whose mode is one of ``modes``. The others stay untouched."""
+    def claim(self, wanted: Mapping[Replication, Collection[str]], now: datetime) -> dict[Replication, Claim]:
+        """Lock each replication whose next run has one of the modes ``wanted`` for it, and refuse the others."""
 
-        def attempt() -> dict[Replication, Row]:
+        def attempt() -> dict[Replication, Claim]:
             base = self.current()
-            planned = control.plan_runs(base.read().where(rows_of(replications))).collect()
-            plans = {Replication(*(plan[name] for name in REPLICATION)): plan for plan in planned}
-            idle = [name for name, plan in plans.items() if plan.mode in modes and plan.unlocked_rows]
+            claims, idle = dict.fromkeys(wanted, Claim(control.REJECT, refusal="not_registered")), []
+            for plan in control.plan_runs(base.rows.read().where(rows_of(wanted))).collect():
+                replication = Replication(*(plan[name] for name in REPLICATION))
+                if plan.mode not in wanted[replication]:
+                    claims[replication] = Claim(control.REJECT, refusal=plan.refusal or f"{plan.mode.lower()}_not_allowed")
+                    continue
+                claims[replication] = Claim(plan.mode, plan.from_lsn)
+                if plan.unlocked_rows:
+                    idle.append(replication)
             if idle:
                 self._update(base, lambda rows: control.acquire(rows, now, rows_of(idle)))
-            return plans
+            return claims
 
         return retrying(attempt)
 
+    def position(self, destination: str) -> bytes | None:
+        """The position from which a destination must read so as to miss nothing."""
+        return control.least_position(self.read(), control.of_destination(destination))
+
     def take_over(self, destination: str, now: datetime) -> bytes | None:
-        """Lock a destination's active rows whoever holds them, and return the least of their positions."""
+        """Lock a destination's active rows whoever holds them, and return its position.
+
+        A destination without a position is left as it is.
+        """
         scope = control.of_destination(destination)
 
         def attempt() -> bytes | None:
             base = self.current()
-            position = control.least_position(base.read(), scope)
+            position = control.least_position(base.rows.read(), scope)
             if position is not None:
                 self._update(base, lambda rows: control.acquire(rows, now, scope, take_over=True))
             return position
 
         return retrying(attempt)
 
+    def advance(self, scope: Column, lsn: bytes, now: datetime) -> None:
+        """Store a position in the locked rows of ``scope``, and renew their lock for the next run."""
+        self.update(lambda rows: control.advance(rows, lsn_literal(lsn), now, scope))
+
     def release(self, positions: Mapping[bytes, Column], now: datetime) -> DataFrame:
         """Unlock the rows that each condition picks, and store its position in them."""
         reached = F.coalesce(*(F.when(scope, lsn_literal(lsn)) for lsn, scope in positions.items()))
@@ -82,16 +107,23 @@ class ControlTable(Table):
 
     def register(self, tables: DataFrame, database: str, project: str, dataset: str) -> DataFrame:
         """Add a row for each captured table that has none, and return the new rows."""
+        return self._insert(lambda rows: control.new_replications(tables, rows, database, project, dataset))
+
+    def add(self, replication: Replication) -> None:
+        """Add a row that is ready for a first load, unless the replication has one."""
+        names = self.spark.range(1).select(*map(F.lit, replication)).toDF(*REPLICATION)
+        self._insert(lambda rows: control.unloaded_rows(names.join(rows, list(REPLICATION), "left_anti")))
 
+    def _insert(self, missing: Callable[[DataFrame], DataFrame]) -> DataFrame:
         def attempt() -> DataFrame:
             base = self.current()
-            added = self.stage(control.new_replications(tables, base.read(), database, project, dataset))
-            return self.commit(base, (*base.paths, added)).only([added]).read()
+            added = self.stage(missing(base.rows.read()))
+            self.commit(base, {ROWS: base.rows + added})
+            return added.read()
 
         return retrying(attempt)
 
     def _update(self, base: Version, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        changed = change(base.read())
-        path = self.stage(changed)
-        self.commit(base, [path])
-        return self.spark.read.schema(changed.schema).parquet(path)
+        flagged = self.stage(change(base.rows.read()))
+        self.commit(base, {ROWS: base.rows.only(flagged.paths)})
+        return flagged.read()

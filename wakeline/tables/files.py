@@ -27,10 +27,6 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
 
-    def _locate(self, path: str):
-        location = self._path(path)
-        return location.getFileSystem(self._configuration), location
-
     def qualified(self, path: str) -> str:
         """``path`` with its scheme, and absolute."""
         system, location = self._locate(path)
@@ -65,7 +61,11 @@ class Files:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> bool:
-        """Make a complete file appear at ``path``. Returns False if there is one already."""
+        """Make a complete file appear at ``path``. Returns False if there is one already.
+
+        Between applications this is only as safe as the file system's rename: HDFS refuses an
+        existing target in one step, while local disks and most object stores do not.
+        """
         system, location = self._locate(path)
         draft = self._path(location.getParent(), f"draft-{uuid.uuid4().hex}")
         stream = system.create(draft, False)
@@ -83,6 +83,9 @@ class Files:
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that is still free."""
         system, location = self._locate(target)
-        system.mkdirs(location.getParent())
         if system.exists(location) or not system.rename(self._path(source), location):
             raise OSError(f"could not move {source} to {target}")
+
+    def _locate(self, path: str):
+        location = self._path(path)
+        return location.getFileSystem(self._configuration), location

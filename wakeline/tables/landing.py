@@ -3,45 +3,61 @@
 from __future__ import annotations
 
 from datetime import datetime
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wakeline.layout import MERGED_AT
 from wakeline.operators.landing import pending, stamp
-from wakeline.tables.table import ConcurrentUpdate, Table, Version, retrying
+from wakeline.tables.fileset import FileSet
+from wakeline.tables.table import ROWS, ConcurrentUpdate, Table, Version, retrying
 
 _SETTLED = "settled_paths"
 
 
+class Stamps(NamedTuple):
+    """The files that a merge has ``read``, and the files with stamps that are to replace them."""
+
+    read: FileSet
+    settled: FileSet
+    still_pending: FileSet
+
+
 class LandingTable(Table):
     """It remembers which paths hold only merged rows, so that a run never reads its history again."""
 
-    def unsettled(self) -> Version:
-        """The part of the table that may hold pending rows. A merge reads it, and then stamps just that."""
-        version = self.current()
-        settled = set(version.properties.get(_SETTLED, ()))
-        return version.only(path for path in version.paths if path not in settled)
+    def unsettled(self, version: Version | None = None) -> FileSet:
+        """The files that may hold pending rows. A merge reads them, and then stamps just them."""
+        version = version or self.current()
+        return version.rows.without(version.properties.get(_SETTLED, ()))
 
-    def mark_merged(self, read: Version, now: datetime, where: Column | None = None, **properties: Any) -> Version:
+    def mark_merged(self, read: FileSet, now: datetime, where: Column | None = None) -> Version:
         """Stamp the pending rows of ``read``, or those that meet ``where``.
 
-        Rows that have landed since ``read`` was taken lie in other paths and stay pending.
+        Rows that have landed since ``read`` was taken lie in other files and stay pending.
         """
-        if not read.paths:
-            return self.current()
-        touched, untouched = self.split(read, pending)
+        return self.publish_stamps(self.stage_stamps(read, now, where))
+
+    def stage_stamps(self, read: FileSet, now: datetime, where: Column | None = None) -> Stamps:
+        """Write the stamped rows without publishing them, which can be done while the merge still runs."""
+        touched, untouched = read.split(pending)
+        if not touched.paths:
+            return Stamps(read, untouched, touched)
         stamped = stamp(touched.read(), now, where)
-        parts = {0: self.stage(stamped)} if where is None else self.stage_parts(stamped, F.isnull(MERGED_AT))
-        now_settled = (*untouched, *(path for still_pending, path in parts.items() if not still_pending))
+        if where is None:
+            return Stamps(read, untouched + self.stage(stamped), read.only(()))
+        still_pending, settled = self.stage_apart(stamped, F.isnull(MERGED_AT))
+        return Stamps(read, untouched + settled, still_pending)
 
+    def publish_stamps(self, stamps: Stamps, **properties: Any) -> Version:
         def attempt() -> Version:
             base = self.current()
-            others = [path for path in base.paths if path not in set(read.paths)]
-            if len(others) + len(read.paths) != len(base.paths):
+            if not set(stamps.read.paths) <= set(base.rows.paths):
                 raise ConcurrentUpdate(f"{self.path} was rewritten while its rows were merged")
-            settled = sorted({*base.properties.get(_SETTLED, ()), *now_settled} & {*others, *now_settled})
-            return self.commit(base, (*others, *untouched, *parts.values()), **{_SETTLED: settled}, **properties)
+            landed_since = self.unsettled(base).without(stamps.read.paths)
+            settled = base.rows.without(stamps.read.paths + landed_since.paths) + stamps.settled
+            rows = settled + stamps.still_pending + landed_since
+            return self.commit(base, {ROWS: rows}, **{_SETTLED: settled.paths}, **properties)
 
         return retrying(attempt)

@@ -10,23 +10,22 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from typing import Any, TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from wakeline.tables.files import Files, path_of_uri
+from wakeline.tables.files import Files
+from wakeline.tables.fileset import FileSet
 
-# Up to this size, rewriting a table whole is cheaper than finding the files that a change touches.
-REWRITE_WHOLE_BYTES = 128 * 1024 * 1024
+# The part that holds a table's own rows. Other parts hold whatever must change together with them.
+ROWS = "rows"
 
 COMMIT_ATTEMPTS = 10
 
-_FILE = "_file"
-_PART = "_part"
+_SIDE = "side_"
 
 Result = TypeVar("Result")
 
@@ -49,152 +48,111 @@ def retrying(attempt: Callable[[], Result]) -> Result:
 class Version:
     """A table at one moment. Number 0 stands for a table that has not been written yet."""
 
-    spark: SparkSession
     number: int = 0
-    paths: tuple[str, ...] = ()
-    schema: StructType | None = None
+    parts: Mapping[str, FileSet] = field(default_factory=dict)
     properties: Mapping[str, Any] = field(default_factory=dict)
 
     @property
     def exists(self) -> bool:
         return self.number > 0
 
-    def read(self) -> DataFrame:
-        if self.schema is None:
-            raise LookupError("the table has not been written yet")
-        if not self.paths:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
-        return self.spark.read.schema(self.schema).parquet(*self.paths)
-
-    def only(self, paths: Iterable[str]) -> Version:
-        """The part of the table that lies in ``paths``."""
-        return replace(self, paths=tuple(paths))
+    @property
+    def rows(self) -> FileSet:
+        return self.parts[ROWS]
 
 
 class Table:
     """The table in the folder ``path``. With a ``schema`` it reads as empty until it is written."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | None = None,
-        rewrite_whole_bytes: int = REWRITE_WHOLE_BYTES,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
         self.spark = spark
         self._files = Files(spark)
         self.path = self._files.qualified(path)
-        self._schema = schema
-        self._rewrite_whole_bytes = rewrite_whole_bytes
+        self._unwritten = Version(parts={} if schema is None else {ROWS: FileSet(spark, schema)})
 
     def current(self) -> Version:
         newest = self._files.last_matching(f"{self.path}/versions/*.json")
-        return self._load(newest) if newest else Version(self.spark, schema=self._schema)
+        return self._load(newest) if newest else self._unwritten
 
     def version(self, number: int) -> Version:
-        return self._load(self._version_path(number))
+        return self._load(self._version_path(number)) if number else self._unwritten
 
     def read(self) -> DataFrame:
-        return self.current().read()
+        version = self.current()
+        if ROWS not in version.parts:
+            raise LookupError(f"{self.path} has not been written yet")
+        return version.rows.read()
 
-    def stage(self, rows: DataFrame) -> str:
-        """Write ``rows`` to a new folder that no reader sees before it is committed."""
-        return self._write(rows.write)
-
-    def stage_parts(self, rows: DataFrame, part: Column) -> dict[int, str]:
-        """Stage ``rows`` in one pass, in a folder for each number that ``part`` takes."""
-        folder = self._write(rows.withColumn(_PART, part.cast("int")).write.partitionBy(_PART))
-        return {int(path.rpartition("=")[2]): path for path in self._files.matching(f"{folder}/{_PART}=*")}
-
-    def claim(self, staged: str) -> str:
-        """Move a folder that was staged for another table into this one's, and return its new path."""
-        folder = self._new_folder()
-        self._files.move(staged, folder)
-        return folder
+    def part(self, version: Version, name: str, schema: StructType) -> FileSet:
+        """A part of ``version``, or no files with this ``schema`` if it has not been written yet."""
+        return version.parts.get(name) or FileSet(self.spark, schema)
 
-    def commit(
-        self, base: Version, paths: Iterable[str], schema: StructType | None = None, **properties: Any
-    ) -> Version:
+    def stage(self, rows: DataFrame) -> FileSet:
+        """Write ``rows`` to a new folder that no reader sees before it is committed."""
+        return FileSet(self.spark, rows.schema, (self._write(rows.write),))
+
+    def stage_apart(self, rows: DataFrame, condition: Column) -> tuple[FileSet, FileSet]:
+        """Stage in one pass the rows that meet ``condition``, and the others."""
+        folder = self._write(rows.withColumn(_SIDE, condition.eqNullSafe(True)).write.partitionBy(_SIDE))
+        met, others = (self._files.matching(f"{folder}/{_SIDE}={side}") for side in ("true", "false"))
+        return FileSet(self.spark, rows.schema, tuple(met)), FileSet(self.spark, rows.schema, tuple(others))
+
+    def restage(
+        self, files: FileSet, affected: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]
+    ) -> FileSet:
+        """``files``, with those that hold an ``affected`` row replaced by what ``change`` makes of their rows."""
+        touched, untouched = files.split(affected)
+        return untouched + self.stage(change(touched.read()))
+
+    def commit(self, base: Version, parts: Mapping[str, FileSet], **properties: Any) -> Version:
         """Publish the version after ``base``, unless another writer has done so.
 
-        ``properties`` are stored with it and carried over to later versions, so a job can record
-        its progress in the same step as its rows.
+        Parts and ``properties`` that are not given are carried over. So a job can record its
+        progress in the same step as its rows.
         """
-        version = Version(
-            self.spark, base.number + 1, tuple(paths), schema or base.schema, {**base.properties, **properties}
-        )
-        content = {
-            "number": version.number,
-            "paths": version.paths,
-            "schema": version.schema.jsonValue(),
-            "properties": version.properties,
-        }
+        version = Version(base.number + 1, {**base.parts, **parts}, {**base.properties, **properties})
+        listed = {name: {"schema": part.schema.jsonValue(), "paths": part.paths} for name, part in version.parts.items()}
+        content = {"number": version.number, "parts": listed, "properties": version.properties}
         if not self._files.publish_text(self._version_path(version.number), json.dumps(content)):
             raise ConcurrentUpdate(f"{self.path} has changed since version {base.number}")
         return version
 
-    def adopt(self, paths: Iterable[str], schema: StructType) -> Version:
-        """Start the table from existing Parquet files, which are neither copied nor ever changed."""
-        return self.commit(Version(self.spark), map(self._files.qualified, paths), schema)
+    def adopt(self, path: str, schema: StructType) -> Version:
+        """Start the table from an existing Parquet file or folder, which is neither copied nor ever changed."""
+        return self.commit(Version(), {ROWS: FileSet(self.spark, schema, (self._files.qualified(path),))})
 
     def overwrite(self, rows: DataFrame, **properties: Any) -> Version:
-        """Create the table or replace all its rows."""
-        base = self.current()
-        return self.commit(base, [self.stage(rows)], rows.schema, **properties)
+        """Create the table, or replace all that it holds and has recorded."""
+        return self.commit(Version(self.current().number), {ROWS: self.stage(rows)}, **properties)
 
-    def append(self, rows: DataFrame, **properties: Any) -> Version:
+    def append(self, rows: DataFrame) -> Version:
         """Add rows, creating the table if it is missing."""
-        return self.append_staged([self.stage(rows)], rows.schema, **properties)
+        return self.append_staged(self.stage(rows))
 
-    def append_staged(self, paths: Iterable[str], schema: StructType, **properties: Any) -> Version:
-        """Add staged folders. Appends do not conflict with each other."""
-        paths = tuple(paths)
+    def append_staged(self, added: FileSet, **properties: Any) -> Version:
+        """Add staged files. Appends do not conflict with each other."""
 
         def attempt() -> Version:
             base = self.current()
-            if base.exists and base.schema.simpleString() != schema.simpleString():
-                raise ValueError(f"{self.path} holds {base.schema.simpleString()}, not {schema.simpleString()}")
-            return self.commit(base, base.paths + paths, schema, **properties)
+            held = self.part(base, ROWS, added.schema)
+            if held.schema.simpleString() != added.schema.simpleString():
+                raise ValueError(f"{self.path} holds {held.schema.simpleString()}, not {added.schema.simpleString()}")
+            return self.commit(base, {ROWS: held + added}, **properties)
 
         return retrying(attempt)
 
-    def split(self, version: Version, affected: Callable[[DataFrame], DataFrame]) -> tuple[Version, tuple[str, ...]]:
-        """The part of ``version`` that must be rewritten, and the paths that can stay.
-
-        ``affected`` filters the table down to the rows that will change. Only the columns that it
-        needs are read, and only file names are collected.
-        """
-        if not self._files.larger_than(version.paths, self._rewrite_whole_bytes):
-            return version, ()
-        rows = version.read()
-        found = affected(rows.withColumn(_FILE, F.col("_metadata.file_path"))).select(_FILE).distinct()
-        touched = {path_of_uri(row[0]) for row in found.collect()}
-        untouched = {path_of_uri(uri) for uri in rows.inputFiles()} - touched
-        return version.only(sorted(touched)), tuple(sorted(untouched))
-
-    def rewrite(
-        self,
-        affected: Callable[[DataFrame], DataFrame],
-        change: Callable[[DataFrame], DataFrame],
-        **properties: Any,
-    ) -> Version:
-        """Replace the files that hold an ``affected`` row by what ``change`` makes of all their rows."""
-        base = self.current()
-        touched, untouched = self.split(base, affected)
-        return self.commit(base, (*untouched, self.stage(change(touched.read()))), **properties)
-
-    def _write(self, writer) -> str:
-        folder = self._new_folder()
+    def _write(self, writer: DataFrameWriter) -> str:
+        folder = f"{self.path}/data/{uuid.uuid4().hex}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
         return folder
 
-    def _new_folder(self) -> str:
-        return f"{self.path}/data/{uuid.uuid4().hex}"
-
     def _version_path(self, number: int) -> str:
         return f"{self.path}/versions/{number:012d}.json"
 
     def _load(self, path: str) -> Version:
         content = json.loads(self._files.read_text(path))
-        schema = StructType.fromJson(content["schema"])
-        return Version(self.spark, content["number"], tuple(content["paths"]), schema, content["properties"])
+        parts = {
+            name: FileSet(self.spark, StructType.fromJson(part["schema"]), tuple(part["paths"]))
+            for name, part in content["parts"].items()
+        }
+        return Version(content["number"], parts, content["properties"])

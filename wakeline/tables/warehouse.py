@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from wakeline.layout import LANDING_SUFFIX
 from wakeline.tables.control import ControlTable
 from wakeline.tables.landing import LandingTable
-from wakeline.tables.table import REWRITE_WHOLE_BYTES, Table
+from wakeline.tables.table import Table
 
 _PLAIN_NAME = re.compile("[a-z0-9][a-z0-9_.]{0,199}")
 
@@ -31,24 +31,22 @@ def folder_name(name: str) -> str:
 class Warehouse:
     """Replicas and landing tables lie in separate folders, so no name can make one overwrite the other."""
 
-    def __init__(self, spark: SparkSession, root: str, rewrite_whole_bytes: int = REWRITE_WHOLE_BYTES) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self._rewrite_whole_bytes = rewrite_whole_bytes
 
     def control(self) -> ControlTable:
         return ControlTable(self.spark, f"{self.root}/control")
 
     def replica(self, destination: str, schema: StructType | None = None) -> Table:
-        return Table(self.spark, self.path("replicas", destination), schema, self._rewrite_whole_bytes)
+        return Table(self.spark, self.path("replicas", destination), schema)
 
     def landing(self, destination: str, schema: StructType | None = None) -> LandingTable:
-        path = self.path("landing", destination + LANDING_SUFFIX)
-        return LandingTable(self.spark, path, schema, self._rewrite_whole_bytes)
+        return LandingTable(self.spark, self.path("landing", destination + LANDING_SUFFIX), schema)
 
     def table(self, name: str, schema: StructType | None = None) -> Table:
-        """Any other table: a history, a quarantine, a stream's state."""
-        return Table(self.spark, self.path("tables", name), schema, self._rewrite_whole_bytes)
+        """Any other table: a history, a quarantine, a stream's totals."""
+        return Table(self.spark, self.path("tables", name), schema)
 
     def path(self, kind: str, name: str) -> str:
         return f"{self.root}/{kind}/{folder_name(name)}"
