@@ -13,7 +13,7 @@ from wakeline.functions.lsn import parse_lsn
 from wakeline.functions.times import utc_now
 from wakeline.operators.control import FULL, INCREMENTAL, REJECT, destinations_of, of_destination
 from wakeline.operators.merge import MergeRule
-from wakeline.plans.full_load import load_in_full
+from wakeline.plans.full_load import copy_snapshot, load_in_full
 from wakeline.plans.incremental import IncrementalRun, Step
 from wakeline.runtime import in_parallel, in_waves
 from wakeline.sources.source import Source, newest_position

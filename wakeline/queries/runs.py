@@ -16,10 +16,11 @@ from wakeline.plans.catch_up import catch_up_daily
 from wakeline.plans.fleet import sync_fleet
 from wakeline.plans.full_load import copy_snapshot
 from wakeline.plans.incremental import Step
+from wakeline.plans.merging import merge_pending
 from wakeline.plans.roll_forward import load_and_catch_up
 from wakeline.plans.sync import RunRefused
 from wakeline.queries import sql
-from wakeline.queries.works import DATABASE, MAIN_LINES, MAIN_ROWS, PROJECT, Works
+from wakeline.queries.works import DATABASE, MAIN_LINES, MAIN_ROWS, NOW, PROJECT, Works
 from wakeline.runtime import empty_frame, local_frame, union_all
 
 
@@ -89,14 +90,17 @@ WIDE_INCREMENTAL_SYNC_SQL = sql.replaced(
 def incremental_sync_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Stop an incremental run after landing, after merging and after marking, and restart it each time.
 
-    Each restart knows only what the tables hold. The replica ends as after an unbroken run.
+    Each restart knows only what the tables hold. The replica ends as after an unbroken run. Without
+    a stored position there is no log to read, and only the rows that have already landed are merged.
     """
     works = Works(spark, folder)
-    replica, _ = works.replica_table(), works.landing_table()
+    replica, landing = works.replica_table(), works.landing_table()
     replicator, source = works.replicator(), works.source("source_rows")
-    with suppress(RunRefused):
+    try:
         for step in (Step.LANDED, Step.MERGED, Step.MARKED, Step.RELEASED):
             replicator.resume(source, MAIN_ROWS, until=step)
+    except RunRefused:
+        merge_pending(replica, landing, source.spec.keys, NOW)
     return replica.read()
 
 
