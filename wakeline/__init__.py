@@ -1 +1,32 @@
-"""Wakeline keeps warehouse tables in step with a database's change log, on Spark."""
+"""Wakeline keeps warehouse tables in step with a database's change log, on Spark.
+
+The names here are all that a replication job needs. The steps that it is made of, and the reports
+and repairs around it, lie in ``operators``, ``plans`` and ``streaming``.
+"""
+
+from wakeline.operators.merge import MergeRule
+from wakeline.plans.sync import Replicator, RunRefused, RunReport
+from wakeline.runtime import build_session
+from wakeline.sources.database import Database
+from wakeline.sources.extracts import Extracts
+from wakeline.sources.jdbc import Jdbc
+from wakeline.sources.source import FrameSource
+from wakeline.spec import TableSpec, UnsupportedTable
+from wakeline.tables.control import Replication
+from wakeline.tables.warehouse import Warehouse
+
+__all__ = [
+    "Database",
+    "Extracts",
+    "FrameSource",
+    "Jdbc",
+    "MergeRule",
+    "Replication",
+    "Replicator",
+    "RunRefused",
+    "RunReport",
+    "TableSpec",
+    "UnsupportedTable",
+    "Warehouse",
+    "build_session",
+]

@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _PUBLISHING = threading.Lock()
@@ -20,6 +22,18 @@ def path_of_uri(uri: str) -> str:
     return unquote(uri).replace(":///", ":/", 1)
 
 
+def unused_path(parent: str, label: str) -> str:
+    """A path in the folder ``parent`` that nothing has used before."""
+    return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def with_ancestors(path: str) -> Iterator[str]:
+    """``path``, and each folder that it lies in."""
+    while "/" in path:
+        yield path
+        path = path.rpartition("/")[0]
+
+
 class Files:
     """File operations under the session's Hadoop configuration."""
 
@@ -28,10 +42,15 @@ class Files:
         self._configuration = spark._jsc.hadoopConfiguration()
 
     def qualified(self, path: str) -> str:
-        """``path`` with its scheme, and absolute."""
+        """``path`` made absolute, with its scheme."""
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        system, location = self._locate(path)
+        return system.exists(location)
+
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, in order of name."""
         system, location = self._locate(pattern)
@@ -53,12 +72,10 @@ class Files:
         return False
 
     def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
         system, location = self._locate(path)
-        stream = system.open(location)
-        try:
+        with closing(system.open(location)) as stream:
             return stream.readAllBytes().decode()
-        finally:
-            stream.close()
 
     def publish_text(self, path: str, text: str) -> bool:
         """Make a complete file appear at ``path``. Returns False if there is one already.
@@ -67,16 +84,14 @@ class Files:
         existing target in one step, while local disks and most object stores do not.
         """
         system, location = self._locate(path)
-        draft = self._path(location.getParent(), f"draft-{uuid.uuid4().hex}")
-        stream = system.create(draft, False)
-        try:
+        draft = self._path(unused_path(path.rpartition("/")[0], "draft"))
+        with closing(system.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         with _PUBLISHING:
             return not system.exists(location) and system.rename(draft, location)
 
     def make_folder(self, path: str) -> None:
+        """Create a folder and any missing parents."""
         system, location = self._locate(path)
         system.mkdirs(location)
 
@@ -86,6 +101,17 @@ class Files:
         if system.exists(location) or not system.rename(self._path(source), location):
             raise OSError(f"could not move {source} to {target}")
 
-    def _locate(self, path: str):
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder with a random name in ``parent``, and remove that folder afterwards."""
+        created = unused_path(parent, "temporary")
+        system, location = self._locate(created)
+        system.mkdirs(location)
+        try:
+            yield created
+        finally:
+            system.delete(location, True)
+
+    def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._path(path)
         return location.getFileSystem(self._configuration), location

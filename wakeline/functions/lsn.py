@@ -36,6 +36,18 @@ def lsn_text(lsn: Column | str) -> Column:
     return F.concat(F.lit("0x"), F.hex(lsn))
 
 
+def lsn_bytes(text: Column) -> Column:
+    """The positions that a column of texts stands for. A null stays null, and any other text fails the job."""
+    refusal = F.raise_error(F.concat(text, F.lit(" is not a log position: expected 0x and 20 hex digits")))
+    return F.when(~text.rlike(rf"\A{_LSN_TEXT.pattern}\z"), refusal).otherwise(F.unhex(F.substring(text, 3, 20)))
+
+
+def fetch_lsn(rows: DataFrame, aggregate: Column) -> bytes | None:
+    """The one position that an ``aggregate`` over all ``rows`` gives, for use as a literal in later plans."""
+    (lsn,) = rows.agg(aggregate).first()
+    return None if lsn is None else bytes(lsn)
+
+
 def with_lsn_text(rows: DataFrame, *names: str) -> DataFrame:
     """``rows`` with the named columns of positions shown as text."""
     return rows.withColumns({name: lsn_text(name) for name in names})

@@ -19,8 +19,10 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def time_literal(moment: datetime) -> Column:
-    """A wall-clock time as a ``timestamp_ntz`` literal."""
+def time_literal(moment: datetime | None) -> Column:
+    """A wall-clock time as a ``timestamp_ntz`` literal. None gives a null of that type."""
+    if moment is None:
+        return F.expr("CAST(NULL AS TIMESTAMP_NTZ)")
     if moment.tzinfo is not None:
         raise ValueError(f"{moment} has a time zone, but stored times have none")
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(' ')}'")

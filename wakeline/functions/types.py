@@ -1,4 +1,4 @@
-"""The eight warehouse types, and how source values become values of them."""
+"""The warehouse types, and how source values become values of them."""
 
 from __future__ import annotations
 
@@ -46,6 +46,7 @@ WAREHOUSE_TYPE_BY_CODE = {
 }
 
 # How each warehouse type is stored. Spark cannot write a time of day to Parquet, so it is text.
+# No source type leads to NUMERIC. It is declared for decimals whose digits a double would lose.
 STORED_TYPE = {
     "BOOL": T.BooleanType(),
     "BYTES": T.BinaryType(),
@@ -53,6 +54,7 @@ STORED_TYPE = {
     "DATETIME": T.TimestampNTZType(),
     "FLOAT64": T.DoubleType(),
     "INT64": T.LongType(),
+    "NUMERIC": T.DecimalType(38, 9),
     "STRING": T.StringType(),
     "TIME": T.StringType(),
 }

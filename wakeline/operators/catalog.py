@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wakeline.functions.types import warehouse_type_of_code
 from wakeline.layout import CHANGED_AT, DEFAULT_SCHEMA, LANDING_COLUMNS, MERGED_AT, OPERATION
 from wakeline.operators.joins import attach
 from wakeline.operators.problems import one_row_per_problem
+from wakeline.spec import TableSpec, UnsupportedTable
 
 # Names that hand-written merge statements take for themselves: the row number and the landing columns.
 RESERVED_NAMES = ("rn", *LANDING_COLUMNS)
@@ -32,8 +33,9 @@ class Catalog:
 
     def keyed_columns(self) -> DataFrame:
         """All columns, with their place in the primary key or a null ``key_ordinal``."""
-        key_parts = self.index_columns.where("is_primary_key").groupBy("object_id", "column_id")
-        return self.columns.join(key_parts.agg(F.min("key_ordinal").alias("key_ordinal")), ["object_id", "column_id"], "left")
+        key_parts = self.index_columns.where("is_primary_key")
+        places = key_parts.groupBy("object_id", "column_id").agg(F.min("key_ordinal").alias("key_ordinal"))
+        return self.columns.join(places, ["object_id", "column_id"], "left")
 
     def column_types(self) -> DataFrame:
         """Each typed column with the names of its table."""
@@ -124,6 +126,20 @@ class Catalog:
         chosen = names.selectExpr("table_name", "chosen.*", "namesakes > 1 AND defaults != 1 AS ambiguous")
         return chosen.join(layouts, "object_id", "left")
 
+    def spec(self, database: str, table: str, schema: str = DEFAULT_SCHEMA) -> TableSpec:
+        """The columns and the key of one table."""
+        wanted = self.tables.where((F.col("table_name") == table) & (F.col("schema_name") == schema))
+        layout = replace(self, tables=wanted).table_layouts().where("columns IS NOT NULL").first()
+        if layout is None:
+            raise UnsupportedTable(f"{schema}.{table} is not in the catalog of {database}")
+        return spec_of_layout(database, layout)
+
+
+def spec_of_layout(database: str, layout: Row) -> TableSpec:
+    """The description of a table from its row of ``Catalog.table_layouts``."""
+    columns = [(column.column_name, column.kind) for column in layout.columns]
+    return TableSpec.from_columns(database, layout.table_name, columns, layout["keys"])
+
 
 def _names_in_order(order: str, where: str = "true") -> str:
     """An aggregate that lists a table's column names. The database limits how many there are."""

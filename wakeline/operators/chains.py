@@ -45,8 +45,8 @@ def _with_successor(moves: DataFrame) -> DataFrame:
         "new_id",
         "inline(array(struct(old_id AS visited, true AS leaves), struct(new_id AS visited, false AS leaves)))",
     )
-    scan = Scan(following={"successor": F.expr("if(leaves, move, NULL)")})
-    arrivals = scan_keys(visits, ["visited"], ["move"], scan).where("NOT leaves")
+    scan = Scan(["move"], following={"successor": F.expr("if(leaves, move, NULL)")})
+    arrivals = scan_keys(visits, ["visited"], scan).where("NOT leaves")
     return arrivals.selectExpr("move", "old_id", "new_id", "new_id AS final_id", "1L AS moves", "successor")
 
 

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.lsn import lsn_literal
+from wakeline.functions.lsn import fetch_lsn, lsn_literal
 from wakeline.functions.names import others, quote, quote_all
 from wakeline.functions.times import cut_to_millis, time_literal
-from wakeline.layout import CHANGED_AT, LOG_ORDER, MERGED_AT, OPERATION
+from wakeline.layout import CHANGED_AT, DELETE, INSERT, LOG_ORDER, MERGED_AT, OPERATION
 from wakeline.spec import TableSpec
 
 FIRST_LSN = bytes(10)
@@ -47,8 +48,30 @@ def net_changes(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return newest_per_key(log, keys, LOG_ORDER)
 
 
+def net_effects(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What ``log`` does to each key as a whole: an ``effect`` of insert, update, delete or none.
+
+    A key's first change tells whether its row existed before, and its last whether it does after.
+    A row that came and went has no effect, although its net change is a delete.
+    """
+    place = F.struct(*LOG_ORDER)
+    ends = log.groupBy(*quote_all(keys)).agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
+    existed, exists = F.col("_first.operation") != INSERT, F.col("_last.operation") != DELETE
+    effect = F.when(existed & exists, "update").when(existed, "delete").when(exists, "insert").otherwise("none")
+    return ends.select(
+        *quote_all(keys),
+        effect.alias("effect"),
+        F.col("_first.start_lsn").alias("first_lsn"),
+        F.col("_last.start_lsn").alias("last_lsn"),
+    )
+
+
 def with_commit_time(changes: DataFrame, commits: DataFrame, name: str = CHANGED_AT) -> DataFrame:
-    """``changes`` with the time at which their transaction committed, null if that is unknown."""
+    """``changes`` with the time at which their transaction committed, null if that is unknown.
+
+    The commits grow with the log, so they are not hinted for broadcast. The changes are the left
+    side, where adaptive execution splits the task of a bulk transaction.
+    """
     times = commits.select("start_lsn", F.col("tran_end_time").alias(name))
     return changes.join(times, "start_lsn", "left")
 
@@ -66,13 +89,13 @@ def to_warehouse_changes(changes: DataFrame, spec: TableSpec) -> DataFrame:
 def to_landing_rows(changes: DataFrame, commits: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """Log rows as pending rows of the landing table, after the log columns named in ``keep``."""
     timed = to_warehouse_changes(with_commit_time(changes, commits), spec)
-    stamps = {CHANGED_AT: cut_to_millis(CHANGED_AT), MERGED_AT: F.expr("CAST(NULL AS TIMESTAMP_NTZ)")}
+    stamps = {CHANGED_AT: cut_to_millis(CHANGED_AT), MERGED_AT: time_literal(None)}
     return timed.withColumns(stamps).select(*keep, *quote_all(spec.landing_schema.names))
 
 
 def high_water_mark(commits: DataFrame) -> bytes | None:
     """The newest committed position. Changes above it must wait for a later run."""
-    return _only_position(commits, F.max("start_lsn"))
+    return fetch_lsn(commits, F.max("start_lsn"))
 
 
 def position_at(commits: DataFrame, moment: datetime) -> bytes | None:
@@ -80,15 +103,11 @@ def position_at(commits: DataFrame, moment: datetime) -> bytes | None:
     return high_water_mark(commits.where(F.col("tran_end_time") <= time_literal(moment)))
 
 
-def daily_positions(commits: DataFrame, after: bytes) -> list[tuple[date, bytes]]:
-    """Each date with a commit above ``after``, and the newest position committed by its end."""
+def daily_positions(commits: DataFrame, after: bytes) -> dict[date, bytes]:
+    """Each date with a commit above ``after``, in order, and the newest position committed by its end."""
     later = commits.where(F.col("start_lsn") > lsn_literal(after)).where("tran_end_time IS NOT NULL")
-    days = later.groupBy(F.expr("date(tran_end_time)")).agg(F.max("start_lsn")).collect()
-    positions, reached = [], after
-    for day, newest in sorted(days):
-        reached = max(reached, bytes(newest))
-        positions.append((day, reached))
-    return positions
+    newest_by_day = dict(sorted(later.groupBy(F.expr("date(tran_end_time)")).agg(F.max("start_lsn")).collect()))
+    return dict(zip(newest_by_day, accumulate(map(bytes, newest_by_day.values()), max), strict=True))
 
 
 def log_extent(log: DataFrame, mark: bytes | None) -> DataFrame:
@@ -100,8 +119,3 @@ def log_extent(log: DataFrame, mark: bytes | None) -> DataFrame:
         F.count("*").alias("transactions"),
         F.count_if(F.col("start_lsn") > lsn_literal(mark)).alias("beyond_mark"),
     )
-
-
-def _only_position(rows: DataFrame, position: Column) -> bytes | None:
-    value = rows.agg(position).collect()[0][0]
-    return None if value is None else bytes(value)

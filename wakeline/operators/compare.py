@@ -8,11 +8,13 @@ Both sides must be in warehouse types, and the source must hold each key once.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.names import column, others, quote, quote_all
+from wakeline.functions.times import time_literal
 from wakeline.layout import CHANGED_AT, DELETE, INSERT, MERGED_AT, OPERATION, UPDATE
 from wakeline.runtime import union_all
 
@@ -43,14 +45,18 @@ def compare_keys(
     return per_key.where("source_row IS NOT NULL OR replica_count > 0")
 
 
-def repair_changes(source: DataFrame, replica: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The pending landing rows that turn the replica into the source. They have no commit time."""
-    operation = f"CASE WHEN replica_count = 0 THEN {INSERT} WHEN source_row IS NULL THEN {DELETE} ELSE {UPDATE} END"
-    return compare_keys(source, replica, keys).where("NOT same_values").selectExpr(
-        f"bigint({operation}) AS {OPERATION}",
+def repair_changes(source: DataFrame, replica: DataFrame, keys: Sequence[str], read_at: datetime) -> DataFrame:
+    """The pending landing rows that turn the replica into the source.
+
+    They are dated ``read_at``, when the source was read, so that no older pending row outranks them.
+    """
+    operation = F.when(F.col("replica_count") == 0, INSERT).when(F.isnull("source_row"), DELETE).otherwise(UPDATE)
+    differing = compare_keys(source, replica, keys).where("NOT same_values")
+    return differing.select(
+        operation.cast("bigint").alias(OPERATION),
         *(quote(name) if name in keys else f"source_row.{quote(name)}" for name in source.columns),
-        f"CAST(NULL AS TIMESTAMP_NTZ) AS {CHANGED_AT}",
-        f"CAST(NULL AS TIMESTAMP_NTZ) AS {MERGED_AT}",
+        time_literal(read_at).alias(CHANGED_AT),
+        time_literal(None).alias(MERGED_AT),
     )
 
 
@@ -128,6 +134,6 @@ def estimate_drift(source: DataFrame, replica: DataFrame, keys: Sequence[str], s
     )
 
 
-def _values(rows: DataFrame, keys: Sequence[str]):
+def _values(rows: DataFrame, keys: Sequence[str]) -> Column:
     """The other columns as one value. Inside it, null equals null."""
     return F.struct(*quote_all(others(rows.columns, *keys) or keys))

@@ -10,13 +10,11 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from wakeline.functions.lsn import lsn_literal
+from wakeline.functions.lsn import fetch_lsn, lsn_bytes
 from wakeline.functions.times import seconds_between, time_literal
 from wakeline.layout import CONTROL_SCHEMA, LANDING_SUFFIX, REPLICATION
-from wakeline.operators.joins import attach
-from wakeline.operators.problems import one_row_per_problem
-from wakeline.operators.sequence import Scan, scan_all
 
 FULL = "FULL"
 INCREMENTAL = "INCREMENTAL"
@@ -45,8 +43,7 @@ def destinations_of(control: DataFrame, database: str, table: str) -> DataFrame:
 
 def least_position(control: DataFrame, scope: Column) -> bytes | None:
     """The least position of the active rows in ``scope``: reading from there misses nothing."""
-    least = active(control).where(scope).agg(F.min("last_lsn_synced")).collect()[0][0]
-    return None if least is None else bytes(least)
+    return fetch_lsn(active(control).where(scope), F.min("last_lsn_synced"))
 
 
 def plan_runs(control: DataFrame) -> DataFrame:
@@ -130,66 +127,18 @@ def unloaded_rows(replications: DataFrame) -> DataFrame:
     )
 
 
-def conflicts(control: DataFrame, tables: DataFrame, database: str) -> DataFrame:
-    """One row for each active replication and reason why it cannot run or would overwrite another.
+def conform(foreign: DataFrame) -> DataFrame:
+    """Control rows from elsewhere in the control table's names and types. Positions may come as text."""
+    rows = foreign.select(*(F.col(name).alias(name) for name in CONTROL_SCHEMA.names))
+    if isinstance(rows.schema["last_lsn_synced"].dataType, StringType):
+        rows = rows.withColumn("last_lsn_synced", lsn_bytes(F.col("last_lsn_synced")))
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in CONTROL_SCHEMA))
 
-    ``tables`` is the catalog of ``database``; replications of other databases are not looked up.
-    """
-    replications = active(control).groupBy(*REPLICATION).agg(F.count("*").alias("copies"))
-    named = replications.where("destination IS NOT NULL")
-    writers = named.selectExpr("destination", "1 AS as_replica").union(
-        named.selectExpr(f"destination || '{LANDING_SUFFIX}'", "0")
-    )
-    uses = writers.groupBy("destination").agg(
-        F.expr("sum(as_replica) AS replicas"), F.expr("count_if(as_replica = 0) AS landing_tables")
-    )
-    known = tables.select("table_name", F.lit(True).alias("known")).distinct()
-    facts = attach(attach(replications, uses, ["destination"], "left"), known, ["table_name"], "left")
-    problems = {
-        "duplicate": F.expr("copies > 1"),
-        "no_destination": F.isnull("destination"),
-        "shared_destination": F.expr("replicas > 1"),
-        "landing_clash": F.expr("landing_tables > 0"),
-        "unknown_table": (F.col("database_name") == database) & F.isnull("known"),
-    }
-    return one_row_per_problem(facts, REPLICATION, problems)
-
-
-def replication_lag(control: DataFrame, commits: DataFrame) -> DataFrame:
-    """How far each active replication is behind ``commits``, the commit records of its database.
-
-    The stored positions are sorted in among the commits, and one pass gives each the number of
-    commits before it and the last known time. No replication is compared with every commit.
-    """
-    stored = active(control).groupBy("table_name", "destination").agg(F.min("last_lsn_synced").alias("stored_lsn"))
-    positions = stored.where("stored_lsn IS NOT NULL").selectExpr("stored_lsn AS start_lsn", "true AS stored").distinct()
-    timeline = commits.selectExpr("start_lsn", "false AS stored", "tran_end_time").unionByName(
-        positions, allowMissingColumns=True
-    )
-    scan = Scan(previous={"synced_until": F.col("tran_end_time")}, running={"passed": F.expr("int(NOT stored)")})
-    reached = scan_all(timeline, ["start_lsn", "stored"], scan).where("stored")
-
-    extent = commits.selectExpr(
-        "count(*) AS commits", "min(start_lsn) AS low", "max(start_lsn) AS high", "string(max(tran_end_time)) AS newest"
-    ).collect()[0]
-    position, high = F.col("stored_lsn"), lsn_literal(extent.high)
-    status = (
-        F.when(position.isNull(), "never")
-        .when(position < lsn_literal(extent.low), "expired")
-        .when(position > high, "ahead")
-        .when(position == high, "current")
-        .otherwise("behind")
-    )
-    newest = F.lit(extent.newest).cast("timestamp_ntz")
-    return stored.join(reached.withColumnRenamed("start_lsn", "stored_lsn"), "stored_lsn", "left").select(
-        "table_name",
-        "destination",
-        "stored_lsn",
-        status.alias("status"),
-        (F.lit(extent.commits) - F.col("passed")).alias("commits_behind"),
-        "synced_until",
-        seconds_between(F.col("synced_until"), newest).alias("lag_seconds"),
-    )
+
+def unknown_replications(candidates: DataFrame, control: DataFrame) -> DataFrame:
+    """The ``candidates`` whose replication has no row in ``control``."""
+    same_names = [candidates[name].eqNullSafe(control[name]) for name in REPLICATION]
+    return candidates.join(control, same_names, "left_anti")
 
 
 def _runnable(state: str, scope: Column | None) -> Column:

@@ -1,7 +1,10 @@
 """Groups of transactions that share no key, which can be applied side by side.
 
-These are the connected components of a graph in which a transaction is linked to each key that it
-changes. Links are never expanded into pairs of transactions.
+These are the connected components of a graph in which each transaction, a ``node``, is linked to
+the keys that it changes within its hour. Links are never expanded into pairs of transactions.
+
+An hour with few enough links is grouped inside one task. In a busier hour, nodes are first merged
+with their neighbours by joins, which shrinks the graph by a steady factor each time, until it fits.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,46 +25,40 @@ from wakeline.operators.joins import attach
 from wakeline.runtime import materialize
 from wakeline.settings import TASK_LINKS
 
+_GROUPS_SCHEMA = "hour_start timestamp_ntz, node binary, least binary, size bigint"
+
 
 def transaction_groups(log: DataFrame, commits: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each dated transaction with its hour, the least position in its group and the group's size."""
     changes = dated(log.select("start_lsn", F.struct(*quote_all(keys)).alias("key")), commits)
     links = changes.select(cut_to_hour(CHANGED_AT).alias("hour_start"), F.col("start_lsn").alias("node"), "key")
-    groups = _components(materialize(links.distinct(), "links"), TASK_LINKS.of(log.sparkSession))
+    quiet, busy = _split_by_load(links)
+    groups = _group_in_tasks(quiet)
+    if busy is not None:
+        members = materialize(_label_by_merging(busy), "group-members")
+        totals = members.groupBy("label").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+        groups = groups.unionByName(attach(members, totals, ["label"]).drop("label"))
     return groups.selectExpr("node AS start_lsn", "hour_start", "least AS group_lsn", "size AS group_size")
 
 
-def _components(links: DataFrame, task_links: int) -> DataFrame:
-    """Each node of ``links`` with the ``least`` node and the ``size`` of its component.
-
-    Hours that fit a task are solved there. In the others, neighbouring nodes are merged, which
-    shrinks the graph by a steady factor in each pass, and the result is carried back at the end.
-    """
-    solved, mergers = [], []
-    while True:
-        sizes = links.groupBy("hour_start").count()
-        busy = sizes.where(F.col("count") > task_links).select("hour_start")
-        if busy.isEmpty():
-            solved.append(_solve_in_tasks(links))
-            break
-        busy = materialize(busy, "busy-hours")
-        solved.append(_solve_in_tasks(links.join(busy, "hour_start", "left_anti")))
-        heavy = links.join(busy, "hour_start", "left_semi")
-        mergers.append(materialize(_choose_leaders(heavy, seed=len(mergers)), "leaders"))
-        links = materialize(_merge_nodes(heavy, mergers[-1]), "links")
-    if not mergers:
-        return solved[0]
-
-    labels = solved.pop().drop("size")
-    for leaders in reversed(mergers):
-        led = leaders.join(labels.selectExpr("node AS leader", "least"), "leader", "left")
-        labels = materialize(led.selectExpr("hour_start", "node", "coalesce(least, leader) AS least"), "labels")
-        light = solved.pop()
-        if solved:
-            labels = labels.unionByName(light.drop("size"))
-    members = labels.withColumnRenamed("least", "label")
-    totals = members.groupBy("label").agg(F.min("node").alias("least"), F.count("*").alias("size"))
-    return light.unionByName(attach(members, totals, ["label"]).drop("label"))
+def _split_by_load(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The links of the hours that fit a task, and those of the other hours if there are any."""
+    links = materialize(links, "links")
+    busy_hours = links.groupBy("hour_start").count().where(F.col("count") > TASK_LINKS.of(links.sparkSession))
+    if busy_hours.isEmpty():
+        return links, None
+    busy_hours = materialize(busy_hours, "busy-hours")
+    return links.join(busy_hours, "hour_start", "left_anti"), links.join(busy_hours, "hour_start", "left_semi")
+
+
+def _label_by_merging(links: DataFrame, depth: int = 0) -> DataFrame:
+    """Each node with a ``label`` that it shares with exactly the nodes of its component."""
+    leaders = materialize(_choose_leaders(links, seed=depth), "leaders")
+    quiet, busy = _split_by_load(_links_of_leaders(links, leaders))
+    labels = _group_in_tasks(quiet).selectExpr("node AS leader", "least AS label")
+    if busy is not None:
+        labels = labels.union(_label_by_merging(busy, depth + 1).select("node", "label"))
+    return leaders.join(labels, "leader", "left").selectExpr("hour_start", "node", "coalesce(label, leader) AS label")
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -71,30 +69,37 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     return candidates.groupBy("hour_start", "node").agg(F.min("first")["node"].alias("leader"))
 
 
-def _merge_nodes(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The links between leaders, without the keys that no longer join two of them."""
+def _links_of_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The links with each node replaced by its leader, without the keys that no longer join two nodes."""
     merged = links.join(leaders.drop("hour_start"), "node").selectExpr("hour_start", "leader AS node", "key").distinct()
     shared = merged.groupBy("hour_start", "key").count().where("count > 1").drop("count")
-    return attach(merged, shared, ["hour_start", "key"], "left_semi").select("hour_start", "node", "key")
+    return attach(merged, shared, ["hour_start", "key"], "left_semi")
 
 
-def _solve_in_tasks(links: DataFrame) -> DataFrame:
-    def solve(hour: pa.Table) -> pa.Table:
-        nodes, keys = hour["node"].combine_chunks(), hour["key"].combine_chunks().dictionary_encode()
-        names = nodes.unique().sort()
-        numbers = pa.compute.index_in(nodes, names).to_numpy()
-        key_numbers = keys.indices.to_numpy()
-        root = np.arange(len(names))
+def _group_in_tasks(links: DataFrame) -> DataFrame:
+    """Each node with the ``least`` node and the ``size`` of its component, found hour by hour."""
+
+    def group(hour: pa.Table) -> pa.Table:
+        nodes = hour["node"].unique().sort()
+        link_node = pc.index_in(hour["node"], nodes).to_numpy()
+        link_key = np.zeros(len(hour), np.int64)
+        for part in hour["key"].combine_chunks().flatten():
+            pairs = link_key * len(hour) + part.dictionary_encode().indices.to_numpy()
+            link_key = np.unique(pairs, return_inverse=True)[1]
+
+        # Each pass hangs every tree under the least root that it shares a key with, and flattens the trees.
+        root = np.arange(len(nodes))
         while True:
-            least_of_key = np.full(len(keys.dictionary), len(names))
-            np.minimum.at(least_of_key, key_numbers, root[numbers])
-            if np.array_equal(least_of_key[key_numbers], root[numbers]):
+            least_of_key = np.full(len(hour), len(nodes))
+            np.minimum.at(least_of_key, link_key, root[link_node])
+            if np.array_equal(least_of_key[link_key], root[link_node]):
                 break
-            np.minimum.at(root, root[numbers], least_of_key[key_numbers])
+            np.minimum.at(root, root[link_node], least_of_key[link_key])
             while not np.array_equal(root, root[root]):
                 root = root[root]
-        hours = pa.repeat(hour["hour_start"][0], len(names))
-        return pa.table({"hour_start": hours, "node": names, "least": names.take(root), "size": np.bincount(root)[root]})
 
-    flat = links.select("hour_start", "node", F.to_json("key").alias("key"))
-    return flat.groupBy("hour_start").applyInArrow(solve, "hour_start timestamp_ntz, node binary, least binary, size bigint")
+        hour_start = pa.repeat(hour["hour_start"][0], len(nodes))
+        size = np.bincount(root)[root]
+        return pa.table({"hour_start": hour_start, "node": nodes, "least": nodes.take(root), "size": size})
+
+    return links.groupBy("hour_start").applyInArrow(group, _GROUPS_SCHEMA)

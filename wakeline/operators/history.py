@@ -7,10 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.names import column, quote, quote_all
-from wakeline.layout import DELETE, INSERT, LOG_ORDER, UPDATE
+from wakeline.functions.lsn import lsn_literal
+from wakeline.functions.names import column, others, quote, quote_all
+from wakeline.layout import CHANGED_AT, DELETE, INSERT, LOG_ORDER, OPERATION, UPDATE
 from wakeline.operators.changes import net_changes, with_commit_time
-from wakeline.operators.merge import without_keys
+from wakeline.operators.joins import without_keys
 from wakeline.operators.sequence import Scan, scan_all, scan_keys
 
 
@@ -22,8 +23,10 @@ def starts_version() -> Column:
 def row_versions(log: DataFrame, commits: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Every version of every row, valid from its commit to that of the key's next change."""
     timed = with_commit_time(log.select(*LOG_ORDER, *quote_all([*keys, *values])), commits, "valid_from")
-    scan = Scan(following={"_next": F.struct("valid_from")}, running={"version": starts_version()})
-    versions = scan_keys(timed, keys, LOG_ORDER, scan, like=log)
+    scan = Scan(
+        LOG_ORDER, following={"_next": F.struct("valid_from")}, running={"version": starts_version()}, drop_copies=True
+    )
+    versions = scan_keys(timed, keys, scan, sample_of=log)
     return versions.where(f"operation != {DELETE}").selectExpr(
         *quote_all(keys),
         "version",
@@ -41,9 +44,9 @@ def audit_updates(log: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     ``update_mask``, counted from the lowest bit of its last byte. ``before`` is null if the log does
     not show the row: for a key's first change, and after a delete.
     """
-    values = [name for name in columns if name not in keys]
-    scan = Scan(previous={"_previous": F.struct("operation", *quote_all(values))})
-    changes = scan_keys(log.select(*LOG_ORDER, "update_mask", *quote_all(columns)), keys, LOG_ORDER, scan)
+    values = others(columns, *keys)
+    scan = Scan(LOG_ORDER, previous={"_previous": F.struct("operation", *quote_all(values))}, drop_copies=True)
+    changes = scan_keys(log.select(*LOG_ORDER, "update_mask", *quote_all(columns)), keys, scan)
     updates = changes.where(f"operation = {UPDATE}").withColumn(
         "before", F.expr(f"if(_previous.operation = {DELETE}, NULL, _previous)")
     )
@@ -59,8 +62,8 @@ def audit_updates(log: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
 
 def sequence_breaks(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The changes that cannot follow their key's previous change, so that one must have been missed."""
-    scan = Scan(previous={"_previous": F.struct("start_lsn", "operation")})
-    changes = scan_keys(log.select(*LOG_ORDER, *quote_all(keys)), keys, LOG_ORDER, scan)
+    scan = Scan(LOG_ORDER, previous={"_previous": F.struct("start_lsn", "operation")}, drop_copies=True)
+    changes = scan_keys(log.select(*LOG_ORDER, *quote_all(keys)), keys, scan)
     problem = f"""CASE WHEN _previous.operation != {DELETE} THEN if(operation = {INSERT}, 'insert_of_live_row', NULL)
                        WHEN _previous IS NULL THEN NULL
                        WHEN operation = {UPDATE} THEN 'update_of_deleted_row'
@@ -71,6 +74,64 @@ def sequence_breaks(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return judged.where("problem IS NOT NULL")
 
 
+def undo_changes(log: DataFrame, keys: Sequence[str], values: Sequence[str], back_to: bytes) -> DataFrame:
+    """The one change per key that takes a table from the end of ``log`` back to the position ``back_to``.
+
+    The first change after that position tells what the row was. Before an insert there was none, and
+    a delete carries the old values. Only before an update are they looked up in the key's earlier
+    changes. If the log no longer shows them, ``recoverable`` is false and the values are null.
+    """
+    change, is_later = F.struct(*LOG_ORDER, *quote_all(values)), F.col("start_lsn") > lsn_literal(back_to)
+    ends = log.groupBy(*quote_all(keys)).agg(
+        F.max(F.when(~is_later, change)).alias("_before"),
+        F.min(F.when(is_later, change)).alias("_after"),
+        F.max(F.struct(*LOG_ORDER)).alias("_last"),
+    )
+    first = F.col("_after.operation")
+    existed, exists = first != INSERT, F.col("_last.operation") != DELETE
+    old_row = F.when(first == DELETE, F.col("_after")).when(
+        (first == UPDATE) & (F.col("_before.operation") != DELETE), F.col("_before")
+    )
+    return ends.where(first.isNotNull() & (existed | exists)).select(
+        *quote_all(keys),
+        F.when(~existed, DELETE).when(~exists, INSERT).otherwise(UPDATE).cast("bigint").alias(OPERATION),
+        *(old_row[name].alias(name) for name in values),
+        (~existed | old_row.isNotNull()).alias("recoverable"),
+    )
+
+
+def commit_order_inversions(
+    log: DataFrame, commits: DataFrame, keys: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """The keys that would end in a wrong state if commit times ordered their changes, as in a landing table.
+
+    The ``cause`` is that the last change is undated, has the same time as the one chosen instead,
+    or has an earlier one because the clock was set back.
+    """
+    state = F.struct("operation", *quote_all(values)).alias("state")
+    ends = (
+        with_commit_time(log, commits)
+        .groupBy(*quote_all(keys))
+        .agg(
+            F.max(F.struct("start_lsn", "seqval", state, CHANGED_AT)).alias("_last"),
+            F.max(F.struct(CHANGED_AT, state, "start_lsn")).alias("_chosen"),
+        )
+    )
+
+    def outcome(change: str) -> Column:
+        row = F.struct(*(F.col(f"{change}.state")[name].alias(name) for name in values))
+        return F.when(F.col(f"{change}.state.operation") != DELETE, row)
+
+    last_time, chosen_time = F.col("_last")[CHANGED_AT], F.col("_chosen")[CHANGED_AT]
+    cause = F.when(last_time.isNull(), "undated").when(last_time == chosen_time, "same_time")
+    return ends.where(~outcome("_last").eqNullSafe(outcome("_chosen"))).select(
+        *quote_all(keys),
+        F.col("_last.start_lsn").alias("last_lsn"),
+        F.col("_chosen.start_lsn").alias("chosen_lsn"),
+        cause.otherwise("clock_set_back").alias("cause"),
+    )
+
+
 def restored_rows(source: DataFrame, log: DataFrame, identity: str, defaults: Mapping[str, Column]) -> DataFrame:
     """The rows that were deleted for good, as new rows of the source, with the old key in ``old_<key>``.
 
@@ -78,9 +139,9 @@ def restored_rows(source: DataFrame, log: DataFrame, identity: str, defaults: Ma
     These continue after the greatest that the table or its log has ever shown.
     """
     key = quote(identity)
-    greatest = source.select(key).union(log.select(key)).agg(F.max(key)).collect()[0][0]
+    (greatest,) = source.select(key).union(log.select(key)).agg(F.max(key)).first()
     deleted = without_keys(net_changes(log, [identity]).where(f"operation = {DELETE}"), source, [identity])
-    numbered = scan_all(deleted.select(*quote_all(source.columns)), [identity], Scan(running={"_number": F.lit(1)}))
+    numbered = scan_all(deleted.select(*quote_all(source.columns)), Scan([identity], running={"_number": F.lit(1)}))
     renewed = {f"old_{identity}": column(identity), identity: F.col("_number") + F.lit(greatest), **defaults}
     return numbered.select(
         *(renewed.get(name, column(name)).alias(name) for name in (*source.columns, f"old_{identity}"))

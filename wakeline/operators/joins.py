@@ -1,10 +1,13 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins on a key, shaped so that adaptive execution can split a key that holds a large share of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wakeline.functions.names import quote_all
 
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -15,3 +18,22 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     so it is spread out first. It is the small side, and is still broadcast if its size allows.
     """
     return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
+def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``wanted``."""
+    return rows.join(wanted.select(*quote_all(keys)), list(keys), "left_semi").select(*quote_all(rows.columns))
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``unwanted``."""
+    return rows.join(unwanted.select(*quote_all(keys)), list(keys), "left_anti").select(*quote_all(rows.columns))
+
+
+def rows_per_key(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """How many rows there are of each key in ``wanted``, in the column ``name``, for the keys that have any.
+
+    Counting comes first so that a frequent key shrinks before the shuffle. If ``wanted`` is small
+    enough to broadcast, Spark moves the filter below the count and shuffles only the matches.
+    """
+    return with_keys(rows.groupBy(*quote_all(keys)).agg(F.count("*").alias(name)), wanted, keys)

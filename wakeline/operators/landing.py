@@ -12,8 +12,8 @@ from wakeline.functions.names import column, others, quote_all
 from wakeline.functions.times import cut_to_millis, time_literal
 from wakeline.layout import CHANGED_AT, DELETE, INSERT, LANDING_COLUMNS, MERGED_AT, OPERATION, UPDATE
 from wakeline.operators.changes import newest_per_key
-from wakeline.operators.joins import attach
-from wakeline.operators.merge import MergeRule, rows_per_key
+from wakeline.operators.joins import attach, rows_per_key
+from wakeline.operators.merge import MergeRule
 
 
 def pending(landing: DataFrame) -> DataFrame:
@@ -111,7 +111,9 @@ def ghost_keys(replica: DataFrame, landing: DataFrame, keys: Sequence[str]) -> D
     """The keys that the replica still holds although the last change merged for them was a delete."""
     deletes = last_merged(landing.select(*quote_all(keys), *LANDING_COLUMNS), keys).where(f"{OPERATION} = {DELETE}")
     ghosts = rows_per_key(replica, deletes, keys, "removed_rows").join(deletes, list(keys))
-    return ghosts.selectExpr(*quote_all(keys), "removed_rows", f"{CHANGED_AT} AS deleted_at", f"{MERGED_AT} AS merged_at")
+    return ghosts.select(
+        *quote_all(keys), "removed_rows", F.col(CHANGED_AT).alias("deleted_at"), F.col(MERGED_AT).alias("merged_at")
+    )
 
 
 def not_landed(expected: DataFrame, landing: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,11 +10,14 @@ from pyspark.sql import types as T
 
 from wakeline.functions.names import column, quote
 from wakeline.functions.times import cut_to_millis
+from wakeline.runtime import empty_frame
 from wakeline.spec import TableSpec
 
 # A double keeps any decimal number of up to this many significant digits.
 DOUBLE_DIGITS = 15
 
+_RESULT = "column_name string, loss string, filled bigint, lossy bigint, affected_ids bigint"
+
 
 def type_losses(rows: DataFrame, spec: TableSpec, owner: str) -> DataFrame:
     """One row for each column and way in which its conversion can lose something.
@@ -25,7 +28,7 @@ def type_losses(rows: DataFrame, spec: TableSpec, owner: str) -> DataFrame:
     schema = rows.schema
     checks = [(name, loss, test) for name, kind in spec.types.items() for loss, test in _losses(schema[name], kind)]
     if not checks:
-        return rows.sparkSession.createDataFrame([], _RESULT)
+        return empty_frame(rows.sparkSession, _RESULT)
     per_owner = rows.groupBy(quote(owner)).agg(
         *(F.count(quote(name)).alias(f"filled_{number}") for number, (name, _, _) in enumerate(checks)),
         *(F.count_if(test).alias(f"lossy_{number}") for number, (_, _, test) in enumerate(checks)),
@@ -40,17 +43,7 @@ def type_losses(rows: DataFrame, spec: TableSpec, owner: str) -> DataFrame:
         )
         for number, (name, loss, _) in enumerate(checks)
     )
-    return per_owner.agg(F.array(*totals).alias("totals")).select(F.inline("totals")).toDF(*_RESULT.names)
-
-
-_RESULT = (
-    T.StructType()
-    .add("column_name", T.StringType())
-    .add("loss", T.StringType())
-    .add("filled", T.LongType())
-    .add("lossy", T.LongType())
-    .add("affected_ids", T.LongType())
-)
+    return per_owner.agg(F.array(*totals).cast(f"array<struct<{_RESULT}>>").alias("totals")).select(F.inline("totals"))
 
 
 def _losses(field: T.StructField, warehouse_type: str) -> Iterator[tuple[str, Column]]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.names import column, others, quote, quote_all
 from wakeline.layout import DELETE, OPERATION
+from wakeline.operators.joins import rows_per_key, without_keys
 
 
 class MergeRule(Enum):
@@ -73,25 +74,6 @@ def merge_actions(replica: DataFrame, changes: DataFrame, keys: Sequence[str]) -
     return matched.withColumns({"action": F.expr(action), "matched_rows": F.expr("coalesce(matched_rows, 0)")})
 
 
-def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``wanted``."""
-    return rows.join(wanted.select(*quote_all(keys)), list(keys), "left_semi").select(*quote_all(rows.columns))
-
-
-def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``unwanted``."""
-    return rows.join(unwanted.select(*quote_all(keys)), list(keys), "left_anti").select(*quote_all(rows.columns))
-
-
-def rows_per_key(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """How many rows there are of each key in ``wanted``, for the keys that have any.
-
-    Counting comes first so that a frequent key shrinks before the shuffle. If ``wanted`` is small
-    enough to broadcast, Spark moves the filter below the count and shuffles only the matches.
-    """
-    return with_keys(rows.groupBy(*quote_all(keys)).agg(F.count("*").alias(name)), wanted, keys)
-
-
 def _update_matched(replica: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     new_names = {name: f"_new_{number}" for number, name in enumerate(others(replica.columns, *keys))}
     new_values = (column(name).alias(new_name) for name, new_name in new_names.items())

@@ -2,56 +2,64 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from wakeline.functions.names import quote_all
 
-# Together these bound the sample that is collected, however many rows there are.
-MAX_RANGES = 8192
+# Together these bound the sample from which cuts are chosen, however many rows there are.
+MAX_RANGES = 16_384
 _SAMPLED_PER_RANGE = 24
 
+_PLACE = "_place"
+
 
 @dataclass(frozen=True)
 class Cuts:
-    """Rising values of the columns in ``schema``. Each has the ``value`` itself and its JSON ``text``."""
+    """Rising values of the columns in ``schema``. Each point maps the column names to JSON values."""
 
     schema: StructType
-    points: list[Row]
-
-    def where(self, wanted: Callable[[Row], bool]) -> Cuts:
-        return Cuts(self.schema, [point for point in self.points if wanted(point.value)])
+    points: list[dict[str, Any]]
 
-    def range_number(self) -> Column:
-        """How many cuts lie at or below a row, found by halving. It never falls as the columns rise."""
-        points = F.from_json(F.lit(f"[{','.join(point.text for point in self.points)}]"), ArrayType(self.schema))
-        value = F.struct(*quote_all(self.schema.names))
-        steps = [1 << bit for bit in reversed(range(max(len(self.points).bit_length(), 1)))]
+    def where(self, wanted: Callable[[dict[str, Any]], bool]) -> Cuts:
+        """Only the cuts at the ``wanted`` points."""
+        return Cuts(self.schema, [point for point in self.points if wanted(point)])
 
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.try_element_at(points, passed + step) <= value, passed + step).otherwise(passed)
+    def number(self, rows: DataFrame, name: str, only: Column | None = None) -> DataFrame:
+        """Add the column ``name``: how many cuts lie at or below each row. Rows that fail ``only`` get 0.
 
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+        This is a binary search with one projection per halving, so it stays in generated code and
+        the plan stays small even with thousands of cuts.
+        """
+        place = F.struct(*quote_all(self.schema.names))
+        numbered = rows.withColumns({_PLACE: place if only is None else F.when(only, place), name: F.lit(0)})
+        for bit in reversed(range(len(self.points).bit_length())):
+            stride = 2**bit
+            middles = F.from_json(F.lit(json.dumps(self.points[stride - 1 :: 2 * stride])), ArrayType(self.schema))
+            in_upper_half = F.when(F.get(middles, name) <= F.col(_PLACE), 1).otherwise(0)
+            numbered = numbered.withColumn(name, 2 * F.col(name) + in_upper_half)
+        return numbered.drop(_PLACE)
 
 
 def even_cuts(rows: DataFrame, ranges: int, min_rows: int = 1) -> Cuts:
     """Cut ``rows``, ordered by all their columns, into up to ``ranges`` of at least about ``min_rows``.
 
-    The cuts come from a sample. They become literals of the plan, so a retried task sees the same.
+    The cuts come from a sample, which only decides how even the ranges are. They become literals of
+    the plan, so a retried task puts each row into the same range as before.
     """
     total = rows.count()
     ranges = min(ranges, MAX_RANGES, total // min_rows)
     if ranges < 2:
         return Cuts(rows.schema, [])
     sampled = rows.sample(min(1.0, _SAMPLED_PER_RANGE * ranges / total), seed=0)
-    sample = sorted(sampled.selectExpr("struct(*) AS value", "to_json(struct(*)) AS text").collect(), key=_nulls_first)
-    places = sorted({len(sample) * number // ranges for number in range(1, ranges)})
-    return Cuts(rows.schema, [sample[place] for place in places if sample])
-
-
-def _nulls_first(point: Row) -> list[tuple]:
-    return [(part is not None, part) for part in point.value]
+    picks = f"transform(sequence(1L, {ranges - 1}), cut -> get(sample, int(size(sample) * cut div {ranges})))"
+    chosen = sampled.selectExpr("sort_array(collect_list(struct(*))) AS sample").selectExpr(
+        f"to_json(array_compact({picks})) AS points"
+    )
+    return Cuts(rows.schema, json.loads(chosen.first().points))

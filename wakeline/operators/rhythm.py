@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import cut_to_hour, time_literal
@@ -21,20 +21,39 @@ _HOUR = timedelta(hours=1)
 # A day without any commit counts as silent, not as absent, for this many days after one with commits.
 _SILENT_DAYS = 7
 
+# What happens at the same hour in at least this many weeks, and in all of them, is no accident.
+_WEEKS_TO_RECUR = 3
+
+# The square root of a random count plus 3/8 has a standard deviation of 1/2, whatever the count's mean.
+_ANSCOMBE_SHIFT = 0.375
+_CHANCE_SCATTER = 0.5
+
+# This many median distances make one standard deviation of a normal distribution.
+_DEVIATIONS_PER_MEDIAN_GAP = 1.4826
+
 
 def with_expected_load(hours: DataFrame, series: Sequence[str] = ()) -> DataFrame:
     """Add the ``expected`` load of each ``hour_start``, learnt from the rows whose ``load`` is not null.
 
     The model is a level for each day of the week times a share for each hour of the day. With a few
     weeks to learn from, its 31 numbers are much steadier than one for each of the week's 168 hours.
-    It is fitted twice: the second fit holds each hour within reach of the first, so that a burst
-    does not become part of the rhythm. Each of the ``series`` gets its own model.
+    Each of the ``series`` gets its own model, in three steps:
+
+    1. A rough fit on fourth roots, which even a huge burst hardly moves.
+    2. The proper fit, with every load held within reach of the rough one.
+    3. An hour that is out of reach every week, as with a weekly batch job, gets its own median.
     """
+    load, expected = F.col("load"), F.col("expected")
     calendar = hours.withColumns({"_weekday": F.weekday("hour_start"), "_hour": F.hour("hour_start")})
-    first = _fit(calendar.withColumn("_seen", F.col("load")), series)
-    reach = "expected * 1.5 + 3 * sqrt(expected) + 1"
-    tamed = first.withColumn("_seen", F.expr(f"if(load > {reach}, {reach}, load)"))
-    return _fit(tamed, series).drop("_weekday", "_hour", "_seen")
+    rough = _fit(calendar, load**0.25, series)
+    limit = _reach(expected**4)
+    fitted = _fit(rough, F.when(load > limit, limit).otherwise(load), series)
+
+    weeks = Window.partitionBy(*series, "_weekday", "_hour")
+    always_off = (F.min(load).over(weeks) > _reach(expected)) | (expected > _reach(F.max(load).over(weeks)))
+    recurring = always_off & (F.count(load).over(weeks) >= _WEEKS_TO_RECUR)
+    final = F.when(recurring, F.median(load).over(weeks)).otherwise(expected)
+    return fitted.withColumn("expected", final).drop("_weekday", "_hour")
 
 
 def forecast_commits(commits: DataFrame, start: datetime, cutoff: datetime, end: datetime) -> DataFrame:
@@ -66,9 +85,10 @@ def unusual_hours(logs: Mapping[str, DataFrame], commits: DataFrame, threshold:
     traffic = materialize(_hourly_traffic(logs, commits), "hourly-traffic")
     measures = traffic.selectExpr("*", "stack(2, 'changes', changes, 'deletes', deletes) AS (measure, load)")
     series = ["log_name", "measure"]
-    fitted = with_expected_load(measures, series).withColumn("gap", F.expr("sqrt(load + 0.375) - sqrt(expected + 0.375)"))
-    # 1.4826 times the median distance estimates a standard deviation; pure chance gives 0.5 on square roots.
-    scatter = F.greatest(1.4826 * F.median(F.abs("gap")).over(Window.partitionBy(*series)), F.lit(0.5))
+    gap = F.sqrt(F.col("load") + _ANSCOMBE_SHIFT) - F.sqrt(F.col("expected") + _ANSCOMBE_SHIFT)
+    fitted = with_expected_load(measures, series).withColumn("gap", gap)
+    usual_gap = F.median(F.abs("gap")).over(Window.partitionBy(*series))
+    scatter = F.greatest(_DEVIATIONS_PER_MEDIAN_GAP * usual_gap, F.lit(_CHANCE_SCATTER))
     scored = fitted.withColumn("score", F.col("gap") / scatter).groupBy(*traffic.columns).agg(
         F.expr("round(max(if(measure = 'changes', expected, NULL)), 3) AS expected_changes"),
         F.expr("round(max(if(measure = 'changes', score, NULL)), 3) AS change_score"),
@@ -82,25 +102,30 @@ def unusual_hours(logs: Mapping[str, DataFrame], commits: DataFrame, threshold:
     return scored.withColumn("verdict", F.expr(verdict))
 
 
-def _fit(hours: DataFrame, series: Sequence[str]) -> DataFrame:
-    def mean_by(*names: str):
-        return F.avg("_seen").over(Window.partitionBy(*series, *names))
+def _fit(hours: DataFrame, seen: Column, series: Sequence[str]) -> DataFrame:
+    """Add ``expected``: the weekday's mean of ``seen``, times how the hour of the day compares to such means."""
+    same_weekday, same_hour = Window.partitionBy(*series, "_weekday"), Window.partitionBy(*series, "_hour")
+    levelled = hours.withColumn("_seen", seen).withColumn("_level", F.avg("_seen").over(same_weekday))
+    usual_level = F.avg(F.when(F.isnotnull("_seen"), F.col("_level"))).over(same_hour)
+    share = F.try_divide(F.avg("_seen").over(same_hour), usual_level)
+    expected = F.coalesce(F.coalesce("_level", usual_level) * share, "_level", F.lit(0.0))
+    return levelled.withColumn("expected", expected).drop("_seen", "_level")
+
 
-    overall = mean_by()
-    level = F.coalesce(mean_by("_weekday"), overall)
-    share = F.try_divide(F.coalesce(mean_by("_hour"), overall), overall)
-    return hours.withColumn("expected", F.coalesce(level * share, F.lit(0.0)))
+def _reach(load: Column) -> Column:
+    """The most that still passes for ``load``: half as much again, and three standard deviations of chance."""
+    return 1.5 * load + 3 * F.sqrt(load) + 1
 
 
 def _hourly_traffic(logs: Mapping[str, DataFrame], commits: DataFrame) -> DataFrame:
     """Commits, changes and deletes for each log and hour from the first commit to the last."""
     committed = commits.where("tran_end_time IS NOT NULL").groupBy(cut_to_hour("tran_end_time").alias("hour_start"))
     committed = materialize(committed.agg(F.count("*").alias("commits")), "hourly-commits")
-    last = committed.selectExpr("string(max(hour_start))").collect()[0][0]
+    (last,) = committed.agg(F.max("hour_start")).first()
     reach = f"explode(sequence(0, {24 * _SILENT_DAYS})) AS later"
     hours = committed.selectExpr("*", reach).groupBy(F.expr("timestampadd(HOUR, later, hour_start) AS hour_start"))
     grid = hours.agg(F.expr("sum(if(later = 0, commits, 0)) AS commits"))
-    grid = grid.where(F.col("hour_start") <= F.lit(last).cast("timestamp_ntz"))
+    grid = grid.where(F.col("hour_start") <= time_literal(last))
 
     changes = union_all(log.select(F.lit(name).alias("log_name"), *LOG_ORDER) for name, log in logs.items())
     counts = dated(distinct_changes(changes), commits).groupBy("log_name", cut_to_hour(CHANGED_AT).alias("hour_start"))

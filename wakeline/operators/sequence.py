@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.functions.names import quote_all
@@ -19,100 +19,119 @@ from wakeline.operators.ranges import even_cuts
 from wakeline.runtime import materialize, shuffle_partitions
 from wakeline.settings import CHUNK_ROWS
 
-# Chunks are dealt to partitions by hash, which only comes out even if each gets several.
+# Chunks are dealt to partitions by hash, which only comes out even if each partition gets several.
 _CHUNKS_PER_PARTITION = 8
 
 _ALL = "_all"
 _CHUNK = "_chunk"
+_IS_COPY = "_is_copy"
 _KEY_HASH = "_key_hash"
 
 
 @dataclass(frozen=True)
 class Scan:
-    """The columns to add to each row of a sequence, by name.
-
-    ``previous`` and ``following`` give the nearest value that is not null, before and after the row.
-    ``running`` gives the sum up to and including the row, of a value that is never null.
+    """What to add to each row of a sequence. Each mapping leads from a new column's name to its input.
+
+    Attributes:
+        order: The columns that order the sequence.
+        previous: The nearest input before the row that is not null.
+        following: The nearest input after the row that is not null.
+        running: The sum of the inputs up to and including the row. They must not be null.
+        drop_copies: Rows at the same place in the order are copies, of which only one is kept.
     """
 
+    order: Sequence[str]
     previous: Mapping[str, Column] = field(default_factory=dict)
     following: Mapping[str, Column] = field(default_factory=dict)
     running: Mapping[str, Column] = field(default_factory=dict)
+    drop_copies: bool = False
+
+    @property
+    def inputs(self) -> dict[str, Column]:
+        """The input of every new column."""
+        return {**self.previous, **self.following, **self.running}
 
 
-def scan_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scan: Scan, like: DataFrame | None = None
-) -> DataFrame:
-    """Run ``scan`` along the rows of each key. Rows that agree in key and order count once.
+def scan_keys(rows: DataFrame, keys: Sequence[str], scan: Scan, sample_of: DataFrame | None = None) -> DataFrame:
+    """Run ``scan`` along the rows of each key, which must not be null, with one shuffle of the rows.
 
-    Ordinary keys take one shuffle and one window. Only hot keys, which fill more than a chunk, are
-    cut up. They are found in a sample of ``rows``, or of ``like`` if that has the same keys and is
-    cheaper to read. A key that the sample misjudges is handled more slowly, with the same result.
+    Only hot keys, which fill more than a chunk, are cut up. They are found in a sample of ``rows``,
+    or in ``sample_of`` if that has the same keys and order and is cheaper to read. A key that the
+    sample misjudges is handled more slowly, with the same result.
     """
     spark = rows.sparkSession
     key_hash = F.xxhash64(*quote_all(keys))
-    places = (rows if like is None else like).select(key_hash.alias(_KEY_HASH), *quote_all(order))
+    places = (rows if sample_of is None else sample_of).select(key_hash.alias(_KEY_HASH), *quote_all(scan.order))
     cuts = even_cuts(places, _CHUNKS_PER_PARTITION * shuffle_partitions(spark), CHUNK_ROWS.of(spark))
-    hot = {key for key, count in Counter(point.value[_KEY_HASH] for point in cuts.points).items() if count > 1}
+    hot = {key for key, count in Counter(point[_KEY_HASH] for point in cuts.points).items() if count > 1}
     if not hot:
-        return _scan_whole_keys(rows, keys, order, scan)
+        return _scan_groups(rows, keys, scan)
 
-    is_hot = key_hash.isin(sorted(hot))
-    crowded = rows.where(is_hot).dropDuplicates([*keys, *order]).withColumn(_KEY_HASH, key_hash)
-    chunk = cuts.where(lambda place: place[_KEY_HASH] in hot).range_number()
-    ordinary = _scan_whole_keys(rows.where(~is_hot), keys, order, scan)
-    return ordinary.unionByName(scan_ranges(crowded, keys, order, scan, chunk).drop(_KEY_HASH))
+    is_hot = F.expr(f"{_KEY_HASH} IN ({', '.join(f'{key}L' for key in sorted(hot))})")
+    hot_cuts = cuts.where(lambda point: point[_KEY_HASH] in hot)
+    chunked = hot_cuts.number(rows.withColumn(_KEY_HASH, key_hash), _CHUNK, only=is_hot)
+    return _scan_chunks(chunked, keys, scan, spanning=chunked.where(is_hot)).drop(_KEY_HASH)
 
 
-def scan_all(rows: DataFrame, order: Sequence[str], scan: Scan) -> DataFrame:
-    """Run ``scan`` along all rows, as if they had one hot key. They must differ in ``order``."""
+def scan_all(rows: DataFrame, scan: Scan) -> DataFrame:
+    """Run ``scan`` along all rows, as if they had one hot key. They are stored first, to be computed once."""
     stored = materialize(rows.withColumn(_ALL, F.lit(True)), "sequence")
-    cuts = even_cuts(stored.select(*quote_all(order)), _CHUNKS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-    return scan_ranges(stored, [_ALL], order, scan, cuts.range_number()).drop(_ALL)
+    return scan_keys(stored, [_ALL], scan).drop(_ALL)
 
 
-def scan_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scan: Scan, chunk: Column) -> DataFrame:
-    """Run ``scan`` where the caller knows good cuts: ``chunk`` must never fall as ``order`` rises."""
+def scan_ranges(rows: DataFrame, keys: Sequence[str], scan: Scan, chunk: Column) -> DataFrame:
+    """Run ``scan`` where the caller knows good cuts: ``chunk`` must never fall as the order rises."""
     chunked = rows.withColumn(_CHUNK, chunk)
-    carried = {name: f"_carried_{name}" for name in (*scan.previous, *scan.following, *scan.running)}
-    combined = {name: F.coalesce(name, carried[name]) for name in (*scan.previous, *scan.following)}
-    combined |= {name: F.col(name) + F.coalesce(carried[name], F.lit(0)) for name in scan.running}
-    inside = chunked.withColumns(_window_columns([*keys, _CHUNK], order, scan))
-    joined = inside.join(_across_chunks(chunked, keys, order, scan, carried), [*keys, _CHUNK], "left")
-    return joined.withColumns(combined).drop(_CHUNK, *carried.values())
-
-
-def _scan_whole_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scan: Scan) -> DataFrame:
-    distinct = rows.repartition(*quote_all(keys)).dropDuplicates([*keys, *order])
-    return distinct.withColumns(_window_columns(keys, order, scan))
-
-
-def _across_chunks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scan: Scan, carried: Mapping[str, str]
-) -> DataFrame:
-    """One row per chunk, with what it inherits from the chunks before and after it."""
-    position = F.struct(*quote_all(order))
-    edges = {name: F.max_by(value, F.when(value.isNotNull(), position)) for name, value in scan.previous.items()}
-    edges |= {name: F.min_by(value, F.when(value.isNotNull(), position)) for name, value in scan.following.items()}
-    edges |= {name: F.sum(value) for name, value in scan.running.items()}
-    summary = rows.groupBy(*quote_all(keys), _CHUNK).agg(*(value.alias(name) for name, value in edges.items()))
-
+    return _scan_chunks(chunked, keys, scan, spanning=chunked)
+
+
+def _scan_groups(rows: DataFrame, groups: Sequence[str], scan: Scan) -> DataFrame:
+    """The plain window, for groups that are known to fit a task."""
+    window = Window.partitionBy(*quote_all(groups)).orderBy(*quote_all(scan.order))
+    if scan.drop_copies:
+        place = F.struct(*quote_all(scan.order))
+        flagged = rows.withColumn(_IS_COPY, place.eqNullSafe(F.lag(place).over(window)))
+        rows = flagged.where(~F.col(_IS_COPY)).drop(_IS_COPY)
+    return rows.withColumns(_window_columns(scan, scan.inputs, window, sum_until=Window.currentRow))
+
+
+def _scan_chunks(chunked: DataFrame, keys: Sequence[str], scan: Scan, spanning: DataFrame) -> DataFrame:
+    """Scan each chunk, and add what it inherits. ``spanning`` has all rows of the keys with several chunks."""
+    groups = [*keys, _CHUNK]
+    joined = _scan_groups(chunked, groups, scan).join(_inherited(spanning, keys, scan), groups, "left")
+    combined = {name: F.coalesce(name, _carried(name)) for name in (*scan.previous, *scan.following)}
+    combined |= {name: F.col(name) + F.coalesce(_carried(name), F.lit(0)) for name in scan.running}
+    return joined.withColumns(combined).drop(_CHUNK, *map(_carried, scan.inputs))
+
+
+def _inherited(chunked: DataFrame, keys: Sequence[str], scan: Scan) -> DataFrame:
+    """One row per chunk, with what reaches it from the chunks before and after it."""
+    groups = [*quote_all(keys), _CHUNK]
+    inputs = chunked.withColumns(scan.inputs).select(*groups, *quote_all(scan.order), *scan.inputs)
+    if scan.drop_copies and scan.running:
+        inputs = inputs.distinct()
+    place = F.struct(*quote_all(scan.order))
+    summaries = inputs.groupBy(*groups).agg(
+        *(F.max_by(name, F.when(F.isnotnull(name), place)).alias(name) for name in scan.previous),
+        *(F.min_by(name, F.when(F.isnotnull(name), place)).alias(name) for name in scan.following),
+        *(F.sum(name).alias(name) for name in scan.running),
+    )
     chunks = Window.partitionBy(*quote_all(keys)).orderBy(_CHUNK)
-    earlier = chunks.rowsBetween(Window.unboundedPreceding, -1)
-    inherited = {name: _nearest("lag", F.col(name)).over(chunks) for name in scan.previous}
-    inherited |= {name: _nearest("lead", F.col(name)).over(chunks) for name in scan.following}
-    inherited |= {name: F.sum(name).over(earlier) for name in scan.running}
-    return summary.select(*quote_all(keys), _CHUNK, *(value.alias(carried[name]) for name, value in inherited.items()))
+    carried = _window_columns(scan, {name: F.col(name) for name in scan.inputs}, chunks, sum_until=-1)
+    return summaries.select(*groups, *(value.alias(_carried(name)) for name, value in carried.items()))
 
 
-def _window_columns(keys: Sequence[str], order: Sequence[str], scan: Scan) -> dict[str, Column]:
-    window = Window.partitionBy(*quote_all(keys)).orderBy(*quote_all(order))
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    columns = {name: _nearest("lag", value).over(window) for name, value in scan.previous.items()}
-    columns |= {name: _nearest("lead", value).over(window) for name, value in scan.following.items()}
-    return columns | {name: F.sum(value).over(so_far) for name, value in scan.running.items()}
+def _window_columns(scan: Scan, inputs: Mapping[str, Column], window: WindowSpec, sum_until: int) -> dict[str, Column]:
+    so_far = window.rowsBetween(Window.unboundedPreceding, sum_until)
+    columns = {name: _nearest("lag", inputs[name]).over(window) for name in scan.previous}
+    columns |= {name: _nearest("lead", inputs[name]).over(window) for name in scan.following}
+    return columns | {name: F.sum(inputs[name]).over(so_far) for name in scan.running}
 
 
 def _nearest(direction: str, value: Column) -> Column:
     """``lag`` or ``lead`` that skips nulls, an option which the Python functions do not offer."""
     return F.call_function(direction, value, F.lit(1), F.lit(None), F.lit(True))
+
+
+def _carried(name: str) -> str:
+    return f"_carried_{name}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wakeline.functions.names import quote, quote_all
@@ -49,8 +49,11 @@ def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     parts = _by_combiner(rows).agg(
         F.expr(f"approx_top_k_accumulate({quote(key)}, {tracked}) AS summary"), F.expr("count(*) AS rows")
     )
-    whole = parts.selectExpr(f"approx_top_k_combine(summary, {tracked}) AS summary", "sum(rows) AS total_rows")
-    counts = whole.where("total_rows > 0").selectExpr(f"inline(approx_top_k_estimate(summary, {most}))", "total_rows")
+    # Without a group, a task that gets no summary would emit one without a type, which Spark cannot write.
+    whole = parts.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(summary, {tracked}) AS summary"), F.expr("sum(rows) AS total_rows")
+    )
+    counts = whole.selectExpr(f"inline(approx_top_k_estimate(summary, {most}))", "total_rows")
     frequent = counts.where(F.col("count") >= 0.75 * share * F.col("total_rows"))
     return frequent.selectExpr(f"item AS {quote(key)}", "count AS changes", "total_rows")
 
@@ -85,5 +88,5 @@ def wait_quantiles(landing: DataFrame, percents: Sequence[int], accuracy: int =
     )
 
 
-def _by_combiner(rows: DataFrame):
+def _by_combiner(rows: DataFrame) -> GroupedData:
     return rows.withColumn("_combiner", F.spark_partition_id() % _COMBINERS).groupBy("_combiner")

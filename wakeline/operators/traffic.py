@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
+from wakeline.functions.lsn import lsn_literal
 from wakeline.functions.names import quote_all
 from wakeline.functions.times import millis_between, seconds_between
 from wakeline.layout import CHANGED_AT, DELETE, LOG_ORDER, MERGED_AT, OPERATION
 from wakeline.operators.changes import dated, distinct_changes
 from wakeline.operators.joins import attach
 from wakeline.operators.landing import merged
-from wakeline.operators.sequence import Scan, scan_ranges, scan_all
-from wakeline.runtime import union_all
+from wakeline.operators.sequence import Scan, scan_all, scan_ranges
+from wakeline.runtime import local_frame, union_all
 
 # Waits are whole seconds, so a range of 2 ** 16 of them holds no more distinct values than that.
 _WAIT_RANGE_BITS = 16
 
+_RANGES_SCHEMA = "batch_no int, from_lsn binary, to_lsn binary, transactions bigint, changes bigint"
+
 
 def transaction_summary(logs: Mapping[str, DataFrame], commits: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each transaction's size and duration. Each log gets a count of changes under its name in ``logs``."""
@@ -38,22 +41,36 @@ def transaction_summary(logs: Mapping[str, DataFrame], commits: DataFrame, keys:
     return totals.join(times, "start_lsn", "left")
 
 
-def backlog_batches(backlog: DataFrame, keys: Sequence[str], batches: int) -> DataFrame:
-    """Cut a log into at most ``batches`` ranges with about as many changes each, between transactions."""
-    changes = distinct_changes(backlog.select(*LOG_ORDER)).groupBy("start_lsn").agg(F.count("*").alias("changes"))
-    counted = scan_all(changes, ["start_lsn"], Scan(running={"so_far": F.col("changes")}))
-    total = counted.agg(F.sum("changes")).collect()[0][0] or 1
+def backlog_ranges(backlog: DataFrame, batches: int) -> list[Row]:
+    """Cut a log between transactions into at most ``batches`` ranges with about as many changes each.
+
+    The ranges are returned in order, each with its ``batch_no``, ``from_lsn``, ``to_lsn`` and its
+    numbers of ``transactions`` and ``changes``.
+    """
+    sizes = distinct_changes(backlog.select(*LOG_ORDER)).groupBy("start_lsn").agg(F.count("*").alias("changes"))
+    whole = Observation()
+    observed = sizes.observe(whole, F.sum("changes").alias("changes"))
+    counted = scan_all(observed, Scan(["start_lsn"], running={"so_far": F.col("changes")}))
+    total = whole.get["changes"]
+    if not total:
+        return []
     ranges = counted.groupBy(F.expr(f"int(1 + {batches} * (so_far - changes) div {total}) AS batch_no")).agg(
         F.min("start_lsn").alias("from_lsn"),
         F.max("start_lsn").alias("to_lsn"),
         F.count("*").alias("transactions"),
         F.sum("changes").alias("changes"),
     )
-    batch_no = F.lit(None).cast("int")
-    for batch in sorted(ranges.collect(), reverse=True):
-        batch_no = F.when(F.col("start_lsn") <= F.lit(batch.to_lsn), batch.batch_no).otherwise(batch_no)
+    return sorted(ranges.collect())
+
+
+def backlog_batches(backlog: DataFrame, keys: Sequence[str], batches: int) -> DataFrame:
+    """The ``backlog_ranges``, each with the number of distinct keys that it would land as ``ids``."""
+    ranges = backlog_ranges(backlog, batches)
+    reached = (F.when(F.col("start_lsn") <= lsn_literal(batch.to_lsn), batch.batch_no) for batch in ranges)
+    batch_no = F.coalesce(*reached, F.lit(batches))
     touched = backlog.select(batch_no.alias("batch_no"), *quote_all(keys)).distinct()
-    return ranges.join(touched.groupBy("batch_no").agg(F.count("*").alias("ids")), "batch_no")
+    ids = touched.groupBy("batch_no").agg(F.count("*").alias("ids"))
+    return local_frame(backlog.sparkSession, ranges, _RANGES_SCHEMA).join(ids, "batch_no")
 
 
 def interval_savings(log: DataFrame, commits: DataFrame, keys: Sequence[str], intervals: Sequence[int]) -> DataFrame:
@@ -89,14 +106,14 @@ def merge_wait() -> Column:
 
 def merge_latency(landing: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each past merge: what it applied, how long that had waited, and the time since the one before."""
-    rows = merged(landing).select(F.col(MERGED_AT).alias("merged_at"), *quote_all(keys), OPERATION, merge_wait().alias("_wait"))
+    rows = merged(landing).withColumns({"merged_at": F.col(MERGED_AT), "_wait": merge_wait()})
     merges = rows.groupBy("merged_at").agg(
         F.count("*").alias("landed"),
         F.count_distinct(*quote_all(keys)).alias("ids"),
-        F.expr(f"count_if({OPERATION} = {DELETE}) AS deletes"),
+        F.count_if(F.col(OPERATION) == DELETE).alias("deletes"),
         F.max("_wait").alias("max_wait"),
     )
-    ordered = scan_ranges(merges, [], ["merged_at"], Scan(previous={"_before": F.col("merged_at")}), F.expr("date(merged_at)"))
+    ordered = scan_all(merges, Scan(["merged_at"], previous={"_before": F.col("merged_at")}))
     gap = seconds_between(F.col("_before"), F.col("merged_at"))
     return ordered.join(_median_waits(rows), "merged_at", "left").select(
         "merged_at", "landed", "ids", "deletes", "median_wait", "max_wait", gap.alias("gap_seconds")
@@ -106,8 +123,8 @@ def merge_latency(landing: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _median_waits(rows: DataFrame) -> DataFrame:
     """The exact lower median per merge, from a count of each wait instead of the sorted rows."""
     counts = rows.where("_wait IS NOT NULL").groupBy("merged_at", "_wait").agg(F.count("*").alias("times"))
-    scan = Scan(running={"so_far": F.col("times")})
-    ranked = scan_ranges(counts, ["merged_at"], ["_wait"], scan, F.shiftright("_wait", _WAIT_RANGE_BITS))
+    scan = Scan(["_wait"], running={"so_far": F.col("times")})
+    ranked = scan_ranges(counts, ["merged_at"], scan, F.shiftright("_wait", _WAIT_RANGE_BITS))
     totals = counts.groupBy("merged_at").agg(F.sum("times").alias("total"))
     middle = attach(ranked, totals, ["merged_at"]).where("2 * so_far >= total AND 2 * (so_far - times) < total")
     return middle.selectExpr("merged_at", "_wait AS median_wait")

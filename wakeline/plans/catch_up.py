@@ -1,59 +1,79 @@
-"""Catching up on a backlog one day at a time, so that no single run has to take all of it."""
+"""Catching up on a backlog in several runs, so that no single run has to take all of it.
+
+The lock is taken over and held throughout, so the caller vouches that no other run is going on.
+Each run starts from the position that the one before has stored, and so does a later call if this
+one stops.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
 from wakeline.operators.changes import LAST_LSN, daily_positions
 from wakeline.operators.control import of_destination
+from wakeline.operators.traffic import backlog_ranges
 from wakeline.plans.incremental import Extract
 from wakeline.plans.sync import Replicator
-from wakeline.sources.source import Source
+from wakeline.sources.source import Source, newest_position
 from wakeline.tables.table import Version
 
 
-class DailyRun(NamedTuple):
-    """What the run for one day landed, and the replica that it left.
+class CompletedRun(NamedTuple):
+    """What one run landed, and the replica that it left.
 
-    The counts are of keys. ``MergeRule.REPLACE`` does not look for matches, so under it every
-    change counts as inserted or as deleted.
+    ``MergeRule.REPLACE`` does not look for matches, so under it every change counts as inserted or
+    as deleted.
     """
 
-    run_date: date
     extract: Extract
     replica: Version
 
     @property
     def inserted(self) -> int:
+        """The keys that got a new row."""
         return self.replica.properties["inserted"]["changes"]
 
     @property
     def deleted(self) -> int:
+        """The keys whose rows were removed."""
         return self.extract.deletes - self.replica.properties["inserted"]["deletes"]
 
     @property
     def updated(self) -> int:
+        """The keys whose rows were overwritten."""
         return self.extract.changes - self.inserted - self.deleted
 
 
-def catch_up_daily(replicator: Replicator, source: Source, destination: str) -> list[DailyRun]:
-    """Make one incremental run for each day with commits above the destination's position.
+def catch_up_daily(replicator: Replicator, source: Source, destination: str) -> dict[date, CompletedRun]:
+    """Make one incremental run for each day with commits above the destination's position."""
+    start = replicator.control.position(destination)
+    if start is None:
+        return {}
+    ends = daily_positions(source.commits(start, LAST_LSN), start)
+    return dict(zip(ends, _run_up_to(list(ends.values()), replicator, source, destination), strict=True))
 
-    The lock is taken over and held throughout, so the caller vouches that no other run is going on.
-    Each run starts from the position that the one before has stored, and so does a later call if
-    this one stops.
-    """
+
+def catch_up_in_batches(replicator: Replicator, source: Source, destination: str, batches: int) -> list[CompletedRun]:
+    """Make up to ``batches`` incremental runs with about as many changes each."""
+    start = replicator.control.position(destination)
+    if start is None:
+        return []
+    mark = newest_position(source)
+    ends = [bytes(batch.to_lsn) for batch in backlog_ranges(source.changes(start, mark), batches)]
+    return _run_up_to([*ends[:-1], mark], replicator, source, destination)
+
+
+def _run_up_to(ends: Sequence[bytes], replicator: Replicator, source: Source, destination: str) -> list[CompletedRun]:
     source.spec.require_mergeable()
     control, scope = replicator.control, of_destination(destination)
-    start = control.position(destination)
-    days = [] if start is None else daily_positions(source.commits(start, LAST_LSN), start)
-    runs = []
-    for day, to_lsn in days:
-        run = replicator.incremental_run(source, destination)
+    runs: list[CompletedRun] = []
+    for to_lsn in ends:
         from_lsn = control.position(destination) if runs else control.take_over(destination, replicator.clock())
-        runs.append(DailyRun(day, run.run(from_lsn, to_lsn), run.replica.current()))
-        if len(runs) < len(days):
+        run = replicator.incremental_run(source, destination)
+        runs.append(CompletedRun(run.run(from_lsn, to_lsn), run.replica.current()))
+        if len(runs) < len(ends):
             control.advance(scope, to_lsn, replicator.clock())
         else:
             control.release({to_lsn: scope}, replicator.clock())

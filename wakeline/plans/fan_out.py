@@ -22,8 +22,8 @@ def land_for_destinations(source: Source, control: DataFrame, warehouse: Warehou
     """
     spec = source.spec
     spec.require_mergeable()
-    readers = active(control).where(of_table(spec.database, spec.name)).dropna(subset=["destination", "last_lsn_synced"])
-    starts = readers.groupBy("destination").agg(F.min("last_lsn_synced").alias("lsn")).collect()
+    readers = active(control).where(of_table(spec.database, spec.name)).select("destination", "last_lsn_synced")
+    starts = readers.dropna().groupBy("destination").agg(F.min("last_lsn_synced").alias("lsn")).collect()
     if not starts:
         return {}
     earliest, mark = min(start.lsn for start in starts), newest_position(source)

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from typing import Protocol
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wakeline.layout import REPLICATION
-from wakeline.operators.catalog import Catalog
+from wakeline.operators.catalog import spec_of_layout
 from wakeline.operators.control import INCREMENTAL, REJECT, active, plan_runs
 from wakeline.operators.joins import attach
 from wakeline.plans.sync import Replicator, RunReport
 from wakeline.runtime import in_waves, local_frame, materialize, union_all
-from wakeline.sources.source import Source
-from wakeline.spec import TableSpec, UnsupportedTable
+from wakeline.sources.source import SourceDatabase
+from wakeline.spec import UnsupportedTable
 from wakeline.tables.control import Replication
 
 SYNCED = "synced"
@@ -25,29 +23,19 @@ _OUTCOME_SCHEMA = """database_name string, table_name string, destination string
                      column_count int, status string, reason string, rows_read bigint, synced_lsn binary"""
 
 
-class Sources(Protocol):
-    """The tables of one database that the job can read."""
-
-    def has_table(self, table_name: Column) -> Column:
-        """True for the names of the tables whose rows are at hand."""
-
-    def open(self, spec: TableSpec, schema_name: str) -> Source:
-        """The table that the catalog describes."""
-
-
-def plan_fleet(control: DataFrame, catalog: Catalog, database: str, sources: Sources) -> DataFrame:
+def plan_fleet(control: DataFrame, database: SourceDatabase) -> DataFrame:
     """Each active replication with its mode, columns and key, or the ``reason`` why it cannot run.
 
     The whole control table is decided by joins, so replications that cannot run cost no job.
     """
     plans = plan_runs(active(control))
     writers = plans.groupBy("destination").agg(F.count("*").alias("writers"))
-    layouts = catalog.table_layouts().withColumn("database_name", F.lit(database))
+    layouts = database.catalog().table_layouts().withColumn("database_name", F.lit(database.name))
     facts = attach(attach(plans, writers, ["destination"], "left"), layouts, ["database_name", "table_name"], "left")
     incremental = F.col("mode") == INCREMENTAL
     reason = (
         F.when(F.col("mode") == REJECT, F.col("refusal"))
-        .when(F.col("database_name") != database, "other_database")
+        .when(F.col("database_name") != database.name, "other_database")
         .when(F.isnull("object_id"), "unknown_table")
         .when(F.col("ambiguous"), "ambiguous_table")
         .when(F.col("writers") > 1, "shared_destination")
@@ -55,18 +43,18 @@ def plan_fleet(control: DataFrame, catalog: Catalog, database: str, sources: Sou
         .when(F.expr("exists(columns, column -> column.kind IS NULL)"), "unmapped_type")
         .when(incremental & ~F.col("is_tracked_by_cdc"), "not_captured")
         .when(incremental & (F.size("keys") == 0), "no_key")
-        .when(~sources.has_table(F.col("table_name")), "no_source_rows")
+        .when(~database.has_rows(F.col("table_name")), "no_source_rows")
     )
     return facts.select(*REPLICATION, "mode", "schema_name", "columns", "keys", reason.alias("reason"))
 
 
-def sync_fleet(replicator: Replicator, catalog: Catalog, database: str, sources: Sources) -> DataFrame:
+def sync_fleet(replicator: Replicator, database: SourceDatabase) -> DataFrame:
     """Run every replication that can run, and return a row with the ``status`` of each active one.
 
     They run in waves of bounded size, side by side within a wave. One that fails keeps its lock
     and does not stop the others.
     """
-    plans = materialize(plan_fleet(replicator.control.read(), catalog, database, sources), "fleet-plan")
+    plans = materialize(plan_fleet(replicator.control.read(), database), "fleet-plan")
     skipped = plans.where("reason IS NOT NULL").selectExpr(
         *REPLICATION,
         "mode",
@@ -77,18 +65,16 @@ def sync_fleet(replicator: Replicator, catalog: Catalog, database: str, sources:
         "0L AS rows_read",
         "CAST(NULL AS BINARY) AS synced_lsn",
     )
-    waves = [_run_wave(replicator, wave, sources) for wave in in_waves(plans.where("reason IS NULL"))]
+    waves = [_run_wave(replicator, wave, database) for wave in in_waves(plans.where("reason IS NULL"))]
     return union_all([skipped, *waves])
 
 
-def _run_wave(replicator: Replicator, wave: list[Row], sources: Sources) -> DataFrame:
+def _run_wave(replicator: Replicator, wave: list[Row], database: SourceDatabase) -> DataFrame:
     plans = {Replication(*(plan[name] for name in REPLICATION)): plan for plan in wave}
     opened, reports = {}, []
     for name, plan in plans.items():
         try:
-            columns = [(column.column_name, column.kind) for column in plan.columns]
-            spec = TableSpec.from_columns(name.database, name.table, columns, plan["keys"])
-            opened[name] = sources.open(spec, plan.schema_name)
+            opened[name] = database.open(spec_of_layout(database.name, plan), plan.schema_name)
         except UnsupportedTable as problem:
             reports.append(RunReport(name, REJECT, refusal=str(problem)))
     reports += replicator.run(opened)

@@ -7,6 +7,7 @@ step before has recorded. So a run that stopped can be picked up from the tables
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from datetime import datetime
 from enum import IntEnum
 from typing import NamedTuple
@@ -18,7 +19,7 @@ from wakeline.operators.changes import net_changes, to_landing_rows
 from wakeline.operators.landing import pending, winners
 from wakeline.operators.merge import MergeRule, change_counts
 from wakeline.plans.merging import stage_merge, taken_by
-from wakeline.runtime import together
+from wakeline.runtime import materialized, together
 from wakeline.sources.source import Source
 from wakeline.spec import UnsupportedTable
 from wakeline.tables.landing import LandingTable, Stamps
@@ -110,18 +111,18 @@ class IncrementalRun:
 
     def _merge(self, extract: Extract, read: Version) -> None:
         base, inserts = self.replica.current(), Observation()
-        changes = self._winners(extract, read)
-        rows = stage_merge(self.replica, base.rows, changes, self._source.spec.keys, self._rule, inserts)
+        with self._winners(extract, read) as changes:
+            rows = stage_merge(self.replica, base.rows, changes, self._source.spec.keys, self._rule, inserts)
         progress = {"lsn": extract.to_lsn, "merged": extract.folder, "landing_version": read.number}
         self.replica.commit(base, {ROWS: rows}, inserted=inserts.get, **progress)
 
-    def _winners(self, extract: Extract, read: Version) -> DataFrame:
+    def _winners(self, extract: Extract, read: Version) -> AbstractContextManager[DataFrame]:
         """An extract holds each key once, so it only has to be reduced if other rows are pending too."""
         waiting = self.landing.unsettled(read)
         extracted, earlier = waiting.only([extract.folder]).read(), waiting.without([extract.folder])
         if not earlier.paths:
-            return extracted
-        return winners(pending(earlier.read()), self._source.spec.keys, self._rule, extracted)
+            return nullcontext(extracted)
+        return materialized(winners(pending(earlier.read()), self._source.spec.keys, self._rule, extracted))
 
     def _stamp(self, read: Version) -> Stamps:
         return self.landing.stage_stamps(self.landing.unsettled(read), self._clock(), taken_by(self._rule))

@@ -1,4 +1,8 @@
-"""Merging changes into a stored replica."""
+"""Merging changes into a stored replica.
+
+A merge reads its changes more than once, and Spark needs their true size to broadcast them instead
+of shuffling the replica. So changes that are not plain files are passed through ``materialized``.
+"""
 
 from __future__ import annotations
 
@@ -10,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wakeline.layout import OPERATION
+from wakeline.operators.joins import with_keys
 from wakeline.operators.landing import pending, winners
-from wakeline.operators.merge import MergeRule, merge, with_keys
-from wakeline.runtime import materialize, together
+from wakeline.operators.merge import MergeRule, merge
+from wakeline.runtime import materialized, together
 from wakeline.tables.fileset import FileSet
 from wakeline.tables.landing import LandingTable
 from wakeline.tables.table import ROWS, Table, Version
@@ -28,11 +33,8 @@ def stage_merge(
 ) -> FileSet:
     """The files that hold ``rows`` after one change per key, written but not yet published.
 
-    Of a large replica only the files with a changed key are rewritten. The changes are then stored
-    first: Spark sees their true size, and does not shuffle the replica if they fit a broadcast.
+    Of a large replica only the files with a changed key are rewritten.
     """
-    if rows.is_large:
-        changes = materialize(changes, "changes")
     return table.restage(
         rows,
         affected=lambda replica: with_keys(replica, changes, keys),
@@ -43,7 +45,7 @@ def stage_merge(
 def merge_into(
     replica: Table, changes: DataFrame, keys: Sequence[str], rule: MergeRule = MergeRule.REPLACE, **properties: Any
 ) -> Version:
-    """Merge one change per key, and publish the result in one step."""
+    """Merge one change per key, and publish the result together with the ``properties``."""
     base = replica.current()
     return replica.commit(base, {ROWS: stage_merge(replica, base.rows, changes, keys, rule)}, **properties)
 
@@ -53,11 +55,14 @@ def merge_pending(
 ) -> Version:
     """Merge each key's newest pending landing row, and then stamp the rows that were read."""
     waiting = landing.unsettled()
-    merged, stamps = together(
-        replica.spark,
-        lambda: merge_into(replica, winners(pending(waiting.read()), keys, rule), keys, rule),
-        lambda: landing.stage_stamps(waiting, now, taken_by(rule)),
-    )
+    if not waiting.paths:
+        return replica.current()
+
+    def merge_winners() -> Version:
+        with materialized(winners(pending(waiting.read()), keys, rule)) as changes:
+            return merge_into(replica, changes, keys, rule)
+
+    merged, stamps = together(replica.spark, merge_winners, lambda: landing.stage_stamps(waiting, now, taken_by(rule)))
     landing.publish_stamps(stamps)
     return merged
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.lsn import format_lsn, parse_lsn
 from wakeline.functions.names import quote_all
+from wakeline.functions.times import time_literal
 from wakeline.layout import CHANGED_AT, DELETE, OPERATION, UPDATE
 from wakeline.operators.changes import (
     FIRST_LSN,
@@ -26,7 +27,7 @@ from wakeline.operators.changes import (
 from wakeline.operators.merge import merge
 from wakeline.plans.full_load import copy_snapshot
 from wakeline.plans.merging import merge_into, stage_merge
-from wakeline.runtime import in_parallel
+from wakeline.runtime import in_parallel, materialized
 from wakeline.sources.source import Source, newest_position
 from wakeline.tables.fileset import FileSet
 from wakeline.tables.table import Table, Version
@@ -34,18 +35,15 @@ from wakeline.tables.table import Table, Version
 IS_DELETED = "is_deleted"
 
 
-def last_changes(source: Source, from_lsn: bytes, to_lsn: bytes) -> DataFrame:
-    """The last change of each key in a range of the log, as a merge takes it."""
-    spec = source.spec
-    spec.require_mergeable()
-    return to_warehouse_changes(net_changes(source.changes(from_lsn, to_lsn), spec.keys), spec)
-
-
 def load_and_catch_up(source: Source, replica: Table) -> Version:
-    """Start a replica from a snapshot that was read while changes went on, and make it consistent."""
+    """Start a replica from a snapshot that was read while changes went on, and make it consistent.
+
+    The position is read after the snapshot, so the replay covers every change that it may half show.
+    """
     copy_snapshot(source, replica)
     mark = newest_position(source)
-    return merge_into(replica, last_changes(source, FIRST_LSN, mark), source.spec.keys, lsn=format_lsn(mark))
+    with materialized(_last_changes(source, FIRST_LSN, mark)) as changes:
+        return merge_into(replica, changes, source.spec.keys, lsn=format_lsn(mark))
 
 
 def copy_as_of(source: Source, replica: DataFrame, moment: datetime, copy: Table) -> Version:
@@ -55,8 +53,10 @@ def copy_as_of(source: Source, replica: DataFrame, moment: datetime, copy: Table
     whose own commit time is missing or was taken from a wrong clock.
     """
     bound = position_at(source.commits(FIRST_LSN, LAST_LSN), moment)
-    rows = replica if bound is None else merge(replica, last_changes(source, FIRST_LSN, bound), source.spec.keys)
-    return copy.overwrite(rows, lsn=format_lsn(bound))
+    if bound is None:
+        return copy.overwrite(replica, lsn=None)
+    with materialized(_last_changes(source, FIRST_LSN, bound)) as changes:
+        return copy.overwrite(merge(replica, changes, source.spec.keys), lsn=format_lsn(bound))
 
 
 def merge_keeping_deletes(source: Source, replica: Table) -> Version:
@@ -64,16 +64,17 @@ def merge_keeping_deletes(source: Source, replica: Table) -> Version:
 
     A replica that lacks the two columns gets them, which rewrites it whole this one time.
     """
-    spec = source.spec
-    timed = with_commit_time(last_changes(source, FIRST_LSN, LAST_LSN), source.commits(FIRST_LSN, LAST_LSN))
-    updates = timed.selectExpr(
+    spec, rows = source.spec, replica.read()
+    spec.require_mergeable()
+    last = net_changes(source.changes(FIRST_LSN, LAST_LSN), spec.keys)
+    flagged = spec.convert(with_commit_time(last, source.commits(FIRST_LSN, LAST_LSN))).selectExpr(
         *quote_all(spec.columns), f"operation = {DELETE} AS {IS_DELETED}", CHANGED_AT, f"{UPDATE} AS {OPERATION}"
     )
-    rows = replica.read()
-    if IS_DELETED in rows.columns:
-        return merge_into(replica, updates, spec.keys)
-    live = rows.withColumns({IS_DELETED: F.lit(False), CHANGED_AT: F.lit(None).cast("timestamp_ntz")})
-    return replica.overwrite(merge(live, updates, spec.keys))
+    with materialized(flagged) as updates:
+        if IS_DELETED in rows.columns:
+            return merge_into(replica, updates, spec.keys)
+        live = rows.withColumns({IS_DELETED: F.lit(False), CHANGED_AT: time_literal(None)})
+        return replica.overwrite(merge(live, updates, spec.keys))
 
 
 def sync_together(sources: Sequence[Source], replicas: Table) -> Version:
@@ -85,11 +86,19 @@ def sync_together(sources: Sequence[Source], replicas: Table) -> Version:
     base, mark = replicas.current(), newest_position(sources[0])
 
     def stage(source: Source) -> tuple[str, FileSet]:
-        spec = source.spec
-        if spec.name in base.parts:
-            changes = last_changes(source, parse_lsn(base.properties["lsn"]), mark)
-            return spec.name, stage_merge(replicas, base.parts[spec.name], changes, spec.keys)
-        snapshot = spec.replica_rows(source.snapshot())
-        return spec.name, replicas.stage(merge(snapshot, last_changes(source, FIRST_LSN, mark), spec.keys))
+        spec, held = source.spec, base.parts.get(source.spec.name)
+        from_lsn = parse_lsn(base.properties["lsn"]) if held else FIRST_LSN
+        with materialized(_last_changes(source, from_lsn, mark)) as changes:
+            if held:
+                return spec.name, stage_merge(replicas, held, changes, spec.keys)
+            return spec.name, replicas.stage(merge(spec.replica_rows(source.snapshot()), changes, spec.keys))
 
     return replicas.commit(base, dict(in_parallel(replicas.spark, stage, sources)), lsn=format_lsn(mark))
+
+
+def _last_changes(source: Source, from_lsn: bytes, to_lsn: bytes) -> DataFrame:
+    """The last change of each key in a range of the log, as a merge takes it."""
+    spec = source.spec
+    spec.require_mergeable()
+    last = net_changes(source.changes(from_lsn, to_lsn), spec.keys)
+    return to_warehouse_changes(last, spec).select(OPERATION, *quote_all(spec.columns))

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
-from wakeline.functions.lsn import parse_lsn
+from wakeline.functions.lsn import format_lsn, parse_lsn
 from wakeline.functions.times import utc_now
 from wakeline.operators.control import FULL, INCREMENTAL, REJECT, destinations_of, of_destination
 from wakeline.operators.merge import MergeRule
@@ -59,7 +59,18 @@ class Replicator:
         destination_table: str | None = None,
         modes: Collection[str] = (FULL, INCREMENTAL),
     ) -> RunReport:
-        """Bring one destination up to date, or raise. Its table is named after the source's by default."""
+        """Bring one destination up to date, in the mode that its control row calls for.
+
+        Args:
+            source: The table to replicate.
+            project: The first part of the destination's name.
+            dataset: The second part.
+            destination_table: The third part, by default the name of the source table.
+            modes: The modes to accept, say to rule out a full load during the day.
+
+        Raises:
+            RunRefused: If the control table or ``modes`` do not allow a run. Nothing is changed then.
+        """
         spec = source.spec
         destination = destination_name(project, dataset, spec.name, destination_table)
         (report,) = _raising_failures(self.run({Replication(spec.database, spec.name, destination): source}, modes))
@@ -82,8 +93,7 @@ class Replicator:
 
         However many they are, the control table is written twice: to lock them and to release them.
         """
-        allowed = {name: {FULL} & {*modes} if source.spec.merge_obstacle else modes for name, source in sources.items()}
-        claims = self.control.claim(allowed, self.clock())
+        claims = self.control.claim({name: _barred(source, modes) for name, source in sources.items()}, self.clock())
         databases = {name.database: sources[name] for name, claim in claims.items() if claim.mode != REJECT}
         marks = {database: newest_position(source) for database, source in databases.items()}
 
@@ -133,6 +143,7 @@ class Replicator:
         except Exception as error:
             _log.exception("the run for %s failed and keeps its lock", name.destination)
             return RunReport(name, claim.mode, error=error)
+        _log.info("%s: %s run read %d rows up to %s", name.destination, claim.mode.lower(), rows, format_lsn(mark))
         return RunReport(name, claim.mode, rows, mark)
 
     def _release(self, succeeded: Iterable[RunReport]) -> None:
@@ -143,6 +154,14 @@ class Replicator:
             self.control.release({lsn: rows_of(names) for lsn, names in by_position.items()}, self.clock())
 
 
+def _barred(source: Source, modes: Collection[str]) -> dict[str, str]:
+    """The modes in which the source must not be run, each with the reason."""
+    barred = {mode: f"{mode.lower()}_not_allowed" for mode in (FULL, INCREMENTAL) if mode not in modes}
+    if source.spec.merge_obstacle:
+        barred[INCREMENTAL] = source.spec.merge_obstacle
+    return barred
+
+
 def _raising_failures(reports: list[RunReport]) -> list[RunReport]:
     for report in reports:
         if report.error is not None:

@@ -1,22 +1,19 @@
-"""Jobs that keep logs, landing tables and replicas small and correct between runs."""
+"""Jobs that keep logs, landing tables and replicas small and orderly between runs."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wakeline.functions.lsn import lsn_literal
 from wakeline.functions.names import quote_all
 from wakeline.operators.changes import FIRST_LSN, LAST_LSN, between, distinct_changes
-from wakeline.operators.compare import duplicate_keys, repair_changes
-from wakeline.operators.history import restored_rows
-from wakeline.operators.landing import compact, doubtful_keys, ghost_keys, pending
-from wakeline.operators.merge import with_keys, without_keys
+from wakeline.operators.joins import with_keys, without_keys
+from wakeline.operators.landing import compact, doubtful_keys, pending
 from wakeline.runtime import materialize, together
-from wakeline.spec import TableSpec
 from wakeline.tables.landing import LandingTable, Stamps
 from wakeline.tables.table import ROWS, Table, Version
 
@@ -66,37 +63,12 @@ def hold_back_doubtful(landing: DataFrame, keys: Sequence[str], quarantine: Tabl
     return doubtful
 
 
-def purge_ghosts(replica: Table, landing: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Remove the rows that literal merges inserted from unmatched deletes, and return their keys."""
-    base = replica.current()
-    ghosts = materialize(ghost_keys(base.rows.read(), landing, keys), "ghosts")
-    purged = replica.restage(
-        base.rows,
-        affected=lambda rows: with_keys(rows, ghosts, keys),
-        change=lambda rows: without_keys(rows, ghosts, keys),
-    )
-    replica.commit(base, {ROWS: purged})
-    return ghosts
-
-
-def land_repairs(source: DataFrame, replica: DataFrame, spec: TableSpec, landing: LandingTable) -> DataFrame:
-    """Land and return the changes that turn the replica into the source, for a merge to apply."""
-    spec.require_mergeable()
-    repairs = landing.stage(repair_changes(spec.replica_rows(source), spec.replica_rows(replica), spec.keys))
-    landing.append_staged(repairs)
-    return repairs.read()
-
-
-def restore_deleted(
-    source: DataFrame, log: DataFrame, identity: str, defaults: Mapping[str, Column], copy: Table
-) -> DataFrame:
-    """Write a ``copy`` of the source with its deleted rows put back as new ones, and return those.
+def cluster_by_key(table: Table, keys: Sequence[str]) -> Version:
+    """Rewrite a table as files of even size, each with its own range of keys.
 
-    The copy is only published if its identity column is still unique.
+    Merges scatter keys and leave small files. After this, changes to neighbouring keys, such as the
+    newest ones, again touch only a few files.
     """
-    restored = materialize(restored_rows(source, log, identity, defaults), "restored")
-    staged = copy.stage(source.union(restored.select(*quote_all(source.columns))))
-    if not duplicate_keys(staged.read(), [identity]).isEmpty():
-        raise ValueError(f"{identity} would not be unique in {copy.path}")
-    copy.commit(copy.current(), {ROWS: staged})
-    return restored
+    base, order = table.current(), quote_all(keys)
+    clustered = base.rows.read().repartitionByRange(*order).sortWithinPartitions(*order)
+    return table.commit(base, {ROWS: table.stage(clustered)})

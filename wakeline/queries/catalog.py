@@ -42,7 +42,8 @@ def catalog_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 CATALOG_PRIMARY_KEYS_SQL = f"""
 SELECT object_id, schema_name, table_name, count(place) AS key_count,
-       coalesce(string_agg('[' || column_name || ']', ', ' ORDER BY place, column_id) FILTER (place IS NOT NULL), '') AS key_columns,
+       coalesce(string_agg('[' || column_name || ']', ', ' ORDER BY place, column_id)
+                FILTER (place IS NOT NULL), '') AS key_columns,
        coalesce(string_agg(column_name, ', ' ORDER BY column_id) FILTER (place IS NULL), '') AS value_columns
 FROM catalog_tables LEFT JOIN {_KEYED_COLUMNS} USING (object_id) GROUP BY object_id, schema_name, table_name"""
 
@@ -55,8 +56,10 @@ def destination_schemas(spark: SparkSession, folder: str) -> DataFrame:
 DESTINATION_SCHEMAS_SQL = f"""
 SELECT object_id, count(column_id) AS column_count, count(column_id) - count(destination_type) AS unmapped_count,
        if(unmapped_count > 0, NULL,
-          coalesce(string_agg(' ' || column_name || ':' || destination_type, ',' ORDER BY column_id), '')) AS replica_schema,
-       'cdc_operation:INT64,' || replica_schema || ', change_datetime:DATETIME, normalized_time:DATETIME' AS landing_schema
+          coalesce(string_agg(' ' || column_name || ':' || destination_type, ',' ORDER BY column_id), '')
+       ) AS replica_schema,
+       'cdc_operation:INT64,' || replica_schema || ', change_datetime:DATETIME, normalized_time:DATETIME'
+           AS landing_schema
 FROM catalog_tables LEFT JOIN {_TYPED_COLUMNS} USING (object_id) GROUP BY object_id"""
 
 

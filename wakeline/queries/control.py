@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.lsn import lsn_literal, with_lsn_text
 from wakeline.layout import REPLICATION
-from wakeline.operators import control
+from wakeline.operators import control, health
 from wakeline.queries import sql
 from wakeline.queries.works import DATABASE, NOW, PROJECT, Works
 
@@ -44,7 +44,8 @@ CONTROL_ACQUIRE_SQL = f"""
 SELECT * REPLACE ({sql.text("last_lsn_synced")} AS last_lsn_synced,
                   if(acquired, {sql.NOW}, last_sync_start) AS last_sync_start,
                   if(acquired, NULL, last_sync_end) AS last_sync_end)
-FROM (SELECT *, (active = 1 AND destination IS NOT NULL AND last_sync_end IS NOT NULL) IS TRUE AS acquired FROM sync_control)"""
+FROM (SELECT *, (active = 1 AND destination IS NOT NULL AND last_sync_end IS NOT NULL) IS TRUE AS acquired
+      FROM sync_control)"""
 
 
 def control_release(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
@@ -57,7 +58,8 @@ def control_release(spark: SparkSession, folder: str, now: datetime = NOW) -> Da
 CONTROL_RELEASE_SQL = f"""
 SELECT * REPLACE ({sql.text(f"if(released, {sql.MARK}, last_lsn_synced)")} AS last_lsn_synced,
                   if(released, {sql.NOW}, last_sync_end) AS last_sync_end)
-FROM (SELECT *, (database_name = 'works' AND active = 1 AND destination IS NOT NULL AND last_sync_end IS NULL) IS TRUE AS released
+FROM (SELECT *, (database_name = 'works' AND active = 1 AND destination IS NOT NULL AND last_sync_end IS NULL)
+                IS TRUE AS released
       FROM sync_control)"""
 
 
@@ -71,7 +73,8 @@ def control_reset_stale_locks(
 CONTROL_RESET_STALE_LOCKS_SQL = f"""
 SELECT * REPLACE ({sql.text("last_lsn_synced")} AS last_lsn_synced, {sql.NOW} AS last_sync_end),
        {sql.seconds("last_sync_start", sql.NOW)} AS held_seconds
-FROM (FROM sync_control WHERE active = 1 AND last_sync_end IS NULL AND last_sync_start < {sql.NOW} - INTERVAL 6 HOUR)"""
+FROM (FROM sync_control
+      WHERE active = 1 AND last_sync_end IS NULL AND last_sync_start < {sql.NOW} - INTERVAL 6 HOUR)"""
 
 
 def control_register(spark: SparkSession, folder: str, project: str = PROJECT, dataset: str = "main") -> DataFrame:
@@ -82,7 +85,8 @@ def control_register(spark: SparkSession, folder: str, project: str = PROJECT, d
 
 
 CONTROL_REGISTER_SQL = """
-SELECT DISTINCT 'works' AS database_name, table_name, NULL::VARCHAR AS last_lsn_synced, 'dw.main.' || table_name AS destination,
+SELECT DISTINCT 'works' AS database_name, table_name, NULL::VARCHAR AS last_lsn_synced,
+       'dw.main.' || table_name AS destination,
        1 AS active, NULL::TIMESTAMP AS last_sync_start, NULL::TIMESTAMP AS last_sync_end
 FROM catalog_tables
 WHERE is_tracked_by_cdc AND table_name NOT IN (SELECT table_name FROM sync_control WHERE database_name = 'works')"""
@@ -91,7 +95,7 @@ WHERE is_tracked_by_cdc AND table_name NOT IN (SELECT table_name FROM sync_contr
 def control_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The active replications that cannot run or would overwrite each other's tables, once per problem."""
     works = Works(spark, folder)
-    return control.conflicts(works.read("sync_control"), works.read("catalog_tables"), DATABASE)
+    return health.conflicts(works.read("sync_control"), works.read("catalog_tables"), DATABASE)
 
 
 CONTROL_CONFLICTS_SQL = """
@@ -110,7 +114,7 @@ def replication_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How far each replication is behind the log, and which have fallen off it and need a full load."""
     works = Works(spark, folder)
     replications = works.read("sync_control").where(F.col("database_name") == DATABASE)
-    return with_lsn_text(control.replication_lag(replications, works.read("commit_times")), "stored_lsn")
+    return with_lsn_text(health.replication_lag(replications, works.read("commit_times")), "stored_lsn")
 
 
 REPLICATION_LAG_SQL = f"""

@@ -39,8 +39,8 @@ def multi_destination_extract(spark: SparkSession, folder: str) -> DataFrame:
     source = works.source("source_rows")
     landed = land_for_destinations(source, works.read("sync_control"), works.warehouse)
     nothing = empty_frame(spark, source.spec.landing_schema.add("destination", "string"))
-    rows = union_all([nothing, *(files.read().withColumn("destination", F.lit(name)) for name, files in landed.items())])
-    return rows.select("destination", *ROW_KEY, OPERATION, *ROW_VALUES, CHANGED_AT)
+    extracts = (files.read().withColumn("destination", F.lit(name)) for name, files in landed.items())
+    return union_all([nothing, *extracts]).select("destination", *ROW_KEY, OPERATION, *ROW_VALUES, CHANGED_AT)
 
 
 _UNREAD_BY_DESTINATION = sql.last_changes(
@@ -75,7 +75,8 @@ def landing_mark_applied(spark: SparkSession, folder: str, now: datetime = NOW)
     return landing.mark_merged(landing.unsettled(), now).rows.read()
 
 
-LANDING_MARK_APPLIED_SQL = f"SELECT * REPLACE (coalesce(normalized_time, {sql.NOW}) AS normalized_time) FROM landing_rows"
+LANDING_MARK_APPLIED_SQL = f"""
+SELECT * REPLACE (coalesce(normalized_time, {sql.NOW}) AS normalized_time) FROM landing_rows"""
 
 
 def landing_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +89,8 @@ def landing_validation(spark: SparkSession, folder: str) -> DataFrame:
 LANDING_VALIDATION_SQL = f"""
 SELECT id, bool_or(cdc_operation IS NULL OR cdc_operation NOT IN (1, 2, 4)) AS bad_operation,
        bool_or(change_datetime IS NULL) AS undated,
-       count(DISTINCT (cdc_operation, time_created, str_field, float_field)) FILTER (change_datetime = newest) > 1 AS conflicting,
+       count(DISTINCT (cdc_operation, time_created, str_field, float_field))
+           FILTER (change_datetime = newest) > 1 AS conflicting,
        count(*) AS held_rows
 FROM (SELECT *, max(change_datetime) OVER (PARTITION BY id) AS newest FROM {sql.PENDING})
 GROUP BY id HAVING bad_operation OR undated OR conflicting"""
@@ -100,7 +102,8 @@ def landing_compaction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 LANDING_COMPACTION_SQL = f"""
-SELECT DISTINCT * FROM {sql.PENDING} UNION ALL FROM {sql.greatest(sql.MERGED, f"normalized_time, {sql.LANDING_ORDER}")}"""
+SELECT DISTINCT * FROM {sql.PENDING}
+UNION ALL FROM {sql.greatest(sql.MERGED, f"normalized_time, {sql.LANDING_ORDER}")}"""
 
 
 def landing_missed_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,6 +43,20 @@ SELECT id, operation::BIGINT AS cdc_operation, {sql.text("start_lsn")} AS start_
 FROM {sql.last_changes()}"""
 
 
+def net_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What the log does to each id as a whole, which tells rows that came and went from real deletes."""
+    effects = changes.net_effects(Works(spark, folder).read("change_log"), ROW_KEY)
+    return with_lsn_text(effects, "first_lsn", "last_lsn")
+
+
+NET_EFFECTS_SQL = f"""
+SELECT id, CASE WHEN first(operation ORDER BY {sql.LOG_ORDER}) = 2
+                THEN if(last(operation ORDER BY {sql.LOG_ORDER}) = 1, 'none', 'insert')
+                ELSE if(last(operation ORDER BY {sql.LOG_ORDER}) = 1, 'delete', 'update') END AS effect,
+       {sql.text("min(start_lsn)")} AS first_lsn, {sql.text("max(start_lsn)")} AS last_lsn
+FROM change_log GROUP BY id"""
+
+
 def high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
     """How far the commit records and each log reach, and how many transactions must wait for a later run."""
     works = Works(spark, folder)
@@ -71,10 +85,30 @@ def commit_time_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 COMMIT_TIME_LOOKUP_SQL = f"""
-SELECT {sql.text("start_lsn")} AS start_lsn, {sql.text("seqval")} AS seqval, operation, id, tran_end_time AS change_datetime
+SELECT {sql.text("start_lsn")} AS start_lsn, {sql.text("seqval")} AS seqval, operation, id,
+       tran_end_time AS change_datetime
 FROM {sql.CHANGES} LEFT JOIN commit_times USING (start_lsn)"""
 
 
+def commit_order_inversions(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids that would end in a wrong state if commit times ordered their changes, and why."""
+    works = Works(spark, folder)
+    log, commits = works.read("change_log"), works.read("commit_times")
+    return with_lsn_text(history.commit_order_inversions(log, commits, ROW_KEY, ROW_VALUES), "last_lsn", "chosen_lsn")
+
+
+COMMIT_ORDER_INVERSIONS_SQL = f"""
+WITH timed AS (
+         SELECT *, if(operation = 1, NULL, (time_created, str_field, float_field)) AS outcome
+         FROM change_log LEFT JOIN commit_times USING (start_lsn)),
+     by_log AS {sql.last_changes(log="timed")},
+     by_time AS {sql.greatest("timed", "tran_end_time, operation, time_created, str_field, float_field, start_lsn")}
+SELECT id, {sql.text("by_log.start_lsn")} AS last_lsn, {sql.text("by_time.start_lsn")} AS chosen_lsn,
+       CASE WHEN by_log.tran_end_time IS NULL THEN 'undated'
+            WHEN by_log.tran_end_time = by_time.tran_end_time THEN 'same_time' ELSE 'clock_set_back' END AS cause
+FROM by_log JOIN by_time USING (id) WHERE by_log.outcome IS DISTINCT FROM by_time.outcome"""
+
+
 def row_history(spark: SparkSession, folder: str) -> DataFrame:
     """Write a history table with every version of every row and the period in which it was valid."""
     works = Works(spark, folder)
@@ -84,7 +118,8 @@ def row_history(spark: SparkSession, folder: str) -> DataFrame:
 
 ROW_HISTORY_SQL = f"""
 SELECT id, count(*) FILTER (operation != 1) OVER by_id AS version, time_created, str_field, float_field,
-       tran_end_time AS valid_from, lead(tran_end_time) OVER by_id AS valid_to, lead(id) OVER by_id IS NULL AS is_current
+       tran_end_time AS valid_from, lead(tran_end_time) OVER by_id AS valid_to,
+       lead(id) OVER by_id IS NULL AS is_current
 FROM {sql.CHANGES} LEFT JOIN commit_times USING (start_lsn)
 WINDOW by_id AS (PARTITION BY id ORDER BY {sql.LOG_ORDER}) QUALIFY operation != 1"""
 
@@ -148,7 +183,8 @@ def key_move_chains(spark: SparkSession, folder: str) -> DataFrame:
 KEY_MOVE_CHAINS_SQL = f"""
 WITH RECURSIVE
     key_moves AS (
-        SELECT start_lsn, seqval, gone.id AS old_id, come.id AS new_id, row_number() OVER (ORDER BY start_lsn, seqval) AS place
+        SELECT start_lsn, seqval, gone.id AS old_id, come.id AS new_id,
+               row_number() OVER (ORDER BY start_lsn, seqval) AS place
         FROM {sql.CHANGES} gone JOIN {sql.CHANGES} come USING (start_lsn, seqval)
         WHERE gone.operation = 1 AND come.operation = 2 AND gone.id != come.id),
     linked AS (

@@ -14,10 +14,8 @@ from wakeline.operators.merge import MergeRule
 from wakeline.plans import merging
 from wakeline.plans.roll_forward import copy_as_of, merge_keeping_deletes, sync_together
 from wakeline.queries import sql
-from wakeline.queries.works import NOW, ROW_KEY, Works
-from wakeline.runtime import materialize, union_all
-
-AS_OF = datetime(2025, 3, 24, 12)
+from wakeline.queries.works import AS_OF, NOW, ROW_KEY, Works
+from wakeline.runtime import materialized, union_all
 
 _WINNERS = sql.greatest(sql.PENDING, sql.LANDING_ORDER)
 
@@ -40,7 +38,8 @@ FROM {_WINNERS} LEFT JOIN replica_rows held USING (id) GROUP BY id, cdc_operatio
 def merge_pending(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the pending rows as a plain three-clause ``MERGE`` does, which inserts even an unmatched delete."""
     works = Works(spark, folder)
-    return merging.merge_pending(works.replica_table(), works.landing_table(), ROW_KEY, NOW, MergeRule.LITERAL).rows.read()
+    replica, landing = works.replica_table(), works.landing_table()
+    return merging.merge_pending(replica, landing, ROW_KEY, NOW, MergeRule.LITERAL).rows.read()
 
 
 MERGE_PENDING_SQL = sql.merged_into_replica(_WINNERS)
@@ -50,9 +49,10 @@ def merge_guarded(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the pending rows so that a delete never creates a row, and then once more, as a retry would."""
     works = Works(spark, folder)
     replica = works.replica_table()
-    batch = materialize(winners(pending(works.read("landing_rows")), ROW_KEY, MergeRule.GUARDED), "batch")
-    merging.merge_into(replica, batch, ROW_KEY, MergeRule.GUARDED)
-    return merging.merge_into(replica, batch, ROW_KEY, MergeRule.GUARDED).rows.read()
+    with materialized(winners(pending(works.read("landing_rows")), ROW_KEY, MergeRule.GUARDED)) as batch:
+        merging.merge_into(replica, batch, ROW_KEY, MergeRule.GUARDED)
+        merging.merge_into(replica, batch, ROW_KEY, MergeRule.GUARDED)
+    return replica.read()
 
 
 MERGE_GUARDED_SQL = sql.merged_into_replica(_WINNERS, inserted="cdc_operation IS DISTINCT FROM 1")
@@ -77,26 +77,29 @@ def table_as_of(spark: SparkSession, folder: str, moment: datetime = AS_OF) -> D
     return copy_as_of(works.source("source_rows"), works.read("replica_rows"), moment, copy).rows.read()
 
 
-TABLE_AS_OF_SQL = sql.replaced(
-    "replica_rows", sql.last_changes(f"start_lsn <= (SELECT max(start_lsn) FROM commit_times WHERE tran_end_time <= '{AS_OF}')")
-)
+TABLE_AS_OF_SQL = sql.replaced("replica_rows", sql.last_changes(f"start_lsn <= {sql.position_at(AS_OF)}"))
 
 
 def two_table_consistent_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the replicas of both source tables at one position, and list each id with its lines."""
     works = Works(spark, folder)
-    replicas = sync_together([works.source("source_rows"), works.source("wide_rows")], works.warehouse.table("works")).parts
+    sources = [works.source("source_rows"), works.source("wide_rows")]
+    replicas = sync_together(sources, works.warehouse.table("works")).parts
     rows = replicas["source_rows"].read().selectExpr("id", "true AS is_row")
     lines = replicas["wide_rows"].read().selectExpr("id", "false AS is_row", "qty")
-    return union_all([rows, lines]).groupBy("id").agg(
-        F.expr("bool_or(is_row) AS has_row"), F.expr("count_if(NOT is_row) AS line_count"), F.expr("sum(qty) AS total_qty")
+    both = union_all([rows, lines])
+    return both.groupBy("id").agg(
+        F.bool_or("is_row").alias("has_row"),
+        F.count_if(~F.col("is_row")).alias("line_count"),
+        F.sum("qty").alias("total_qty"),
     )
 
 
 _COMMITTED = f"start_lsn <= {sql.MARK}"
 _LAST_LINE_CHANGES = sql.last_changes(_COMMITTED, "wide_changes", "id, line_no")
+_LINES = "(SELECT id, line_no, qty FROM wide_rows)"
 TWO_TABLE_CONSISTENT_SYNC_SQL = f"""
 WITH heads AS ({sql.replaced(sql.SOURCE, sql.last_changes(_COMMITTED))}),
-     lines AS ({sql.replaced("(SELECT id, line_no, qty FROM wide_rows)", _LAST_LINE_CHANGES, "id, line_no, qty", "id, line_no")})
+     lines AS ({sql.replaced(_LINES, _LAST_LINE_CHANGES, "id, line_no, qty", "id, line_no")})
 SELECT id, bool_or(heads.id IS NOT NULL) AS has_row, count(line_no) AS line_count, sum(qty)::BIGINT AS total_qty
 FROM heads FULL JOIN lines USING (id) GROUP BY id"""

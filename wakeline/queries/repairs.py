@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.functions.times import time_literal
 from wakeline.layout import OPERATION
 from wakeline.operators import compare
-from wakeline.operators.changes import LAST_LSN, between
+from wakeline.operators.changes import FIRST_LSN, LAST_LSN, between, position_at
+from wakeline.operators.history import undo_changes
 from wakeline.operators.landing import pending
-from wakeline.plans.upkeep import land_repairs, purge_ghosts, restore_deleted
+from wakeline.plans.repair import land_repairs, purge_ghosts, repair_replica, restore_deleted
 from wakeline.queries import sql
-from wakeline.queries.works import MAIN_ROWS, NOW, ROW_KEY, ROW_VALUES, Works
+from wakeline.queries.works import AS_OF, MAIN_ROWS, NOW, ROW_KEY, ROW_VALUES, Works
 
 _SAME_VALUES = " AND ".join(f"held.{name} IS NOT DISTINCT FROM wanted.{name}" for name in (*ROW_KEY, *ROW_VALUES))
 _UNREAD_IDS = f"(SELECT id FROM change_log WHERE start_lsn >= {sql.position(MAIN_ROWS)})"
@@ -53,8 +54,8 @@ def replica_range_compare(spark: SparkSession, folder: str, block_size: int = 64
 
 
 REPLICA_RANGE_COMPARE_SQL = f"""
-SELECT id >> 6 << 6 AS block_start, sum(in_source)::BIGINT AS source_count, sum(in_replica)::BIGINT AS replica_count,
-       bool_and(in_source = in_replica) AS same
+SELECT id - (id & 63) AS block_start, sum(in_source)::BIGINT AS source_count,
+       sum(in_replica)::BIGINT AS replica_count, bool_and(in_source = in_replica) AS same
 FROM (SELECT {sql.ROW}, count(*) FILTER (is_source) AS in_source, count(*) FILTER (NOT is_source) AS in_replica
       FROM (SELECT *, true AS is_source FROM {sql.SOURCE} UNION ALL SELECT *, false FROM {sql.REPLICA})
       WHERE id NOT IN {_UNREAD_IDS} AND id NOT IN (SELECT id FROM {sql.PENDING}) GROUP BY {sql.ROW})
@@ -69,8 +70,8 @@ def drift_sample_estimate(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_diff_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Land the inserts, updates and deletes that turn the replica into the source, and return them."""
     works = Works(spark, folder)
-    source = works.source("source_rows")
-    repairs = land_repairs(source.snapshot(), works.read("replica_rows"), source.spec, works.warehouse.landing(MAIN_ROWS))
+    landing = works.warehouse.landing(MAIN_ROWS)
+    repairs = land_repairs(works.source("source_rows"), works.read("replica_rows"), landing, NOW)
     return repairs.select(*ROW_KEY, OPERATION, *ROW_VALUES)
 
 
@@ -80,6 +81,41 @@ SELECT DISTINCT id, CASE WHEN held.id IS NULL THEN 2 WHEN wanted.id IS NULL THEN
 FROM {sql.REPLICA} held FULL JOIN {sql.SOURCE} wanted USING (id) WHERE NOT ({_SAME_VALUES})"""
 
 
+def replica_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Make the replica equal to the source without a log, by landing and merging only what differs."""
+    works = Works(spark, folder)
+    source = works.source("source_rows")
+    landing = works.warehouse.landing(MAIN_ROWS, source.spec.landing_schema)
+    return repair_replica(source, works.replica_table(), landing, NOW).rows.read()
+
+
+REPLICA_REPAIR_SQL = f"""
+WITH sound AS (
+    SELECT id FROM {sql.REPLICA} held JOIN {sql.SOURCE} wanted USING (id) GROUP BY id HAVING bool_and({_SAME_VALUES}))
+FROM replica_rows SEMI JOIN sound USING (id) UNION ALL FROM {sql.SOURCE} ANTI JOIN sound USING (id)"""
+
+
+def rollback_changes(spark: SparkSession, folder: str, moment: datetime = AS_OF) -> DataFrame:
+    """The changes that undo all that was committed after ``moment``, as after a mistaken mass update."""
+    works = Works(spark, folder)
+    back_to = position_at(works.read("commit_times"), moment) or FIRST_LSN
+    return undo_changes(works.read("change_log"), ROW_KEY, ROW_VALUES, back_to)
+
+
+_UNDONE = f"start_lsn > coalesce({sql.position_at(AS_OF)}, unhex('{FIRST_LSN.hex()}'))"
+ROLLBACK_CHANGES_SQL = f"""
+WITH earliest AS (
+         FROM change_log WHERE {_UNDONE} QUALIFY row_number() OVER (PARTITION BY id ORDER BY {sql.LOG_ORDER}) = 1),
+     old_rows AS (
+         SELECT {sql.ROW} FROM earliest WHERE operation = 1
+         UNION ALL SELECT {sql.ROW} FROM {sql.last_changes(f"NOT {_UNDONE}")}
+                   WHERE operation != 1 AND id IN (SELECT id FROM earliest WHERE operation = 4))
+SELECT id, CASE WHEN earliest.operation = 2 THEN 1 WHEN latest.operation = 1 THEN 2 ELSE 4 END::BIGINT AS cdc_operation,
+       old_rows.* EXCLUDE (id), earliest.operation = 2 OR old_rows.id IS NOT NULL AS recoverable
+FROM earliest JOIN {sql.last_changes()} latest USING (id) LEFT JOIN old_rows USING (id)
+WHERE earliest.operation != 2 OR latest.operation != 1"""
+
+
 def ghost_row_purge(spark: SparkSession, folder: str) -> DataFrame:
     """Remove the replica rows that past merges inserted from deletes which matched nothing, and list them."""
     works = Works(spark, folder)

@@ -54,9 +54,10 @@ def incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
     The merge is the literal three-clause one. If the run is refused, the replica stays as it was.
     """
     works = Works(spark, folder)
-    replica, _ = works.replica_table(), works.landing_table()
+    source, replica = works.source("source_rows"), works.replica_table()
+    works.landing_table()
     with suppress(RunRefused):
-        works.replicator(MergeRule.LITERAL).sync_table(works.source("source_rows"), PROJECT, "main", modes=[INCREMENTAL])
+        works.replicator(MergeRule.LITERAL).sync_table(source, PROJECT, "main", modes=[INCREMENTAL])
     return replica.read()
 
 
@@ -64,9 +65,8 @@ _MAIN_PLAN = sql.plan("source_rows", MAIN_ROWS, "INCREMENTAL")
 _PENDING_AFTER_LANDING = f"""(
     SELECT *, 1 AS of_this_run FROM {sql.as_landed(sql.last_changes(f"start_lsn BETWEEN {_MAIN_PLAN} AND {sql.MARK}"))}
     UNION ALL SELECT *, 0 FROM {sql.PENDING} WHERE EXISTS {_MAIN_PLAN})"""
-INCREMENTAL_SYNC_SQL = sql.merged_into_replica(
-    sql.greatest(_PENDING_AFTER_LANDING, "change_datetime, of_this_run, cdc_operation, time_created, str_field, float_field")
-)
+_ORDER_AFTER_LANDING = "change_datetime, of_this_run, cdc_operation, time_created, str_field, float_field"
+INCREMENTAL_SYNC_SQL = sql.merged_into_replica(sql.greatest(_PENDING_AFTER_LANDING, _ORDER_AFTER_LANDING))
 
 
 def wide_incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +127,8 @@ def sync_destinations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SYNC_DESTINATIONS_SQL = f"""
-WITH plans AS (FROM {sql.PLANS} WHERE database_name = 'works' AND table_name = 'source_rows' AND destination IS NOT NULL),
+WITH plans AS (
+         FROM {sql.PLANS} WHERE database_name = 'works' AND table_name = 'source_rows' AND destination IS NOT NULL),
      held AS (SELECT id, count(*) AS copies FROM replica_rows GROUP BY id),
      landed AS (
          SELECT destination, count(*) AS changes,
@@ -149,11 +150,12 @@ def scheduled_sync_runs(spark: SparkSession, folder: str) -> DataFrame:
     works.replica_table()
     runs = catch_up_daily(works.replicator(MergeRule.LITERAL), works.source("source_rows"), MAIN_ROWS)
     outcomes = (
-        (run.run_date, run.extract.from_lsn, run.extract.to_lsn, run.extract.changes, run.inserted, run.updated, run.deleted)
-        for run in runs
+        (day, run.extract.from_lsn, run.extract.to_lsn, run.extract.changes, run.inserted, run.updated, run.deleted)
+        for day, run in runs.items()
     )
-    schema = "run_date date, from_lsn string, to_lsn string, landed bigint, inserted bigint, updated bigint, deleted bigint"
-    replicas = {run.run_date: run.replica.rows.read() for run in runs}
+    schema = """run_date date, from_lsn string, to_lsn string,
+                landed bigint, inserted bigint, updated bigint, deleted bigint"""
+    replicas = {day: run.replica.rows.read() for day, run in runs.items()}
     return _with_replica_count(local_frame(spark, outcomes, schema), "run_date", replicas)
 
 
@@ -197,7 +199,7 @@ def fleet_sync(spark: SparkSession, folder: str) -> DataFrame:
     A replication that cannot run is reported as skipped, with the reason.
     """
     works = Works(spark, folder)
-    return with_lsn_text(sync_fleet(works.replicator(), works.extracts.catalog(), DATABASE, works.extracts), "synced_lsn")
+    return with_lsn_text(sync_fleet(works.replicator(), works.extracts), "synced_lsn")
 
 
 def _first_load(works: Works, table: str) -> tuple[DataFrame, bytes | None]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 ROW = "id, time_created, str_field, float_field"
 CONVERTED_ROW = "id, date_trunc('millisecond', time_created) AS time_created, str_field, float_field"
 CONVERTED_LINE = """id, line_no, qty::BIGINT AS qty, amount::VARCHAR::DOUBLE AS amount, ratio::DOUBLE AS ratio, is_open,
@@ -32,6 +34,7 @@ def whole(unit_micros: int, start: str, end: str) -> str:
 
 
 def seconds(start: str, end: str) -> str:
+    """The whole seconds from one time to another."""
     return whole(1_000_000, start, end)
 
 
@@ -40,6 +43,11 @@ def position(destination: str) -> str:
     return f"(SELECT min(last_lsn_synced) FROM sync_control WHERE active = 1 AND destination = '{destination}')"
 
 
+def position_at(moment: datetime) -> str:
+    """The newest position that was committed by a moment."""
+    return f"(SELECT max(start_lsn) FROM commit_times WHERE tran_end_time <= '{moment}')"
+
+
 def unread(destination: str) -> str:
     """The condition for the changes that a destination's next run reads."""
     return f"start_lsn BETWEEN {position(destination)} AND {MARK}"
@@ -48,7 +56,8 @@ def unread(destination: str) -> str:
 def greatest(rows: str, order: str, keys: str = "id", where: str = "true") -> str:
     """Each key's greatest row, with nulls lowest."""
     descending = ", ".join(f"{name} DESC NULLS LAST" for name in order.split(", "))
-    return f"(SELECT * FROM {rows} WHERE {where} QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {descending}) = 1)"
+    return f"""(SELECT * FROM {rows} WHERE {where}
+                QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {descending}) = 1)"""
 
 
 def last_changes(where: str = "true", log: str = "change_log", keys: str = "id") -> str:
@@ -63,7 +72,9 @@ def as_landed(changes: str, leading: str = "") -> str:
                 FROM {changes} LEFT JOIN commit_times USING (start_lsn))"""
 
 
-def replaced(rows: str, changes: str, columns: str = CONVERTED_ROW, keys: str = "id", operation: str = "operation") -> str:
+def replaced(
+    rows: str, changes: str, columns: str = CONVERTED_ROW, keys: str = "id", operation: str = "operation"
+) -> str:
     """``rows``, with each changed key as one row, or as none after a delete."""
     return f"""SELECT kept.* FROM {rows} kept ANTI JOIN {changes} changed USING ({keys})
                UNION ALL SELECT {columns} FROM {changes} WHERE {operation} != 1"""
@@ -73,7 +84,8 @@ def merged_into_replica(winners: str, inserted: str = "true") -> str:
     """``replica_rows`` after a three-clause merge, whose last clause takes the ``inserted`` changes."""
     return f"""WITH winners AS {winners}
                SELECT * FROM replica_rows WHERE id NOT IN (SELECT id FROM winners WHERE cdc_operation IS NOT NULL)
-               UNION ALL SELECT {ROW} FROM winners JOIN (SELECT id FROM replica_rows) USING (id) WHERE cdc_operation != 1
+               UNION ALL SELECT {ROW} FROM winners JOIN (SELECT id FROM replica_rows) USING (id)
+                         WHERE cdc_operation != 1
                UNION ALL SELECT {ROW} FROM winners WHERE id NOT IN (SELECT id FROM replica_rows) AND {inserted}"""
 
 

@@ -50,13 +50,14 @@ def stream_landing_append(spark: SparkSession, folder: str) -> DataFrame:
     """Land every arriving change of ``wide_rows`` exactly once, in warehouse types and with its commit time."""
     works, replay = Works(spark, folder), Replay(spark)
     landing, spec = works.warehouse.landing(MAIN_LINES), works.source("wide_rows").spec
-    replay.run(land_every_change(replay.stream(works.read("wide_changes")), works.read("commit_times"), landing, spec))
+    replay.run(land_every_change(replay.stream(works.read("wide_changes")), works.extracts.commits, landing, spec))
     return with_lsn_text(landing.read(), "start_lsn", "seqval")
 
 
 STREAM_LANDING_APPEND_SQL = f"""
 SELECT {sql.text("start_lsn")} AS start_lsn, {sql.text("seqval")} AS seqval, operation::BIGINT AS cdc_operation,
-       {sql.CONVERTED_LINE}, date_trunc('millisecond', tran_end_time) AS change_datetime, NULL::TIMESTAMP AS normalized_time
+       {sql.CONVERTED_LINE}, date_trunc('millisecond', tran_end_time) AS change_datetime,
+       NULL::TIMESTAMP AS normalized_time
 FROM (SELECT DISTINCT * FROM wide_changes) LEFT JOIN commit_times USING (start_lsn)"""
 
 
@@ -64,7 +65,7 @@ def stream_change_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Keep hourly counts of inserts, updates and deletes, counting a repeated change once."""
     works, replay = Works(spark, folder), Replay(spark)
     counts = works.warehouse.table("hourly_changes")
-    replay.run(count_by_hour(replay.stream(works.read("change_log")), works.read("commit_times"), counts))
+    replay.run(count_by_hour(replay.stream(works.read("change_log")), works.extracts.commits, counts))
     return counts.read()
 
 

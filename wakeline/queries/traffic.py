@@ -34,10 +34,12 @@ def transaction_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TRANSACTION_SUMMARY_SQL = f"""
-SELECT {sql.text("start_lsn")} AS start_lsn, count(*) FILTER (NOT wide) AS log_changes, count(*) FILTER (wide) AS wide_log_changes,
+SELECT {sql.text("start_lsn")} AS start_lsn,
+       count(*) FILTER (NOT wide) AS log_changes, count(*) FILTER (wide) AS wide_log_changes,
        count(*) FILTER (operation = 1) AS deletes, count(DISTINCT id) AS ids, any_value(tran_end_time) AS committed_at,
        any_value({sql.whole(1000, "tran_begin_time", "tran_end_time")}) AS duration_ms
-FROM (SELECT {sql.LOG_ORDER}, id, false AS wide FROM change_log UNION SELECT {sql.LOG_ORDER}, id, true FROM wide_changes)
+FROM (SELECT {sql.LOG_ORDER}, id, false AS wide FROM change_log
+      UNION SELECT {sql.LOG_ORDER}, id, true FROM wide_changes)
 LEFT JOIN commit_times USING (start_lsn) GROUP BY start_lsn"""
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 from functools import cached_property
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,7 @@ from wakeline.plans.sync import Replicator
 from wakeline.runtime import scratch_path, together
 from wakeline.sources.extracts import Extracts
 from wakeline.sources.source import FrameSource
+from wakeline.spec import TableSpec
 from wakeline.tables.control import ControlTable
 from wakeline.tables.landing import LandingTable
 from wakeline.tables.table import Table
@@ -31,6 +32,9 @@ MAIN_LINES = "dw.main.wide_rows"
 # The time at which the queries take place: the start of the day after the logs end.
 NOW = datetime(2025, 4, 1)
 
+# The moment to which tables are rolled forward or back unless another is given.
+AS_OF = datetime(2025, 3, 24, 12)
+
 ROW_KEY = ("id",)
 ROW_VALUES = ("time_created", "str_field", "float_field")
 LINE_KEY = ("id", "line_no")
@@ -56,24 +60,29 @@ SCHEMAS = {
     "sync_control": CONTROL_SCHEMA,
 }
 
+AnyTable = TypeVar("AnyTable", bound=Table)
+
 
 class Works:
     """The extracts in one folder, and a fresh warehouse whose tables start from them without a copy."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.extracts = Extracts(spark, folder, DATABASE, LOGS, SCHEMAS)
+        self.extracts = Extracts(spark, DATABASE, folder, LOGS, SCHEMAS)
 
     def read(self, name: str) -> DataFrame:
-        return self.extracts.read(name)
+        """The rows of an extract."""
+        return self.extracts.rows(name)
 
     def source(self, table: str, discover: bool = False) -> FrameSource:
         """A source table. With ``discover``, its columns are those of its files, not the declared ones."""
-        extracts = replace(self.extracts, schemas={**SCHEMAS, table: None}) if discover else self.extracts
-        return extracts.source(table, KEYS[table], DECLARED_TYPES.get(table))
+        rows = self.spark.read.parquet(self.extracts.path(table)) if discover else self.read(table)
+        spec = TableSpec.from_schema(DATABASE, table, rows.schema, KEYS[table], DECLARED_TYPES.get(table))
+        return FrameSource(spec, rows, self.read(LOGS[table]), self.extracts.commits())
 
     def high_water_mark(self) -> bytes | None:
-        return high_water_mark(self.read("commit_times"))
+        """The database's newest committed position."""
+        return high_water_mark(self.extracts.commits())
 
     def position(self, destination: str) -> bytes | None:
         """The position stored for a destination, if it has an active control row with one."""
@@ -90,20 +99,25 @@ class Works:
 
     @cached_property
     def warehouse(self) -> Warehouse:
+        """A new warehouse in the session's shared folder."""
         return Warehouse(self.spark, scratch_path(self.spark, "warehouse"))
 
     def control_table(self) -> ControlTable:
+        """Start the warehouse's control table from ``sync_control``."""
         return self._started_from("sync_control", self.warehouse.control())
 
     def replica_table(self, destination: str = MAIN_ROWS) -> Table:
+        """Start a destination's replica from ``replica_rows``."""
         return self._started_from("replica_rows", self.warehouse.replica(destination))
 
     def landing_table(self) -> LandingTable:
+        """Start the main destination's landing table from ``landing_rows``."""
         return self._started_from("landing_rows", self.warehouse.landing(MAIN_ROWS))
 
     def replicator(self, rule: MergeRule = MergeRule.REPLACE) -> Replicator:
+        """The replication job on a new control table, with its clock stopped at ``NOW``."""
         return Replicator(self.warehouse, self.control_table(), rule, clock=lambda: NOW)
 
-    def _started_from(self, extract: str, table: Table):
+    def _started_from(self, extract: str, table: AnyTable) -> AnyTable:
         table.adopt(self.extracts.path(extract), self.read(extract).schema)
         return table

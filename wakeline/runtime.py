@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from itertools import islice
 from typing import Any, TypeVar
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wakeline.files import Files, unused_path
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
@@ -23,6 +25,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Runs and micro-batches repeat the same plans, whose compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -58,7 +62,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return unused_path(shared_folder(spark), label)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -67,21 +71,32 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. It also gives the optimizer
     the true size, so that it broadcasts the rows only if they are small.
     """
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows that are only needed inside the block. Their files go with it."""
+    spark = rows.sparkSession
+    with Files(spark).temporary_folder(shared_folder(spark)) as folder:
+        yield _written(rows, f"{folder}/rows")
+
+
+def as_schema(schema: str | StructType) -> StructType:
+    """A schema, or the one that a text such as ``id bigint, name string`` declares."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few rows of job metadata, held by the JVM so that no Python worker starts."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = as_schema(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions they take part in."""
-    return spark.read.schema(schema).parquet().limit(0)
+    return local_frame(spark, [], schema)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -107,7 +122,12 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def in_waves(rows: DataFrame, size: int = 256) -> Iterator[list[Row]]:
-    """Rows that each stand for a job to start, a bounded number at a time."""
+    """Fetch rows that each stand for a Spark job to start, a bounded number at a time."""
     remaining = rows.toLocalIterator()
     while wave := list(islice(remaining, size)):
         yield wave
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

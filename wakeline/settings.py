@@ -11,10 +11,13 @@ from pyspark.sql import SparkSession
 
 
 class Setting(NamedTuple):
+    """A whole number in the session's configuration."""
+
     name: str
     default: int
 
     def of(self, spark: SparkSession) -> int:
+        """The value in this session."""
         return int(spark.conf.get(self.name, str(self.default)))
 
 
@@ -26,3 +29,6 @@ CHUNK_ROWS = Setting("spark.wakeline.chunkRows", 20_000)
 
 # The most links between transactions and keys that one task groups in memory.
 TASK_LINKS = Setting("spark.wakeline.taskLinks", 1_000_000)
+
+# A stream appends to its list of applied changes, and reduces it to one per key at this many folders.
+APPLIED_FOLDERS = Setting("spark.wakeline.appliedFolders", 32)

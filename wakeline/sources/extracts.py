@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,54 +11,65 @@ from pyspark.sql.types import StructType
 from wakeline.layout import DEFAULT_SCHEMA
 from wakeline.operators.catalog import Catalog
 from wakeline.sources.source import FrameSource
-from wakeline.spec import TableSpec
+from wakeline.spec import TableSpec, UnsupportedTable
 
 # The extracts that every database has. Declaring their schemas saves a job for reading each footer.
 SYSTEM_SCHEMAS = {
     "commit_times": "start_lsn binary, tran_begin_time timestamp_ntz, tran_end_time timestamp_ntz",
     "catalog_tables": "object_id bigint, schema_name string, table_name string, is_tracked_by_cdc boolean",
-    "catalog_columns": "object_id bigint, column_id bigint, column_name string, system_type_id int, user_type_id bigint",
-    "catalog_index_columns": "object_id bigint, index_id bigint, is_primary_key boolean, column_id bigint, key_ordinal int",
+    "catalog_columns": (
+        "object_id bigint, column_id bigint, column_name string, system_type_id int, user_type_id bigint"
+    ),
+    "catalog_index_columns": (
+        "object_id bigint, index_id bigint, is_primary_key boolean, column_id bigint, key_ordinal int"
+    ),
     "catalog_types": "user_type_id bigint, system_type_id int, type_name string",
 }
 
 
 @dataclass(frozen=True)
 class Extracts:
-    """Each extract is the file or folder ``<name>.parquet`` in ``folder``.
+    """A ``SourceDatabase`` in which each extract is the file or folder ``<extract>.parquet`` in ``folder``.
 
-    ``logs`` names the extract that holds each table's changes. An extract that has no entry in
-    ``schemas`` is read with the schema that its files have.
+    Attributes:
+        name: The name of the database.
+        logs: For each table that can be replicated, the extract that holds its changes.
+        schemas: The schemas of extracts. Any other extract is read with the schema that its files have.
     """
 
     spark: SparkSession
+    name: str
     folder: str
-    database: str
     logs: Mapping[str, str]
-    schemas: Mapping[str, str | StructType | None] = field(default_factory=dict)
+    schemas: Mapping[str, str | StructType] = field(default_factory=dict)
 
-    def path(self, name: str) -> str:
-        return f"{self.folder.rstrip('/')}/{name}.parquet"
+    def path(self, extract: str) -> str:
+        """Where an extract lies."""
+        return f"{self.folder.rstrip('/')}/{extract}.parquet"
 
-    def read(self, name: str) -> DataFrame:
-        schema = self.schemas.get(name) or SYSTEM_SCHEMAS.get(name)
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path(name))
-
-    def commits(self) -> DataFrame:
-        return self.read("commit_times")
+    def rows(self, table: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
+        """The rows of an extract. Extracts are named without their schema."""
+        declared = self.schemas.get(table) or SYSTEM_SCHEMAS.get(table)
+        return (self.spark.read.schema(declared) if declared else self.spark.read).parquet(self.path(table))
 
     def catalog(self) -> Catalog:
-        return Catalog(*(self.read(f"catalog_{view}") for view in ("tables", "columns", "index_columns", "types")))
+        """The four extracts of the catalog."""
+        return Catalog(*(self.rows(f"catalog_{view}") for view in ("tables", "columns", "index_columns", "types")))
 
-    def source(self, table: str, keys: Sequence[str], declared: Mapping[str, str] | None = None) -> FrameSource:
-        """A table whose warehouse types follow from its extract, except for those ``declared``."""
-        rows = self.read(table)
-        spec = TableSpec.from_schema(self.database, table, rows.schema, keys, declared)
-        return FrameSource(spec, rows, self.read(self.logs[table]), self.commits())
+    def commits(self) -> DataFrame:
+        """The extract of the commit records."""
+        return self.rows("commit_times")
 
-    def has_table(self, table_name: Column) -> Column:
+    def has_rows(self, table_name: Column) -> Column:
+        """True for the tables that have an entry in ``logs``."""
         return table_name.isin(list(self.logs))
 
-    def open(self, spec: TableSpec, schema_name: str = DEFAULT_SCHEMA) -> FrameSource:
-        """A table as the catalog describes it. Extracts are named without their schema."""
-        return FrameSource(spec, self.read(spec.name), self.read(self.logs[spec.name]), self.commits())
+    def table(self, table: str, schema: str = DEFAULT_SCHEMA) -> FrameSource:
+        """A table with the columns and the key that the catalog's extracts give for it."""
+        return self.open(self.catalog().spec(self.name, table, schema))
+
+    def open(self, spec: TableSpec, schema: str = DEFAULT_SCHEMA) -> FrameSource:
+        """The extracts of a table and of its log."""
+        if spec.name not in self.logs:
+            raise UnsupportedTable(f"{spec.name}: no extract is named as its log")
+        return FrameSource(spec, self.rows(spec.name), self.rows(self.logs[spec.name]), self.commits())

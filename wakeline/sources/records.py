@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,16 +17,22 @@ TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 REJECTED = "_rejected"
 
 # JSON allows these inside a string, but some readers take them for the end of a line.
-_UNICODE_LINE_BREAKS = "\u0085\u2028\u2029"
+_UNICODE_LINE_BREAKS = "\N{NEXT LINE}\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
 
-_TIME_TEXT = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,9})?\z"
-_DATE_TEXT = r"\A\d{4}-\d\d-\d\d\z"
+_WRITE_OPTIONS = {"timestampNTZFormat": TIME_FORMAT, "ignoreNullFields": "false"}
+_READ_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+    "dateFormat": "yyyy-MM-dd",
+    "enableDateTimeParsingFallback": "false",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unparsed",
+}
 
 
 def to_record(rows: DataFrame) -> Column:
     """Each row as one JSON object that names every column, also those that are null."""
-    options = {"timestampNTZFormat": TIME_FORMAT, "ignoreNullFields": "false"}
-    record = F.to_json(F.struct(*quote_all(rows.columns)), options)
+    record = F.to_json(F.struct(*quote_all(rows.columns)), _WRITE_OPTIONS)
     for character in _UNICODE_LINE_BREAKS:
         record = F.replace(record, F.lit(character), F.lit(f"\\u{ord(character):04x}"))
     return record
@@ -36,53 +44,28 @@ def write_records(rows: DataFrame, folder: str) -> None:
 
 
 def parse_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """The columns of ``schema`` from each line in ``value``, or else the line itself in ``REJECTED``.
+    """The columns of ``schema`` from each line in ``value``. ``REJECTED`` holds the line if it does not fit.
 
     A line fits if it is exactly one JSON object whose values have the declared types; a name that is
-    missing counts as null. Spark's JSON reader is too forgiving for that: it takes a number for a
-    text and overlooks whatever follows the object. So each value's own JSON type is checked.
+    missing counts as null. Spark's parser is too forgiving in two ways, both mended in its one pass:
+
+    - It overlooks whatever follows the object. So the line is put into an envelope, whose closing
+      member, with a name that no line can know, is only reached if nothing else is in between.
+    - It takes any value for a text. So texts are parsed as variants, which keep their JSON type.
     """
-    listed = lines.selectExpr("value AS _line", "try_parse_json('[' || value || ']') AS _json")
-    members = [_member(field.name) for field in schema]
-    texts = listed.select(
-        "_line",
-        F.expr(
-            r"""try_variant_get(_json, '$[0]', 'struct<>') IS NOT NULL
-                AND try_variant_get(_json, '$[1]', 'variant') IS NULL
-                AND _line RLIKE '\\}\\s*$' AS _is_object"""
-        ),
-        *(member.alias(f"_member_{number}") for number, member in enumerate(members)),
+    texts = {field.name for field in schema if isinstance(field.dataType, T.StringType)}
+    members = [T.StructField(field.name, T.VariantType()) if field.name in texts else field for field in schema]
+    closing = f"end_{uuid.uuid4().hex}"
+    records = T.ArrayType(T.StructType(members))
+    envelope = T.StructType().add("records", records).add(closing, "boolean").add("unparsed", "string")
+    wrapped = F.concat(F.lit('{"records":['), "value", F.lit(f',null],"{closing}":true}}'))
+    parsed = lines.select("value", F.from_json(wrapped, envelope, _READ_OPTIONS).alias("json"))
+
+    record = F.get("json.records", 0)
+    fits = F.expr(f"json.unparsed IS NULL AND json.{closing} AND size(json.records) = 2") & record.isNotNull()
+    for name in sorted(texts):
+        fits &= record[name].try_cast("string").isNull() | (F.schema_of_variant(record[name]) == "STRING")
+    return parsed.select(
+        *(record[field.name].try_cast(field.dataType).alias(field.name) for field in schema),
+        F.when(fits, None).otherwise(F.col("value")).alias(REJECTED),
     )
-    values, fits = [], F.col("_is_object")
-    for number, field in enumerate(schema):
-        member = F.col(f"_member_{number}")
-        value = _typed(member, field.dataType)
-        values.append(value.alias(field.name))
-        fits &= member.isNull() | F.is_variant_null(member) | value.isNotNull()
-    return texts.select(*values, F.when(fits, None).otherwise(F.col("_line")).alias(REJECTED))
-
-
-def _member(name: str) -> Column:
-    mark = "'" if '"' in name else '"'
-    return F.try_variant_get("_json", f"$[0][{mark}{name}{mark}]", "variant")
-
-
-def _typed(member: Column, data_type: T.DataType) -> Column:
-    """The member as a value of ``data_type``, or null if JSON gives it another type."""
-    kind = F.schema_of_variant(member)
-    text = F.when(kind == "STRING", member.try_cast("string"))
-    if isinstance(data_type, T.StringType):
-        return text
-    if isinstance(data_type, T.TimestampNTZType):
-        return F.when(text.rlike(_TIME_TEXT), text.try_cast(data_type))
-    if isinstance(data_type, T.DateType):
-        return F.when(text.rlike(_DATE_TEXT), text.try_cast(data_type))
-    if isinstance(data_type, T.BinaryType):
-        return F.try_to_binary(text, F.lit("base64"))
-    if isinstance(data_type, T.BooleanType):
-        return F.when(kind == "BOOLEAN", member.try_cast(data_type))
-    if isinstance(data_type, T.IntegralType):
-        return F.when(kind == "BIGINT", member.try_cast(data_type))
-    if isinstance(data_type, T.FractionalType):
-        return F.when(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"), member.try_cast(data_type))
-    raise ValueError(f"records cannot hold values of type {data_type.simpleString()}")

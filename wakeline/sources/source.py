@@ -1,14 +1,15 @@
-"""What a job needs from a source table."""
+"""What the jobs need from a source table and from its database, however these are reached."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from wakeline.functions.names import quote_all
-from wakeline.layout import LOG_ORDER
+from wakeline.layout import DEFAULT_SCHEMA, LOG_ORDER
+from wakeline.operators.catalog import Catalog
 from wakeline.operators.changes import between, high_water_mark
 from wakeline.spec import TableSpec
 
@@ -33,6 +34,32 @@ class Source(Protocol):
         """The database's newest committed position."""
 
 
+class SourceDatabase(Protocol):
+    """A database whose tables can be opened as sources."""
+
+    @property
+    def name(self) -> str:
+        """The name under which the control table knows the database."""
+
+    def catalog(self) -> Catalog:
+        """The tables, columns, keys and types of the whole database."""
+
+    def commits(self) -> DataFrame:
+        """``start_lsn`` and ``tran_end_time`` of all transactions that the log still holds."""
+
+    def has_rows(self, table_name: Column) -> Column:
+        """True for the names of the cataloged tables whose rows can be read."""
+
+    def rows(self, table: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
+        """A small table as it is, whether or not it can be replicated."""
+
+    def table(self, table: str, schema: str = DEFAULT_SCHEMA) -> Source:
+        """A table with the columns and the key that the catalog gives for it."""
+
+    def open(self, spec: TableSpec, schema: str = DEFAULT_SCHEMA) -> Source:
+        """A table whose columns and key are already known."""
+
+
 def newest_position(source: Source) -> bytes:
     """The position up to which a run reads. Without one there would be nothing to continue from."""
     mark = source.high_water_mark()
@@ -43,7 +70,7 @@ def newest_position(source: Source) -> bytes:
 
 @dataclass(frozen=True)
 class FrameSource:
-    """A source whose table, log and commit records are DataFrames, such as Parquet extracts."""
+    """A ``Source`` whose table, log and commit records are DataFrames, such as Parquet extracts."""
 
     spec: TableSpec
     rows: DataFrame
@@ -51,13 +78,17 @@ class FrameSource:
     commit_records: DataFrame
 
     def snapshot(self) -> DataFrame:
+        """All rows of the table."""
         return self.rows
 
     def changes(self, from_lsn: bytes, to_lsn: bytes) -> DataFrame:
+        """The log rows in a range, with the range pushed into the scan."""
         return between(self.log, from_lsn, to_lsn).select(*LOG_ORDER, *quote_all(self.spec.columns))
 
     def commits(self, from_lsn: bytes, to_lsn: bytes) -> DataFrame:
+        """The commit records in a range."""
         return between(self.commit_records, from_lsn, to_lsn)
 
     def high_water_mark(self) -> bytes | None:
+        """The greatest position among the commit records."""
         return high_water_mark(self.commit_records)

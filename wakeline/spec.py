@@ -67,6 +67,7 @@ class TableSpec:
 
     @property
     def columns(self) -> list[str]:
+        """All column names, in the table's order."""
         return list(self.types)
 
     @property
@@ -76,10 +77,12 @@ class TableSpec:
 
     @property
     def replica_schema(self) -> StructType:
+        """The Spark schema with which the replica is created."""
         return StructType([StructField(name, STORED_TYPE[kind]) for name, kind in self.types.items()])
 
     @property
     def landing_schema(self) -> StructType:
+        """The Spark schema with which the landing table is created."""
         return landing_schema(self.replica_schema)
 
     @property
@@ -91,6 +94,7 @@ class TableSpec:
         return f"the change log and the landing table use the names {reserved}" if reserved else None
 
     def require_mergeable(self) -> None:
+        """Raise ``UnsupportedTable`` if there is a ``merge_obstacle``."""
         if self.merge_obstacle:
             raise UnsupportedTable(f"{self.name}: {self.merge_obstacle}")
 

@@ -16,9 +16,10 @@ from wakeline.functions.times import cut_to_hour, seconds_between, time_literal
 from wakeline.layout import CHANGED_AT
 from wakeline.operators.changes import dated
 from wakeline.operators.control import active, of_table
-from wakeline.operators.merge import without_keys
+from wakeline.operators.joins import without_keys
 from wakeline.operators.sequence import Scan, scan_ranges
-from wakeline.runtime import materialize, union_all
+from wakeline.runtime import materialized, union_all
+from wakeline.streaming.feeds import Lookup
 from wakeline.tables.table import ROWS, Table
 
 LATE = "late_changes"
@@ -26,6 +27,7 @@ SILENT = "feed_silent"
 STALLED = "destination_stalled"
 
 _IDENTITY = ("alert", "subject", "since")
+_SCHEMA = "alert string, subject string, since timestamp_ntz, seconds bigint, changes bigint, raised_at timestamp_ntz"
 
 
 class Progress(NamedTuple):
@@ -36,11 +38,13 @@ class Progress(NamedTuple):
 
     @classmethod
     def stored(cls, properties: dict[str, Any]) -> Progress | None:
+        """The progress that was published with a table, or None before the first batch."""
         if "feed_time" not in properties:
             return None
         return cls(datetime.fromisoformat(properties["feed_time"]), parse_lsn(properties["feed_lsn"]))
 
     def properties(self) -> dict[str, str]:
+        """The form in which the progress is published."""
         return {"feed_time": self.time.isoformat(), "feed_lsn": format_lsn(self.lsn)}
 
 
@@ -52,14 +56,13 @@ class FeedMonitor:
     - ``feed_silent``: no change was committed, or none has arrived, for over ``silent_after``
     - ``destination_stalled``: a destination is behind the feed and has not run for over ``stalled_after``
 
-    ``commits`` and ``control`` are called for each batch, so that they see the tables as they are then.
     Without a ``clock``, which must keep the source's time, the newest commit that has arrived counts as now.
     """
 
     database: str
     table: str
-    commits: Callable[[], DataFrame]
-    control: Callable[[], DataFrame]
+    commits: Lookup
+    control: Lookup
     alerts: Table
     late_after: timedelta = timedelta(hours=1)
     silent_after: timedelta = timedelta(hours=1)
@@ -68,31 +71,36 @@ class FeedMonitor:
 
     def watch(self, changes: DataFrame) -> DataStreamWriter:
         """The job. With a clock it also runs when nothing arrives, or a dead feed would go unnoticed."""
+        self.alerts.create_if_missing(_SCHEMA)
         positions = changes.select("start_lsn")
         if self.clock:
             pulse = changes.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
             positions = positions.union(pulse.select(lsn_literal(None)))
-        return positions.writeStream.foreachBatch(lambda batch, _: self.check(batch))
+        return positions.writeStream.foreachBatch(self._check)
 
-    def check(self, batch: DataFrame) -> None:
-        """Judge one batch. A condition that lasts is reported once."""
+    def _check(self, batch: DataFrame, batch_id: int) -> None:
+        """Judge one batch, unless that has been done: a second time it would look late compared to itself."""
         base = self.alerts.current()
-        before = Progress.stored(base.properties)
-        slots = materialize(self._slots(batch), "feed-slots")
-        reached = _progress(slots, before)
-        if reached is None:
+        if base.properties.get("batch_id") == batch_id:
             return
+        before = Progress.stored(base.properties)
+        with materialized(self._slots(batch)) as slots:
+            reached = _progress(slots, before)
+            if reached is None:
+                return
+            found = self._faults(slots, before, reached)
+            new = self.alerts.stage(without_keys(found, base.rows.read(), _IDENTITY).hint("rebalance"))
+        alerts = base.rows if new.read().isEmpty() else base.rows + new
+        if alerts != base.rows or reached != before:
+            self.alerts.commit(base, {ROWS: alerts}, batch_id=batch_id, **reached.properties())
+
+    def _faults(self, slots: DataFrame, before: Progress | None, reached: Progress) -> DataFrame:
+        """All that is wrong now, including what has been reported before."""
         now = self.clock() if self.clock else reached.time
         found = [self._silences(slots, before, now), self._stalls(reached, now)]
         if before:
             found.append(self._late_hours(slots, before))
-        candidates = union_all(found).withColumn("raised_at", time_literal(now))
-        raised = self.alerts.part(base, ROWS, candidates.schema)
-        new = self.alerts.stage(without_keys(candidates, raised.read(), _IDENTITY).hint("rebalance"))
-        if not new.read().isEmpty():
-            self.alerts.commit(base, {ROWS: raised + new}, **reached.properties())
-        elif reached != before:
-            self.alerts.commit(base, {ROWS: raised}, **reached.properties())
+        return union_all(found).withColumn("raised_at", time_literal(now))
 
     def _slots(self, batch: DataFrame) -> DataFrame:
         """The batch by short slots of commit time. A silence is longer than a slot, so none hides inside one."""
@@ -120,8 +128,8 @@ class FeedMonitor:
             F.lit(self.table).alias("feed"), F.explode(F.array(*map(time_literal, moments))).alias("first")
         )
         spans = slots.select("feed", "first", "last").union(ends.withColumn("last", F.col("first")))
-        scan = Scan(previous={"quiet_from": F.col("last")})
-        gaps = scan_ranges(spans, ["feed"], ["first", "last"], scan, F.expr("date(first)"))
+        scan = Scan(["first", "last"], previous={"quiet_from": F.col("last")})
+        gaps = scan_ranges(spans, ["feed"], scan, F.expr("date(first)"))
         silent = gaps.where(F.col("first") - F.col("quiet_from") > F.lit(self.silent_after))
         return _alerts(silent, SILENT, "feed", F.col("quiet_from"), F.col("first"))
 
@@ -137,7 +145,7 @@ class FeedMonitor:
 
 
 def _progress(slots: DataFrame, before: Progress | None) -> Progress | None:
-    time, lsn = slots.agg(F.max("last"), F.max("lsn")).collect()[0]
+    time, lsn = slots.agg(F.max("last"), F.max("lsn")).first()
     if time is None:
         return before
     return Progress(max(time, before.time), max(lsn, before.lsn)) if before else Progress(time, lsn)

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.operators.changes import between
-from wakeline.operators.merge import without_keys
+from wakeline.operators.joins import without_keys
 
 LsnRange = tuple[bytes | None, bytes | None]
 
+# A table that a stream consults. It is called for each batch, and so is seen as it is by then.
+Lookup = Callable[[], DataFrame]
+
 
 def read_change_files(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -27,7 +30,7 @@ def read_change_files(
 
 def lsn_range(batch: DataFrame) -> LsnRange:
     """The first and last position of a batch. As filters they keep a lookup from reading all history."""
-    return tuple(batch.agg(F.min("start_lsn"), F.max("start_lsn")).collect()[0])
+    return tuple(batch.agg(F.min("start_lsn"), F.max("start_lsn")).first())
 
 
 def unseen(batch: DataFrame, seen: DataFrame, position: Sequence[str], span: LsnRange) -> DataFrame:

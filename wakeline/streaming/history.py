@@ -23,34 +23,42 @@ DELETES = "deletes"
 def keep_history(changes: DataFrame, history: Table, keys: Sequence[str], values: Sequence[str]) -> DataStreamWriter:
     """Keep each insert and update with its ``version`` and the ``to_lsn`` of its key's next change."""
     needed = changes.select(*quote_all(keys), *LOG_ORDER, *quote_all(values))
-    return needed.writeStream.foreachBatch(lambda batch, _: fit_into_history(batch, history, keys))
+    unplaced = needed.withColumns({"version": starts_version(), "to_lsn": lsn_literal(None)})
+    history.create_if_missing(unplaced.schema)
+    return unplaced.writeStream.foreachBatch(lambda batch, _: _fit_into_history(batch, history, keys))
 
 
-def fit_into_history(batch: DataFrame, history: Table, keys: Sequence[str]) -> None:
+def _fit_into_history(batch: DataFrame, history: Table, keys: Sequence[str]) -> None:
     """Add a batch of changes. A key is renumbered only from its earliest new change on.
 
     So a key with a long history costs no more than its new changes, unless they are very late.
     """
     base = history.current()
-    new = batch.withColumns({"version": starts_version(), "to_lsn": lsn_literal(None)})
     earliest = batch.groupBy(*quote_all(keys)).agg(F.min("start_lsn").alias("_since"))
     reopened = F.expr("_since IS NOT NULL AND (to_lsn IS NULL OR to_lsn >= _since)")
 
     def affected(rows: DataFrame) -> DataFrame:
         return attach(rows, earliest, keys).where(reopened)
 
-    touched_versions, versions = history.part(base, ROWS, new.schema).split(affected)
-    touched_deletes, deletes = history.part(base, DELETES, new.schema).split(affected)
+    touched_versions, versions = base.rows.split(affected)
+    touched_deletes, deletes = history.part(base, DELETES, batch.schema).split(affected)
     stored = (touched_versions + touched_deletes).read()
     marked = attach(stored, earliest, keys, "left")
 
     # The one reopened row that lies before all new changes keeps its number, and so carries the count.
     step = F.when(F.col("start_lsn") < F.col("_since"), F.col("version")).otherwise(starts_version())
-    tails = marked.where(reopened).withColumn("version", step).drop("_since").unionByName(new)
-    scan = Scan(following={"_to_lsn": F.col("start_lsn")}, running={"_version": F.col("version")})
-    scanned = scan_keys(tails.drop("to_lsn"), keys, LOG_ORDER, scan, like=stored.unionByName(new))
-    renumbered = scanned.drop("version").withColumnsRenamed({"_version": "version", "_to_lsn": "to_lsn"})
+    tails = marked.where(reopened).withColumn("version", step).drop("_since").unionByName(batch)
+    renumbered = _renumber(tails, keys, sample_of=stored.unionByName(batch))
 
     rows = marked.where(~reopened).drop("_since").unionByName(renumbered)
     new_deletes, new_versions = history.stage_apart(rows, F.col("operation") == DELETE)
     history.commit(base, {ROWS: versions + new_versions, DELETES: deletes + new_deletes})
+
+
+def _renumber(tails: DataFrame, keys: Sequence[str], sample_of: DataFrame) -> DataFrame:
+    """Turn each row's step in ``version`` into its number, and end it at the key's next change."""
+    scan = Scan(
+        LOG_ORDER, following={"_to_lsn": F.col("start_lsn")}, running={"_version": F.col("version")}, drop_copies=True
+    )
+    scanned = scan_keys(tails.drop("to_lsn"), keys, scan, sample_of)
+    return scanned.drop("version").withColumnsRenamed({"_version": "version", "_to_lsn": "to_lsn"})

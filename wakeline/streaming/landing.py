@@ -4,30 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from wakeline.functions.names import quote_all
 from wakeline.layout import LOG_ORDER, OPERATION
 from wakeline.operators.changes import between, to_landing_rows
 from wakeline.spec import TableSpec
-from wakeline.streaming.feeds import lsn_range, unseen
+from wakeline.streaming.feeds import Lookup, lsn_range, unseen
 from wakeline.tables.table import ROWS, Table
 
+_POSITION = StructType().add("start_lsn", "binary").add("seqval", "binary")
 
-def land_every_change(changes: DataFrame, commits: DataFrame, landing: Table, spec: TableSpec) -> DataStreamWriter:
+
+def land_every_change(changes: DataFrame, commits: Lookup, landing: Table, spec: TableSpec) -> DataStreamWriter:
     """Append each change in warehouse types, with its commit time, its ``start_lsn`` and its ``seqval``.
 
     The table itself is the memory of what has landed, so a repeat is recognised however late it comes.
     """
     spec.require_mergeable()
+    landing.create_if_missing(StructType([*_POSITION, *spec.landing_schema]))
 
     def land(batch: DataFrame, _: int) -> None:
         base, span = landing.current(), lsn_range(batch)
-
-        def landing_rows(rows: DataFrame) -> DataFrame:
-            return to_landing_rows(rows, between(commits, *span), spec, keep=["start_lsn", "seqval"])
-
-        landed = landing.part(base, ROWS, landing_rows(batch).schema)
-        seen = landed.read().selectExpr("start_lsn", "seqval", f"int({OPERATION}) AS operation")
-        landing.commit(base, {ROWS: landed + landing.stage(landing_rows(unseen(batch, seen, LOG_ORDER, span)))})
+        seen = base.rows.read().selectExpr(*_POSITION.names, f"int({OPERATION}) AS operation")
+        new = unseen(batch, seen, LOG_ORDER, span)
+        rows = to_landing_rows(new, between(commits(), *span), spec, keep=_POSITION.names)
+        landing.commit(base, {ROWS: base.rows + landing.stage(rows)})
 
     return changes.select(*LOG_ORDER, *quote_all(spec.columns)).writeStream.foreachBatch(land)

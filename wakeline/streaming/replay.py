@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wakeline.files import Files
 from wakeline.operators.ranges import even_cuts
 from wakeline.runtime import scratch_path
 from wakeline.streaming.feeds import read_change_files
-from wakeline.tables.files import Files
 
 _DELIVERY = "delivery_"
 
@@ -29,8 +29,8 @@ class Replay:
         self._inputs.append(folder)
         place = {"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")}
         placed = stored.withColumns(place)
-        delivery = even_cuts(placed.select(*place), self._deliveries).range_number()
-        placed.withColumn(_DELIVERY, delivery).drop(*place).write.partitionBy(_DELIVERY).parquet(f"{folder}/waiting")
+        numbered = even_cuts(placed.select(*place), self._deliveries).number(placed, _DELIVERY)
+        numbered.drop(*place).write.partitionBy(_DELIVERY).parquet(f"{folder}/waiting")
         self._files.make_folder(f"{folder}/arrived")
         return read_change_files(self._spark, f"{folder}/arrived", stored.schema)
 

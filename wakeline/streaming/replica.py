@@ -12,17 +12,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from wakeline.functions.names import column, quote, quote_all
 from wakeline.layout import DELETE, LOG_ORDER, MERGED_AT, OPERATION
 from wakeline.operators.changes import newest_per_key, to_warehouse_changes
+from wakeline.operators.joins import with_keys, without_keys
 from wakeline.operators.landing import landing_order, pending
-from wakeline.operators.merge import with_keys, without_keys
+from wakeline.settings import APPLIED_FOLDERS
 from wakeline.spec import TableSpec
 from wakeline.tables.table import ROWS, Table
 
 # The part of the replica that lists the changes applied to it, also for keys that were deleted.
 APPLIED = "applied"
 
-# That list is only appended to, and is reduced to each key's newest entry once it has this many folders.
-_COMPACT_AT_FOLDERS = 32
-
 
 def apply_changes(changes: DataFrame, replica: Table, spec: TableSpec) -> DataStreamWriter:
     """Let each key of the replica follow its last change by log position."""
@@ -57,7 +55,7 @@ def apply_newest(batch: DataFrame, replica: Table, keys: Sequence[str], order: S
         change=lambda rows: without_keys(rows, fresh.read(), keys),
     )
     applied += replace(fresh, schema=applied.schema)
-    if len(applied.paths) >= _COMPACT_AT_FOLDERS:
+    if len(applied.paths) >= APPLIED_FOLDERS.of(replica.spark):
         applied = replica.stage(newest_per_key(applied.read(), keys, order))
     replica.commit(base, {ROWS: kept + replace(upserts, schema=kept.schema), APPLIED: applied})
 

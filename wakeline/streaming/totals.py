@@ -12,9 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from wakeline.functions.times import cut_to_hour
 from wakeline.layout import CHANGED_AT, DELETE, INSERT, LOG_ORDER, UPDATE
 from wakeline.operators.changes import between, with_commit_time
-from wakeline.operators.merge import with_keys
+from wakeline.operators.joins import with_keys
 from wakeline.runtime import union_all
-from wakeline.streaming.feeds import lsn_range, unseen
+from wakeline.streaming.feeds import Lookup, lsn_range, unseen
 from wakeline.tables.table import ROWS, Table
 
 # The parts that hold the positions already counted, and transactions that lack their commit or their changes.
@@ -23,9 +23,14 @@ WAITING = "waiting"
 
 _COUNTS = {"inserts": INSERT, "updates": UPDATE, "deletes": DELETE}
 
+_HOURS_SCHEMA = "hour_start timestamp_ntz, inserts bigint, updates bigint, deletes bigint"
+_TRANSACTIONS_SCHEMA = """start_lsn binary, committed_at timestamp_ntz, changes bigint, deletes bigint,
+                          committed boolean, last_seqval binary"""
 
-def count_by_hour(changes: DataFrame, commits: DataFrame, counts: Table) -> DataStreamWriter:
+
+def count_by_hour(changes: DataFrame, commits: Lookup, counts: Table) -> DataStreamWriter:
     """Keep the inserts, updates and deletes of each commit hour. Undated changes count under a null hour."""
+    counts.create_if_missing(_HOURS_SCHEMA)
 
     def add(batch: DataFrame, _: int) -> None:
         base, span = counts.current(), lsn_range(batch)
@@ -34,10 +39,10 @@ def count_by_hour(changes: DataFrame, commits: DataFrame, counts: Table) -> Data
         transactions = new.read().groupBy("start_lsn").agg(
             *(F.count_if(F.col("operation") == code).alias(name) for name, code in _COUNTS.items())
         )
-        hours = with_commit_time(transactions, between(commits, *span)).select(
+        hours = with_commit_time(transactions, between(commits(), *span)).select(
             cut_to_hour(CHANGED_AT).alias("hour_start"), *_COUNTS
         )
-        both = hours.union(counts.part(base, ROWS, hours.schema).read())
+        both = hours.union(base.rows.read())
         totals = both.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in _COUNTS))
         counts.commit(base, {ROWS: counts.stage(totals), COUNTED: counted + new})
 
@@ -50,6 +55,7 @@ def total_transactions(changes: DataFrame, commits: DataFrame, totals: Table) ->
     The two streams are added up, not joined: a commit record is one more contribution to its
     transaction's row. So neither side has to wait for the other within a time limit.
     """
+    totals.create_if_missing(_TRANSACTIONS_SCHEMA)
 
     def add(batch: DataFrame, _: int) -> None:
         base = totals.current()
@@ -61,7 +67,7 @@ def total_transactions(changes: DataFrame, commits: DataFrame, totals: Table) ->
         def has_news(rows: DataFrame) -> DataFrame:
             return with_keys(rows, added.select("start_lsn").distinct(), ["start_lsn"])
 
-        reopened, complete = totals.part(base, ROWS, added.schema).split(has_news)
+        reopened, complete = base.rows.split(has_news)
         woken, waiting = totals.part(base, WAITING, added.schema).split(has_news)
         sums = _add_up(added.unionByName((reopened + woken).read()))
         now_complete, still_waiting = totals.stage_apart(sums, F.expr("committed AND changes > 0"))
@@ -74,7 +80,11 @@ def total_transactions(changes: DataFrame, commits: DataFrame, totals: Table) ->
 def _contributions(changes: DataFrame, commits: DataFrame) -> DataFrame:
     of_commits = commits.selectExpr("start_lsn", "committed_at", "0L AS changes", "0L AS deletes", "committed")
     of_changes = changes.selectExpr(
-        "start_lsn", "1L AS changes", f"bigint(operation = {DELETE}) AS deletes", "false AS committed", "seqval AS last_seqval"
+        "start_lsn",
+        "1L AS changes",
+        f"bigint(operation = {DELETE}) AS deletes",
+        "false AS committed",
+        "seqval AS last_seqval",
     )
     return union_all([of_commits, of_changes])
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from wakeline.functions.lsn import lsn_literal
 from wakeline.layout import CONTROL_SCHEMA, REPLICATION
 from wakeline.operators import control
+from wakeline.runtime import local_frame
 from wakeline.tables.table import ROWS, Table, Version, retrying
 
 _SEPARATOR = "\0"
+_NAMES_SCHEMA = "database_name string, table_name string, destination string"
 
 
 class Replication(NamedTuple):
@@ -52,16 +54,19 @@ class ControlTable(Table):
         """Write what ``change`` makes of the rows, and return them with any flags that it added."""
         return retrying(lambda: self._update(self.current(), change))
 
-    def claim(self, wanted: Mapping[Replication, Collection[str]], now: datetime) -> dict[Replication, Claim]:
-        """Lock each replication whose next run has one of the modes ``wanted`` for it, and refuse the others."""
+    def claim(self, wanted: Mapping[Replication, Mapping[str, str]], now: datetime) -> dict[Replication, Claim]:
+        """Lock the ``wanted`` replications that can run, and refuse the others without locking them.
+
+        Each comes with the modes in which the caller will not run it, and the reason for each.
+        """
 
         def attempt() -> dict[Replication, Claim]:
             base = self.current()
             claims, idle = dict.fromkeys(wanted, Claim(control.REJECT, refusal="not_registered")), []
             for plan in control.plan_runs(base.rows.read().where(rows_of(wanted))).collect():
                 replication = Replication(*(plan[name] for name in REPLICATION))
-                if plan.mode not in wanted[replication]:
-                    claims[replication] = Claim(control.REJECT, refusal=plan.refusal or f"{plan.mode.lower()}_not_allowed")
+                if refusal := plan.refusal or wanted[replication].get(plan.mode):
+                    claims[replication] = Claim(control.REJECT, refusal=refusal)
                     continue
                 claims[replication] = Claim(plan.mode, plan.from_lsn)
                 if plan.unlocked_rows:
@@ -111,8 +116,11 @@ class ControlTable(Table):
 
     def add(self, replication: Replication) -> None:
         """Add a row that is ready for a first load, unless the replication has one."""
-        names = self.spark.range(1).select(*map(F.lit, replication)).toDF(*REPLICATION)
-        self._insert(lambda rows: control.unloaded_rows(names.join(rows, list(REPLICATION), "left_anti")))
+        self.import_rows(control.unloaded_rows(local_frame(self.spark, [replication], _NAMES_SCHEMA)))
+
+    def import_rows(self, foreign: DataFrame) -> DataFrame:
+        """Add the rows of another control table, except for replications known here, and return them."""
+        return self._insert(lambda rows: control.unknown_replications(control.conform(foreign), rows))
 
     def _insert(self, missing: Callable[[DataFrame], DataFrame]) -> DataFrame:
         def attempt() -> DataFrame:

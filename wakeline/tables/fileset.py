@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wakeline.files import Files, path_of_uri, with_ancestors
 from wakeline.runtime import empty_frame
 from wakeline.settings import REWRITE_WHOLE_BYTES
-from wakeline.tables.files import Files, path_of_uri
 
 _FILE = "_file"
 
@@ -29,14 +29,17 @@ class FileSet:
         return self.only(self.paths + other.paths)
 
     def read(self) -> DataFrame:
+        """The rows of all files, with only the columns of ``schema``."""
         if not self.paths:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*self.paths)
 
     def only(self, paths: Iterable[str]) -> FileSet:
+        """The given paths under the same schema."""
         return replace(self, paths=tuple(paths))
 
     def without(self, paths: Iterable[str]) -> FileSet:
+        """All but the given paths."""
         unwanted = set(paths)
         return self.only(path for path in self.paths if path not in unwanted)
 
@@ -56,12 +59,6 @@ class FileSet:
         rows = self.read()
         found = affected(rows.withColumn(_FILE, F.col("_metadata.file_path"))).select(_FILE).distinct()
         touched = {path_of_uri(row[_FILE]) for row in found.collect()}
-        whole = self.without(folder for path in touched for folder in _with_ancestors(path))
+        whole = self.without(folder for path in touched for folder in with_ancestors(path))
         neighbours = {path_of_uri(uri) for uri in self.without(whole.paths).read().inputFiles()} - touched
         return self.only(sorted(touched)), whole + self.only(sorted(neighbours))
-
-
-def _with_ancestors(path: str) -> Iterable[str]:
-    while "/" in path:
-        yield path
-        path = path.rpartition("/")[0]

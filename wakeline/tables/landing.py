@@ -51,6 +51,8 @@ class LandingTable(Table):
         return Stamps(read, untouched + settled, still_pending)
 
     def publish_stamps(self, stamps: Stamps, **properties: Any) -> Version:
+        """Swap the files that were read for the stamped ones, keeping whatever has landed since."""
+
         def attempt() -> Version:
             base = self.current()
             if not set(stamps.read.paths) <= set(base.rows.paths):

@@ -9,7 +9,6 @@ removed, so a failed job leaves the table as it was and an earlier version stays
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Any, TypeVar
@@ -17,7 +16,8 @@ from typing import Any, TypeVar
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from wakeline.tables.files import Files
+from wakeline.files import Files, unused_path, with_ancestors
+from wakeline.runtime import as_schema
 from wakeline.tables.fileset import FileSet
 
 # The part that holds a table's own rows. Other parts hold whatever must change together with them.
@@ -54,10 +54,14 @@ class Version:
 
     @property
     def exists(self) -> bool:
+        """Whether the table had been written."""
         return self.number > 0
 
     @property
     def rows(self) -> FileSet:
+        """The files with the table's own rows."""
+        if ROWS not in self.parts:
+            raise LookupError("the table has not been written yet")
         return self.parts[ROWS]
 
 
@@ -69,19 +73,26 @@ class Table:
         self._files = Files(spark)
         self.path = self._files.qualified(path)
         self._unwritten = Version(parts={} if schema is None else {ROWS: FileSet(spark, schema)})
+        self._newest_seen: Version | None = None
 
     def current(self) -> Version:
-        newest = self._files.last_matching(f"{self.path}/versions/*.json")
-        return self._load(newest) if newest else self._unwritten
+        """The newest version. Only the first call lists the versions; later ones look for the next number."""
+        version = self._newest_seen
+        if version is None:
+            newest = self._files.last_matching(f"{self.path}/versions/*.json")
+            version = self._load(newest) if newest else self._unwritten
+        while self._files.exists(self._version_path(version.number + 1)):
+            version = self.version(version.number + 1)
+        self._newest_seen = version
+        return version
 
     def version(self, number: int) -> Version:
+        """The table as it was after a number of commits."""
         return self._load(self._version_path(number)) if number else self._unwritten
 
     def read(self) -> DataFrame:
-        version = self.current()
-        if ROWS not in version.parts:
-            raise LookupError(f"{self.path} has not been written yet")
-        return version.rows.read()
+        """The rows of the newest version. Later commits do not change what the DataFrame holds."""
+        return self.current().rows.read()
 
     def part(self, version: Version, name: str, schema: StructType) -> FileSet:
         """A part of ``version``, or no files with this ``schema`` if it has not been written yet."""
@@ -111,12 +122,20 @@ class Table:
         progress in the same step as its rows.
         """
         version = Version(base.number + 1, {**base.parts, **parts}, {**base.properties, **properties})
-        listed = {name: {"schema": part.schema.jsonValue(), "paths": part.paths} for name, part in version.parts.items()}
+        listed = {
+            name: {"schema": part.schema.jsonValue(), "paths": part.paths} for name, part in version.parts.items()
+        }
         content = {"number": version.number, "parts": listed, "properties": version.properties}
         if not self._files.publish_text(self._version_path(version.number), json.dumps(content)):
             raise ConcurrentUpdate(f"{self.path} has changed since version {base.number}")
         return version
 
+    def create_if_missing(self, schema: StructType | str) -> None:
+        """Publish the table without rows, unless it exists, so that it can be read before any arrive."""
+        base = self.current()
+        if not base.exists:
+            self.commit(base, {ROWS: FileSet(self.spark, as_schema(schema))})
+
     def adopt(self, path: str, schema: StructType) -> Version:
         """Start the table from an existing Parquet file or folder, which is neither copied nor ever changed."""
         return self.commit(Version(), {ROWS: FileSet(self.spark, schema, (self._files.qualified(path),))})
@@ -141,8 +160,19 @@ class Table:
 
         return retrying(attempt)
 
+    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
+        """The data folders that none of the last ``keep_versions`` versions reads, for a retention job to remove.
+
+        Ask only while no job is writing to the table, since staged folders are listed too.
+        """
+        newest = self.current().number
+        kept = (self.version(number) for number in range(max(newest - keep_versions, 0) + 1, newest + 1))
+        paths = {path for version in kept for part in version.parts.values() for path in part.paths}
+        in_use = {folder for path in paths for folder in with_ancestors(path)}
+        return [folder for folder in self._files.matching(f"{self.path}/data/*") if folder not in in_use]
+
     def _write(self, writer: DataFrameWriter) -> str:
-        folder = f"{self.path}/data/{uuid.uuid4().hex}"
+        folder = unused_path(f"{self.path}/data", "write")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
         return folder
 

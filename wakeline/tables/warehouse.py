@@ -36,12 +36,15 @@ class Warehouse:
         self.root = root.rstrip("/")
 
     def control(self) -> ControlTable:
+        """The control table of all replications into this warehouse."""
         return ControlTable(self.spark, f"{self.root}/control")
 
     def replica(self, destination: str, schema: StructType | None = None) -> Table:
+        """A destination's copy of its source table."""
         return Table(self.spark, self.path("replicas", destination), schema)
 
     def landing(self, destination: str, schema: StructType | None = None) -> LandingTable:
+        """A destination's landing table, which has its name plus ``_changes``."""
         return LandingTable(self.spark, self.path("landing", destination + LANDING_SUFFIX), schema)
 
     def table(self, name: str, schema: StructType | None = None) -> Table:
@@ -49,4 +52,5 @@ class Warehouse:
         return Table(self.spark, self.path("tables", name), schema)
 
     def path(self, kind: str, name: str) -> str:
+        """The folder for ``name`` among the things of its ``kind``."""
         return f"{self.root}/{kind}/{folder_name(name)}"
