@@ -23,6 +23,10 @@ def test_ranges_are_even_and_in_order_however_the_values_are_spread(spark):
     assert [1000 < size < 4000 for *_, size in ranges] == [True] * 10
 
 
+def test_the_same_rows_get_the_same_cuts(spark):
+    assert even_cuts(spark.range(20_000), ranges=10) == even_cuts(spark.range(20_000), ranges=10)
+
+
 @pytest.mark.parametrize("count", [0, 199])
 def test_too_few_rows_are_not_cut(spark, count):
     assert even_cuts(spark.range(count), ranges=10, min_rows=100).points == []

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.rows import commits_of, hour
+from tests.support.rows import commits_of, hour, lsn
 from wakeline.functions.times import time_literal
 from wakeline.operators import sketches
 
@@ -40,6 +40,15 @@ def test_a_key_that_changes_on_several_days_counts_once_in_their_period(spark):
     assert [row.period_keys for row in estimates] == pytest.approx([50_000, 75_000, 100_000, 50_000], rel=0.02)
 
 
+def test_neither_repeats_nor_the_order_of_rows_move_an_estimate_of_changed_keys(spark):
+    def estimate(keys):
+        changes = keys.withColumn("start_lsn", F.lit(lsn(1))).coalesce(1)
+        summaries = sketches.daily_key_summaries(changes, commits_of(spark, {1: hour(1)}), ["id"])
+        return sketches.changed_keys(summaries, days=7).collect()
+
+    assert estimate(spark.range(50_000)) == estimate(spark.range(49_999, -1, -1).union(spark.range(100)))
+
+
 def test_quantiles_of_waits_include_negative_ones(spark):
     landing = spark.range(-10_000, 190_000).select(
         time_literal(hour(0)).alias("change_datetime"),

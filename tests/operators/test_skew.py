@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tests.support.rows import final_plan
 from wakeline.operators.changes import net_changes, with_commit_time
+from wakeline.operators.history import row_versions
 from wakeline.operators.joins import attach
 from wakeline.operators.merge import MergeRule, merge
+from wakeline.settings import CHUNK_ROWS
 
 
 @pytest.fixture
@@ -31,6 +33,13 @@ def test_the_lookup_of_commit_times_splits_a_bulk_transaction(spark, skewed):
     assert "skew=true" in final_plan(with_commit_time(skewed.withColumnRenamed("id", "start_lsn"), commits))
 
 
+def test_a_history_splits_a_bulk_transaction_that_also_holds_a_hot_key(spark, configure, skewed):
+    configure(CHUNK_ROWS.name, 100)
+    log = skewed.selectExpr("id AS start_lsn", "name AS seqval", "4 AS operation", "if(name < '8', '', name) AS key")
+    commits = spark.range(5000).selectExpr("id AS start_lsn", "localtimestamp() AS tran_end_time")
+    assert final_plan(row_versions(log, commits, ["key"], [])).count("skew=true") == 2
+
+
 def test_rows_joined_with_their_own_summary_are_split(skewed):
     summary = skewed.groupBy("id").agg(F.count("*").alias("copies"))
     assert "skew=true" in final_plan(attach(skewed, summary, ["id"]))

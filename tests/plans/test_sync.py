@@ -9,7 +9,6 @@ import pytest
 from tests.support.rows import LANDING, assert_rows, hour, lsn
 from tests.support.shop import DESTINATION, ITEMS, ShopTable
 from wakeline import MergeRule, RunRefused, UnsupportedTable
-from wakeline.functions.lsn import lsn_literal
 from wakeline.layout import DELETE, INSERT, UPDATE
 from wakeline.operators.landing import pending
 from wakeline.plans.catch_up import catch_up_daily, catch_up_in_batches
@@ -112,7 +111,7 @@ def test_a_new_full_load_replaces_the_rows_and_retires_what_was_pending(replicat
     items.commit(put={2: "outdated"})
     fail_at(STEPS[1], replicator, items)
     items.commit(put={2: "brush"}, delete=[3])
-    replicator.control.update(lambda rows: rows.withColumn("last_lsn_synced", lsn_literal(None)))
+    replicator.control.request_full_load(ITEMS)
     assert sync(replicator, items).mode == "FULL"
     assert_rows(replica.read(), items.rows.items())
     assert pending(landing.read()).isEmpty()
@@ -146,10 +145,19 @@ def test_a_run_that_is_not_allowed_changes_nothing(replicator, items):
     assert replicator.control.current() == before
 
 
-def test_a_replica_with_other_columns_needs_a_full_load(replicator, items, replica):
-    replica.overwrite(replica.read().drop("name"))
+def test_after_a_change_of_columns_runs_go_on_from_a_new_full_load(replicator, items, replica):
+    def sync_without_names():
+        source = items.source()
+        return replicator.sync_table(replace(source, spec=replace(source.spec, types={"id": "INT64"})), "dw", "main")
+
+    sync(replicator, items)
     with pytest.raises(UnsupportedTable, match="needs a full load"):
-        sync(replicator, items)
+        sync_without_names()
+    replicator.control.request_full_load(ITEMS)
+    assert sync_without_names().mode == "FULL"
+    items.commit(delete=[1])
+    assert sync_without_names().mode == "INCREMENTAL"
+    assert_rows(replica.read(), [(2,), (3,)])
 
 
 def test_a_database_without_commit_records_gets_no_position(spark, replicator):

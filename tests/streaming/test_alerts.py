@@ -32,8 +32,12 @@ def test_each_fault_is_reported_once_in_the_batch_that_shows_it(spark, feeds, mo
     assert_rows(raised(monitor), [])
 
     feeds.run(job, log=changes_in(spark, [2, 7, 13]))
-    expected = [(LATE, "items", hour(2), 6 * 3600), (SILENT, "items", hour(8), 5 * 3600)]
-    expected.append((STALLED, "behind", hour(0), 13 * 3600))
+    expected = [
+        (LATE, "items", hour(2), 6 * 3600),
+        (SILENT, "items", hour(2), 3 * 3600),
+        (SILENT, "items", hour(8), 5 * 3600),
+        (STALLED, "behind", hour(0), 13 * 3600),
+    ]
     assert_rows(raised(monitor), expected)
 
     feeds.repeat_last_batch(job)

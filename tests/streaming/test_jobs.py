@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support.rows import COMMITS, LANDING, LOG, ROW, assert_rows, commits_of, hour, log_of, lsn
+from tests.support.rows import COMMITS, LANDING, LOG, ROW, assert_rows, commits_of, final_plan, hour, log_of, lsn
 from wakeline import TableSpec
 from wakeline.layout import DELETE, INSERT, LOG_ORDER, UPDATE
 from wakeline.operators.changes import to_warehouse_changes
@@ -99,6 +99,13 @@ def test_a_late_change_corrects_the_versions_around_it(spark, feeds, table):
     )
 
 
+def test_batches_are_planned_adaptively_so_that_skewed_joins_can_be_split(spark, feeds):
+    plans = []
+    job = feeds.stream("log", LOG).writeStream.foreachBatch(lambda batch, _: plans.append(final_plan(batch.distinct())))
+    feeds.run(job, log=log_of(spark, ON_TIME))
+    assert "AdaptiveSparkPlan" in plans[0]
+
+
 def test_a_replay_hands_over_every_row_in_stored_order(spark, tmp_path):
     spark.range(900).write.parquet(str(tmp_path / "stored"))
     replay, batches = Replay(spark, deliveries=3), []

@@ -38,6 +38,13 @@ def test_a_freed_replication_resumes_from_its_old_position(control):
     assert control.claim({ITEMS: {}}, hour(11))[ITEMS].from_lsn == lsn(5)
 
 
+def test_switching_on_does_not_wake_a_retired_row_as_well(control):
+    control.append(control.read())
+    control.switch(ITEMS, on=False)
+    with pytest.raises(ValueError, match="several control rows"):
+        control.switch(ITEMS, on=True)
+
+
 def test_each_captured_table_is_registered_once(spark, control):
     tables = [("items", True), ("Items", True), ("Items", True), ("notes", False)]
     catalog = local_frame(spark, tables, "table_name string, is_tracked_by_cdc boolean")

@@ -55,6 +55,18 @@ def test_an_existing_control_table_is_taken_over_and_brought_up_to_date(spark, r
     assert_rows(current.select("destination"), [("dw.busy.source_rows",), ("dw.audit.source_rows",)])
 
 
+def test_a_replication_is_paused_and_loaded_afresh(run, source, capsys):
+    replication = ["--database", "works", *SOURCE_ROWS, "main"]
+    assert run("register", *replication) == 0
+    assert run("sync", *source, *SOURCE_ROWS, "main") == 0
+    assert run("switch", "off", *replication) == 0
+    assert run("sync", *source, *SOURCE_ROWS, "main") == REFUSED
+    assert run("switch", "on", *replication) == 0
+    assert run("reload", *replication) == 0
+    assert run("sync", *source, *SOURCE_ROWS, "main") == 0
+    assert capsys.readouterr().out.count("FULL") == 2
+
+
 def test_all_captured_tables_are_registered_and_loaded_at_once(run, source, extracts, warehouse):
     assert run("register-all", *source, "--project", "dw", "--dataset", "raw") == 0
     assert run("unlock", "--hours", 6) == 0

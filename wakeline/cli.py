@@ -53,7 +53,15 @@ class Commands:
 
     def register(self) -> None:
         """Add a control row for one table, so that its next run is a full load."""
-        self._warehouse.control().add(Replication(self.options.database, self.options.table, self._destination))
+        self._warehouse.control().add(self._replication)
+
+    def reload(self) -> None:
+        """Forget a destination's position, so that its next run is a full load."""
+        self._warehouse.control().request_full_load(self._replication)
+
+    def switch(self) -> None:
+        """Switch a replication off, or on again at the position where it stopped."""
+        self._warehouse.control().switch(self._replication, on=self.options.state == "on")
 
     def register_all(self) -> DataFrame:
         """Add a control row for every captured table that has none."""
@@ -139,6 +147,10 @@ class Commands:
         options = self.options
         return destination_name(options.project, options.dataset, options.table, options.destination_table)
 
+    @property
+    def _replication(self) -> Replication:
+        return Replication(self.options.database, self.options.table, self._destination)
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, and return the exit status."""
@@ -174,7 +186,10 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     one_run = _warehouse_option, _source_options, _destination_options, _rule_option
-    add(Commands.register, _warehouse_option, _database_option, _destination_options)
+    one_control_row = _warehouse_option, _database_option, _destination_options
+    add(Commands.register, *one_control_row)
+    add(Commands.reload, *one_control_row)
+    add(Commands.switch, *one_control_row).add_argument("state", choices=["on", "off"])
     add(Commands.register_all, _warehouse_option, _source_options, _dataset_options, _output_option)
     import_control = add(Commands.import_control, _warehouse_option, _source_options, _output_option)
     import_control.add_argument("control_table", help="its name in the source database")

@@ -11,6 +11,10 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The least and the greatest position there can be, for ranges that are open at one end.
+FIRST_LSN = bytes(10)
+LAST_LSN = b"\xff" * 10
+
 _LSN_TEXT = re.compile("0[xX][0-9A-Fa-f]{20}")
 
 

@@ -39,13 +39,15 @@ class Catalog:
 
     def column_types(self) -> DataFrame:
         """Each typed column with the names of its table."""
-        return self.typed_columns().join(self.tables, "object_id").select(
+        named = self.typed_columns().join(self.tables, "object_id")
+        return named.select(
             "object_id", "column_id", "schema_name", "table_name", "column_name", "type_name", "destination_type"
         )
 
     def primary_keys(self) -> DataFrame:
         """For each table the columns on which changes are matched, and those that an update sets."""
-        lists = self.keyed_columns().groupBy("object_id").agg(
+        columns = self.keyed_columns()
+        lists = columns.groupBy("object_id").agg(
             F.expr("count(key_ordinal) AS key_count"),
             F.expr(f"{_names_in_order('key_ordinal, column_id', 'key_ordinal IS NOT NULL')} AS keys"),
             F.expr(f"{_names_in_order('column_id', 'key_ordinal IS NULL')} AS others"),
@@ -81,8 +83,8 @@ class Catalog:
 
     def readiness_problems(self) -> DataFrame:
         """One row for each table and thing that would trip up a simple replication job or its SQL."""
-        name = F.col("column_name")
-        per_table = self.keyed_columns().groupBy("object_id").agg(
+        columns, name = self.keyed_columns(), F.col("column_name")
+        per_table = columns.groupBy("object_id").agg(
             F.count("*").alias("column_count"),
             F.count("key_ordinal").alias("key_count"),
             F.bool_or(F.isnotnull("key_ordinal") & name.rlike(r"(?i)\Aid\z")).alias("id_in_key"),

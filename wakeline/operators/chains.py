@@ -13,7 +13,8 @@ from wakeline.runtime import materialize
 
 def key_moves(log: DataFrame, key: str) -> DataFrame:
     """Each change of a key, which the log shows as a delete and an insert at one position."""
-    pairs = log.where(f"operation IN ({DELETE}, {INSERT})").groupBy("start_lsn", "seqval").agg(
+    halves = log.where(F.col("operation").isin(DELETE, INSERT))
+    pairs = halves.groupBy("start_lsn", "seqval").agg(
         F.expr(f"max({quote(key)}) FILTER (WHERE operation = {DELETE}) AS old_id"),
         F.expr(f"max({quote(key)}) FILTER (WHERE operation = {INSERT}) AS new_id"),
     )

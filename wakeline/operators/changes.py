@@ -15,9 +15,6 @@ from wakeline.functions.times import cut_to_millis, time_literal
 from wakeline.layout import CHANGED_AT, DELETE, INSERT, LOG_ORDER, MERGED_AT, OPERATION
 from wakeline.spec import TableSpec
 
-FIRST_LSN = bytes(10)
-LAST_LSN = b"\xff" * 10
-
 
 def between(log: DataFrame, from_lsn: bytes | None, to_lsn: bytes | None) -> DataFrame:
     """The rows of the transactions from one position to another, both included; none if one is None.

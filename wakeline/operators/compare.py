@@ -36,7 +36,8 @@ def compare_keys(
     row = _values(source, keys)
     sides = [source.select(*names, row.alias("_source")), replica.select(*names, row.alias("_replica"))]
     sides += [rows.select(*names, F.lit(True).alias(mark)) for mark, rows in marks.items()]
-    per_key = union_all(sides).groupBy(*names).agg(
+    stacked = union_all(sides)
+    per_key = stacked.groupBy(*names).agg(
         F.expr("max(_source) AS source_row"),
         F.expr("count(_replica) AS replica_count"),
         F.expr("coalesce(min(_replica) = max(_source) AND max(_replica) = max(_source), false) AS same_values"),
@@ -127,7 +128,8 @@ def estimate_drift(source: DataFrame, replica: DataFrame, keys: Sequence[str], s
     agreement = compare_keys(source, replica, keys).select(
         rank.alias("rank"), F.expr("replica_count = 1 AND same_values AS agrees")
     )
-    return agreement.orderBy("rank", "agrees").limit(sample_size).selectExpr(
+    sample = agreement.orderBy("rank", "agrees").limit(sample_size)
+    return sample.selectExpr(
         "count(*) AS sampled_ids",
         "count_if(NOT agrees) AS disagreeing_ids",
         "try_divide(count_if(NOT agrees), count(*)) AS share",

@@ -100,6 +100,16 @@ def release(control: DataFrame, lsn: Column, now: datetime, scope: Column | None
     return _update(control, "released", _runnable("last_sync_end IS NULL", scope), changes)
 
 
+def forget_position(control: DataFrame, scope: Column) -> DataFrame:
+    """Take the position from the rows in ``scope``, so that they load in full, flagged as ``forgotten``."""
+    return _update(control, "forgotten", scope, {"last_lsn_synced": F.lit(None)})
+
+
+def switch(control: DataFrame, scope: Column, on: bool) -> DataFrame:
+    """Switch the rows in ``scope`` on or off, flagged as ``switched``. They keep their position."""
+    return _update(control, "switched", scope, {"active": F.lit(int(on))})
+
+
 def reset_stale_locks(control: DataFrame, now: datetime, timeout: timedelta) -> DataFrame:
     """Unlock the rows that were locked more than ``timeout`` ago, flagged as ``stale``.
 

@@ -57,7 +57,7 @@ def even_cuts(rows: DataFrame, ranges: int, min_rows: int = 1) -> Cuts:
     ranges = min(ranges, MAX_RANGES, total // min_rows)
     if ranges < 2:
         return Cuts(rows.schema, [])
-    sampled = rows.sample(min(1.0, _SAMPLED_PER_RANGE * ranges / total), seed=0)
+    sampled = rows.sample(fraction=min(1.0, _SAMPLED_PER_RANGE * ranges / total), seed=0)
     picks = f"transform(sequence(1L, {ranges - 1}), cut -> get(sample, int(size(sample) * cut div {ranges})))"
     chosen = sampled.selectExpr("sort_array(collect_list(struct(*))) AS sample").selectExpr(
         f"to_json(array_compact({picks})) AS points"

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import cut_to_hour, time_literal
@@ -49,10 +49,10 @@ def with_expected_load(hours: DataFrame, series: Sequence[str] = ()) -> DataFram
     limit = _reach(expected**4)
     fitted = _fit(rough, F.when(load > limit, limit).otherwise(load), series)
 
-    weeks = Window.partitionBy(*series, "_weekday", "_hour")
+    weeks = _all_hours_of(*series, "_weekday", "_hour")
     always_off = (F.min(load).over(weeks) > _reach(expected)) | (expected > _reach(F.max(load).over(weeks)))
     recurring = always_off & (F.count(load).over(weeks) >= _WEEKS_TO_RECUR)
-    final = F.when(recurring, F.median(load).over(weeks)).otherwise(expected)
+    final = F.when(recurring, F.percentile(load, 0.5).over(weeks)).otherwise(expected)
     return fitted.withColumn("expected", final).drop("_weekday", "_hour")
 
 
@@ -87,9 +87,10 @@ def unusual_hours(logs: Mapping[str, DataFrame], commits: DataFrame, threshold:
     series = ["log_name", "measure"]
     gap = F.sqrt(F.col("load") + _ANSCOMBE_SHIFT) - F.sqrt(F.col("expected") + _ANSCOMBE_SHIFT)
     fitted = with_expected_load(measures, series).withColumn("gap", gap)
-    usual_gap = F.median(F.abs("gap")).over(Window.partitionBy(*series))
+    usual_gap = F.percentile(F.abs("gap"), 0.5).over(_all_hours_of(*series))
     scatter = F.greatest(_DEVIATIONS_PER_MEDIAN_GAP * usual_gap, F.lit(_CHANCE_SCATTER))
-    scored = fitted.withColumn("score", F.col("gap") / scatter).groupBy(*traffic.columns).agg(
+    scores = fitted.withColumn("score", F.col("gap") / scatter)
+    scored = scores.groupBy(*traffic.columns).agg(
         F.expr("round(max(if(measure = 'changes', expected, NULL)), 3) AS expected_changes"),
         F.expr("round(max(if(measure = 'changes', score, NULL)), 3) AS change_score"),
         F.expr("round(max(if(measure = 'deletes', score, NULL)), 3) AS delete_score"),
@@ -104,7 +105,7 @@ def unusual_hours(logs: Mapping[str, DataFrame], commits: DataFrame, threshold:
 
 def _fit(hours: DataFrame, seen: Column, series: Sequence[str]) -> DataFrame:
     """Add ``expected``: the weekday's mean of ``seen``, times how the hour of the day compares to such means."""
-    same_weekday, same_hour = Window.partitionBy(*series, "_weekday"), Window.partitionBy(*series, "_hour")
+    same_weekday, same_hour = _all_hours_of(*series, "_weekday"), _all_hours_of(*series, "_hour")
     levelled = hours.withColumn("_seen", seen).withColumn("_level", F.avg("_seen").over(same_weekday))
     usual_level = F.avg(F.when(F.isnotnull("_seen"), F.col("_level"))).over(same_hour)
     share = F.try_divide(F.avg("_seen").over(same_hour), usual_level)
@@ -112,6 +113,12 @@ def _fit(hours: DataFrame, seen: Column, series: Sequence[str]) -> DataFrame:
     return levelled.withColumn("expected", expected).drop("_seen", "_level")
 
 
+def _all_hours_of(*names: str) -> WindowSpec:
+    """A window over the hours that agree in ``names``. Its fixed order makes sums equal to the last bit on a rerun."""
+    whole = Window.unboundedPreceding, Window.unboundedFollowing
+    return Window.partitionBy(*names).orderBy("hour_start").rowsBetween(*whole)
+
+
 def _reach(load: Column) -> Column:
     """The most that still passes for ``load``: half as much again, and three standard deviations of chance."""
     return 1.5 * load + 3 * F.sqrt(load) + 1

@@ -107,13 +107,14 @@ def _scan_chunks(chunked: DataFrame, keys: Sequence[str], scan: Scan, spanning:
 def _inherited(chunked: DataFrame, keys: Sequence[str], scan: Scan) -> DataFrame:
     """One row per chunk, with what reaches it from the chunks before and after it."""
     groups = [*quote_all(keys), _CHUNK]
-    inputs = chunked.withColumns(scan.inputs).select(*groups, *quote_all(scan.order), *scan.inputs)
+    # As a single value, the place cannot tie the steps below to an earlier, skewed shuffle on one of its columns.
+    place = F.struct(*quote_all(scan.order)).alias("_place")
+    inputs = chunked.withColumns(scan.inputs).select(*groups, place, *scan.inputs)
     if scan.drop_copies and scan.running:
         inputs = inputs.distinct()
-    place = F.struct(*quote_all(scan.order))
     summaries = inputs.groupBy(*groups).agg(
-        *(F.max_by(name, F.when(F.isnotnull(name), place)).alias(name) for name in scan.previous),
-        *(F.min_by(name, F.when(F.isnotnull(name), place)).alias(name) for name in scan.following),
+        *(F.max_by(name, F.when(F.isnotnull(name), F.col("_place"))).alias(name) for name in scan.previous),
+        *(F.min_by(name, F.when(F.isnotnull(name), F.col("_place"))).alias(name) for name in scan.following),
         *(F.sum(name).alias(name) for name in scan.running),
     )
     chunks = Window.partitionBy(*quote_all(keys)).orderBy(_CHUNK)

@@ -61,9 +61,10 @@ def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
 def daily_key_summaries(log: DataFrame, commits: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each ``commit_date`` a ``summary`` of the keys that changed on it."""
     changes = dated(log.select("start_lsn", F.xxhash64(*quote_all(keys)).alias("key")), commits)
-    return changes.groupBy(F.expr(f"date({CHANGED_AT}) AS commit_date")).agg(
-        F.hll_sketch_agg("key", DISTINCT_COUNT_BITS).alias("summary")
-    )
+    sketch = F.hll_sketch_agg("key", DISTINCT_COUNT_BITS)
+    # A fresh sketch's estimate depends on the order in which it saw the keys. That of a union does not.
+    summary = F.hll_union(sketch, sketch)
+    return changes.groupBy(F.expr(f"date({CHANGED_AT}) AS commit_date")).agg(summary.alias("summary"))
 
 
 def changed_keys(summaries: DataFrame, days: int) -> DataFrame:

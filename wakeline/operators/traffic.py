@@ -26,10 +26,9 @@ _RANGES_SCHEMA = "batch_no int, from_lsn binary, to_lsn binary, transactions big
 def transaction_summary(logs: Mapping[str, DataFrame], commits: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each transaction's size and duration. Each log gets a count of changes under its name in ``logs``."""
     names = quote_all(keys)
-    changes = union_all(
-        log.select(F.lit(number).alias("_log"), *LOG_ORDER, *names) for number, log in enumerate(logs.values())
-    )
-    per_key = distinct_changes(changes).groupBy("start_lsn", *names).agg(
+    numbered = (log.select(F.lit(number).alias("_log"), *LOG_ORDER, *names) for number, log in enumerate(logs.values()))
+    changes = distinct_changes(union_all(numbered))
+    per_key = changes.groupBy("start_lsn", *names).agg(
         *(F.expr(f"count_if(_log = {number})").alias(name) for number, name in enumerate(logs)),
         F.expr(f"count_if(operation = {DELETE}) AS deletes"),
     )

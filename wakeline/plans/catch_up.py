@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from wakeline.operators.changes import LAST_LSN, daily_positions
+from wakeline.functions.lsn import LAST_LSN
+from wakeline.operators.changes import daily_positions
 from wakeline.operators.control import of_destination
 from wakeline.operators.traffic import backlog_ranges
 from wakeline.plans.incremental import Extract

@@ -8,6 +8,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from wakeline.functions.lsn import format_lsn
+from wakeline.runtime import empty_frame
 from wakeline.sources.source import Source
 from wakeline.tables.table import Table
 from wakeline.tables.warehouse import Warehouse
@@ -26,11 +27,14 @@ def load_in_full(source: Source, warehouse: Warehouse, destination: str, lsn: by
 
     ``lsn`` must have been read before this call: changes made during the copy then lie above it
     and are replayed by the next run. Landing rows that were still pending are older than the
-    snapshot, so they are stamped without being merged.
+    snapshot, so they are stamped without being merged. If the source's columns have changed, the
+    landing table starts again with the new ones; its earlier versions stay readable.
     """
-    landing = warehouse.landing(destination)
+    landing, schema = warehouse.landing(destination), source.spec.landing_schema
     earlier = landing.current()
     rows = copy_snapshot(source, warehouse.replica(destination), lsn)
-    if earlier.exists:
+    if earlier.exists and earlier.rows.fits(schema):
         landing.mark_merged(landing.unsettled(earlier), now)
+    elif earlier.exists:
+        landing.overwrite(empty_frame(warehouse.spark, schema))
     return rows

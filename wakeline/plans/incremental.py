@@ -71,9 +71,12 @@ class IncrementalRun:
         self.replica = warehouse.replica(destination)
         self.landing = warehouse.landing(destination, source.spec.landing_schema)
         self._source, self._rule, self._clock = source, rule, clock
-        held, wanted = self.replica.current().rows.schema.simpleString(), source.spec.replica_schema.simpleString()
-        if held != wanted:
-            raise UnsupportedTable(f"{destination} needs a full load: it holds {held}, but the source has {wanted}")
+        held, wanted = self.replica.current().rows, source.spec.replica_schema
+        if not held.fits(wanted):
+            raise UnsupportedTable(
+                f"{destination} needs a full load: it holds {held.schema.simpleString()}, "
+                f"but the source has {wanted.simpleString()}"
+            )
 
     def run(self, from_lsn: bytes, to_lsn: bytes, until: Step = Step.MARKED) -> Extract:
         """Start afresh. Rows that an earlier run left pending are merged along with the new ones."""

@@ -12,18 +12,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.lsn import format_lsn, parse_lsn
+from wakeline.functions.lsn import FIRST_LSN, LAST_LSN, format_lsn, parse_lsn
 from wakeline.functions.names import quote_all
 from wakeline.functions.times import time_literal
 from wakeline.layout import CHANGED_AT, DELETE, OPERATION, UPDATE
-from wakeline.operators.changes import (
-    FIRST_LSN,
-    LAST_LSN,
-    net_changes,
-    position_at,
-    to_warehouse_changes,
-    with_commit_time,
-)
+from wakeline.operators.changes import net_changes, position_at, to_warehouse_changes, with_commit_time
 from wakeline.operators.merge import merge
 from wakeline.plans.full_load import copy_snapshot
 from wakeline.plans.merging import merge_into, stage_merge

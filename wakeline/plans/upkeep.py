@@ -8,9 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wakeline.functions.lsn import lsn_literal
+from wakeline.functions.lsn import FIRST_LSN, LAST_LSN, lsn_literal
 from wakeline.functions.names import quote_all
-from wakeline.operators.changes import FIRST_LSN, LAST_LSN, between, distinct_changes
+from wakeline.operators.changes import between, distinct_changes
 from wakeline.operators.joins import with_keys, without_keys
 from wakeline.operators.landing import compact, doubtful_keys, pending
 from wakeline.runtime import materialize, together

@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.lsn import with_lsn_text
+from wakeline.functions.lsn import FIRST_LSN, with_lsn_text
 from wakeline.layout import CHANGED_AT, LOG_ORDER, OPERATION
-from wakeline.operators.changes import FIRST_LSN, net_changes, to_landing_rows, with_commit_time
+from wakeline.operators.changes import net_changes, to_landing_rows, with_commit_time
 from wakeline.operators.landing import displaced_changes, not_landed, review_pending
 from wakeline.plans.fan_out import land_for_destinations
 from wakeline.plans.incremental import land_changes

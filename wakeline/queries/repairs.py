@@ -6,10 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.functions.lsn import FIRST_LSN, LAST_LSN
 from wakeline.functions.times import time_literal
 from wakeline.layout import OPERATION
 from wakeline.operators import compare
-from wakeline.operators.changes import FIRST_LSN, LAST_LSN, between, position_at
+from wakeline.operators.changes import between, position_at
 from wakeline.operators.history import undo_changes
 from wakeline.operators.landing import pending
 from wakeline.plans.repair import land_repairs, purge_ghosts, repair_replica, restore_deleted

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.lsn import with_lsn_text
+from wakeline.layout import LOG_ORDER
 from wakeline.queries import sql
 from wakeline.queries.works import DATABASE, LINE_KEY, MAIN_LINES, ROW_KEY, Works
 from wakeline.streaming.alerts import FeedMonitor
@@ -65,7 +66,8 @@ def stream_change_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Keep hourly counts of inserts, updates and deletes, counting a repeated change once."""
     works, replay = Works(spark, folder), Replay(spark)
     counts = works.warehouse.table("hourly_changes")
-    replay.run(count_by_hour(replay.stream(works.read("change_log")), works.extracts.commits, counts))
+    changes = replay.stream(works.read("change_log").select(*LOG_ORDER))
+    replay.run(count_by_hour(changes, works.extracts.commits, counts))
     return counts.read()
 
 
@@ -79,7 +81,8 @@ def stream_transaction_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Total each transaction once both its changes and its commit record, which comes separately, are there."""
     works, replay = Works(spark, folder), Replay(spark)
     totals = works.warehouse.table("transaction_totals")
-    changes, commits = replay.stream(works.read("change_log")), replay.stream(works.read("commit_times"))
+    changes = replay.stream(works.read("change_log").select(*LOG_ORDER))
+    commits = replay.stream(works.read("commit_times").select("start_lsn", "tran_end_time"))
     replay.run(total_transactions(changes, commits, totals))
     return with_lsn_text(totals.read().drop("committed"), "start_lsn", "last_seqval")
 
@@ -94,7 +97,8 @@ def stream_row_history(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a version history of ``wide_rows``, fitting late changes into their place."""
     works, replay = Works(spark, folder), Replay(spark)
     history, values = works.warehouse.table("wide_rows_history"), ("qty", "amount", "is_open")
-    replay.run(keep_history(replay.stream(works.read("wide_changes")), history, LINE_KEY, values))
+    changes = replay.stream(works.read("wide_changes").select(*LOG_ORDER, *LINE_KEY, *values))
+    replay.run(keep_history(changes, history, LINE_KEY, values))
     versions = history.read().selectExpr(
         *LINE_KEY, "version", "bigint(qty) AS qty", "amount", "is_open", "start_lsn AS from_lsn", "to_lsn"
     )
@@ -113,5 +117,5 @@ def stream_lag_alerts(spark: SparkSession, folder: str) -> DataFrame:
     works, replay = Works(spark, folder), Replay(spark)
     alerts = works.warehouse.table("feed_alerts")
     monitor = FeedMonitor(DATABASE, "source_rows", works.extracts.commits, works.control_table().read, alerts)
-    replay.run(monitor.watch(replay.stream(works.read("change_log"))))
+    replay.run(monitor.watch(replay.stream(works.read("change_log").select("start_lsn"))))
     return alerts.read()

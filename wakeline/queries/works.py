@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from functools import cached_property
 from typing import TypeVar
@@ -76,9 +77,9 @@ class Works:
 
     def source(self, table: str, discover: bool = False) -> FrameSource:
         """A source table. With ``discover``, its columns are those of its files, not the declared ones."""
-        rows = self.spark.read.parquet(self.extracts.path(table)) if discover else self.read(table)
-        spec = TableSpec.from_schema(DATABASE, table, rows.schema, KEYS[table], DECLARED_TYPES.get(table))
-        return FrameSource(spec, rows, self.read(LOGS[table]), self.extracts.commits())
+        extracts = replace(self.extracts, schemas={**SCHEMAS, table: None}) if discover else self.extracts
+        schema = extracts.rows(table).schema
+        return extracts.open(TableSpec.from_schema(DATABASE, table, schema, KEYS[table], DECLARED_TYPES.get(table)))
 
     def high_water_mark(self) -> bytes | None:
         """The database's newest committed position."""

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wakeline.files import Files, unused_path
+from wakeline.settings import PARALLEL_JOBS
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -104,14 +105,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def in_parallel(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], workers: int = 8
-) -> list[Result]:
+def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call ``work`` on each item from several threads, so that their Spark jobs share the cluster."""
     items = list(items)
     if len(items) <= 1:
         return [work(item) for item in items]
-    with ThreadPoolExecutor(workers) as pool:
+    with ThreadPoolExecutor(PARALLEL_JOBS.of(spark)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
 

@@ -32,3 +32,6 @@ TASK_LINKS = Setting("spark.wakeline.taskLinks", 1_000_000)
 
 # A stream appends to its list of applied changes, and reduces it to one per key at this many folders.
 APPLIED_FOLDERS = Setting("spark.wakeline.appliedFolders", 32)
+
+# How many replications, or other independent jobs, are submitted to the cluster at the same time.
+PARALLEL_JOBS = Setting("spark.wakeline.parallelJobs", 8)

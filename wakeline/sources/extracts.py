@@ -41,7 +41,7 @@ class Extracts:
     name: str
     folder: str
     logs: Mapping[str, str]
-    schemas: Mapping[str, str | StructType] = field(default_factory=dict)
+    schemas: Mapping[str, str | StructType | None] = field(default_factory=dict)
 
     def path(self, extract: str) -> str:
         """Where an extract lies."""
@@ -69,7 +69,11 @@ class Extracts:
         return self.open(self.catalog().spec(self.name, table, schema))
 
     def open(self, spec: TableSpec, schema: str = DEFAULT_SCHEMA) -> FrameSource:
-        """The extracts of a table and of its log."""
+        """The extracts of a table and of its log, with the files that they have now.
+
+        The commit records are listed first, so that no position is newer than the log or the rows.
+        """
         if spec.name not in self.logs:
             raise UnsupportedTable(f"{spec.name}: no extract is named as its log")
-        return FrameSource(spec, self.rows(spec.name), self.rows(self.logs[spec.name]), self.commits())
+        commits = self.commits()
+        return FrameSource(spec, self.rows(spec.name), self.rows(self.logs[spec.name]), commits)

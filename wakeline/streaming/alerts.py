@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Any, NamedTuple
@@ -18,7 +18,7 @@ from wakeline.operators.changes import dated
 from wakeline.operators.control import active, of_table
 from wakeline.operators.joins import without_keys
 from wakeline.operators.sequence import Scan, scan_ranges
-from wakeline.runtime import materialized, union_all
+from wakeline.runtime import local_frame, materialized, union_all
 from wakeline.streaming.feeds import Lookup
 from wakeline.tables.table import ROWS, Table
 
@@ -31,21 +31,23 @@ _SCHEMA = "alert string, subject string, since timestamp_ntz, seconds bigint, ch
 
 
 class Progress(NamedTuple):
-    """The newest commit time and the newest position that the feed has delivered."""
+    """The first and the last commit time that the feed has delivered, and its newest position."""
 
-    time: datetime
+    first: datetime
+    last: datetime
     lsn: bytes
 
     @classmethod
-    def stored(cls, properties: dict[str, Any]) -> Progress | None:
+    def stored(cls, properties: Mapping[str, Any]) -> Progress | None:
         """The progress that was published with a table, or None before the first batch."""
-        if "feed_time" not in properties:
+        if "feed" not in properties:
             return None
-        return cls(datetime.fromisoformat(properties["feed_time"]), parse_lsn(properties["feed_lsn"]))
+        first, last, lsn = properties["feed"]
+        return cls(datetime.fromisoformat(first), datetime.fromisoformat(last), parse_lsn(lsn))
 
-    def properties(self) -> dict[str, str]:
+    def properties(self) -> dict[str, Any]:
         """The form in which the progress is published."""
-        return {"feed_time": self.time.isoformat(), "feed_lsn": format_lsn(self.lsn)}
+        return {"feed": [self.first.isoformat(), self.last.isoformat(), format_lsn(self.lsn)]}
 
 
 @dataclass(frozen=True)
@@ -96,7 +98,7 @@ class FeedMonitor:
 
     def _faults(self, slots: DataFrame, before: Progress | None, reached: Progress) -> DataFrame:
         """All that is wrong now, including what has been reported before."""
-        now = self.clock() if self.clock else reached.time
+        now = self.clock() if self.clock else reached.last
         found = [self._silences(slots, before, now), self._stalls(reached, now)]
         if before:
             found.append(self._late_hours(slots, before))
@@ -115,19 +117,19 @@ class FeedMonitor:
         )
 
     def _late_hours(self, slots: DataFrame, before: Progress) -> DataFrame:
-        late = slots.where(F.col("last") < time_literal(before.time - self.late_after))
+        late = slots.where(F.col("last") < time_literal(before.last - self.late_after))
         hours = late.groupBy("feed", "hour").agg(F.min("first").alias("first"), F.sum("changes").alias("changes"))
-        return _alerts(hours, LATE, "feed", F.col("first"), time_literal(before.time), F.col("changes"))
+        return _alerts(hours, LATE, "feed", F.col("first"), time_literal(before.last), F.col("changes"))
 
     def _silences(self, slots: DataFrame, before: Progress | None, now: datetime) -> DataFrame:
-        moments = {now}
+        """The long gaps between spans of activity. All that earlier batches covered counts as one span."""
+        known = [(self.table, now, now)]
         if before:
-            slots = slots.where(F.col("last") > time_literal(before.time))
-            moments.add(before.time)
-        ends = slots.sparkSession.range(1).select(
-            F.lit(self.table).alias("feed"), F.explode(F.array(*map(time_literal, moments))).alias("first")
-        )
-        spans = slots.select("feed", "first", "last").union(ends.withColumn("last", F.col("first")))
+            outside = (F.col("first") < time_literal(before.first)) | (F.col("last") > time_literal(before.last))
+            slots = slots.where(outside)
+            known.append((self.table, before.first, before.last))
+        spans = slots.select("feed", "first", "last")
+        spans = spans.union(local_frame(slots.sparkSession, known, spans.schema))
         scan = Scan(["first", "last"], previous={"quiet_from": F.col("last")})
         gaps = scan_ranges(spans, ["feed"], scan, F.expr("date(first)"))
         silent = gaps.where(F.col("first") - F.col("quiet_from") > F.lit(self.silent_after))
@@ -145,10 +147,12 @@ class FeedMonitor:
 
 
 def _progress(slots: DataFrame, before: Progress | None) -> Progress | None:
-    time, lsn = slots.agg(F.max("last"), F.max("lsn")).first()
-    if time is None:
+    first, last, lsn = slots.agg(F.min("first"), F.max("last"), F.max("lsn")).first()
+    if lsn is None:
         return before
-    return Progress(max(time, before.time), max(lsn, before.lsn)) if before else Progress(time, lsn)
+    if before is None:
+        return Progress(first, last, lsn)
+    return Progress(min(first, before.first), max(last, before.last), max(lsn, before.lsn))
 
 
 def _alerts(

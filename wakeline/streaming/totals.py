@@ -36,9 +36,8 @@ def count_by_hour(changes: DataFrame, commits: Lookup, counts: Table) -> DataStr
         base, span = counts.current(), lsn_range(batch)
         counted = counts.part(base, COUNTED, batch.schema)
         new = counts.stage(unseen(batch, counted.read(), LOG_ORDER, span))
-        transactions = new.read().groupBy("start_lsn").agg(
-            *(F.count_if(F.col("operation") == code).alias(name) for name, code in _COUNTS.items())
-        )
+        by_operation = (F.count_if(F.col("operation") == code).alias(name) for name, code in _COUNTS.items())
+        transactions = new.read().groupBy("start_lsn").agg(*by_operation)
         hours = with_commit_time(transactions, between(commits(), *span)).select(
             cut_to_hour(CHANGED_AT).alias("hour_start"), *_COUNTS
         )

@@ -106,6 +106,16 @@ class ControlTable(Table):
         reached = F.coalesce(*(F.when(scope, lsn_literal(lsn)) for lsn, scope in positions.items()))
         return self.update(lambda rows: control.release(rows, reached, now, reached.isNotNull()))
 
+    def request_full_load(self, replication: Replication) -> None:
+        """Make the next run a full load, as after a change of columns or when the log has expired."""
+        self.update(lambda rows: control.forget_position(rows, rows_of([replication])))
+
+    def switch(self, replication: Replication, on: bool) -> None:
+        """Pause a replication, or let it go on from its position."""
+        if on and self.read().where(rows_of([replication])).count() > 1:
+            raise ValueError(f"{replication.destination} has several control rows, and only one may be active")
+        self.update(lambda rows: control.switch(rows, rows_of([replication]), on))
+
     def reset_stale_locks(self, now: datetime, timeout: timedelta) -> DataFrame:
         """Unlock what has been locked for longer than ``timeout``, and return those rows."""
         return self.update(lambda rows: control.reset_stale_locks(rows, now, timeout)).where("stale").drop("stale")

@@ -34,6 +34,10 @@ class FileSet:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*self.paths)
 
+    def fits(self, schema: StructType) -> bool:
+        """Whether ``schema`` has the same column names and types, in the same order."""
+        return self.schema.simpleString() == schema.simpleString()
+
     def only(self, paths: Iterable[str]) -> FileSet:
         """The given paths under the same schema."""
         return replace(self, paths=tuple(paths))

@@ -154,7 +154,7 @@ class Table:
         def attempt() -> Version:
             base = self.current()
             held = self.part(base, ROWS, added.schema)
-            if held.schema.simpleString() != added.schema.simpleString():
+            if not held.fits(added.schema):
                 raise ValueError(f"{self.path} holds {held.schema.simpleString()}, not {added.schema.simpleString()}")
             return self.commit(base, {ROWS: held + added}, **properties)
 
