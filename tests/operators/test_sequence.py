@@ -6,7 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.rows import assert_rows
+from tests.support.rows import assert_rows, final_plan
 from wakeline.operators.sequence import Scan, scan_all, scan_keys, scan_ranges
 from wakeline.runtime import local_frame
 from wakeline.settings import CHUNK_ROWS
@@ -62,3 +62,11 @@ def test_a_key_with_half_the_rows_is_spread_over_the_tasks(spark, configure):
     most_rows, last_number = tasks.agg(F.max("rows"), F.max("last")).first()
     assert last_number == 20_000
     assert most_rows < 10_000
+
+
+@pytest.mark.parametrize(("place", "reduced_first"), [("id", False), ("if(id % 3 = 0, 0, id)", True)])
+def test_copies_get_a_pass_of_their_own_only_if_they_would_fill_a_task(spark, configure, place, reduced_first):
+    configure(CHUNK_ROWS.name, 100)
+    rows = spark.range(9000).selectExpr("id % 2 AS key", f"{place} AS place")
+    scanned = scan_keys(rows, ["key"], Scan(["place"], previous={"before": F.col("place")}, drop_copies=True))
+    assert ("partial_first" in final_plan(scanned)) == reduced_first

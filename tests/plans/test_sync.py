@@ -19,7 +19,7 @@ from wakeline.runtime import local_frame
 STEPS = [
     "wakeline.tables.landing.LandingTable.append_staged",
     "wakeline.plans.incremental.stage_merge",
-    "wakeline.tables.landing.LandingTable.publish_stamps",
+    "wakeline.tables.landing.LandingTable.publish",
     "wakeline.tables.control.ControlTable.release",
 ]
 

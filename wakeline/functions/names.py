@@ -1,4 +1,4 @@
-"""References to columns whose names come from a source database and may hold any character."""
+"""Addressing columns whose names come from a source database and may hold any character."""
 
 from __future__ import annotations
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ _ALL = "_all"
 _CHUNK = "_chunk"
 _IS_COPY = "_is_copy"
 _KEY_HASH = "_key_hash"
+_PLACE = "_sequence_place"
 
 
 @dataclass(frozen=True)
@@ -66,6 +68,10 @@ def scan_keys(rows: DataFrame, keys: Sequence[str], scan: Scan, sample_of: DataF
     hot = {key for key, count in Counter(point[_KEY_HASH] for point in cuts.points).items() if count > 1}
     if not hot:
         return _scan_groups(rows, keys, scan)
+    if scan.drop_copies and any(lower == upper for lower, upper in pairwise(cuts.points)):
+        # Copies of a single row fill whole chunks, and no cut can part them. They have to go before the shuffle.
+        placed = rows.withColumn(_PLACE, F.struct(*quote_all([*keys, *scan.order])))
+        rows = placed.dropDuplicates([_PLACE]).drop(_PLACE)
 
     is_hot = F.expr(f"{_KEY_HASH} IN ({', '.join(f'{key}L' for key in sorted(hot))})")
     hot_cuts = cuts.where(lambda point: point[_KEY_HASH] in hot)
@@ -89,8 +95,7 @@ def _scan_groups(rows: DataFrame, groups: Sequence[str], scan: Scan) -> DataFram
     """The plain window, for groups that are known to fit a task."""
     window = Window.partitionBy(*quote_all(groups)).orderBy(*quote_all(scan.order))
     if scan.drop_copies:
-        place = F.struct(*quote_all(scan.order))
-        flagged = rows.withColumn(_IS_COPY, place.eqNullSafe(F.lag(place).over(window)))
+        flagged = rows.withColumn(_IS_COPY, F.row_number().over(window) > F.rank().over(window))
         rows = flagged.where(~F.col(_IS_COPY)).drop(_IS_COPY)
     return rows.withColumns(_window_columns(scan, scan.inputs, window, sum_until=Window.currentRow))
 
@@ -108,13 +113,13 @@ def _inherited(chunked: DataFrame, keys: Sequence[str], scan: Scan) -> DataFrame
     """One row per chunk, with what reaches it from the chunks before and after it."""
     groups = [*quote_all(keys), _CHUNK]
     # As a single value, the place cannot tie the steps below to an earlier, skewed shuffle on one of its columns.
-    place = F.struct(*quote_all(scan.order)).alias("_place")
+    place = F.struct(*quote_all(scan.order)).alias(_PLACE)
     inputs = chunked.withColumns(scan.inputs).select(*groups, place, *scan.inputs)
     if scan.drop_copies and scan.running:
         inputs = inputs.distinct()
     summaries = inputs.groupBy(*groups).agg(
-        *(F.max_by(name, F.when(F.isnotnull(name), F.col("_place"))).alias(name) for name in scan.previous),
-        *(F.min_by(name, F.when(F.isnotnull(name), F.col("_place"))).alias(name) for name in scan.following),
+        *(F.max_by(name, F.when(F.isnotnull(name), F.col(_PLACE))).alias(name) for name in scan.previous),
+        *(F.min_by(name, F.when(F.isnotnull(name), F.col(_PLACE))).alias(name) for name in scan.following),
         *(F.sum(name).alias(name) for name in scan.running),
     )
     chunks = Window.partitionBy(*quote_all(keys)).orderBy(_CHUNK)

@@ -15,7 +15,7 @@ from wakeline.functions.lsn import LAST_LSN
 from wakeline.operators.changes import daily_positions
 from wakeline.operators.control import of_destination
 from wakeline.operators.traffic import backlog_ranges
-from wakeline.plans.incremental import Extract
+from wakeline.plans.incremental import LandedBatch, MergeRecord
 from wakeline.plans.sync import Replicator
 from wakeline.sources.source import Source, newest_position
 from wakeline.tables.table import Version
@@ -28,23 +28,23 @@ class CompletedRun(NamedTuple):
     as deleted.
     """
 
-    extract: Extract
+    batch: LandedBatch
     replica: Version
 
     @property
     def inserted(self) -> int:
         """The keys that got a new row."""
-        return self.replica.properties["inserted"]["changes"]
+        return MergeRecord.of(self.replica).inserted
 
     @property
     def deleted(self) -> int:
         """The keys whose rows were removed."""
-        return self.extract.deletes - self.replica.properties["inserted"]["deletes"]
+        return self.batch.deletes - MergeRecord.of(self.replica).inserted_deletes
 
     @property
     def updated(self) -> int:
         """The keys whose rows were overwritten."""
-        return self.extract.changes - self.inserted - self.deleted
+        return self.batch.changes - self.inserted - self.deleted
 
 
 def catch_up_daily(replicator: Replicator, source: Source, destination: str) -> dict[date, CompletedRun]:

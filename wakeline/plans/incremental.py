@@ -22,7 +22,7 @@ from wakeline.plans.merging import stage_merge, taken_by
 from wakeline.runtime import materialized, together
 from wakeline.sources.source import Source
 from wakeline.spec import UnsupportedTable
-from wakeline.tables.landing import LandingTable, Stamps
+from wakeline.tables.landing import LandingTable, Rewrite
 from wakeline.tables.table import ROWS, Version
 from wakeline.tables.warehouse import Warehouse
 
@@ -37,8 +37,16 @@ class Step(IntEnum):
     RELEASED = 4
 
 
-class Extract(NamedTuple):
-    """What a run has landed. Its folder, which no other run has, also serves as the run's name."""
+class LandedBatch(NamedTuple):
+    """What a run has appended to the landing table, which records it as ``last_batch``.
+
+    Attributes:
+        folder: Where its rows lie. No other batch has it, so it also serves as the batch's name.
+        from_lsn: The first position that was read, as text.
+        to_lsn: The last one.
+        changes: The number of rows, one for each changed key.
+        deletes: How many of them are deletes.
+    """
 
     folder: str
     from_lsn: str
@@ -47,19 +55,41 @@ class Extract(NamedTuple):
     deletes: int
 
 
-def land_changes(source: Source, landing: LandingTable, from_lsn: bytes, to_lsn: bytes) -> Extract:
+class MergeRecord(NamedTuple):
+    """What a run has merged into the replica, which records it as ``last_merge``.
+
+    Attributes:
+        batch: The folder of the run's ``LandedBatch``.
+        landing_version: The version of the landing table whose pending rows were merged.
+        inserted: The number of changes that became new rows.
+        inserted_deletes: How many of those were deletes, which only the literal rule inserts.
+    """
+
+    batch: str
+    landing_version: int
+    inserted: int
+    inserted_deletes: int
+
+    @classmethod
+    def of(cls, replica: Version) -> MergeRecord | None:
+        """The last merge that a run has made into a replica, if any."""
+        recorded = replica.properties.get("last_merge")
+        return cls(**recorded) if recorded else None
+
+
+def land_changes(source: Source, landing: LandingTable, from_lsn: bytes, to_lsn: bytes) -> LandedBatch:
     """Append the last change of each key in a range of the log as a pending row.
 
     Both ends count, so the transaction at a stored position is read again and none can be skipped.
     """
     source.spec.require_mergeable()
     changes = net_changes(source.changes(from_lsn, to_lsn), source.spec.keys)
-    counts = Observation()
     rows = to_landing_rows(changes, source.commits(from_lsn, to_lsn), source.spec)
+    counts = Observation()
     staged = landing.stage(rows.observe(counts, *change_counts()))
-    extract = Extract(*staged.paths, format_lsn(from_lsn), format_lsn(to_lsn), **counts.get)
-    landing.append_staged(staged, extract=extract._asdict())
-    return extract
+    batch = LandedBatch(staged.paths[0], format_lsn(from_lsn), format_lsn(to_lsn), **counts.get)
+    landing.append_staged(staged, last_batch=batch._asdict())
+    return batch
 
 
 class IncrementalRun:
@@ -78,54 +108,55 @@ class IncrementalRun:
                 f"but the source has {wanted.simpleString()}"
             )
 
-    def run(self, from_lsn: bytes, to_lsn: bytes, until: Step = Step.MARKED) -> Extract:
+    def run(self, from_lsn: bytes, to_lsn: bytes, until: Step = Step.MARKED) -> LandedBatch:
         """Start afresh. Rows that an earlier run left pending are merged along with the new ones."""
-        extract = land_changes(self._source, self.landing, from_lsn, to_lsn)
-        self.finish(extract, Step.LANDED, until)
-        return extract
+        batch = land_changes(self._source, self.landing, from_lsn, to_lsn)
+        self.finish(batch, Step.LANDED, until)
+        return batch
 
-    def unfinished(self, position: bytes) -> tuple[Extract, Step] | None:
+    def unfinished(self, position: bytes) -> tuple[LandedBatch, Step] | None:
         """The run that started at the stored ``position`` and did not get to move it, and how far it got."""
-        landed = self.landing.current().properties
-        if "extract" not in landed:
+        recorded = self.landing.current().properties
+        if "last_batch" not in recorded:
             return None
-        extract = Extract(**landed["extract"])
-        if not parse_lsn(extract.from_lsn) == position < parse_lsn(extract.to_lsn):
+        batch = LandedBatch(**recorded["last_batch"])
+        if not parse_lsn(batch.from_lsn) == position < parse_lsn(batch.to_lsn):
             return None
-        if landed.get("marked") == extract.folder:
-            return extract, Step.MARKED
-        if extract.folder not in self.landing.unsettled().paths:
+        if recorded.get("last_marked") == batch.folder:
+            return batch, Step.MARKED
+        if batch.folder not in self.landing.unsettled().paths:
             return None
-        merged = self.replica.current().properties.get("merged") == extract.folder
-        return extract, Step.MERGED if merged else Step.LANDED
+        last_merge = MergeRecord.of(self.replica.current())
+        return batch, Step.MERGED if last_merge and last_merge.batch == batch.folder else Step.LANDED
 
-    def finish(self, extract: Extract, done: Step, until: Step = Step.MARKED) -> None:
+    def finish(self, batch: LandedBatch, done: Step, until: Step = Step.MARKED) -> None:
         """Do the steps after ``done``. Stamps are written alongside the merge, but published after it."""
         merging, marking = done < Step.MERGED <= until, done < Step.MARKED <= until
         if merging and marking:
             read = self.landing.current()
-            _, stamps = together(self.landing.spark, lambda: self._merge(extract, read), lambda: self._stamp(read))
-            self.landing.publish_stamps(stamps, marked=extract.folder)
+            _, stamps = together(self.landing.spark, lambda: self._merge(batch, read), lambda: self._stamp(read))
+            self.landing.publish(stamps, last_marked=batch.folder)
         elif merging:
-            self._merge(extract, self.landing.current())
+            self._merge(batch, self.landing.current())
         elif marking:
-            read = self.landing.version(self.replica.current().properties["landing_version"])
-            self.landing.publish_stamps(self._stamp(read), marked=extract.folder)
+            read = self.landing.version(MergeRecord.of(self.replica.current()).landing_version)
+            self.landing.publish(self._stamp(read), last_marked=batch.folder)
 
-    def _merge(self, extract: Extract, read: Version) -> None:
+    def _merge(self, batch: LandedBatch, read: Version) -> None:
         base, inserts = self.replica.current(), Observation()
-        with self._winners(extract, read) as changes:
+        with self._winners(batch, read) as changes:
             rows = stage_merge(self.replica, base.rows, changes, self._source.spec.keys, self._rule, inserts)
-        progress = {"lsn": extract.to_lsn, "merged": extract.folder, "landing_version": read.number}
-        self.replica.commit(base, {ROWS: rows}, inserted=inserts.get, **progress)
+        inserted = inserts.get
+        record = MergeRecord(batch.folder, read.number, inserted["changes"], inserted["deletes"])
+        self.replica.commit(base, {ROWS: rows}, lsn=batch.to_lsn, last_merge=record._asdict())
 
-    def _winners(self, extract: Extract, read: Version) -> AbstractContextManager[DataFrame]:
-        """An extract holds each key once, so it only has to be reduced if other rows are pending too."""
+    def _winners(self, batch: LandedBatch, read: Version) -> AbstractContextManager[DataFrame]:
+        """A batch holds each key once, so it only has to be reduced if other rows are pending too."""
         waiting = self.landing.unsettled(read)
-        extracted, earlier = waiting.only([extract.folder]).read(), waiting.without([extract.folder])
+        extracted, earlier = waiting.only([batch.folder]).read(), waiting.without([batch.folder])
         if not earlier.paths:
             return nullcontext(extracted)
         return materialized(winners(pending(earlier.read()), self._source.spec.keys, self._rule, extracted))
 
-    def _stamp(self, read: Version) -> Stamps:
+    def _stamp(self, read: Version) -> Rewrite:
         return self.landing.stage_stamps(self.landing.unsettled(read), self._clock(), taken_by(self._rule))

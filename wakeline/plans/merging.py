@@ -63,7 +63,7 @@ def merge_pending(
             return merge_into(replica, changes, keys, rule)
 
     merged, stamps = together(replica.spark, merge_winners, lambda: landing.stage_stamps(waiting, now, taken_by(rule)))
-    landing.publish_stamps(stamps)
+    landing.publish(stamps)
     return merged
 
 

@@ -117,12 +117,12 @@ class Replicator:
             raise RunRefused(f"{destination} has no active control row with a position")
         run = self.incremental_run(source, destination)
         if stopped := run.unfinished(position):
-            extract, done = stopped
-            run.finish(extract, done, until)
+            batch, done = stopped
+            run.finish(batch, done, until)
         else:
-            extract = run.run(position, newest_position(source), until)
+            batch = run.run(position, newest_position(source), until)
         if until is Step.RELEASED:
-            self.control.release({parse_lsn(extract.to_lsn): of_destination(destination)}, self.clock())
+            self.control.release({parse_lsn(batch.to_lsn): of_destination(destination)}, self.clock())
 
     def incremental_run(self, source: Source, destination: str) -> IncrementalRun:
         """Prepare a run for a locked destination. If its replica is missing, that starts from a snapshot."""

@@ -14,7 +14,7 @@ from wakeline.operators.changes import between, distinct_changes
 from wakeline.operators.joins import with_keys, without_keys
 from wakeline.operators.landing import compact, doubtful_keys, pending
 from wakeline.runtime import materialize, together
-from wakeline.tables.landing import LandingTable, Stamps
+from wakeline.tables.landing import LandingTable, Rewrite
 from wakeline.tables.table import ROWS, Table, Version
 
 
@@ -44,7 +44,7 @@ def compact_landing(landing: LandingTable, keys: Sequence[str]) -> Version:
     read = landing.current().rows
     still_pending, settled = compact(read.read(), keys)
     staged = together(landing.spark, lambda: landing.stage(settled), lambda: landing.stage(still_pending))
-    return landing.publish_stamps(Stamps(read, *staged))
+    return landing.publish(Rewrite(read, *staged))
 
 
 def hold_back_doubtful(landing: DataFrame, keys: Sequence[str], quarantine: Table, batch: Table) -> DataFrame:

@@ -150,7 +150,7 @@ def scheduled_sync_runs(spark: SparkSession, folder: str) -> DataFrame:
     works.replica_table()
     runs = catch_up_daily(works.replicator(MergeRule.LITERAL), works.source("source_rows"), MAIN_ROWS)
     outcomes = (
-        (day, run.extract.from_lsn, run.extract.to_lsn, run.extract.changes, run.inserted, run.updated, run.deleted)
+        (day, run.batch.from_lsn, run.batch.to_lsn, run.batch.changes, run.inserted, run.updated, run.deleted)
         for day, run in runs.items()
     )
     schema = """run_date date, from_lsn string, to_lsn string,

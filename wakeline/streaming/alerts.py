@@ -81,7 +81,7 @@ class FeedMonitor:
         return positions.writeStream.foreachBatch(self._check)
 
     def _check(self, batch: DataFrame, batch_id: int) -> None:
-        """Judge one batch, unless that has been done: a second time it would look late compared to itself."""
+        """Look at one batch, unless that has been done: a second time it would look late compared to itself."""
         base = self.alerts.current()
         if base.properties.get("batch_id") == batch_id:
             return

@@ -13,53 +13,56 @@ from wakeline.operators.landing import pending, stamp
 from wakeline.tables.fileset import FileSet
 from wakeline.tables.table import ROWS, ConcurrentUpdate, Table, Version, retrying
 
-_SETTLED = "settled_paths"
 
+class Rewrite(NamedTuple):
+    """Files of a landing table, and the staged files that are to replace them.
 
-class Stamps(NamedTuple):
-    """The files that a merge has ``read``, and the files with stamps that are to replace them."""
+    Attributes:
+        replaced: The files that were read.
+        settled: New files that hold only merged rows.
+        still_pending: New files with rows for a later merge.
+    """
 
-    read: FileSet
+    replaced: FileSet
     settled: FileSet
     still_pending: FileSet
 
 
 class LandingTable(Table):
-    """It remembers which paths hold only merged rows, so that a run never reads its history again."""
+    """A table that remembers which paths hold only merged rows, so that a run never reads its history again."""
 
     def unsettled(self, version: Version | None = None) -> FileSet:
         """The files that may hold pending rows. A merge reads them, and then stamps just them."""
         version = version or self.current()
-        return version.rows.without(version.properties.get(_SETTLED, ()))
+        return version.rows.without(version.properties.get("settled_paths", ()))
 
-    def mark_merged(self, read: FileSet, now: datetime, where: Column | None = None) -> Version:
-        """Stamp the pending rows of ``read``, or those that meet ``where``.
+    def mark_merged(self, read: FileSet, now: datetime) -> Version:
+        """Stamp the pending rows of ``read``. Rows that have landed since lie in other files and stay pending."""
+        return self.publish(self.stage_stamps(read, now))
 
-        Rows that have landed since ``read`` was taken lie in other files and stay pending.
-        """
-        return self.publish_stamps(self.stage_stamps(read, now, where))
-
-    def stage_stamps(self, read: FileSet, now: datetime, where: Column | None = None) -> Stamps:
-        """Write the stamped rows without publishing them, which can be done while the merge still runs."""
+    def stage_stamps(self, read: FileSet, now: datetime, where: Column | None = None) -> Rewrite:
+        """Write ``read`` with its pending rows stamped, or those that meet ``where``, without publishing it."""
         touched, untouched = read.split(pending)
+        nothing = read.only(())
         if not touched.paths:
-            return Stamps(read, untouched, touched)
+            return Rewrite(read, untouched, nothing)
         stamped = stamp(touched.read(), now, where)
         if where is None:
-            return Stamps(read, untouched + self.stage(stamped), read.only(()))
+            return Rewrite(read, untouched + self.stage(stamped), nothing)
         still_pending, settled = self.stage_apart(stamped, F.isnull(MERGED_AT))
-        return Stamps(read, untouched + settled, still_pending)
+        return Rewrite(read, untouched + settled, still_pending)
 
-    def publish_stamps(self, stamps: Stamps, **properties: Any) -> Version:
-        """Swap the files that were read for the stamped ones, keeping whatever has landed since."""
+    def publish(self, rewrite: Rewrite, **properties: Any) -> Version:
+        """Swap the files that were read for the new ones, keeping whatever has landed since."""
+        replaced = rewrite.replaced.paths
 
         def attempt() -> Version:
             base = self.current()
-            if not set(stamps.read.paths) <= set(base.rows.paths):
-                raise ConcurrentUpdate(f"{self.path} was rewritten while its rows were merged")
-            landed_since = self.unsettled(base).without(stamps.read.paths)
-            settled = base.rows.without(stamps.read.paths + landed_since.paths) + stamps.settled
-            rows = settled + stamps.still_pending + landed_since
-            return self.commit(base, {ROWS: rows}, **{_SETTLED: settled.paths}, **properties)
+            if not set(replaced) <= set(base.rows.paths):
+                raise ConcurrentUpdate(f"{self.path} was rewritten by another job")
+            landed_since = self.unsettled(base).without(replaced)
+            settled = base.rows.without(replaced + landed_since.paths) + rewrite.settled
+            rows = settled + rewrite.still_pending + landed_since
+            return self.commit(base, {ROWS: rows}, settled_paths=settled.paths, **properties)
 
         return retrying(attempt)
