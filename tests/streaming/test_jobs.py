@@ -1,4 +1,4 @@
-"""Each job gets late and repeated changes, is restarted for every batch, and has to do its last batch twice."""
+"""Each job gets an empty file and late and repeated changes, is restarted often, and does its last batch twice."""
 
 import pytest
 
@@ -25,6 +25,7 @@ def table(warehouse):
 
 
 def deliver_late_changes(spark, feeds, job):
+    feeds.run(job, log=log_of(spark, []))
     feeds.run(job, log=log_of(spark, LATE * 2))
     feeds.repeat_last_batch(job)
 
@@ -99,6 +100,19 @@ def test_a_late_change_corrects_the_versions_around_it(spark, feeds, table):
     )
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_change_on_time_leaves_the_files_of_closed_versions_alone(spark, feeds, table):
+    def file_of_first_version():
+        return table.read().where("version = 1").select("_metadata.file_path").collect()
+
+    job = keep_history(feeds.stream("log", LOG), table, ["id"], ["name"])
+    feeds.run(job, log=log_of(spark, ON_TIME))
+    before = file_of_first_version()
+    feeds.run(job, log=log_of(spark, [(4, 0, UPDATE, 1, "fourth")]))
+    assert table.read().count() == 3
+    assert file_of_first_version() == before
+
+
 def test_batches_are_planned_adaptively_so_that_skewed_joins_can_be_split(spark, feeds):
     plans = []
     job = feeds.stream("log", LOG).writeStream.foreachBatch(lambda batch, _: plans.append(final_plan(batch.distinct())))

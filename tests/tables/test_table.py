@@ -1,7 +1,8 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.support.rows import ROW, assert_rows
+from tests.support.rows import ROW, assert_rows, final_plan
+from wakeline.operators.joins import find_keys
 from wakeline.plans.merging import merge_into
 from wakeline.runtime import local_frame
 from wakeline.tables.table import ROWS, ConcurrentUpdate
@@ -67,6 +68,18 @@ def test_a_merge_rewrites_only_the_files_with_a_changed_key(spark, warehouse, tm
     assert_rows(spark.read.parquet(str(folder)), rows)
 
 
+def test_the_search_for_changed_keys_hands_their_range_to_the_scan(spark, table):
+    plan = final_plan(find_keys(table.read(), spark.range(1, 3), ["id"]))
+    assert "GreaterThanOrEqual(id," in plan.partition("PushedFilters")[2]
+
+
+def test_a_partitioned_folder_is_not_adopted(spark, warehouse, tmp_path):
+    rows = local_frame(spark, [(1, "a")], ROW)
+    rows.write.partitionBy("name").parquet(str(tmp_path / "given"))
+    with pytest.raises(ValueError, match="has to be copied"):
+        warehouse.table("items").adopt(str(tmp_path / "given"), rows.schema)
+
+
 def test_only_folders_that_no_kept_version_reads_are_superseded(spark, table):
     first = table.current().rows.paths
     table.overwrite(spark.range(1))

@@ -6,7 +6,8 @@ moves a time that falls into a daylight-saving gap by an hour. These functions a
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from wakeline.functions.names import quote
 
 def utc_now() -> datetime:
     """The current time in UTC, without a zone."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return datetime.now(UTC).replace(tzinfo=None)
 
 
 def time_literal(moment: datetime | None) -> Column:
@@ -28,10 +29,16 @@ def time_literal(moment: datetime | None) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(' ')}'")
 
 
+def zone_free_literal(value: Any) -> Column:
+    """Any fetched value as a literal. Unlike with ``lit``, a time stays a wall-clock time."""
+    return time_literal(value) if isinstance(value, datetime) else F.lit(value)
+
+
 def cut_to_millis(name: str) -> Column:
     """The named time without the fraction digits after the third."""
     time = quote(name)
-    return F.expr(f"timestampadd(MICROSECOND, -(int(extract(SECOND FROM {time}) * 1000000) % 1000), {time})")
+    # A zone shifts a time by whole seconds only, so the detour through it leaves the fraction alone.
+    return F.expr(f"timestampadd(MICROSECOND, -pmod(unix_micros(CAST({time} AS TIMESTAMP_LTZ)), 1000), {time})")
 
 
 def cut_to_hour(name: str) -> Column:

@@ -24,6 +24,11 @@ def between(log: DataFrame, from_lsn: bytes | None, to_lsn: bytes | None) -> Dat
     return log.where(F.col("start_lsn").between(lsn_literal(from_lsn), lsn_literal(to_lsn)))
 
 
+def outside(log: DataFrame, from_lsn: bytes, to_lsn: bytes) -> DataFrame:
+    """The rows that ``between`` leaves out."""
+    return log.where(~F.col("start_lsn").between(lsn_literal(from_lsn), lsn_literal(to_lsn)))
+
+
 def distinct_changes(log: DataFrame) -> DataFrame:
     """Each change once. Rows at the same position are copies, left by a transaction captured twice."""
     return log.distinct()

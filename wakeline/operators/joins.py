@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.names import quote_all
+from wakeline.functions.names import column, quote_all
+from wakeline.functions.times import zone_free_literal
 
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,6 +26,13 @@ def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(wanted.select(*quote_all(keys)), list(keys), "left_semi").select(*quote_all(rows.columns))
 
 
+def find_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``with_keys``, but the scan of ``rows`` skips all that lies outside the range of the wanted keys."""
+    leading = column(keys[0])
+    least, greatest = map(zone_free_literal, wanted.agg(F.min(leading), F.max(leading)).first())
+    return with_keys(rows.where(leading.between(least, greatest)), wanted, keys)
+
+
 def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``unwanted``."""
     return rows.join(unwanted.select(*quote_all(keys)), list(keys), "left_anti").select(*quote_all(rows.columns))

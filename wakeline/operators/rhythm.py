@@ -18,7 +18,7 @@ from wakeline.runtime import materialize, union_all
 
 _HOUR = timedelta(hours=1)
 
-# A day without any commit counts as silent, not as absent, for this many days after one with commits.
+# Hours without commits are filled in for this many days, so that one stray date does not add centuries of them.
 _SILENT_DAYS = 7
 
 # What happens at the same hour in at least this many weeks, and in all of them, is no accident.
@@ -126,16 +126,22 @@ def _reach(load: Column) -> Column:
 
 def _hourly_traffic(logs: Mapping[str, DataFrame], commits: DataFrame) -> DataFrame:
     """Commits, changes and deletes for each log and hour from the first commit to the last."""
-    committed = commits.where("tran_end_time IS NOT NULL").groupBy(cut_to_hour("tran_end_time").alias("hour_start"))
-    committed = materialize(committed.agg(F.count("*").alias("commits")), "hourly-commits")
-    (last,) = committed.agg(F.max("hour_start")).first()
-    reach = f"explode(sequence(0, {24 * _SILENT_DAYS})) AS later"
-    hours = committed.selectExpr("*", reach).groupBy(F.expr("timestampadd(HOUR, later, hour_start) AS hour_start"))
-    grid = hours.agg(F.expr("sum(if(later = 0, commits, 0)) AS commits"))
-    grid = grid.where(F.col("hour_start") <= time_literal(last))
-
     changes = union_all(log.select(F.lit(name).alias("log_name"), *LOG_ORDER) for name, log in logs.items())
-    counts = dated(distinct_changes(changes), commits).groupBy("log_name", cut_to_hour(CHANGED_AT).alias("hour_start"))
-    counts = counts.agg(F.count("*").alias("changes"), F.expr(f"count_if(operation = {DELETE}) AS deletes"))
-    log_hours = grid.select(F.explode(F.lit(list(logs))).alias("log_name"), "hour_start", "commits")
-    return log_hours.join(counts, ["log_name", "hour_start"], "left").fillna(0, ["changes", "deletes"])
+    timed = dated(distinct_changes(changes), commits).withColumn("hour_start", cut_to_hour(CHANGED_AT))
+    counts = timed.groupBy("log_name", "hour_start").agg(
+        F.count("*").alias("changes"), F.count_if(F.col("operation") == DELETE).alias("deletes")
+    )
+    grid = _hourly_commits(commits).select(F.explode(F.lit(list(logs))).alias("log_name"), "hour_start", "commits")
+    return grid.join(counts, ["log_name", "hour_start"], "left").fillna(0, ["changes", "deletes"])
+
+
+def _hourly_commits(commits: DataFrame) -> DataFrame:
+    """The ``commits`` of each hour that has any, and 0 for the silent hours between these."""
+    starts = commits.select(cut_to_hour("tran_end_time").alias("hour_start")).dropna()
+    busy = materialize(starts.groupBy("hour_start").count(), "hourly-commits")
+    (last,) = busy.agg(F.max("hour_start")).first()
+    onward = busy.withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(24 * _SILENT_DAYS)))).selectExpr(
+        "timestampadd(HOUR, later, hour_start) AS hour_start", "if(later = 0, count, 0) AS commits"
+    )
+    past = onward.where(F.col("hour_start") <= time_literal(last))
+    return past.groupBy("hour_start").agg(F.sum("commits").alias("commits"))

@@ -73,7 +73,7 @@ def scan_keys(rows: DataFrame, keys: Sequence[str], scan: Scan, sample_of: DataF
         placed = rows.withColumn(_PLACE, F.struct(*quote_all([*keys, *scan.order])))
         rows = placed.dropDuplicates([_PLACE]).drop(_PLACE)
 
-    is_hot = F.expr(f"{_KEY_HASH} IN ({', '.join(f'{key}L' for key in sorted(hot))})")
+    is_hot = F.col(_KEY_HASH).isin(sorted(hot))
     hot_cuts = cuts.where(lambda point: point[_KEY_HASH] in hot)
     chunked = hot_cuts.number(rows.withColumn(_KEY_HASH, key_hash), _CHUNK, only=is_hot)
     return _scan_chunks(chunked, keys, scan, spanning=chunked.where(is_hot)).drop(_KEY_HASH)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wakeline.layout import OPERATION
-from wakeline.operators.joins import with_keys
+from wakeline.operators.joins import find_keys
 from wakeline.operators.landing import pending, winners
 from wakeline.operators.merge import MergeRule, merge
 from wakeline.runtime import materialized, together
@@ -37,7 +37,7 @@ def stage_merge(
     """
     return table.restage(
         rows,
-        affected=lambda replica: with_keys(replica, changes, keys),
+        affected=lambda replica: find_keys(replica, changes, keys),
         change=lambda replica: merge(replica, changes, keys, rule, inserts),
     )
 

@@ -94,8 +94,10 @@ class Replicator:
         However many they are, the control table is written twice: to lock them and to release them.
         """
         claims = self.control.claim({name: _barred(source, modes) for name, source in sources.items()}, self.clock())
-        databases = {name.database: sources[name] for name, claim in claims.items() if claim.mode != REJECT}
-        marks = {database: newest_position(source) for database, source in databases.items()}
+        marks: dict[str, bytes] = {}
+        for name, source in sources.items():
+            if claims[name].mode != REJECT and name.database not in marks:
+                marks[name.database] = newest_position(source)
 
         def run_one(name: Replication) -> RunReport:
             return self._attempt(name, sources[name], claims[name], marks.get(name.database))

@@ -36,7 +36,7 @@ FROM {sql.PLANS}"""
 
 def control_acquire(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Lock every idle, active replication, and return the control table with those rows flagged."""
-    written = Works(spark, folder).control_table().update(lambda rows: control.acquire(rows, now))
+    written = Works(spark, folder).start_control().update(lambda rows: control.acquire(rows, now))
     return with_lsn_text(written, "last_lsn_synced")
 
 
@@ -51,7 +51,7 @@ FROM (SELECT *, (active = 1 AND destination IS NOT NULL AND last_sync_end IS NOT
 def control_release(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Close the database's open runs at its newest position, and return the control table with them flagged."""
     works = Works(spark, folder)
-    written = works.control_table().release({works.high_water_mark(): F.col("database_name") == DATABASE}, now)
+    written = works.start_control().release({works.high_water_mark(): F.col("database_name") == DATABASE}, now)
     return with_lsn_text(written, "last_lsn_synced")
 
 
@@ -67,7 +67,7 @@ def control_reset_stale_locks(
     spark: SparkSession, folder: str, now: datetime = NOW, timeout: timedelta = LOCK_TIMEOUT
 ) -> DataFrame:
     """Free the replications that failed runs left locked, and return them with the time they were held."""
-    return with_lsn_text(Works(spark, folder).control_table().reset_stale_locks(now, timeout), "last_lsn_synced")
+    return with_lsn_text(Works(spark, folder).start_control().reset_stale_locks(now, timeout), "last_lsn_synced")
 
 
 CONTROL_RESET_STALE_LOCKS_SQL = f"""
@@ -80,7 +80,7 @@ FROM (FROM sync_control
 def control_register(spark: SparkSession, folder: str, project: str = PROJECT, dataset: str = "main") -> DataFrame:
     """Add a control row for each captured table that has none, and return the new rows."""
     works = Works(spark, folder)
-    added = works.control_table().register(works.read("catalog_tables"), DATABASE, project, dataset)
+    added = works.start_control().register(works.read("catalog_tables"), DATABASE, project, dataset)
     return with_lsn_text(added, "last_lsn_synced")
 
 

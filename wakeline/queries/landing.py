@@ -23,7 +23,7 @@ from wakeline.sources.records import write_records
 def landing_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append the newest unread change of each id to the landing table, and return the whole table."""
     works = Works(spark, folder)
-    landing = works.landing_table()
+    landing = works.start_landing()
     from_lsn, to_lsn = works.unread_range(MAIN_ROWS)
     if from_lsn is not None:
         land_changes(works.source("source_rows"), landing, from_lsn, to_lsn)
@@ -71,7 +71,7 @@ FROM {sql.greatest(sql.PENDING, sql.LANDING_ORDER)} winner"""
 
 def landing_mark_applied(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Stamp the pending rows as merged, and return the whole landing table."""
-    landing = Works(spark, folder).landing_table()
+    landing = Works(spark, folder).start_landing()
     return landing.mark_merged(landing.unsettled(), now).rows.read()
 
 
@@ -98,7 +98,7 @@ GROUP BY id HAVING bad_operation OR undated OR conflicting"""
 
 def landing_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Shrink the landing table to its distinct pending rows and each id's last merged row."""
-    return compact_landing(Works(spark, folder).landing_table(), ROW_KEY).rows.read()
+    return compact_landing(Works(spark, folder).start_landing(), ROW_KEY).rows.read()
 
 
 LANDING_COMPACTION_SQL = f"""

@@ -38,7 +38,7 @@ FROM {_WINNERS} LEFT JOIN replica_rows held USING (id) GROUP BY id, cdc_operatio
 def merge_pending(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the pending rows as a plain three-clause ``MERGE`` does, which inserts even an unmatched delete."""
     works = Works(spark, folder)
-    replica, landing = works.replica_table(), works.landing_table()
+    replica, landing = works.start_replica(), works.start_landing()
     return merging.merge_pending(replica, landing, ROW_KEY, NOW, MergeRule.LITERAL).rows.read()
 
 
@@ -48,7 +48,7 @@ MERGE_PENDING_SQL = sql.merged_into_replica(_WINNERS)
 def merge_guarded(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the pending rows so that a delete never creates a row, and then once more, as a retry would."""
     works = Works(spark, folder)
-    replica = works.replica_table()
+    replica = works.start_replica()
     with materialized(winners(pending(works.read("landing_rows")), ROW_KEY, MergeRule.GUARDED)) as batch:
         merging.merge_into(replica, batch, ROW_KEY, MergeRule.GUARDED)
         merging.merge_into(replica, batch, ROW_KEY, MergeRule.GUARDED)
@@ -61,7 +61,7 @@ MERGE_GUARDED_SQL = sql.merged_into_replica(_WINNERS, inserted="cdc_operation IS
 def merge_soft_delete(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the whole log to a replica in which deleted rows stay, flagged and dated."""
     works = Works(spark, folder)
-    return merge_keeping_deletes(works.source("source_rows"), works.replica_table()).rows.read()
+    return merge_keeping_deletes(works.source("source_rows"), works.start_replica()).rows.read()
 
 
 MERGE_SOFT_DELETE_SQL = f"""

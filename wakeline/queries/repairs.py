@@ -87,7 +87,7 @@ def replica_repair(spark: SparkSession, folder: str) -> DataFrame:
     works = Works(spark, folder)
     source = works.source("source_rows")
     landing = works.warehouse.landing(MAIN_ROWS, source.spec.landing_schema)
-    return repair_replica(source, works.replica_table(), landing, NOW).rows.read()
+    return repair_replica(source, works.start_replica(), landing, NOW).rows.read()
 
 
 REPLICA_REPAIR_SQL = f"""
@@ -120,7 +120,7 @@ WHERE earliest.operation != 2 OR latest.operation != 1"""
 def ghost_row_purge(spark: SparkSession, folder: str) -> DataFrame:
     """Remove the replica rows that past merges inserted from deletes which matched nothing, and list them."""
     works = Works(spark, folder)
-    return purge_ghosts(works.replica_table(), works.read("landing_rows"), ROW_KEY)
+    return purge_ghosts(works.start_replica(), works.read("landing_rows"), ROW_KEY)
 
 
 GHOST_ROW_PURGE_SQL = f"""

@@ -54,8 +54,8 @@ def incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
     The merge is the literal three-clause one. If the run is refused, the replica stays as it was.
     """
     works = Works(spark, folder)
-    source, replica = works.source("source_rows"), works.replica_table()
-    works.landing_table()
+    source, replica = works.source("source_rows"), works.start_replica()
+    works.start_landing()
     with suppress(RunRefused):
         works.replicator(MergeRule.LITERAL).sync_table(source, PROJECT, "main", modes=[INCREMENTAL])
     return replica.read()
@@ -70,7 +70,10 @@ INCREMENTAL_SYNC_SQL = sql.merged_into_replica(sql.greatest(_PENDING_AFTER_LANDI
 
 
 def wide_incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """Bring a replica of ``wide_rows`` up to date, matching on both key columns at every step."""
+    """Bring a replica of ``wide_rows`` up to date, matching on both key columns at every step.
+
+    The run takes over the lock if a stopped run has left it. Without a stored position no log is read.
+    """
     works = Works(spark, folder)
     source, replica = works.source("wide_rows"), works.warehouse.replica(MAIN_LINES)
     copy_snapshot(source, replica)
@@ -94,7 +97,7 @@ def incremental_sync_restart(spark: SparkSession, folder: str) -> DataFrame:
     a stored position there is no log to read, and only the rows that have already landed are merged.
     """
     works = Works(spark, folder)
-    replica, landing = works.replica_table(), works.landing_table()
+    replica, landing = works.start_replica(), works.start_landing()
     replicator, source = works.replicator(), works.source("source_rows")
     try:
         for step in (Step.LANDED, Step.MERGED, Step.MARKED, Step.RELEASED):
@@ -116,7 +119,7 @@ def sync_destinations(spark: SparkSession, folder: str) -> DataFrame:
     works = Works(spark, folder)
     replicator = works.replicator(MergeRule.LITERAL)
     destinations = destinations_of(replicator.control.read(), DATABASE, "source_rows").collect()
-    replicas = {row.destination: works.replica_table(row.destination) for row in destinations}
+    replicas = {row.destination: works.start_replica(row.destination) for row in destinations}
     outcomes = (
         (report.replication.destination, report.mode, report.rows_read, format_lsn(report.synced_lsn))
         for report in replicator.sync_destinations(works.source("source_rows"))
@@ -147,7 +150,7 @@ FROM plans LEFT JOIN landed USING (destination)"""
 def scheduled_sync_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Catch the replica up with one incremental run per day, and report what each run did."""
     works = Works(spark, folder)
-    works.replica_table()
+    works.start_replica()
     runs = catch_up_daily(works.replicator(MergeRule.LITERAL), works.source("source_rows"), MAIN_ROWS)
     outcomes = (
         (day, run.batch.from_lsn, run.batch.to_lsn, run.batch.changes, run.inserted, run.updated, run.deleted)

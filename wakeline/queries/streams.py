@@ -23,7 +23,7 @@ from wakeline.streaming.totals import count_by_hour, total_transactions
 def stream_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the replica up to date from change files, so that a late change never undoes a newer one."""
     works, replay = Works(spark, folder), Replay(spark)
-    replica = works.replica_table()
+    replica = works.start_replica()
     replay.run(apply_changes(replay.stream(works.read("change_log")), replica, works.source("source_rows").spec))
     return replica.read()
 
@@ -34,7 +34,7 @@ STREAM_APPLY_SQL = sql.replaced("replica_rows", sql.last_changes())
 def stream_landing_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge pending landing rows into the replica as they arrive, ordered by commit time alone."""
     works, replay = Works(spark, folder), Replay(spark)
-    replica = works.replica_table()
+    replica = works.start_replica()
     replay.run(merge_landed(replay.stream(works.read("landing_rows")), replica, ROW_KEY))
     return replica.read()
 
@@ -116,6 +116,6 @@ def stream_lag_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Raise alerts while changes arrive: for late ones, for a silent feed and for destinations that stand still."""
     works, replay = Works(spark, folder), Replay(spark)
     alerts = works.warehouse.table("feed_alerts")
-    monitor = FeedMonitor(DATABASE, "source_rows", works.extracts.commits, works.control_table().read, alerts)
+    monitor = FeedMonitor(DATABASE, "source_rows", works.extracts.commits, works.start_control().read, alerts)
     replay.run(monitor.watch(replay.stream(works.read("change_log").select("start_lsn"))))
     return alerts.read()

@@ -103,21 +103,21 @@ class Works:
         """A new warehouse in the session's shared folder."""
         return Warehouse(self.spark, scratch_path(self.spark, "warehouse"))
 
-    def control_table(self) -> ControlTable:
+    def start_control(self) -> ControlTable:
         """Start the warehouse's control table from ``sync_control``."""
         return self._started_from("sync_control", self.warehouse.control())
 
-    def replica_table(self, destination: str = MAIN_ROWS) -> Table:
+    def start_replica(self, destination: str = MAIN_ROWS) -> Table:
         """Start a destination's replica from ``replica_rows``."""
         return self._started_from("replica_rows", self.warehouse.replica(destination))
 
-    def landing_table(self) -> LandingTable:
+    def start_landing(self) -> LandingTable:
         """Start the main destination's landing table from ``landing_rows``."""
         return self._started_from("landing_rows", self.warehouse.landing(MAIN_ROWS))
 
     def replicator(self, rule: MergeRule = MergeRule.REPLACE) -> Replicator:
         """The replication job on a new control table, with its clock stopped at ``NOW``."""
-        return Replicator(self.warehouse, self.control_table(), rule, clock=lambda: NOW)
+        return Replicator(self.warehouse, self.start_control(), rule, clock=lambda: NOW)
 
     def _started_from(self, extract: str, table: AnyTable) -> AnyTable:
         table.adopt(self.extracts.path(extract), self.read(extract).schema)

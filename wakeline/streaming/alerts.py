@@ -7,19 +7,18 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wakeline.functions.lsn import format_lsn, lsn_literal, parse_lsn
 from wakeline.functions.times import cut_to_hour, seconds_between, time_literal
 from wakeline.layout import CHANGED_AT
-from wakeline.operators.changes import dated
+from wakeline.operators.changes import between, dated
 from wakeline.operators.control import active, of_table
 from wakeline.operators.joins import without_keys
-from wakeline.operators.sequence import Scan, scan_ranges
 from wakeline.runtime import local_frame, materialized, union_all
-from wakeline.streaming.feeds import Lookup
+from wakeline.streaming.feeds import Lookup, lsn_range
 from wakeline.tables.table import ROWS, Table
 
 LATE = "late_changes"
@@ -90,9 +89,9 @@ class FeedMonitor:
             reached = _progress(slots, before)
             if reached is None:
                 return
-            found = self._faults(slots, before, reached)
-            new = self.alerts.stage(without_keys(found, base.rows.read(), _IDENTITY).hint("rebalance"))
-        alerts = base.rows if new.read().isEmpty() else base.rows + new
+            unreported = without_keys(self._faults(slots, before, reached), base.rows.read(), _IDENTITY)
+            with materialized(unreported) as new:
+                alerts = base.rows if new.isEmpty() else base.rows + self.alerts.stage(new)
         if alerts != base.rows or reached != before:
             self.alerts.commit(base, {ROWS: alerts}, batch_id=batch_id, **reached.properties())
 
@@ -105,8 +104,12 @@ class FeedMonitor:
         return union_all(found).withColumn("raised_at", time_literal(now))
 
     def _slots(self, batch: DataFrame) -> DataFrame:
-        """The batch by short slots of commit time. A silence is longer than a slot, so none hides inside one."""
-        transactions = dated(batch.dropna().groupBy("start_lsn").count(), self.commits())
+        """The batch by slots of commit time, so that all later steps are small however many changes it has.
+
+        A silence is longer than a slot, so none hides inside one.
+        """
+        commits = between(self.commits(), *lsn_range(batch))
+        transactions = dated(batch.groupBy("start_lsn").count(), commits)
         hour = cut_to_hour(CHANGED_AT)
         slot = F.floor(seconds_between(hour, F.col(CHANGED_AT)) / max(int(self.silent_after.total_seconds()), 1))
         return transactions.groupBy(F.lit(self.table).alias("feed"), hour.alias("hour"), slot.alias("slot")).agg(
@@ -130,8 +133,7 @@ class FeedMonitor:
             known.append((self.table, before.first, before.last))
         spans = slots.select("feed", "first", "last")
         spans = spans.union(local_frame(slots.sparkSession, known, spans.schema))
-        scan = Scan(["first", "last"], previous={"quiet_from": F.col("last")})
-        gaps = scan_ranges(spans, ["feed"], scan, F.expr("date(first)"))
+        gaps = spans.withColumn("quiet_from", F.lag("last").over(Window.partitionBy("feed").orderBy("first", "last")))
         silent = gaps.where(F.col("first") - F.col("quiet_from") > F.lit(self.silent_after))
         return _alerts(silent, SILENT, "feed", F.col("quiet_from"), F.col("first"))
 

@@ -31,7 +31,8 @@ def keep_history(changes: DataFrame, history: Table, keys: Sequence[str], values
 def _fit_into_history(batch: DataFrame, history: Table, keys: Sequence[str]) -> None:
     """Add a batch of changes. A key is renumbered only from its earliest new change on.
 
-    So a key with a long history costs no more than its new changes, unless they are very late.
+    So a key with a long history costs no more than its new changes, unless they are very late. Open
+    versions are kept apart, so files of closed ones are rewritten for late changes only.
     """
     base = history.current()
     earliest = batch.groupBy(*quote_all(keys)).agg(F.min("start_lsn").alias("_since"))
@@ -51,7 +52,7 @@ def _fit_into_history(batch: DataFrame, history: Table, keys: Sequence[str]) ->
     renumbered = _renumber(tails, keys, sample_of=stored.unionByName(batch))
 
     rows = marked.where(~reopened).drop("_since").unionByName(renumbered)
-    new_deletes, new_versions = history.stage_apart(rows, F.col("operation") == DELETE)
+    new_deletes, new_versions = history.stage_apart(rows, F.col("operation") == DELETE, volatile=F.isnull("to_lsn"))
     history.commit(base, {ROWS: versions + new_versions, DELETES: deletes + new_deletes})
 
 

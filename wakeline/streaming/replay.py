@@ -39,6 +39,7 @@ class Replay:
         job = job.option("checkpointLocation", f"{self._folder}/checkpoint").trigger(availableNow=True)
         for number in range(self._deliveries):
             for folder in self._inputs:
-                for delivery in self._files.matching(f"{folder}/waiting/{_DELIVERY}={number}"):
+                delivery = f"{folder}/waiting/{_DELIVERY}={number}"
+                if self._files.exists(delivery):
                     self._files.move(delivery, f"{folder}/arrived/{number}")
             job.start().awaitTermination()

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wakeline.functions.names import column, quote, quote_all
+from wakeline.functions.times import zone_free_literal
 from wakeline.layout import DELETE, LOG_ORDER, MERGED_AT, OPERATION
 from wakeline.operators.changes import newest_per_key, to_warehouse_changes
-from wakeline.operators.joins import with_keys, without_keys
+from wakeline.operators.joins import find_keys, without_keys
 from wakeline.operators.landing import landing_order, pending
 from wakeline.settings import APPLIED_FOLDERS
 from wakeline.spec import TableSpec
@@ -42,16 +44,21 @@ def apply_newest(batch: DataFrame, replica: Table, keys: Sequence[str], order: S
     The changes that count are written once. The same files then serve as new rows of the replica
     and as new entries of the applied list, each of which reads only its own columns.
     """
+    # Inside a struct a null counts as the least value, so only an empty batch has no minimum.
+    (oldest,) = batch.agg(F.min(F.struct(quote(order[0])))).first()
+    if oldest is None:
+        return
     base = replica.current()
     applied = replica.part(base, APPLIED, batch.select(*quote_all([*keys, *order])).schema)
-    newer = _newer_than(newest_per_key(batch, keys, order), applied.read(), keys, order)
+    rivals = _not_before(applied.read(), order[0], oldest[0])
+    newer = _newer_than(newest_per_key(batch, keys, order), rivals, keys, order)
     deletes, upserts = replica.stage_apart(newer, F.col(OPERATION) == DELETE)
     fresh = deletes + upserts
     if not fresh.paths:
         return
     kept = replica.restage(
         base.rows,
-        affected=lambda rows: with_keys(rows, fresh.read(), keys),
+        affected=lambda rows: find_keys(rows, fresh.read(), keys),
         change=lambda rows: without_keys(rows, fresh.read(), keys),
     )
     applied += replace(fresh, schema=applied.schema)
@@ -60,6 +67,11 @@ def apply_newest(batch: DataFrame, replica: Table, keys: Sequence[str], order: S
     replica.commit(base, {ROWS: kept + replace(upserts, schema=kept.schema), APPLIED: applied})
 
 
+def _not_before(applied: DataFrame, name: str, oldest: Any) -> DataFrame:
+    """Leave out the applied changes that are older than the whole batch, which usually are nearly all."""
+    return applied if oldest is None else applied.where(column(name) >= zone_free_literal(oldest))
+
+
 def _newer_than(changes: DataFrame, applied: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     place = F.struct(*quote_all(order))
     earlier = applied.select(F.struct(*quote_all(keys)).alias("_key"), place.alias("_place"))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wakeline.functions.times import cut_to_hour
 from wakeline.layout import CHANGED_AT, DELETE, INSERT, LOG_ORDER, UPDATE
-from wakeline.operators.changes import between, with_commit_time
+from wakeline.operators.changes import between, outside, with_commit_time
 from wakeline.operators.joins import with_keys
 from wakeline.runtime import union_all
 from wakeline.streaming.feeds import Lookup, lsn_range, unseen
@@ -55,25 +55,30 @@ def total_transactions(changes: DataFrame, commits: DataFrame, totals: Table) ->
     transaction's row. So neither side has to wait for the other within a time limit.
     """
     totals.create_if_missing(_TRANSACTIONS_SCHEMA)
-
-    def add(batch: DataFrame, _: int) -> None:
-        base = totals.current()
-        arrived = batch.where("committed IS NULL").select(*LOG_ORDER)
-        counted = totals.part(base, COUNTED, arrived.schema)
-        new = totals.stage(unseen(arrived, counted.read(), LOG_ORDER, lsn_range(arrived)))
-        added = _contributions(new.read(), batch.where("committed"))
-
-        def has_news(rows: DataFrame) -> DataFrame:
-            return with_keys(rows, added.select("start_lsn").distinct(), ["start_lsn"])
-
-        reopened, complete = base.rows.split(has_news)
-        woken, waiting = totals.part(base, WAITING, added.schema).split(has_news)
-        sums = _add_up(added.unionByName((reopened + woken).read()))
-        now_complete, still_waiting = totals.stage_apart(sums, F.expr("committed AND changes > 0"))
-        totals.commit(base, {ROWS: complete + now_complete, WAITING: waiting + still_waiting, COUNTED: counted + new})
-
     records = commits.selectExpr("start_lsn", "tran_end_time AS committed_at", "true AS committed")
-    return union_all([changes.select(*LOG_ORDER), records]).writeStream.foreachBatch(add)
+    both = union_all([changes.select(*LOG_ORDER), records])
+    return both.writeStream.foreachBatch(lambda batch, _: _add_to_transactions(batch, totals))
+
+
+def _add_to_transactions(batch: DataFrame, totals: Table) -> None:
+    """Add a batch of changes and commit records. Only totals within its range of positions are added up anew."""
+    base, span = totals.current(), lsn_range(batch)
+    if None in span:
+        return
+    arrived = batch.where("committed IS NULL").select(*LOG_ORDER)
+    counted = totals.part(base, COUNTED, arrived.schema)
+    new = totals.stage(unseen(arrived, counted.read(), LOG_ORDER, span))
+    added = _contributions(new.read(), batch.where("committed"))
+
+    def has_news(rows: DataFrame) -> DataFrame:
+        return with_keys(between(rows, *span), added.select("start_lsn").distinct(), ["start_lsn"])
+
+    reopened, complete = base.rows.split(has_news)
+    woken, waiting = totals.part(base, WAITING, added.schema).split(has_news)
+    stored = (reopened + woken).read()
+    sums = _add_up(added.unionByName(between(stored, *span))).unionByName(outside(stored, *span))
+    now_complete, still_waiting = totals.stage_apart(sums, F.expr("committed AND changes > 0"))
+    totals.commit(base, {ROWS: complete + now_complete, WAITING: waiting + still_waiting, COUNTED: counted + new})
 
 
 def _contributions(changes: DataFrame, commits: DataFrame) -> DataFrame:

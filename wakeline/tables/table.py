@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.files import Files, unused_path, with_ancestors
@@ -25,7 +26,9 @@ ROWS = "rows"
 
 COMMIT_ATTEMPTS = 10
 
+# The column by which one write deals rows to separate folders, and what its value is made up of.
 _SIDE = "side_"
+_NOT_MET, _MET, _VOLATILE = 0, 1, 2
 
 Result = TypeVar("Result")
 
@@ -102,11 +105,24 @@ class Table:
         """Write ``rows`` to a new folder that no reader sees before it is committed."""
         return FileSet(self.spark, rows.schema, (self._write(rows.write),))
 
-    def stage_apart(self, rows: DataFrame, condition: Column) -> tuple[FileSet, FileSet]:
-        """Stage in one pass the rows that meet ``condition``, and the others."""
-        folder = self._write(rows.withColumn(_SIDE, condition.eqNullSafe(True)).write.partitionBy(_SIDE))
-        met, others = (self._files.matching(f"{folder}/{_SIDE}={side}") for side in ("true", "false"))
-        return FileSet(self.spark, rows.schema, tuple(met)), FileSet(self.spark, rows.schema, tuple(others))
+    def stage_apart(
+        self, rows: DataFrame, condition: Column, volatile: Column | None = None
+    ) -> tuple[FileSet, FileSet]:
+        """Stage in one pass the rows that meet ``condition``, and the others.
+
+        On both sides the ``volatile`` rows, which are likely to change again, get files of their own.
+        The others are then not rewritten along with them.
+        """
+        side = F.when(condition, _MET).otherwise(_NOT_MET)
+        if volatile is not None:
+            side += F.when(volatile, _VOLATILE).otherwise(0)
+        folder = self._write(rows.withColumn(_SIDE, side).write.partitionBy(_SIDE))
+
+        def written(code: int) -> FileSet:
+            paths = f"{folder}/{_SIDE}={code}", f"{folder}/{_SIDE}={code + _VOLATILE}"
+            return FileSet(self.spark, rows.schema, tuple(filter(self._files.exists, paths)))
+
+        return written(_MET), written(_NOT_MET)
 
     def restage(
         self, files: FileSet, affected: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]
@@ -138,6 +154,8 @@ class Table:
 
     def adopt(self, path: str, schema: StructType) -> Version:
         """Start the table from an existing Parquet file or folder, which is neither copied nor ever changed."""
+        if self._files.last_matching(f"{path}/*=*"):
+            raise ValueError(f"{path} keeps columns in its folder names, so it has to be copied with overwrite")
         return self.commit(Version(), {ROWS: FileSet(self.spark, schema, (self._files.qualified(path),))})
 
     def overwrite(self, rows: DataFrame, **properties: Any) -> Version:
