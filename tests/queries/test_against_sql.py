@@ -1,5 +1,7 @@
 """Every query whose result plain SQL can state gives exactly the rows that DuckDB does."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support.duck import assert_same_as_sql
@@ -39,5 +41,6 @@ def test_query_matches_its_sql_without_control_rows(spark, unregistered_folder,
     assert_same_as_sql(query(spark, str(unregistered_folder)), sql_of(query), unregistered_folder)
 
 
-def test_every_query_says_what_it_is_for():
-    assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[2] / "docs" / "queries.md").read_text()
+    assert [name for name, query in QUERIES.items() if not query.__doc__ or f"`{name}`:" not in listing] == []

@@ -5,7 +5,7 @@ import pytest
 from tests.support.duck import assert_same_as_sql
 from tests.support.rows import assert_rows
 from wakeline.cli import REFUSED, main
-from wakeline.queries import log, runs, sql
+from wakeline.queries import log, runs, sql, streams
 
 SOURCE_ROWS = ["--table", "source_rows", "--project", "dw", "--dataset"]
 
@@ -67,6 +67,16 @@ def test_a_replication_is_paused_and_loaded_afresh(run, source, capsys):
     assert capsys.readouterr().out.count("FULL") == 2
 
 
+def test_a_replica_follows_arriving_files_and_is_repaired(spark, run, source, extracts, warehouse, tmp_path):
+    replica = warehouse.replica("dw.main.source_rows")
+    replica.overwrite(spark.read.parquet(str(extracts / "replica_rows.parquet")))
+    spark.read.parquet(str(extracts / "change_log.parquet")).write.parquet(str(tmp_path / "arriving"))
+    assert run("follow", tmp_path / "arriving", *source, *SOURCE_ROWS, "main") == 0
+    assert_same_as_sql(replica.read(), streams.STREAM_APPLY_SQL, extracts)
+    assert run("repair", *source, *SOURCE_ROWS, "main") == 0
+    assert_same_as_sql(replica.read().distinct(), f"FROM {sql.SOURCE}", extracts)
+
+
 def test_all_captured_tables_are_registered_and_loaded_at_once(run, source, extracts, warehouse):
     assert run("register-all", *source, "--project", "dw", "--dataset", "raw") == 0
     assert run("unlock", "--hours", 6) == 0

@@ -13,13 +13,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.lsn import format_lsn, with_lsn_text
+from wakeline.functions.lsn import FIRST_LSN, format_lsn, with_lsn_text
 from wakeline.functions.times import utc_now
 from wakeline.layout import DEFAULT_SCHEMA
 from wakeline.operators.health import replication_lag
 from wakeline.operators.merge import MergeRule
 from wakeline.plans.catch_up import catch_up_daily, catch_up_in_batches
 from wakeline.plans.fleet import FAILED, sync_fleet
+from wakeline.plans.repair import repair_replica
 from wakeline.plans.sync import Replicator, RunRefused
 from wakeline.plans.upkeep import cluster_by_key, compact_landing
 from wakeline.queries.index import all_queries
@@ -30,6 +31,8 @@ from wakeline.sources.jdbc import Jdbc
 from wakeline.sources.records import write_records
 from wakeline.sources.source import Source, SourceDatabase
 from wakeline.spec import UnsupportedTable
+from wakeline.streaming.feeds import read_change_files
+from wakeline.streaming.replica import apply_changes
 from wakeline.tables.control import Replication
 from wakeline.tables.warehouse import Warehouse, destination_name
 
@@ -89,6 +92,15 @@ class Commands:
         runs = catch_up_in_batches(*job, self.options.batches) if self.options.batches else catch_up_daily(*job)
         print(f"{self._destination}: {len(runs)} runs")
 
+    def follow(self) -> None:
+        """Apply the change files that arrive in a folder to a loaded replica: all so far, or --every few seconds."""
+        source, options = self._source, self.options
+        changes = read_change_files(self.spark, options.folder, source.changes(FIRST_LSN, FIRST_LSN).schema)
+        job = apply_changes(changes, self._warehouse.replica(self._destination), source.spec)
+        trigger = {"processingTime": f"{options.every} seconds"} if options.every else {"availableNow": True}
+        checkpoint = self._warehouse.path("checkpoints", self._destination)
+        job.option("checkpointLocation", checkpoint).trigger(**trigger).start().awaitTermination()
+
     def fleet(self) -> None:
         """Run every active replication of the database."""
         outcomes = with_lsn_text(sync_fleet(self._replicator, self._database), "synced_lsn")
@@ -106,6 +118,11 @@ class Commands:
         freed = self._warehouse.control().reset_stale_locks(utc_now(), timedelta(hours=self.options.hours))
         return with_lsn_text(freed, "last_lsn_synced")
 
+    def repair(self) -> None:
+        """Compare a replica with its source, and change the keys that differ."""
+        landing = self._warehouse.landing(self._destination, self._source.spec.landing_schema)
+        repair_replica(self._source, self._warehouse.replica(self._destination), landing, utc_now())
+
     def compact(self) -> None:
         """Shrink a destination's landing table, and rewrite its replica in order of its key."""
         spec = self._source.spec
@@ -185,7 +202,8 @@ def _parser() -> argparse.ArgumentParser:
             add_options(own)
         return own
 
-    one_run = _warehouse_option, _source_options, _destination_options, _rule_option
+    one_replica = _warehouse_option, _source_options, _destination_options
+    one_run = *one_replica, _rule_option
     one_control_row = _warehouse_option, _database_option, _destination_options
     add(Commands.register, *one_control_row)
     add(Commands.reload, *one_control_row)
@@ -196,10 +214,14 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.sync, *one_run)
     add(Commands.resume, *one_run)
     add(Commands.catch_up, *one_run).add_argument("--batches", type=int)
+    follow = add(Commands.follow, *one_replica)
+    follow.add_argument("folder")
+    follow.add_argument("--every", type=int, metavar="SECONDS")
     add(Commands.fleet, _warehouse_option, _source_options, _rule_option, _output_option)
     add(Commands.status, _warehouse_option, _source_options, _output_option)
     add(Commands.unlock, _warehouse_option, _output_option).add_argument("--hours", type=float, required=True)
-    add(Commands.compact, _warehouse_option, _source_options, _destination_options)
+    add(Commands.repair, *one_replica)
+    add(Commands.compact, *one_replica)
     add(Commands.export, _warehouse_option, _destination_options).add_argument("folder")
     query = add(Commands.query, _output_option)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")

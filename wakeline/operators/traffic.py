@@ -84,18 +84,15 @@ def interval_savings(log: DataFrame, commits: DataFrame, keys: Sequence[str], in
     key_days = changes.groupBy(F.expr(f"date({CHANGED_AT}) AS _day"), *quote_all(keys)).agg(
         F.expr(f"bit_or(shiftleft(1, hour({CHANGED_AT}))) AS _hours"), F.expr("count(*) AS _changes")
     )
-    days = key_days.groupBy("_day").agg(
-        F.expr("sum(_changes) AS changes"), *(_landed_per_run(hours).alias(f"landed_{hours}") for hours in intervals)
-    )
-    summaries = (
-        F.expr(f"""struct({hours} AS interval_hours,
-                          coalesce(sum(size(array_remove(landed_{hours}, 0))), 0) AS runs,
-                          coalesce(sum(changes), 0) AS changes,
-                          coalesce(sum(aggregate(landed_{hours}, 0L, (total, run) -> total + run)), 0) AS landed,
-                          coalesce(max(array_max(landed_{hours})), 0) AS largest_run)""")
-        for hours in intervals
+    runs_of_a_day = (_run_summary(start, hours) for hours in intervals for start in range(0, 24, hours))
+    runs = key_days.groupBy("_day").agg(F.array(*runs_of_a_day).alias("runs")).select(F.inline("runs"))
+    with_every_interval = runs.union(local_frame(log.sparkSession, [(hours, 0, 0) for hours in intervals], runs.schema))
+    return with_every_interval.groupBy("interval_hours").agg(
+        F.count_if(F.col("landed") > 0).alias("runs"),
+        F.sum("changes").alias("changes"),
+        F.sum("landed").alias("landed"),
+        F.max("landed").alias("largest_run"),
     )
-    return days.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
 def merge_wait() -> Column:
@@ -129,6 +126,11 @@ def _median_waits(rows: DataFrame) -> DataFrame:
     return middle.selectExpr("merged_at", "_wait AS median_wait")
 
 
-def _landed_per_run(hours: int) -> Column:
-    masks = (((1 << hours) - 1) << start for start in range(0, 24, hours))
-    return F.array(*(F.expr(f"count_if((_hours & {mask}) != 0)") for mask in masks))
+def _run_summary(start: int, hours: int) -> Column:
+    """Of a day's keys, those that the run for these hours lands. The day's changes count with its first run."""
+    own_bits = (2**hours - 1) << start
+    return F.struct(
+        F.lit(hours).alias("interval_hours"),
+        F.count_if(F.col("_hours").bitwiseAND(own_bits) != 0).alias("landed"),
+        F.sum(F.col("_changes") if start == 0 else F.lit(0)).alias("changes"),
+    )
