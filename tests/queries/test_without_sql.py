@@ -97,6 +97,11 @@ def test_burst_detection_counts_every_dated_change_and_flags_few_hours(spark, fo
     assert fmean(row.verdict == "normal" for row in hours) > 0.95
 
 
+def test_the_empty_hours_of_a_thin_log_are_not_taken_for_stalled_capture(spark, sample_folder):
+    hours = estimates.change_burst_detection(spark, str(sample_folder))
+    assert {row.verdict for row in hours.where("changes = 0 AND commits > 0").collect()} == {"normal"}
+
+
 def test_every_long_pause_in_the_log_raises_an_alert(spark, folder):
     alerts = streams.stream_lag_alerts(spark, str(folder)).where("alert = 'feed_silent'").collect()
     pauses = f"""SELECT tran_end_time FROM {DATED_CHANGES}

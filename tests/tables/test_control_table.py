@@ -45,6 +45,11 @@ def test_switching_on_does_not_wake_a_retired_row_as_well(control):
         control.switch(ITEMS, on=True)
 
 
+def test_a_request_for_an_unknown_replication_is_an_error(control):
+    with pytest.raises(LookupError, match="not in the control table"):
+        control.request_full_load(ITEMS._replace(table="itmes"))
+
+
 def test_each_captured_table_is_registered_once(spark, control):
     tables = [("items", True), ("Items", True), ("Items", True), ("notes", False)]
     catalog = local_frame(spark, tables, "table_name string, is_tracked_by_cdc boolean")

@@ -106,7 +106,7 @@ class Commands:
         outcomes = with_lsn_text(sync_fleet(self._replicator, self._database), "synced_lsn")
         _deliver(outcomes, self.options.output)
         if failures := outcomes.where(F.col("status") == FAILED).count():
-            raise RuntimeError(f"{failures} replications failed and keep their locks")
+            raise RuntimeError(f"{failures} replications failed")
 
     def status(self) -> DataFrame:
         """Show how far each replication of the database is behind its log."""

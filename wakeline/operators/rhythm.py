@@ -73,16 +73,34 @@ def forecast_commits(commits: DataFrame, start: datetime, cutoff: datetime, end:
 def unusual_hours(logs: Mapping[str, DataFrame], commits: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Each log's hours with their traffic, what the rhythm expects of them, and a ``verdict``.
 
-    A ``score`` is the distance from the expected count in units of the series' usual scatter, taken
-    on square roots, where quiet and busy hours scatter alike. Verdicts, in order of precedence:
+    An hour is unusual if it is ``threshold`` standard deviations off. Verdicts, in order of precedence:
 
-    - ``capture_stalled``: the database committed, but the log stayed empty against all expectation
+    - ``capture_stalled``: the log stayed empty through more commits than chance can explain
     - ``mass_delete``: far more deletes than usual, and they make up most of the hour's changes
     - ``burst``: far more changes than usual
     - ``lull``: far fewer changes than usual
     - ``normal``: none of these
     """
-    traffic = materialize(_hourly_traffic(logs, commits), "hourly-traffic")
+    scored = _with_scores(materialize(_hourly_traffic(logs, commits), "hourly-traffic"))
+    whole_log = _all_hours_of("log_name")
+    share_of_commits = F.sum("transactions").over(whole_log) / F.sum("commits").over(whole_log)
+    # Seeing none of n expected transactions has the chance e ** -n, like a deviation of sqrt(2 * n).
+    silence_score = F.sqrt(2 * F.col("commits") * share_of_commits)
+    verdict = (
+        F.when((F.col("changes") == 0) & (silence_score >= threshold), "capture_stalled")
+        .when((F.col("delete_score") >= threshold) & (2 * F.col("deletes") > F.col("changes")), "mass_delete")
+        .when(F.col("change_score") >= threshold, "burst")
+        .when(F.col("change_score") <= -threshold, "lull")
+        .otherwise("normal")
+    )
+    return scored.withColumn("verdict", verdict).drop("transactions")
+
+
+def _with_scores(traffic: DataFrame) -> DataFrame:
+    """Add how far the changes and the deletes lie from what is expected, in units of their usual scatter.
+
+    The distances are taken on square roots, where quiet and busy hours scatter alike.
+    """
     measures = traffic.selectExpr("*", "stack(2, 'changes', changes, 'deletes', deletes) AS (measure, load)")
     series = ["log_name", "measure"]
     gap = F.sqrt(F.col("load") + _ANSCOMBE_SHIFT) - F.sqrt(F.col("expected") + _ANSCOMBE_SHIFT)
@@ -90,17 +108,11 @@ def unusual_hours(logs: Mapping[str, DataFrame], commits: DataFrame, threshold:
     usual_gap = F.percentile(F.abs("gap"), 0.5).over(_all_hours_of(*series))
     scatter = F.greatest(_DEVIATIONS_PER_MEDIAN_GAP * usual_gap, F.lit(_CHANCE_SCATTER))
     scores = fitted.withColumn("score", F.col("gap") / scatter)
-    scored = scores.groupBy(*traffic.columns).agg(
+    return scores.groupBy(*traffic.columns).agg(
         F.expr("round(max(if(measure = 'changes', expected, NULL)), 3) AS expected_changes"),
         F.expr("round(max(if(measure = 'changes', score, NULL)), 3) AS change_score"),
         F.expr("round(max(if(measure = 'deletes', score, NULL)), 3) AS delete_score"),
     )
-    verdict = f"""CASE WHEN changes = 0 AND commits > 0 AND change_score <= {-threshold / 2} THEN 'capture_stalled'
-                       WHEN delete_score >= {threshold} AND 2 * deletes > changes THEN 'mass_delete'
-                       WHEN change_score >= {threshold} THEN 'burst'
-                       WHEN change_score <= {-threshold} THEN 'lull'
-                       ELSE 'normal' END"""
-    return scored.withColumn("verdict", F.expr(verdict))
 
 
 def _fit(hours: DataFrame, seen: Column, series: Sequence[str]) -> DataFrame:
@@ -129,7 +141,9 @@ def _hourly_traffic(logs: Mapping[str, DataFrame], commits: DataFrame) -> DataFr
     changes = union_all(log.select(F.lit(name).alias("log_name"), *LOG_ORDER) for name, log in logs.items())
     timed = dated(distinct_changes(changes), commits).withColumn("hour_start", cut_to_hour(CHANGED_AT))
     counts = timed.groupBy("log_name", "hour_start").agg(
-        F.count("*").alias("changes"), F.count_if(F.col("operation") == DELETE).alias("deletes")
+        F.approx_count_distinct("start_lsn").alias("transactions"),
+        F.count("*").alias("changes"),
+        F.count_if(F.col("operation") == DELETE).alias("deletes"),
     )
     grid = _hourly_commits(commits).select(F.explode(F.lit(list(logs))).alias("log_name"), "hour_start", "commits")
     return grid.join(counts, ["log_name", "hour_start"], "left").fillna(0, ["changes", "deletes"])

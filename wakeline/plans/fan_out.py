@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wakeline.operators.changes import between, net_changes, to_landing_rows
 from wakeline.operators.control import active, of_table
-from wakeline.runtime import in_parallel, materialize
+from wakeline.runtime import in_parallel, materialized
 from wakeline.sources.source import Source, newest_position
 from wakeline.tables.fileset import FileSet
 from wakeline.tables.warehouse import Warehouse
@@ -28,12 +28,14 @@ def land_for_destinations(source: Source, control: DataFrame, warehouse: Warehou
         return {}
     earliest, mark = min(start.lsn for start in starts), newest_position(source)
     changes = net_changes(source.changes(earliest, mark), spec.keys)
-    shared = materialize(to_landing_rows(changes, source.commits(earliest, mark), spec, keep=["start_lsn"]), "extract")
+    rows = to_landing_rows(changes, source.commits(earliest, mark), spec, keep=["start_lsn"])
 
-    def land(start: Row) -> tuple[str, FileSet]:
-        landing = warehouse.landing(start.destination, spec.landing_schema)
-        unread = landing.stage(between(shared, start.lsn, mark).drop("start_lsn"))
-        landing.append_staged(unread)
-        return start.destination, unread
+    with materialized(rows) as shared:
 
-    return dict(in_parallel(warehouse.spark, land, starts))
+        def land(start: Row) -> tuple[str, FileSet]:
+            landing = warehouse.landing(start.destination, spec.landing_schema)
+            unread = landing.stage(between(shared, start.lsn, mark).drop("start_lsn"))
+            landing.append_staged(unread)
+            return start.destination, unread
+
+        return dict(in_parallel(warehouse.spark, land, starts))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -77,6 +78,8 @@ def _run_wave(replicator: Replicator, wave: list[Row], database: SourceDatabase)
             opened[name] = database.open(spec_of_layout(database.name, plan), plan.schema_name)
         except UnsupportedTable as problem:
             reports.append(RunReport(name, REJECT, refusal=str(problem)))
+        except PySparkException as error:
+            reports.append(RunReport(name, plan.mode, error=error))
     reports += replicator.run(opened)
     outcomes = (_outcome(plans[report.replication], report) for report in reports)
     return local_frame(replicator.warehouse.spark, outcomes, _OUTCOME_SCHEMA)

@@ -108,11 +108,12 @@ class ControlTable(Table):
 
     def request_full_load(self, replication: Replication) -> None:
         """Make the next run a full load, as after a change of columns or when the log has expired."""
+        self._require_rows(replication)
         self.update(lambda rows: control.forget_position(rows, rows_of([replication])))
 
     def switch(self, replication: Replication, on: bool) -> None:
         """Pause a replication, or let it go on from its position."""
-        if on and self.read().where(rows_of([replication])).count() > 1:
+        if self._require_rows(replication) > 1 and on:
             raise ValueError(f"{replication.destination} has several control rows, and only one may be active")
         self.update(lambda rows: control.switch(rows, rows_of([replication]), on))
 
@@ -132,6 +133,13 @@ class ControlTable(Table):
         """Add the rows of another control table, except for replications known here, and return them."""
         return self._insert(lambda rows: control.unknown_replications(control.conform(foreign), rows))
 
+    def _require_rows(self, replication: Replication) -> int:
+        """The number of the replication's rows. A mistyped name must not pass for a change that was made."""
+        count = self.read().where(rows_of([replication])).count()
+        if not count:
+            raise LookupError(f"{replication} is not in the control table")
+        return count
+
     def _insert(self, missing: Callable[[DataFrame], DataFrame]) -> DataFrame:
         def attempt() -> DataFrame:
             base = self.current()
