@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support.rows import ROW, assert_rows
+from tests.support.rows import ROW, assert_rows, final_plan
 from wakeline.layout import DELETE, INSERT, UPDATE
 from wakeline.operators.merge import MergeRule, merge, merge_actions
 from wakeline.runtime import local_frame
@@ -60,6 +60,12 @@ def test_names_may_hold_any_character_and_the_key_need_not_come_first(spark, rul
     assert_rows(merge(replica, changes, ["item.no"], rule), [("new", 1), ("old", 2), ("new", 3)])
 
 
+def test_a_small_batch_is_merged_without_shuffling_the_replica(spark, configure, changes):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10kb")
+    replica = spark.range(10_000).selectExpr("id", "'old' AS name")
+    assert "hashpartitioning" not in final_plan(merge(replica, changes, ["id"]))
+
+
 def test_a_merge_without_a_key_is_refused(replica, changes):
     with pytest.raises(ValueError, match="without a key"):
         merge(replica, changes, [])
