@@ -7,7 +7,7 @@ import pytest
 
 from wakeline import Warehouse, build_session
 from wakeline.runtime import CHECKPOINT_DIR
-from wakeline.settings import CHUNK_ROWS, REWRITE_WHOLE_BYTES, TASK_LINKS
+from wakeline.settings import CHUNK_ROWS, HOT_KEY_ROWS, REWRITE_WHOLE_BYTES, TASK_LINKS
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -60,8 +60,9 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make a few rows take the paths meant for large tables: chunked windows, partial rewrites, no broadcasts."""
+    """Make a few rows take the paths meant for large tables: chunks, salt, partial rewrites, no broadcasts."""
     configure(CHUNK_ROWS.name, 5)
+    configure(HOT_KEY_ROWS.name, 3)
     configure(REWRITE_WHOLE_BYTES.name, 0)
     configure(TASK_LINKS.name, 20)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

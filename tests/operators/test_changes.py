@@ -55,7 +55,7 @@ def test_landing_rows_are_pending_and_never_borrow_a_neighbours_commit_time(spar
     commits = commits_of(spark, {1: hour(1) + timedelta(microseconds=999), 3: None, 4: hour(4)})
     spec = TableSpec("shop", "items", {"id": "INT64", "name": "STRING"}, ("id",))
     assert_rows(
-        changes.to_landing_rows(log, commits, spec),
+        changes.to_landing_rows(changes.with_commit_time(log, commits), spec),
         [(INSERT, 1, "dated", hour(1), None), (DELETE, 2, "no record", None, None), (UPDATE, 3, "no time", None, None)],
     )
 

@@ -1,14 +1,14 @@
-"""Where a key holds a third of the rows, Spark must be able to shrink it early or to split its task."""
+"""Where a key holds a third of the rows, it must shrink early, be salted, or have its task split by Spark."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.rows import final_plan
+from tests.support.rows import assert_rows, final_plan
 from wakeline.operators.changes import net_changes, with_commit_time
 from wakeline.operators.history import row_versions
-from wakeline.operators.joins import attach
+from wakeline.operators.joins import attach, salted_join
 from wakeline.operators.merge import MergeRule, merge
-from wakeline.settings import CHUNK_ROWS
+from wakeline.settings import CHUNK_ROWS, HOT_KEY_ROWS
 
 
 @pytest.fixture
@@ -22,6 +22,23 @@ def skewed(spark, configure):
     return spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS id", "md5(string(id)) AS name")
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("first_key", [0, 1], ids=["hot key matched", "hot key unmatched"])
+def test_salt_does_not_change_the_result_even_if_the_key_types_differ(spark, configure, skewed, how, first_key):
+    configure(HOT_KEY_ROWS.name, 1000)
+    lookup = spark.range(first_key, 5000).selectExpr("int(id) AS id", "-id AS found")
+    salted, plain = salted_join(skewed, lookup, ["id"], how), skewed.join(lookup, "id", how)
+    assert salted.dtypes == plain.dtypes
+    assert_rows(salted, plain)
+
+
+def test_salt_spreads_a_hot_key_without_adaptive_execution(spark, configure, skewed):
+    configure(HOT_KEY_ROWS.name, 1000)
+    configure("spark.sql.adaptive.enabled", "false")
+    tasks = salted_join(skewed, spark.range(5000), ["id"], "left").groupBy(F.spark_partition_id()).count()
+    assert max(task["count"] for task in tasks.collect()) < 10_000
+
+
 @pytest.mark.parametrize("rule", MergeRule)
 def test_a_merge_splits_a_key_that_fills_the_replica(spark, skewed, rule):
     changes = spark.range(1, 5000).selectExpr("4 AS cdc_operation", "id", "'new' AS name")

@@ -13,6 +13,7 @@ from wakeline.functions.lsn import fetch_lsn, lsn_literal
 from wakeline.functions.names import others, quote, quote_all
 from wakeline.functions.times import cut_to_millis, time_literal
 from wakeline.layout import CHANGED_AT, DELETE, INSERT, LOG_ORDER, MERGED_AT, OPERATION
+from wakeline.operators.joins import salted_join
 from wakeline.spec import TableSpec
 
 
@@ -68,19 +69,24 @@ def net_effects(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def with_commit_time(changes: DataFrame, commits: DataFrame, name: str = CHANGED_AT) -> DataFrame:
+def with_commit_time(changes: DataFrame, commits: DataFrame, log: DataFrame | None = None) -> DataFrame:
     """``changes`` with the time at which their transaction committed, null if that is unknown.
 
-    The commits grow with the log, so they are not hinted for broadcast. The changes are the left
-    side, where adaptive execution splits the task of a bulk transaction.
+    The commits grow with the log, so this is a shuffle, in which a bulk transaction is salted. If the
+    changes have been reduced from a ``log``, bulk transactions are looked for there, which is cheaper.
     """
-    times = commits.select("start_lsn", F.col("tran_end_time").alias(name))
-    return changes.join(times, "start_lsn", "left")
+    times = commits.select("start_lsn", F.col("tran_end_time").alias(CHANGED_AT))
+    return salted_join(changes, times, ["start_lsn"], "left", sample_of=log)
 
 
-def dated(changes: DataFrame, commits: DataFrame) -> DataFrame:
-    """The changes that have a commit time, with that time."""
-    return with_commit_time(changes, commits).where(F.col(CHANGED_AT).isNotNull())
+def dated(changes: DataFrame, commits: DataFrame, log: DataFrame | None = None) -> DataFrame:
+    """Like ``with_commit_time``, but only the changes that have one."""
+    return with_commit_time(changes, commits, log).where(F.col(CHANGED_AT).isNotNull())
+
+
+def timed_net_changes(log: DataFrame, commits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The last change of each key with its commit time, which is looked up only after the reduction."""
+    return with_commit_time(net_changes(log, keys), commits, log)
 
 
 def to_warehouse_changes(changes: DataFrame, spec: TableSpec) -> DataFrame:
@@ -88,11 +94,10 @@ def to_warehouse_changes(changes: DataFrame, spec: TableSpec) -> DataFrame:
     return spec.convert(changes).withColumn(OPERATION, F.col("operation").cast("bigint"))
 
 
-def to_landing_rows(changes: DataFrame, commits: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
-    """Log rows as pending rows of the landing table, after the log columns named in ``keep``."""
-    timed = to_warehouse_changes(with_commit_time(changes, commits), spec)
+def to_landing_rows(timed: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """Changes with their commit time as pending landing rows, after the log columns named in ``keep``."""
     stamps = {CHANGED_AT: cut_to_millis(CHANGED_AT), MERGED_AT: time_literal(None)}
-    return timed.withColumns(stamps).select(*keep, *quote_all(spec.landing_schema.names))
+    return to_warehouse_changes(timed, spec).withColumns(stamps).select(*keep, *quote_all(spec.landing_schema.names))
 
 
 def high_water_mark(commits: DataFrame) -> bytes | None:

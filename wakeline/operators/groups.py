@@ -21,7 +21,7 @@ from wakeline.functions.names import quote_all
 from wakeline.functions.times import cut_to_hour
 from wakeline.layout import CHANGED_AT
 from wakeline.operators.changes import dated
-from wakeline.operators.joins import attach
+from wakeline.operators.joins import attach, salted_join
 from wakeline.runtime import materialize
 from wakeline.settings import TASK_LINKS
 
@@ -37,7 +37,7 @@ def transaction_groups(log: DataFrame, commits: DataFrame, keys: Sequence[str])
     if busy is not None:
         members = materialize(_label_by_merging(busy), "group-members")
         totals = members.groupBy("label").agg(F.min("node").alias("least"), F.count("*").alias("size"))
-        groups = groups.unionByName(attach(members, totals, ["label"]).drop("label"))
+        groups = groups.unionByName(salted_join(members, totals, ["label"], "inner").drop("label"))
     return groups.selectExpr("node AS start_lsn", "hour_start", "least AS group_lsn", "size AS group_size")
 
 
@@ -65,13 +65,14 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     """For each node, the first in a random order of the nodes that share a key with it."""
     drawn = F.struct(F.xxhash64("node", F.lit(seed)).alias("draw"), "node")
     first_of_key = links.groupBy("hour_start", "key").agg(F.min(drawn).alias("first"))
-    candidates = attach(links, first_of_key, ["hour_start", "key"])
+    candidates = salted_join(links, first_of_key, ["hour_start", "key"], "inner")
     return candidates.groupBy("hour_start", "node").agg(F.min("first")["node"].alias("leader"))
 
 
 def _links_of_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """The links with each node replaced by its leader, without the keys that no longer join two nodes."""
-    merged = links.join(leaders.drop("hour_start"), "node").selectExpr("hour_start", "leader AS node", "key").distinct()
+    led = salted_join(links, leaders.drop("hour_start"), ["node"], "inner")
+    merged = led.selectExpr("hour_start", "leader AS node", "key").distinct()
     shared = merged.groupBy("hour_start", "key").count().where("count > 1").drop("count")
     return attach(merged, shared, ["hour_start", "key"], "left_semi")
 

@@ -22,17 +22,17 @@ def starts_version() -> Column:
 
 def row_versions(log: DataFrame, commits: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Every version of every row, valid from its commit to that of the key's next change."""
-    timed = with_commit_time(log.select(*LOG_ORDER, *quote_all([*keys, *values])), commits, "valid_from")
+    timed = with_commit_time(log.select(*LOG_ORDER, *quote_all([*keys, *values])), commits)
     scan = Scan(
-        LOG_ORDER, following={"_next": F.struct("valid_from")}, running={"version": starts_version()}, drop_copies=True
+        LOG_ORDER, following={"_next": F.struct(CHANGED_AT)}, running={"version": starts_version()}, drop_copies=True
     )
     versions = scan_keys(timed, keys, scan, sample_of=log)
     return versions.where(f"operation != {DELETE}").selectExpr(
         *quote_all(keys),
         "version",
         *quote_all(values),
-        "valid_from",
-        "_next.valid_from AS valid_to",
+        f"{CHANGED_AT} AS valid_from",
+        f"_next.{CHANGED_AT} AS valid_to",
         "_next IS NULL AS is_current",
     )
 

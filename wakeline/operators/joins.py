@@ -1,41 +1,84 @@
-"""Joins on a key, shaped so that adaptive execution can split a key that holds a large share of the rows."""
+"""Joins on a key that stay balanced when one key holds a large share of the rows.
+
+The large table is always the left side of an inner, left, semi or anti join, where adaptive execution
+can split an oversized task. It only does so from hundreds of compressed megabytes on, so joins of
+logs and replicas salt their hot keys themselves.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.names import column, quote_all
 from wakeline.functions.times import zone_free_literal
+from wakeline.runtime import fits_broadcast, shuffle_partitions
+from wakeline.settings import HOT_KEY_ROWS
 
+# A key that just counts as hot shows this often in the sample, which is enough to tell it from chance.
+_SAMPLED_PER_HOT_KEY = 100
 
-def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` with a ``summary`` that has just been reduced to one row per key.
+# Only the most frequent keys are salted. Any further one has less than 1% of the rows, and is joined as it is.
+_MAX_SALTED_KEYS = 100
 
-    Adaptive execution splits the task of a frequent key only if both sides of the join come straight
-    from a shuffle. A fresh summary is already partitioned by its key and would be joined in place,
-    so it is spread out first. It is the small side, and is still broadcast if its size allows.
-    """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+_SALT = "_salt"
 
 
-def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``wanted``."""
-    return rows.join(wanted.select(*quote_all(keys)), list(keys), "left_semi").select(*quote_all(rows.columns))
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, sample_of: DataFrame | None = None
+) -> DataFrame:
+    """Join ``rows`` with a ``lookup`` that has each key once, spreading the rows of hot keys over all tasks.
+
+    The lookup's row for such a key is repeated for every task. Hot keys are found in a sample of
+    ``rows``, or of the stored table ``sample_of`` that they stem from. A lookup that Spark is going
+    to broadcast needs neither.
+    """
+    key_hash = F.xxhash64(*quote_all(keys))
+    hot = [] if fits_broadcast(lookup) else _frequent_values(rows if sample_of is None else sample_of, key_hash)
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+
+    # Equal values hash alike only if they have the same type.
+    same_types = lookup.withColumns({key: column(key).try_cast(rows.schema[key].dataType) for key in keys})
+    salts = F.when(key_hash.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    spread = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    repeated = same_types.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
-def find_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like ``with_keys``, but the scan of ``rows`` skips all that lies outside the range of the wanted keys."""
+def find_keys(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a stored table whose key is ``wanted``. The scan skips all outside the range of those keys."""
     leading = column(keys[0])
     least, greatest = map(zone_free_literal, wanted.agg(F.min(leading), F.max(leading)).first())
-    return with_keys(rows.where(leading.between(least, greatest)), wanted, keys)
+    in_range = stored.where(leading.between(least, greatest))
+    return _ordered_like(stored, salted_join(in_range, wanted.select(*quote_all(keys)), keys, "left_semi"))
+
+
+def drop_keys(stored: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a stored table whose key is not ``unwanted``."""
+    return _ordered_like(stored, salted_join(stored, unwanted.select(*quote_all(keys)), keys, "left_anti"))
+
+
+def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``find_keys``, for rows that have each key once and so need no salt."""
+    return _ordered_like(rows, rows.join(wanted.select(*quote_all(keys)), list(keys), "left_semi"))
 
 
 def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``unwanted``."""
-    return rows.join(unwanted.select(*quote_all(keys)), list(keys), "left_anti").select(*quote_all(rows.columns))
+    """Like ``drop_keys``, for rows that have each key once and so need no salt."""
+    return _ordered_like(rows, rows.join(unwanted.select(*quote_all(keys)), list(keys), "left_anti"))
+
+
+def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` with a ``summary`` that has just been reduced to one row per key.
+
+    Adaptive execution splits the task of a frequent key only if both sides of the join come straight
+    from a shuffle. A fresh summary is already partitioned by its key and would be joined in place,
+    so it is spread out first. It is the small side, and is still broadcast if its size allows.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
 def rows_per_key(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -45,3 +88,16 @@ def rows_per_key(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], name:
     enough to broadcast, Spark moves the filter below the count and shuffles only the matches.
     """
     return with_keys(rows.groupBy(*quote_all(keys)).agg(F.count("*").alias(name)), wanted, keys)
+
+
+def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
+    hot_rows = HOT_KEY_ROWS.of(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / hot_rows)
+    counts = rows.sample(fraction=fraction, seed=0).groupBy(value.alias("value")).count()
+    frequent = counts.where(F.col("count") >= fraction * hot_rows).orderBy(F.desc("count"))
+    return [row.value for row in frequent.take(_MAX_SALTED_KEYS)]
+
+
+def _ordered_like(original: DataFrame, joined: DataFrame) -> DataFrame:
+    """A join by name moves the key columns to the front, which this undoes."""
+    return joined.select(*quote_all(original.columns))

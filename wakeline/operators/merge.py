@@ -1,7 +1,7 @@
 """Merging one change per key into a replica.
 
-No form uses a full outer join, which could neither broadcast a small batch nor split a key that
-the replica holds very often. The replica is always on the left of a join, where Spark can do both.
+No form uses a full outer join, which could neither broadcast a small batch nor salt a key that
+the replica holds very often. The replica is always on the left of a join, where both are possible.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.names import column, others, quote, quote_all
 from wakeline.layout import DELETE, OPERATION
-from wakeline.operators.joins import rows_per_key, without_keys
+from wakeline.operators.joins import drop_keys, rows_per_key, salted_join, without_keys
 
 
 class MergeRule(Enum):
@@ -49,7 +49,7 @@ def merge(
     columns = quote_all(replica.columns)
     if rule is MergeRule.REPLACE:
         known = changes.where(f"{OPERATION} IS NOT NULL")
-        kept, added = without_keys(replica, known, keys), known.where(f"{OPERATION} != {DELETE}")
+        kept, added = drop_keys(replica, known, keys), known.where(f"{OPERATION} != {DELETE}")
     else:
         kept, added = _update_matched(replica, changes, keys), _unmatched(changes, replica, keys)
         if rule is MergeRule.GUARDED:
@@ -77,7 +77,7 @@ def merge_actions(replica: DataFrame, changes: DataFrame, keys: Sequence[str]) -
 def _update_matched(replica: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     new_names = {name: f"_new_{number}" for number, name in enumerate(others(replica.columns, *keys))}
     new_values = (column(name).alias(new_name) for name, new_name in new_names.items())
-    joined = replica.join(changes.select(*quote_all(keys), OPERATION, *new_values), list(keys), "left")
+    joined = salted_join(replica, changes.select(*quote_all(keys), OPERATION, *new_values), keys, "left")
     updated = {name: F.expr(f"if({OPERATION} IS NULL, {quote(name)}, {new})") for name, new in new_names.items()}
     return joined.where(f"{OPERATION} IS DISTINCT FROM {DELETE}").withColumns(updated)
 

@@ -139,7 +139,7 @@ def _reach(load: Column) -> Column:
 def _hourly_traffic(logs: Mapping[str, DataFrame], commits: DataFrame) -> DataFrame:
     """Commits, changes and deletes for each log and hour from the first commit to the last."""
     changes = union_all(log.select(F.lit(name).alias("log_name"), *LOG_ORDER) for name, log in logs.items())
-    timed = dated(distinct_changes(changes), commits).withColumn("hour_start", cut_to_hour(CHANGED_AT))
+    timed = dated(distinct_changes(changes), commits, changes).withColumn("hour_start", cut_to_hour(CHANGED_AT))
     counts = timed.groupBy("log_name", "hour_start").agg(
         F.approx_count_distinct("start_lsn").alias("transactions"),
         F.count("*").alias("changes"),

@@ -80,7 +80,7 @@ def interval_savings(log: DataFrame, commits: DataFrame, keys: Sequence[str], in
     """
     if any(hours < 1 or 24 % hours for hours in intervals):
         raise ValueError(f"intervals must divide a day, which {intervals} do not")
-    changes = dated(distinct_changes(log.select(*LOG_ORDER, *quote_all(keys))), commits)
+    changes = dated(distinct_changes(log.select(*LOG_ORDER, *quote_all(keys))), commits, log)
     key_days = changes.groupBy(F.expr(f"date({CHANGED_AT}) AS _day"), *quote_all(keys)).agg(
         F.expr(f"bit_or(shiftleft(1, hour({CHANGED_AT}))) AS _hours"), F.expr("count(*) AS _changes")
     )

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wakeline.operators.changes import between, net_changes, to_landing_rows
+from wakeline.operators.changes import between, to_landing_rows
 from wakeline.operators.control import active, of_table
 from wakeline.runtime import in_parallel, materialized
-from wakeline.sources.source import Source, newest_position
+from wakeline.sources.source import Source, newest_position, read_net_changes
 from wakeline.tables.fileset import FileSet
 from wakeline.tables.warehouse import Warehouse
 
@@ -21,14 +21,12 @@ def land_for_destinations(source: Source, control: DataFrame, warehouse: Warehou
     part from its own start on. Positions are not moved, since nothing is merged.
     """
     spec = source.spec
-    spec.require_mergeable()
     readers = active(control).where(of_table(spec.database, spec.name)).select("destination", "last_lsn_synced")
     starts = readers.dropna().groupBy("destination").agg(F.min("last_lsn_synced").alias("lsn")).collect()
     if not starts:
         return {}
     earliest, mark = min(start.lsn for start in starts), newest_position(source)
-    changes = net_changes(source.changes(earliest, mark), spec.keys)
-    rows = to_landing_rows(changes, source.commits(earliest, mark), spec, keep=["start_lsn"])
+    rows = to_landing_rows(read_net_changes(source, earliest, mark), spec, keep=["start_lsn"])
 
     with materialized(rows) as shared:
 

@@ -15,12 +15,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 
 from wakeline.functions.lsn import format_lsn, parse_lsn
-from wakeline.operators.changes import net_changes, to_landing_rows
+from wakeline.operators.changes import to_landing_rows
 from wakeline.operators.landing import pending, winners
 from wakeline.operators.merge import MergeRule, change_counts
 from wakeline.plans.merging import stage_merge, taken_by
 from wakeline.runtime import materialized, together
-from wakeline.sources.source import Source
+from wakeline.sources.source import Source, read_net_changes
 from wakeline.spec import UnsupportedTable
 from wakeline.tables.landing import LandingTable, Rewrite
 from wakeline.tables.table import ROWS, Version
@@ -82,9 +82,7 @@ def land_changes(source: Source, landing: LandingTable, from_lsn: bytes, to_lsn:
 
     Both ends count, so the transaction at a stored position is read again and none can be skipped.
     """
-    source.spec.require_mergeable()
-    changes = net_changes(source.changes(from_lsn, to_lsn), source.spec.keys)
-    rows = to_landing_rows(changes, source.commits(from_lsn, to_lsn), source.spec)
+    rows = to_landing_rows(read_net_changes(source, from_lsn, to_lsn), source.spec)
     counts = Observation()
     staged = landing.stage(rows.observe(counts, *change_counts()))
     batch = LandedBatch(staged.paths[0], format_lsn(from_lsn), format_lsn(to_lsn), **counts.get)

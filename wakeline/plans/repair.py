@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from wakeline.functions.names import quote_all
 from wakeline.operators.compare import duplicate_keys, repair_changes
 from wakeline.operators.history import restored_rows
-from wakeline.operators.joins import find_keys, without_keys
+from wakeline.operators.joins import drop_keys, find_keys
 from wakeline.operators.landing import ghost_keys
 from wakeline.plans.merging import merge_pending
 from wakeline.runtime import materialize
@@ -26,7 +26,7 @@ def purge_ghosts(replica: Table, landing: DataFrame, keys: Sequence[str]) -> Dat
     purged = replica.restage(
         base.rows,
         affected=lambda rows: find_keys(rows, ghosts, keys),
-        change=lambda rows: without_keys(rows, ghosts, keys),
+        change=lambda rows: drop_keys(rows, ghosts, keys),
     )
     replica.commit(base, {ROWS: purged})
     return ghosts

@@ -16,12 +16,12 @@ from wakeline.functions.lsn import FIRST_LSN, LAST_LSN, format_lsn, parse_lsn
 from wakeline.functions.names import quote_all
 from wakeline.functions.times import time_literal
 from wakeline.layout import CHANGED_AT, DELETE, OPERATION, UPDATE
-from wakeline.operators.changes import net_changes, position_at, to_warehouse_changes, with_commit_time
+from wakeline.operators.changes import net_changes, position_at, to_warehouse_changes
 from wakeline.operators.merge import merge
 from wakeline.plans.full_load import copy_snapshot
 from wakeline.plans.merging import merge_into, stage_merge
 from wakeline.runtime import in_parallel, materialized
-from wakeline.sources.source import Source, newest_position
+from wakeline.sources.source import Source, newest_position, read_net_changes
 from wakeline.tables.fileset import FileSet
 from wakeline.tables.table import Table, Version
 
@@ -58,9 +58,7 @@ def merge_keeping_deletes(source: Source, replica: Table) -> Version:
     A replica that lacks the two columns gets them, which rewrites it whole this one time.
     """
     spec, rows = source.spec, replica.read()
-    spec.require_mergeable()
-    last = net_changes(source.changes(FIRST_LSN, LAST_LSN), spec.keys)
-    flagged = spec.convert(with_commit_time(last, source.commits(FIRST_LSN, LAST_LSN))).selectExpr(
+    flagged = spec.convert(read_net_changes(source, FIRST_LSN, LAST_LSN)).selectExpr(
         *quote_all(spec.columns), f"operation = {DELETE} AS {IS_DELETED}", CHANGED_AT, f"{UPDATE} AS {OPERATION}"
     )
     with materialized(flagged) as updates:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.lsn import FIRST_LSN, LAST_LSN, lsn_literal
 from wakeline.functions.names import quote_all
 from wakeline.operators.changes import between, distinct_changes
-from wakeline.operators.joins import with_keys, without_keys
+from wakeline.operators.joins import drop_keys, find_keys
 from wakeline.operators.landing import compact, doubtful_keys, pending
 from wakeline.runtime import materialize, together
 from wakeline.tables.landing import LandingTable, Rewrite
@@ -57,8 +57,8 @@ def hold_back_doubtful(landing: DataFrame, keys: Sequence[str], quarantine: Tabl
     doubtful = materialize(doubtful_keys(rows, keys), "doubtful-keys")
     together(
         landing.sparkSession,
-        lambda: quarantine.overwrite(with_keys(rows, doubtful, keys)),
-        lambda: batch.overwrite(without_keys(rows, doubtful, keys)),
+        lambda: quarantine.overwrite(find_keys(rows, doubtful, keys)),
+        lambda: batch.overwrite(drop_keys(rows, doubtful, keys)),
     )
     return doubtful
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.lsn import FIRST_LSN, with_lsn_text
 from wakeline.layout import CHANGED_AT, LOG_ORDER, OPERATION
-from wakeline.operators.changes import net_changes, to_landing_rows, with_commit_time
+from wakeline.operators.changes import timed_net_changes, to_landing_rows
 from wakeline.operators.landing import displaced_changes, not_landed, review_pending
 from wakeline.plans.fan_out import land_for_destinations
 from wakeline.plans.incremental import land_changes
@@ -18,6 +18,7 @@ from wakeline.queries import sql
 from wakeline.queries.works import LINE_KEY, MAIN_LINES, MAIN_ROWS, NOW, ROW_KEY, ROW_VALUES, Works
 from wakeline.runtime import empty_frame, union_all
 from wakeline.sources.records import write_records
+from wakeline.sources.source import read_net_changes
 
 
 def landing_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,9 +110,9 @@ UNION ALL FROM {sql.greatest(sql.MERGED, f"normalized_time, {sql.LANDING_ORDER}"
 def landing_missed_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The last changes that the stored position has passed although they never reached the landing table."""
     works = Works(spark, folder)
-    source, passed = works.source("source_rows"), (FIRST_LSN, works.position(MAIN_ROWS))
-    last = net_changes(source.changes(*passed), ROW_KEY)
-    expected = to_landing_rows(last, source.commits(*passed), source.spec, keep=["start_lsn"])
+    source = works.source("source_rows")
+    passed = read_net_changes(source, FIRST_LSN, works.position(MAIN_ROWS))
+    expected = to_landing_rows(passed, source.spec, keep=["start_lsn"])
     missed = with_lsn_text(not_landed(expected, works.read("landing_rows"), ROW_KEY), "start_lsn")
     return missed.select(*ROW_KEY, OPERATION, "start_lsn", *ROW_VALUES, CHANGED_AT)
 
@@ -128,7 +129,7 @@ WHERE NOT EXISTS (
 def composite_key_lost_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The unread changes of ``wide_rows`` that a merge would lose if it kept only one change per id."""
     backlog, commits = Works(spark, folder).backlog("wide_changes", MAIN_LINES)
-    last = with_commit_time(net_changes(backlog.select(*LOG_ORDER, *LINE_KEY), LINE_KEY), commits)
+    last = timed_net_changes(backlog.select(*LOG_ORDER, *LINE_KEY), commits, LINE_KEY)
     return displaced_changes(last.selectExpr(*LINE_KEY, f"bigint(operation) AS {OPERATION}", CHANGED_AT), *LINE_KEY)
 
 

@@ -80,8 +80,9 @@ HIGH_WATER_MARK_SQL = " UNION ALL ".join(
 def commit_time_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each change with the time at which its transaction committed, null if that is not recorded."""
     works = Works(spark, folder)
-    captured = changes.distinct_changes(works.read("change_log").select(*LOG_ORDER, *ROW_KEY))
-    return with_lsn_text(changes.with_commit_time(captured, works.read("commit_times")), "start_lsn", "seqval")
+    log = works.read("change_log").select(*LOG_ORDER, *ROW_KEY)
+    timed = changes.with_commit_time(changes.distinct_changes(log), works.read("commit_times"), log)
+    return with_lsn_text(timed, "start_lsn", "seqval")
 
 
 COMMIT_TIME_LOOKUP_SQL = f"""

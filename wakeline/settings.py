@@ -27,6 +27,9 @@ REWRITE_WHOLE_BYTES = Setting("spark.wakeline.rewriteWholeBytes", 1024**3)
 # A sequence with fewer rows than this is never cut up to spread its window over several tasks.
 CHUNK_ROWS = Setting("spark.wakeline.chunkRows", 20_000)
 
+# A key with at least this many rows is salted in a join that has to shuffle.
+HOT_KEY_ROWS = Setting("spark.wakeline.hotKeyRows", 100_000)
+
 # The most links between transactions and keys that one task groups in memory.
 TASK_LINKS = Setting("spark.wakeline.taskLinks", 1_000_000)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from wakeline.functions.names import quote_all
 from wakeline.layout import DEFAULT_SCHEMA, LOG_ORDER
 from wakeline.operators.catalog import Catalog
-from wakeline.operators.changes import between, high_water_mark
+from wakeline.operators.changes import between, high_water_mark, timed_net_changes
 from wakeline.spec import TableSpec
 
 
@@ -68,6 +68,12 @@ def newest_position(source: Source) -> bytes:
     return mark
 
 
+def read_net_changes(source: Source, from_lsn: bytes, to_lsn: bytes) -> DataFrame:
+    """The last change of each key in a range of the source's log, with its commit time."""
+    source.spec.require_mergeable()
+    return timed_net_changes(source.changes(from_lsn, to_lsn), source.commits(from_lsn, to_lsn), source.spec.keys)
+
+
 @dataclass(frozen=True)
 class FrameSource:
     """A ``Source`` whose table, log and commit records are DataFrames, such as Parquet extracts."""

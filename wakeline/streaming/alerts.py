@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wakeline.functions.lsn import format_lsn, lsn_literal, parse_lsn
 from wakeline.functions.times import cut_to_hour, seconds_between, time_literal
 from wakeline.layout import CHANGED_AT
-from wakeline.operators.changes import between, dated
+from wakeline.operators.changes import between
 from wakeline.operators.control import active, of_table
 from wakeline.operators.joins import without_keys
 from wakeline.runtime import local_frame, materialized, union_all
@@ -108,8 +108,8 @@ class FeedMonitor:
 
         A silence is longer than a slot, so none hides inside one.
         """
-        commits = between(self.commits(), *lsn_range(batch))
-        transactions = dated(batch.groupBy("start_lsn").count(), commits)
+        commits = between(self.commits(), *lsn_range(batch)).select("start_lsn", "tran_end_time").dropna()
+        transactions = batch.groupBy("start_lsn").count().join(commits.toDF("start_lsn", CHANGED_AT), "start_lsn")
         hour = cut_to_hour(CHANGED_AT)
         slot = F.floor(seconds_between(hour, F.col(CHANGED_AT)) / max(int(self.silent_after.total_seconds()), 1))
         return transactions.groupBy(F.lit(self.table).alias("feed"), hour.alias("hour"), slot.alias("slot")).agg(

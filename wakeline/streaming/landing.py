@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from wakeline.functions.names import quote_all
 from wakeline.layout import LOG_ORDER, OPERATION
-from wakeline.operators.changes import between, to_landing_rows
+from wakeline.operators.changes import between, to_landing_rows, with_commit_time
 from wakeline.spec import TableSpec
 from wakeline.streaming.feeds import Lookup, lsn_range, unseen
 from wakeline.tables.table import ROWS, Table
@@ -27,8 +27,8 @@ def land_every_change(changes: DataFrame, commits: Lookup, landing: Table, spec:
     def land(batch: DataFrame, _: int) -> None:
         base, span = landing.current(), lsn_range(batch)
         seen = base.rows.read().selectExpr(*_POSITION.names, f"int({OPERATION}) AS operation")
-        new = unseen(batch, seen, LOG_ORDER, span)
-        rows = to_landing_rows(new, between(commits(), *span), spec, keep=_POSITION.names)
+        new = with_commit_time(unseen(batch, seen, LOG_ORDER, span), between(commits(), *span), batch)
+        rows = to_landing_rows(new, spec, keep=_POSITION.names)
         landing.commit(base, {ROWS: base.rows + landing.stage(rows)})
 
     return changes.select(*LOG_ORDER, *quote_all(spec.columns)).writeStream.foreachBatch(land)

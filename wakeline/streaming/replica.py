@@ -14,7 +14,7 @@ from wakeline.functions.names import column, quote, quote_all
 from wakeline.functions.times import zone_free_literal
 from wakeline.layout import DELETE, LOG_ORDER, MERGED_AT, OPERATION
 from wakeline.operators.changes import newest_per_key, to_warehouse_changes
-from wakeline.operators.joins import find_keys, without_keys
+from wakeline.operators.joins import drop_keys, find_keys
 from wakeline.operators.landing import landing_order, pending
 from wakeline.settings import APPLIED_FOLDERS
 from wakeline.spec import TableSpec
@@ -59,7 +59,7 @@ def apply_newest(batch: DataFrame, replica: Table, keys: Sequence[str], order: S
     kept = replica.restage(
         base.rows,
         affected=lambda rows: find_keys(rows, fresh.read(), keys),
-        change=lambda rows: without_keys(rows, fresh.read(), keys),
+        change=lambda rows: drop_keys(rows, fresh.read(), keys),
     )
     applied += replace(fresh, schema=applied.schema)
     if len(applied.paths) >= APPLIED_FOLDERS.of(replica.spark):

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wakeline.functions.times import cut_to_hour
-from wakeline.layout import CHANGED_AT, DELETE, INSERT, LOG_ORDER, UPDATE
-from wakeline.operators.changes import between, outside, with_commit_time
+from wakeline.layout import DELETE, INSERT, LOG_ORDER, UPDATE
+from wakeline.operators.changes import between, outside
 from wakeline.operators.joins import with_keys
 from wakeline.runtime import union_all
 from wakeline.streaming.feeds import Lookup, lsn_range, unseen
@@ -38,9 +38,8 @@ def count_by_hour(changes: DataFrame, commits: Lookup, counts: Table) -> DataStr
         new = counts.stage(unseen(batch, counted.read(), LOG_ORDER, span))
         by_operation = (F.count_if(F.col("operation") == code).alias(name) for name, code in _COUNTS.items())
         transactions = new.read().groupBy("start_lsn").agg(*by_operation)
-        hours = with_commit_time(transactions, between(commits(), *span)).select(
-            cut_to_hour(CHANGED_AT).alias("hour_start"), *_COUNTS
-        )
+        timed = transactions.join(between(commits(), *span), "start_lsn", "left")
+        hours = timed.select(cut_to_hour("tran_end_time").alias("hour_start"), *_COUNTS)
         both = hours.union(base.rows.read())
         totals = both.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in _COUNTS))
         counts.commit(base, {ROWS: counts.stage(totals), COUNTED: counted + new})
