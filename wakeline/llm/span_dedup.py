@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import bounded_slices, byte_lengths, mix, offsets_of, starts_run, text_slices, unfold
 from wakeline.llm.bwt import repeated_spans
-from wakeline.llm.frames import ROW_KEY, look_up, row_key, store, whole_text, with_results
+from wakeline.llm.frames import ROW_KEY, look_up, row_key, store, unused_name, whole_text, with_results
 
 _DIGEST = ["digest", "digest_tag"]
 _SEGMENTS = (
@@ -47,7 +47,9 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400, merge_bytes: in
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    data = whole_text().cast("binary")
+    # Inside a lambda the name `text` would mean the new column, so the bytes get a name of their own.
+    held = unused_name(docs, "data")
+    docs, data = docs.withColumn(held, whole_text().cast("binary")), F.col(held)
     texts = docs.select(*row_key(), data.alias("data"), F.lit(1).cast("long").alias("copies"))
     anchor_lengths = sorted({max(min_bytes // 4, 1), max(min_bytes * 15 // 16, 1), min_bytes})
     spans = _find_spans(texts.where(F.length("data") >= min_bytes), min_bytes, anchor_lengths, merge_bytes)
@@ -62,7 +64,7 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400, merge_bytes: in
             "text": _without(data, removed, whole_characters=True),
         }
 
-    return with_results(docs, store(_maximal_runs(spans), "spans"), remainder)
+    return with_results(docs, store(_maximal_runs(spans), "spans"), remainder).drop(held)
 
 
 def _find_spans(texts: DataFrame, window: int, anchor_lengths: Sequence[int], merge_bytes: int) -> DataFrame:
