@@ -62,6 +62,15 @@ def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return salted_join(rows, store(summary, "summary"), keys, how)
 
 
+def join_by_row(texts: DataFrame, found: DataFrame, key: Sequence[str] = ROW_KEY, how: str = "inner") -> DataFrame:
+    """Join the rows of a corpus with what has been ``found`` about them.
+
+    That grows with the corpus, and its compressed size says little about the memory it needs. So it is
+    never broadcast, and a small trial runs the same plan as the whole corpus.
+    """
+    return texts.join(found.hint("merge"), list(key), how)
+
+
 def with_fields(docs: DataFrame, result: Column, columns: ResultColumns) -> DataFrame:
     """``docs`` with the ``columns`` that are derived from one costly ``result``, which is computed once."""
     name = unused_name(docs, "result")
@@ -77,7 +86,7 @@ def with_results(docs: DataFrame, results: DataFrame, columns: ResultColumns) ->
     key = [unused_name(docs, name) for name in ROW_KEY]
     fields = {name: unused_name(docs, name) for name in results.columns}
     keyed = docs.withColumns(dict(zip(key, row_key(), strict=True)))
-    joined = keyed.join(results.toDF(*fields.values()), key, "left")
+    joined = join_by_row(keyed, results.toDF(*fields.values()), key, "left")
     is_repeat = F.row_number().over(Window.partitionBy(*key).orderBy(*key)) > 1
     result = F.struct(*(F.col(held).alias(name) for name, held in fields.items()), is_repeat.alias("is_repeat"))
     return joined.withColumns(dict(columns(result))).drop(*fields.values())

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm import edit_distance
-from wakeline.llm.frames import ROW_KEY, look_up, row_key, store, unused_name, whole_text, with_results
+from wakeline.llm.frames import ROW_KEY, join_by_row, look_up, row_key, store, unused_name, whole_text, with_results
 from wakeline.operators.joins import salted_join
 
 _PLACE = [*ROW_KEY, "line_no"]
@@ -93,7 +93,7 @@ def _sharing_a_segment(firsts: DataFrame) -> DataFrame:
 def _fetch(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The ``line`` at each of these places, with its ``length``."""
     wanted = store(places.groupBy(*ROW_KEY).agg(F.collect_set("line_no").alias("line_no")), "wanted-lines")
-    texts = docs.select(*row_key(), "text").join(wanted, ROW_KEY).dropDuplicates(ROW_KEY)
+    texts = join_by_row(docs.select(*row_key(), "text"), wanted).dropDuplicates(ROW_KEY)
     picked = texts.withColumn("line", _pick(_split(F.col("text")), F.col("line_no")))
     lines = picked.select(*ROW_KEY, F.inline(F.arrays_zip("line_no", "line")))
     return lines.select(F.struct(*_PLACE).alias("place"), "line", F.length("line").alias("length"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from wakeline.llm.arrays import bounded_slices, map_slices, mix, offsets_of, starts_run, to_lists, to_structs, unfold
 from wakeline.llm.components import connected_components
 from wakeline.llm.darts import shingle_counts, signatures
-from wakeline.llm.frames import ROW_KEY, doc_id_of, look_up, row_key, store, whole_text, with_results
+from wakeline.llm.frames import ROW_KEY, doc_id_of, join_by_row, look_up, row_key, store, whole_text, with_results
 from wakeline.operators.joins import salted_join
 from wakeline.runtime import empty_frame
 
@@ -175,7 +175,7 @@ def _fetch_units(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
         return map_slices(lambda part: to_lists(shingle_counts(part, length).units(), len(part)), texts)
 
     length = similarity.shingle_words
-    texts = docs.select(*row_key(), whole_text().alias("text")).join(nodes.select("node", "first.*"), ROW_KEY)
+    texts = join_by_row(docs.select(*row_key(), whole_text().alias("text")), nodes.select("node", "first.*"))
     return store(texts.dropDuplicates(ROW_KEY).select("node", shingle_units("text").alias("units")), "shingles")
 
 

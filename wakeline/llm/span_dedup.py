@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import bounded_slices, byte_lengths, mix, offsets_of, starts_run, text_slices, unfold
 from wakeline.llm.bwt import repeated_spans
-from wakeline.llm.frames import ROW_KEY, look_up, row_key, store, unused_name, whole_text, with_results
+from wakeline.llm.frames import ROW_KEY, join_by_row, look_up, row_key, store, unused_name, whole_text, with_results
 
 _DIGEST = ["digest", "digest_tag"]
 _SEGMENTS = (
@@ -155,7 +155,7 @@ def _fetch_distinct(segments: DataFrame, texts: DataFrame) -> DataFrame:
     kept = ["anchor", "anchor_bytes", *_DIGEST, "copies"]
     wanted = sized.select("at.*", "length", *kept).groupBy(*ROW_KEY)
     wanted = wanted.agg(F.collect_list(F.struct("start", "length", *kept)).alias("wanted"))
-    each = texts.join(wanted, ROW_KEY).select("data", F.inline("wanted"))
+    each = join_by_row(texts, wanted).select("data", F.inline("wanted"))
     return store(each.select(*kept, F.expr("substring(data, start + 1, length) AS data")), "pieces")
 
 
