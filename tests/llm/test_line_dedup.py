@@ -26,12 +26,14 @@ def test_close_strings_share_keys_and_get_their_exact_distance(spark, edits):
     texts = ["".join(draw.choices(ALPHABET, k=draw.randrange(60))) for _ in range(600)]
     pairs = local_frame(spark, [(text, edited(draw, text, draw.randrange(6))) for text in texts], "a string, b string")
     a, b = F.col("a"), F.col("b")
-    left, right = expressions.code_points(a), expressions.code_points(b)
+    pairs = pairs.withColumns({"left": expressions.code_points(a), "right": expressions.code_points(b)})
+    left, right = F.col("left"), F.col("right")
     index = expressions.index_keys(a, F.length(a), expressions.segment_width(F.length(a), edits), edits)
     widths = expressions.probe_widths(F.length(b), edits)
     probes = F.flatten(F.transform(widths, lambda width: expressions.probe_keys(b, F.length(b), width, edits)))
     alphabets = expressions.alphabet_keys(left, edits), expressions.alphabet_keys(right, edits)
     meet = F.arrays_overlap(index, probes) & F.arrays_overlap(*alphabets)
+    meet &= expressions.may_be_close(*map(expressions.pair_parities, (left, right)), F.length(a) - F.length(b), edits)
 
     for first, second, found, met in pairs.select(a, b, expressions.banded_distance(left, right, edits), meet).collect():
         distance = edit_distance(first, second)

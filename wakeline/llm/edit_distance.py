@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 # The diagonals of the band, two for each edit and one more, must fit one 64-bit word.
 MAX_EDITS = 30
 
+_PARITY_WORDS = 3
+
 
 def segment_width(length: Column, edits: int) -> Column:
     """The width of the segments of a string of this length.
@@ -63,6 +65,27 @@ def alphabet_keys(codes: Column, edits: int) -> Column:
     return F.array(*map(key, range(parts)))
 
 
+def pair_parities(codes: Column) -> Column:
+    """A struct of words with one bit for each class of pairs of neighbouring characters: whether their number is odd."""
+    classes = F.transform(codes, lambda code, place: F.pmod(F.hash(code, F.get(codes, place + 1)), 64 * _PARITY_WORDS))
+    names = [f"word{number}" for number in range(_PARITY_WORDS)]
+
+    def flip(words: Column, bit: Column) -> Column:
+        masks = (F.call_function("shiftleft", (F.shiftright(bit, 6) == at).cast("long"), bit) for at in range(len(names)))
+        return F.struct(*(words[name].bitwiseXOR(mask).alias(name) for name, mask in zip(names, masks)))
+
+    return F.aggregate(classes, F.struct(*(F.lit(0).cast("long").alias(name) for name in names)), flip)
+
+
+def may_be_close(left: Column, right: Column, length_gap: Column, edits: int) -> Column:
+    """False if the ``pair_parities`` or the lengths of two strings prove them more than ``edits`` apart.
+
+    A replaced character flips four parities at most, and an inserted or deleted one three.
+    """
+    flips = sum(F.bit_count(left[f"word{at}"].bitwiseXOR(right[f"word{at}"])) for at in range(_PARITY_WORDS))
+    return (F.abs(length_gap) <= edits) & (flips + F.abs(length_gap) <= 4 * edits)
+
+
 def banded_distance(left: Column, right: Column, edits: int) -> Column:
     """The Levenshtein distance of two arrays of code points, or null if it is above ``edits``.
 

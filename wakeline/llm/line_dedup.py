@@ -15,6 +15,7 @@ from wakeline.llm.frames import ROW_KEY, join_by_row, look_up, row_key, store, u
 from wakeline.operators.joins import salted_join
 
 _PLACE = [*ROW_KEY, "line_no"]
+_ENTRY = ["id", "place", "length", "parities"]
 
 
 def remove_repeated_lines(
@@ -102,8 +103,12 @@ def _fetch(docs: DataFrame, places: DataFrame) -> DataFrame:
 def _near_an_earlier_line(lines: DataFrame, edits: int, tile_lines: int) -> DataFrame:
     """The places of the ``lines`` that are within ``edits`` of one at an earlier place."""
     coded = lines.withColumn("codes", edit_distance.code_points(F.col("line")))
-    described = coded.withColumn("alphabets", edit_distance.alphabet_keys(F.col("codes"), edits)).drop("codes")
-    lines = store(described.withColumn("id", F.monotonically_increasing_id()), "suspect-lines")
+    described = {
+        "alphabets": edit_distance.alphabet_keys(F.col("codes"), edits),
+        "parities": edit_distance.pair_parities(F.col("codes")),
+        "id": F.monotonically_increasing_id(),
+    }
+    lines = store(coded.withColumns(described).drop("codes"), "suspect-lines")
 
     pairs = store(_candidates(lines, edits, tile_lines), "line-pairs")
     half = salted_join(pairs, lines.selectExpr("id AS earlier_id", "line AS earlier"), ["earlier_id"], "inner")
@@ -114,16 +119,15 @@ def _near_an_earlier_line(lines: DataFrame, edits: int, tile_lines: int) -> Data
 
 
 def _candidates(lines: DataFrame, edits: int, tile_lines: int) -> DataFrame:
-    """``id`` and ``earlier_id`` of the lines of about one length that share a segment and a key of the alphabet.
+    """``id`` and ``earlier_id`` of the lines that share a segment and a key of the alphabet, and may be close.
 
     The second key splits the index entry of a segment that many variants of a line have in common. An
     entry that is still crowded is dealt into tiles, which different tasks probe.
     """
 
     def entries(segments: Column) -> DataFrame:
-        each = lines.select("id", "place", "length", "alphabets", F.explode(segments).alias("segment"))
-        each = each.withColumn("alphabet", F.explode("alphabets"))
-        return each.select("id", "place", "length", F.xxhash64("segment", "alphabet").alias("key"))
+        each = lines.withColumn("segment", F.explode(segments)).withColumn("alphabet", F.explode("alphabets"))
+        return each.select(*_ENTRY, F.xxhash64("segment", "alphabet").alias("key"))
 
     length = F.col("length")
     index = entries(edit_distance.index_keys(F.col("line"), length, edit_distance.segment_width(length, edits), edits))
@@ -132,9 +136,11 @@ def _candidates(lines: DataFrame, edits: int, tile_lines: int) -> DataFrame:
     tiles = F.coalesce("tiles", F.lit(1))
 
     index = salted_join(index, crowded, ["key"], "left").select(
-        "key", F.pmod(F.xxhash64("id"), tiles).alias("tile"), F.struct("id", "place", "length").alias("earlier")
+        "key", F.pmod(F.xxhash64("id"), tiles).alias("tile"), F.struct(*_ENTRY).alias("earlier")
     )
     probes = salted_join(entries(_probes(edits)), crowded, ["key"], "left")
     probes = probes.withColumn("tile", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
-    met = probes.join(index, ["key", "tile"]).where(f"earlier.place < place AND abs(earlier.length - length) <= {edits}")
+    earlier = F.col("earlier")
+    close = edit_distance.may_be_close(F.col("parities"), earlier["parities"], length - earlier["length"], edits)
+    met = probes.join(index, ["key", "tile"]).where(close & (earlier["place"] < F.col("place")))
     return met.selectExpr("id", "earlier.id AS earlier_id").distinct()
