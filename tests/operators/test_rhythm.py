@@ -53,3 +53,20 @@ def test_exactly_the_hours_that_were_tampered_with_are_flagged(spark):
     assert len(judged) == 3 * WEEK
     flagged = {row.hour_start: row.verdict for row in judged if row.verdict != "normal"}
     assert flagged == {hour(number): verdict for number, verdict in incidents.items()}
+
+
+def test_a_long_outage_and_changes_without_a_commit_time_are_reported_whole(spark):
+    hours = [*range(2 * WEEK), *range(2 * WEEK + 480, 3 * WEEK + 480)]
+    times = {number: hour(number) for number in hours} | {400: None}
+    changes = [(number, 0, UPDATE, 1, "") for number in (*hours, 400, 401)]
+    newest_deletes = [(5000, place, DELETE, place, "") for place in range(200)]
+
+    judged = unusual_hours({"items": log_of(spark, changes + newest_deletes * 2)}, commits_of(spark, times)).collect()
+
+    assert sum(row.hours or 0 for row in judged) == 3 * WEEK + 480
+    assert sum(row.changes for row in judged) == len(changes) + len(newest_deletes)
+    assert {(row.period, row.hour_start, row.hours, row.verdict) for row in judged if row.verdict != "normal"} == {
+        ("outage", hour(2 * WEEK), 480, "outage"),
+        ("undated", None, None, "undated"),
+        ("beyond_mark", None, None, "mass_delete"),
+    }

@@ -11,15 +11,20 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wakeline.functions.times import cut_to_hour, time_literal
+from wakeline.functions.lsn import lsn_literal
+from wakeline.functions.times import cut_to_hour, seconds_between, time_literal
 from wakeline.layout import CHANGED_AT, DELETE, LOG_ORDER
-from wakeline.operators.changes import dated, distinct_changes
+from wakeline.operators.changes import distinct_changes, high_water_mark, with_commit_time
+from wakeline.operators.sequence import Scan, scan_ranges
 from wakeline.runtime import materialize, union_all
 
 _HOUR = timedelta(hours=1)
 
-# Hours without commits are filled in for this many days, so that one stray date does not add centuries of them.
-_SILENT_DAYS = 7
+# What a row of traffic covers: an hour, a whole silence, or the changes without a commit time on one side of the mark.
+HOUR, OUTAGE, UNDATED, BEYOND_MARK = "hour", "outage", "undated", "beyond_mark"
+
+# No weekly rhythm explains a silence of a whole week.
+_OUTAGE_HOURS = 7 * 24
 
 # What happens at the same hour in at least this many weeks, and in all of them, is no accident.
 _WEEKS_TO_RECUR = 3
@@ -80,8 +85,16 @@ def unusual_hours(logs: Mapping[str, DataFrame], commits: DataFrame, threshold:
     - ``burst``: far more changes than usual
     - ``lull``: far fewer changes than usual
     - ``normal``: none of these
+
+    Every change and every hour from the first commit to the last lies in exactly one row. For that there
+    are three more kinds of ``period``, which are their own verdict unless they show a ``mass_delete``:
+
+    - ``outage``: a week or more without commits, as one row with its ``hours``; the rhythm is not learnt from it
+    - ``beyond_mark``: the changes above the high-water mark, which no run has merged yet
+    - ``undated``: the other changes without a commit time
     """
-    scored = _with_scores(materialize(_hourly_traffic(logs, commits), "hourly-traffic"))
+    traffic = materialize(_traffic(logs, commits), "traffic")
+    scored = _with_scores(traffic.where(F.col("period") == HOUR))
     whole_log = _all_hours_of("log_name")
     share_of_commits = F.sum("transactions").over(whole_log) / F.sum("commits").over(whole_log)
     # Seeing none of n expected transactions has the chance e ** -n, like a deviation of sqrt(2 * n).
@@ -93,7 +106,22 @@ def unusual_hours(logs: Mapping[str, DataFrame], commits: DataFrame, threshold:
         .when(F.col("change_score") <= -threshold, "lull")
         .otherwise("normal")
     )
-    return scored.withColumn("verdict", verdict).drop("transactions")
+    return union_all([scored.withColumn("verdict", verdict), _other_periods(traffic, threshold)]).drop("transactions")
+
+
+def _other_periods(traffic: DataFrame, threshold: float) -> DataFrame:
+    """The rows that are no single hour. No load can be expected of them, but the usual share of deletes can."""
+    usual = traffic.groupBy("log_name").agg(
+        F.expr(f"coalesce(median(try_divide(deletes, changes)) FILTER (WHERE period = '{HOUR}'), 0) AS _share")
+    )
+    score = _root_gap(F.col("deletes"), F.col("_share") * F.col("changes")) / _CHANCE_SCATTER
+    mass_delete = (score >= threshold) & (2 * F.col("deletes") > F.col("changes"))
+    judged = {"delete_score": F.round(score, 3), "verdict": F.when(mass_delete, "mass_delete").otherwise(F.col("period"))}
+    return traffic.where(F.col("period") != HOUR).join(usual, "log_name").withColumns(judged).drop("_share")
+
+
+def _root_gap(count: Column, expected: Column) -> Column:
+    return F.sqrt(count + _ANSCOMBE_SHIFT) - F.sqrt(expected + _ANSCOMBE_SHIFT)
 
 
 def _with_scores(traffic: DataFrame) -> DataFrame:
@@ -103,8 +131,7 @@ def _with_scores(traffic: DataFrame) -> DataFrame:
     """
     measures = traffic.selectExpr("*", "stack(2, 'changes', changes, 'deletes', deletes) AS (measure, load)")
     series = ["log_name", "measure"]
-    gap = F.sqrt(F.col("load") + _ANSCOMBE_SHIFT) - F.sqrt(F.col("expected") + _ANSCOMBE_SHIFT)
-    fitted = with_expected_load(measures, series).withColumn("gap", gap)
+    fitted = with_expected_load(measures, series).withColumn("gap", _root_gap(F.col("load"), F.col("expected")))
     usual_gap = F.percentile(F.abs("gap"), 0.5).over(_all_hours_of(*series))
     scatter = F.greatest(_DEVIATIONS_PER_MEDIAN_GAP * usual_gap, F.lit(_CHANCE_SCATTER))
     scores = fitted.withColumn("score", F.col("gap") / scatter)
@@ -136,26 +163,33 @@ def _reach(load: Column) -> Column:
     return 1.5 * load + 3 * F.sqrt(load) + 1
 
 
-def _hourly_traffic(logs: Mapping[str, DataFrame], commits: DataFrame) -> DataFrame:
-    """Commits, changes and deletes for each log and hour from the first commit to the last."""
+def _traffic(logs: Mapping[str, DataFrame], commits: DataFrame) -> DataFrame:
+    """Commits, changes and deletes for each log and period."""
     changes = union_all(log.select(F.lit(name).alias("log_name"), *LOG_ORDER) for name, log in logs.items())
-    timed = dated(distinct_changes(changes), commits, changes).withColumn("hour_start", cut_to_hour(CHANGED_AT))
-    counts = timed.groupBy("log_name", "hour_start").agg(
+    reached = F.col("start_lsn") <= lsn_literal(high_water_mark(commits))
+    period = F.when(F.isnotnull(CHANGED_AT), HOUR).when(reached, UNDATED).otherwise(BEYOND_MARK)
+    timed = with_commit_time(distinct_changes(changes), commits, changes)
+    counts = timed.groupBy("log_name", cut_to_hour(CHANGED_AT).alias("hour_start"), period.alias("period")).agg(
         F.approx_count_distinct("start_lsn").alias("transactions"),
         F.count("*").alias("changes"),
         F.count_if(F.col("operation") == DELETE).alias("deletes"),
     )
-    grid = _hourly_commits(commits).select(F.explode(F.lit(list(logs))).alias("log_name"), "hour_start", "commits")
-    return grid.join(counts, ["log_name", "hour_start"], "left").fillna(0, ["changes", "deletes"])
+    grid = _calendar(commits).select(F.explode(F.lit(list(logs))).alias("log_name"), "*")
+    return grid.join(counts, ["log_name", "hour_start", "period"], "full").fillna(0, ["changes", "deletes"])
 
 
-def _hourly_commits(commits: DataFrame) -> DataFrame:
-    """The ``commits`` of each hour that has any, and 0 for the silent hours between these."""
+def _calendar(commits: DataFrame) -> DataFrame:
+    """The time from the first commit to the last as single hours and outages, each with its ``commits``."""
     starts = commits.select(cut_to_hour("tran_end_time").alias("hour_start")).dropna()
-    busy = materialize(starts.groupBy("hour_start").count(), "hourly-commits")
-    (last,) = busy.agg(F.max("hour_start")).first()
-    onward = busy.withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(24 * _SILENT_DAYS)))).selectExpr(
-        "timestampadd(HOUR, later, hour_start) AS hour_start", "if(later = 0, count, 0) AS commits"
+    busy = starts.groupBy("hour_start").agg(F.count("*").alias("commits")).withColumn("period", F.lit(HOUR))
+    scan = Scan(["hour_start"], following={"next_start": F.col("hour_start")})
+    linked = scan_ranges(materialize(busy, "hourly-commits"), ["period"], scan, F.year("hour_start"))
+    hours_to_next = F.floor(seconds_between(F.col("hour_start"), F.col("next_start")) / _HOUR.seconds)
+    silences = linked.withColumn("silence", F.coalesce(hours_to_next - 1, F.lit(0)))
+    is_outage = f"silence >= {_OUTAGE_HOURS}"
+    return silences.withColumn("later", F.expr(f"explode(sequence(0, int(if({is_outage}, 1, silence))))")).selectExpr(
+        "timestampadd(HOUR, later, hour_start) AS hour_start",
+        f"if(later > 0 AND {is_outage}, '{OUTAGE}', period) AS period",
+        f"if(later > 0 AND {is_outage}, silence, 1) AS hours",
+        "if(later = 0, commits, 0) AS commits",
     )
-    past = onward.where(F.col("hour_start") <= time_literal(last))
-    return past.groupBy("hour_start").agg(F.sum("commits").alias("commits"))

@@ -45,6 +45,9 @@ def change_volume_forecast(
 
 
 def change_burst_detection(spark: SparkSession, folder: str) -> DataFrame:
-    """Each hour of each log, judged against the usual traffic: normal, burst, mass delete, lull or stalled."""
+    """Each hour of each log, judged against the usual traffic: normal, burst, mass delete, lull or stalled.
+
+    Long outages, undated changes and those above the high-water mark have rows of their own.
+    """
     works = Works(spark, folder)
     return rhythm.unusual_hours({name: works.read(name) for name in LOGS.values()}, works.read("commit_times"))
