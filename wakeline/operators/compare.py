@@ -46,13 +46,17 @@ def compare_keys(
     return per_key.where("source_row IS NOT NULL OR replica_count > 0")
 
 
-def repair_changes(source: DataFrame, replica: DataFrame, keys: Sequence[str], read_at: datetime) -> DataFrame:
+def repair_changes(
+    source: DataFrame, replica: DataFrame, keys: Sequence[str], read_at: datetime, mend_copies: bool = False
+) -> DataFrame:
     """The pending landing rows that turn the replica into the source.
 
     They are dated ``read_at``, when the source was read, so that no older pending row outranks them.
+    With ``mend_copies``, a key that the replica holds more than once gets an update even if its values are right.
     """
     operation = F.when(F.col("replica_count") == 0, INSERT).when(F.isnull("source_row"), DELETE).otherwise(UPDATE)
-    differing = compare_keys(source, replica, keys).where("NOT same_values")
+    is_copied = F.lit(mend_copies) & (F.col("replica_count") > 1)
+    differing = compare_keys(source, replica, keys).where(~F.col("same_values") | is_copied)
     return differing.select(
         operation.cast("bigint").alias(OPERATION),
         *(quote(name) if name in keys else f"source_row.{quote(name)}" for name in source.columns),

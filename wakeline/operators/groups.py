@@ -58,7 +58,8 @@ def _label_by_merging(links: DataFrame, depth: int = 0) -> DataFrame:
     labels = _group_in_tasks(quiet).selectExpr("node AS leader", "least AS label")
     if busy is not None:
         labels = labels.union(_label_by_merging(busy, depth + 1).select("node", "label"))
-    return leaders.join(labels, "leader", "left").selectExpr("hour_start", "node", "coalesce(label, leader) AS label")
+    labelled = salted_join(leaders, labels, ["leader"], "left")
+    return labelled.selectExpr("hour_start", "node", "coalesce(label, leader) AS label")
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:

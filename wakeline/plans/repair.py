@@ -32,12 +32,17 @@ def purge_ghosts(replica: Table, landing: DataFrame, keys: Sequence[str]) -> Dat
     return ghosts
 
 
-def land_repairs(source: Source, replica: DataFrame, landing: LandingTable, read_at: datetime) -> DataFrame:
-    """Land and return the changes that turn the replica into the source's snapshot, for a merge to apply."""
+def land_repairs(
+    source: Source, replica: DataFrame, landing: LandingTable, read_at: datetime, exact: bool = False
+) -> DataFrame:
+    """Land and return the changes that turn the replica into the source's snapshot, for a merge to apply.
+
+    Unless the repair is ``exact``, copies of a right row and digits beyond a warehouse type are no difference.
+    """
     spec = source.spec
     spec.require_mergeable()
-    wanted, held = spec.replica_rows(source.snapshot()), spec.replica_rows(replica)
-    repairs = landing.stage(repair_changes(wanted, held, spec.keys, read_at))
+    wanted, held = spec.replica_rows(source.snapshot()), replica if exact else spec.replica_rows(replica)
+    repairs = landing.stage(repair_changes(wanted, held, spec.keys, read_at, mend_copies=exact))
     landing.append_staged(repairs)
     return repairs.read()
 
@@ -49,7 +54,7 @@ def repair_replica(source: Source, replica: Table, landing: LandingTable, now: d
     is merged first, since it would otherwise be applied on top of the newer snapshot.
     """
     merge_pending(replica, landing, source.spec.keys, now)
-    land_repairs(source, replica.read(), landing, now)
+    land_repairs(source, replica.read(), landing, now, exact=True)
     return merge_pending(replica, landing, source.spec.keys, now)
 
 
