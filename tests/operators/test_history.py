@@ -52,6 +52,13 @@ def test_an_update_of_a_row_older_than_the_log_cannot_be_undone(spark):
     assert_rows(undo, [(1, UPDATE, None, False)])
 
 
+def test_an_undo_across_a_gap_in_capture_is_not_called_recoverable(spark):
+    earlier = [(1, 0, INSERT, 1, "live"), (1, 1, DELETE, 2, "gone"), (1, 2, INSERT, 3, "live")]
+    later = [(2, 0, INSERT, 1, "again"), (2, 1, DELETE, 2, "again"), (2, 2, INSERT, 3, "again"), (3, 0, DELETE, 3, "")]
+    undo = history.undo_changes(log_of(spark, earlier + later), ["id"], ["name"], lsn(1))
+    assert_rows(undo, [(1, UPDATE, None, False), (2, DELETE, None, False), (3, INSERT, None, False)])
+
+
 def test_commit_times_mislead_if_they_are_missing_equal_or_set_back(spark):
     commits = commits_of(spark, {1: hour(5), 2: None, 3: hour(5), 4: hour(4), 5: hour(6)})
     first = [(1, key, UPDATE, key, "z") for key in range(2, 7)]

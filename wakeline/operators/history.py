@@ -13,6 +13,7 @@ from wakeline.layout import CHANGED_AT, DELETE, INSERT, LOG_ORDER, OPERATION, UP
 from wakeline.operators.changes import net_changes, with_commit_time
 from wakeline.operators.joins import without_keys
 from wakeline.operators.sequence import Scan, scan_all, scan_keys
+from wakeline.runtime import union_all
 
 
 def starts_version() -> Column:
@@ -74,12 +75,36 @@ def sequence_breaks(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return judged.where("problem IS NOT NULL")
 
 
+def with_parent_rows(children: DataFrame, parents: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Each distinct change of a child table with its parent row as it stood when that transaction committed.
+
+    ``keys`` is the parent's key, under the same names in both logs. ``parent_state`` is ``live``, ``deleted``,
+    or ``unknown`` if the log shows no change of the parent by then. Only a live parent has its ``values``.
+    This as-of join is one ordered pass over both logs, so a busy parent is not paired with each of its children.
+    """
+    change = F.struct("start_lsn", "operation", *quote_all(values)).alias("_change")
+    both = union_all([children, parents.select(*LOG_ORDER, *quote_all(keys), change)])
+    order = ["start_lsn", "_is_child", "seqval", "operation"]
+    scan = Scan(order, previous={"_parent": F.col("_change")}, drop_copies=True)
+    placed = scan_keys(both.withColumn("_is_child", F.isnull("_change")), keys, scan).where("_is_child")
+    parent, live = F.col("_parent"), F.col("_parent.operation") != DELETE
+    return placed.select(
+        *quote_all(children.columns),
+        F.when(live, "live").when(~live, "deleted").otherwise("unknown").alias("parent_state"),
+        parent["start_lsn"].alias("parent_lsn"),
+        *(F.when(live, parent[name]).alias(name) for name in values),
+    )
+
+
 def undo_changes(log: DataFrame, keys: Sequence[str], values: Sequence[str], back_to: bytes) -> DataFrame:
     """The one change per key that takes a table from the end of ``log`` back to the position ``back_to``.
 
     The first change after that position tells what the row was. Before an insert there was none, and
     a delete carries the old values. Only before an update are they looked up in the key's earlier
     changes. If the log no longer shows them, ``recoverable`` is false and the values are null.
+
+    The same holds if that first change cannot follow the last one before the position. A change between
+    them was then not captured, and may lie on either side. The operation goes by the earlier change.
     """
     change, is_later = F.struct(*LOG_ORDER, *quote_all(values)), F.col("start_lsn") > lsn_literal(back_to)
     ends = log.groupBy(*quote_all(keys)).agg(
@@ -88,15 +113,14 @@ def undo_changes(log: DataFrame, keys: Sequence[str], values: Sequence[str], bac
         F.max(F.struct(*LOG_ORDER)).alias("_last"),
     )
     first = F.col("_after.operation")
-    existed, exists = first != INSERT, F.col("_last.operation") != DELETE
-    old_row = F.when(first == DELETE, F.col("_after")).when(
-        (first == UPDATE) & (F.col("_before.operation") != DELETE), F.col("_before")
-    )
-    return ends.where(first.isNotNull() & (existed | exists)).select(
+    existed = F.coalesce(F.col("_before.operation") != DELETE, first != INSERT)
+    exists, fits = F.col("_last.operation") != DELETE, existed == (first != INSERT)
+    old_row = F.when(fits & (first == DELETE), F.col("_after")).when(fits & (first == UPDATE), F.col("_before"))
+    return ends.where(first.isNotNull() & (existed | exists | ~fits)).select(
         *quote_all(keys),
         F.when(~existed, DELETE).when(~exists, INSERT).otherwise(UPDATE).cast("bigint").alias(OPERATION),
         *(old_row[name].alias(name) for name in values),
-        (~existed | old_row.isNotNull()).alias("recoverable"),
+        (fits & (~existed | old_row.isNotNull())).alias("recoverable"),
     )
 
 

@@ -12,7 +12,7 @@ from wakeline.operators.chains import move_chains
 from wakeline.operators.control import least_position, of_table
 from wakeline.plans.upkeep import trim_log
 from wakeline.queries import sql
-from wakeline.queries.works import DATABASE, LOGS, ROW_KEY, ROW_VALUES, Works
+from wakeline.queries.works import DATABASE, LINE_KEY, LOGS, ROW_KEY, ROW_VALUES, Works
 from wakeline.runtime import in_parallel, local_frame, union_all
 
 RANGE_FROM = "0x00007F9F005B9FF80001"
@@ -223,3 +223,20 @@ LOG_CLEANUP_SQL = " UNION ALL ".join(
          FROM needed)"""
     for table, log in LOGS.items()
 )
+
+
+def changes_with_parent_row(spark: SparkSession, folder: str) -> DataFrame:
+    """Each change of ``wide_rows`` with the row of ``source_rows`` that it belonged to when it was committed."""
+    works = Works(spark, folder)
+    lines = works.read("wide_changes").select(*LOG_ORDER, *LINE_KEY)
+    joined = history.with_parent_rows(lines, works.read("change_log"), ROW_KEY, ROW_VALUES)
+    return with_lsn_text(joined, "start_lsn", "seqval", "parent_lsn")
+
+
+CHANGES_WITH_PARENT_ROW_SQL = f"""
+SELECT {sql.text("line.start_lsn")} AS start_lsn, {sql.text("line.seqval")} AS seqval, line.operation, line.id, line_no,
+       CASE WHEN parent.operation = 1 THEN 'deleted' WHEN parent.id IS NULL THEN 'unknown' ELSE 'live' END AS parent_state,
+       {sql.text("parent.start_lsn")} AS parent_lsn,
+       {", ".join(f"if(parent_state = 'live', {name}, NULL) AS {name}" for name in ROW_VALUES)}
+FROM (SELECT DISTINCT {sql.LOG_ORDER}, id, line_no FROM wide_changes) line
+ASOF LEFT JOIN {sql.last_changes(keys="id, start_lsn")} parent ON line.id = parent.id AND line.start_lsn >= parent.start_lsn"""

@@ -90,10 +90,7 @@ def replica_repair(spark: SparkSession, folder: str) -> DataFrame:
     return repair_replica(source, works.start_replica(), landing, NOW).rows.read()
 
 
-REPLICA_REPAIR_SQL = f"""
-WITH sound AS (
-    SELECT id FROM {sql.REPLICA} held JOIN {sql.SOURCE} wanted USING (id) GROUP BY id HAVING bool_and({_SAME_VALUES}))
-FROM replica_rows SEMI JOIN sound USING (id) UNION ALL FROM {sql.SOURCE} ANTI JOIN sound USING (id)"""
+REPLICA_REPAIR_SQL = f"FROM {sql.SOURCE}"
 
 
 def rollback_changes(spark: SparkSession, folder: str, moment: datetime = AS_OF) -> DataFrame:
@@ -107,14 +104,15 @@ _UNDONE = f"start_lsn > coalesce({sql.position_at(AS_OF)}, unhex('{FIRST_LSN.hex
 ROLLBACK_CHANGES_SQL = f"""
 WITH earliest AS (
          FROM change_log WHERE {_UNDONE} QUALIFY row_number() OVER (PARTITION BY id ORDER BY {sql.LOG_ORDER}) = 1),
-     old_rows AS (
-         SELECT {sql.ROW} FROM earliest WHERE operation = 1
-         UNION ALL SELECT {sql.ROW} FROM {sql.last_changes(f"NOT {_UNDONE}")}
-                   WHERE operation != 1 AND id IN (SELECT id FROM earliest WHERE operation = 4))
-SELECT id, CASE WHEN earliest.operation = 2 THEN 1 WHEN latest.operation = 1 THEN 2 ELSE 4 END::BIGINT AS cdc_operation,
-       old_rows.* EXCLUDE (id), earliest.operation = 2 OR old_rows.id IS NOT NULL AS recoverable
-FROM earliest JOIN {sql.last_changes()} latest USING (id) LEFT JOIN old_rows USING (id)
-WHERE earliest.operation != 2 OR latest.operation != 1"""
+     ends AS (
+         SELECT id, coalesce(earlier.operation != 1, earliest.operation != 2) AS existed, latest.operation != 1 AS remains,
+                existed = (earliest.operation != 2) AS fits,
+                if(fits AND existed, if(earliest.operation = 1, earliest, earlier), NULL) AS old
+         FROM earliest JOIN {sql.last_changes()} latest USING (id)
+         LEFT JOIN {sql.last_changes(f"NOT {_UNDONE}")} earlier USING (id))
+SELECT id, CASE WHEN NOT existed THEN 1 WHEN NOT remains THEN 2 ELSE 4 END::BIGINT AS cdc_operation,
+       old.time_created, old.str_field, old.float_field, fits AND (NOT existed OR old.id IS NOT NULL) AS recoverable
+FROM ends WHERE existed OR remains OR NOT fits"""
 
 
 def ghost_row_purge(spark: SparkSession, folder: str) -> DataFrame:
