@@ -6,6 +6,7 @@ from tests.support.rows import assert_rows, commits_of, hour, log_of, lsn
 from wakeline import TableSpec
 from wakeline.layout import DELETE, INSERT, UPDATE
 from wakeline.operators import changes
+from wakeline.runtime import local_frame
 
 CHANGES = [
     (1, 9, INSERT, 1, "first"),
@@ -70,3 +71,8 @@ def test_positions_follow_the_log_when_the_clock_was_set_back(spark):
         (date(2025, 3, 4), lsn(3)),
         (date(2025, 3, 5), lsn(4)),
     ]
+
+
+def test_dropping_copies_keeps_a_negative_zero(spark):
+    rows = local_frame(spark, [(1, -0.0, -0.0)] * 2 + [(1, 0.5, -0.0)], "`row.id` int, wide double, `narrow.one` float")
+    assert sorted(str(tuple(row)) for row in changes.distinct_rows(rows).collect()) == ["(1, -0.0, -0.0)", "(1, 0.5, -0.0)"]

@@ -8,11 +8,12 @@ import pytest
 
 from tests.support.rows import LANDING, assert_rows, hour, lsn
 from tests.support.shop import DESTINATION, ITEMS, ShopTable
-from wakeline import MergeRule, RunRefused, UnsupportedTable
-from wakeline.layout import DELETE, INSERT, UPDATE
+from wakeline import MergeRule, Replicator, RunRefused, TableSpec, UnsupportedTable
+from wakeline.layout import CONTROL_SCHEMA, DELETE, INSERT, UPDATE
 from wakeline.operators.landing import pending
 from wakeline.plans.catch_up import catch_up_daily, catch_up_in_batches
 from wakeline.plans.incremental import Step
+from wakeline.plans.reload import reload_expired
 from wakeline.runtime import local_frame
 
 # What is made to fail, in order to stop a run before it lands, merges, marks or releases.
@@ -185,3 +186,74 @@ def test_catching_up_in_batches_ends_at_the_newest_position(replicator, items, r
     assert [run.replica.rows.read().count() for run in runs] == [6, 9]
     assert_rows(replica.read(), items.rows.items())
     assert position_and_end(replicator) == (items.position, hour(1000))
+
+
+@pytest.mark.parametrize("take_over", [Replicator.resume, catch_up_daily])
+def test_taking_over_a_shared_destination_is_refused(spark, replicator, items, take_over):
+    rival = ("other", "items", lsn(500), DESTINATION, 1, hour(1), hour(2))
+    replicator.control.import_rows(local_frame(spark, [rival], CONTROL_SCHEMA))
+    items.commit(delete=[1])
+    before = replicator.control.current()
+    with pytest.raises(RunRefused, match="shared_destination"):
+        take_over(replicator, items.source(), DESTINATION)
+    assert replicator.control.current() == before
+
+
+def test_an_expired_position_is_refused_until_the_replica_is_reloaded(replicator, items, replica):
+    items.commit(delete=[1])
+    items.commit(put={2: "brush"})
+    items.log, items.commit_times = items.log[1:], {3: hour(3)}
+    with pytest.raises(RunRefused, match="position_expired"):
+        sync(replicator, items)
+    with pytest.raises(UnsupportedTable, match="needs a full load"):
+        catch_up_daily(replicator, items.source(), DESTINATION)
+
+    for action in ("RELOAD", "KEEP"):
+        assert reload_expired(replicator, items.source(), lsn(3)) == [(DESTINATION, action, lsn(3))]
+    assert_rows(replica.read(), items.rows.items())
+    assert replica.superseded_folders() == []
+    assert position_and_end(replicator) == (lsn(3), hour(1000))
+
+
+def renamed(source, names):
+    """The source with other column names, and with the prefix that tells the log's own from them."""
+    rows = source.rows.withColumnsRenamed(names)
+    log = source.log.toDF("__$start_lsn", "__$seqval", "__$operation", *rows.columns)
+    return replace(source, spec=TableSpec.from_schema("shop", "items", rows.schema, rows.columns[:1]), rows=rows, log=log)
+
+
+def test_columns_may_be_named_like_those_of_the_log(spark, replicator, replica):
+    table, names = ShopTable(spark, {1: "anvil", 2: "bolt"}), {"id": "Start_Lsn", "name": "operation"}
+    replicator.control.add(ITEMS)
+    replicator.sync_table(renamed(table.source(), names), "dw", "main")
+    table.commit(put={2: "brush", 3: "chisel"}, delete=[1])
+    replicator.sync_table(renamed(table.source(), names), "dw", "main")
+    assert_rows(replica.read().select(*names.values()), table.rows.items())
+
+
+@pytest.mark.parametrize("rule", [MergeRule.REPLACE, MergeRule.GUARDED])
+def test_a_run_that_follows_columns_adds_new_ones_and_keeps_dropped_ones(replicator, items, replica, landing, rule):
+    items.commit(put={3: "clamp"})
+    items.commit()
+    sync(replicator, items)
+    items.commit(put={2: "brush", 4: "drill"}, delete=[1])
+    replace(replicator, rule=rule, follow_columns=True).sync_table(renamed(items.source(), {"name": "title"}), "dw", "main")
+    assert_rows(replica.read(), [(2, "bolt", "brush"), (3, "clamp", None), (4, None, "drill")])
+    assert_rows(landing.read().where("id > 2").select("name", "title"), [("clamp", None), (None, "drill")])
+
+
+def test_published_names_show_the_current_rows_after_every_kind_of_run(spark, warehouse, replicator, items, replica):
+    assert warehouse.publish(DESTINATION) == ("`main`.`items`", "`main`.`items_changes`")
+    assert spark.sql("SELECT cdc_operation, name FROM main.items_changes").isEmpty()
+    items.commit(put={2: "brush"}, delete=[1])
+    sync(replicator, items)
+    assert_rows(spark.sql("SELECT * FROM main.items"), items.rows.items())
+    assert_rows(spark.sql("SELECT id, normalized_time FROM main.items_changes"), [(1, hour(1000)), (2, hour(1000))])
+
+    items.commit(delete=[3])
+    replicator.control.request_full_load(ITEMS)
+    sync(replicator, items)
+    assert_rows(spark.sql("SELECT * FROM main.items"), items.rows.items())
+    before = replica.current()
+    warehouse.publish(DESTINATION)
+    assert replica.current() == before

@@ -5,7 +5,7 @@ from tests.support.rows import ROW, assert_rows, final_plan
 from wakeline.operators.joins import find_keys
 from wakeline.plans.merging import merge_into
 from wakeline.runtime import local_frame
-from wakeline.tables.table import ROWS, ConcurrentUpdate
+from wakeline.tables.table import ROWS, ConcurrentUpdate, Table
 from wakeline.tables.warehouse import destination_name, folder_name
 
 
@@ -98,3 +98,12 @@ def test_no_name_leaves_the_warehouse_or_shares_a_folder():
     folders = [folder_name(name) for name in names]
     assert len({folder.lower() for folder in folders}) == len(names)
     assert [folder for folder in folders if "/" in folder or folder[0] in "._" or len(folder) > 200] == []
+
+
+def test_freeing_space_removes_only_what_this_run_has_written(spark, table):
+    (of_an_earlier_run,) = table.current().rows.paths
+    later = Table(spark, table.path)
+    later.overwrite(spark.range(1))
+    later.overwrite(spark.range(2))
+    assert later.free_space() == later.superseded_folders() == [of_an_earlier_run]
+    assert_rows(later.read(), spark.range(2))

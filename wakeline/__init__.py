@@ -13,10 +13,12 @@ from wakeline.sources.jdbc import Jdbc
 from wakeline.sources.source import FrameSource
 from wakeline.spec import TableSpec, UnsupportedTable
 from wakeline.tables.control import Replication
+from wakeline.tables.database_control import DatabaseControl
 from wakeline.tables.warehouse import Warehouse
 
 __all__ = [
     "Database",
+    "DatabaseControl",
     "Extracts",
     "FrameSource",
     "Jdbc",

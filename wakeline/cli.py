@@ -20,6 +20,7 @@ from wakeline.operators.health import replication_lag
 from wakeline.operators.merge import MergeRule
 from wakeline.plans.catch_up import catch_up_daily, catch_up_in_batches
 from wakeline.plans.fleet import FAILED, sync_fleet
+from wakeline.plans.reload import reload_expired
 from wakeline.plans.repair import repair_replica
 from wakeline.plans.sync import Replicator, RunRefused
 from wakeline.plans.upkeep import cluster_by_key, compact_landing
@@ -34,6 +35,7 @@ from wakeline.spec import UnsupportedTable
 from wakeline.streaming.feeds import read_change_files
 from wakeline.streaming.replica import apply_changes
 from wakeline.tables.control import Replication
+from wakeline.tables.database_control import DatabaseControl
 from wakeline.tables.warehouse import Warehouse, destination_name
 
 # The password is not an argument, since arguments show in process lists and job logs.
@@ -101,6 +103,15 @@ class Commands:
         checkpoint = self._warehouse.path("checkpoints", self._destination)
         job.option("checkpointLocation", checkpoint).trigger(**trigger).start().awaitTermination()
 
+    def reload_expired(self) -> None:
+        """Load afresh every destination of a table whose position the log no longer reaches back to."""
+        for report in reload_expired(self._replicator, self._source, self._source.log_start()):
+            print(f"{report.destination}: {report.action}, at {format_lsn(report.synced_lsn)}")
+
+    def publish(self) -> None:
+        """Give a replica and its landing table names in Spark's catalog, which every later run keeps current."""
+        print(*self._warehouse.publish(self._destination), sep="\n")
+
     def fleet(self) -> None:
         """Run every active replication of the database."""
         outcomes = with_lsn_text(sync_fleet(self._replicator, self._database), "synced_lsn")
@@ -144,7 +155,12 @@ class Commands:
 
     @cached_property
     def _replicator(self) -> Replicator:
-        return Replicator(self._warehouse, self._warehouse.control(), MergeRule(self.options.rule))
+        options, control = self.options, self._warehouse.control()
+        if getattr(options, "write_back", None):
+            if not options.url:
+                raise RunRefused("--write-back needs a live database")
+            control = DatabaseControl(self._database.jdbc, options.write_back, options.schema)
+        return Replicator(self._warehouse, control, MergeRule(options.rule), follow_columns=options.follow_columns)
 
     @cached_property
     def _database(self) -> SourceDatabase:
@@ -203,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     one_replica = _warehouse_option, _source_options, _destination_options
-    one_run = *one_replica, _rule_option
+    one_run = *one_replica, _merge_options
     one_control_row = _warehouse_option, _database_option, _destination_options
     add(Commands.register, *one_control_row)
     add(Commands.reload, *one_control_row)
@@ -211,13 +227,17 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.register_all, _warehouse_option, _source_options, _dataset_options, _output_option)
     import_control = add(Commands.import_control, _warehouse_option, _source_options, _output_option)
     import_control.add_argument("control_table", help="its name in the source database")
-    add(Commands.sync, *one_run)
+    sync = add(Commands.sync, *one_run)
+    sync.add_argument("--write-back", metavar="TABLE", help="keep lock and position in this control table of the source")
+    reload = add(Commands.reload_expired, _warehouse_option, _source_options, _merge_options)
+    reload.add_argument("--table", required=True, help="the source table")
+    add(Commands.publish, _warehouse_option, _destination_options)
     add(Commands.resume, *one_run)
     add(Commands.catch_up, *one_run).add_argument("--batches", type=int)
     follow = add(Commands.follow, *one_replica)
     follow.add_argument("folder")
     follow.add_argument("--every", type=int, metavar="SECONDS")
-    add(Commands.fleet, _warehouse_option, _source_options, _rule_option, _output_option)
+    add(Commands.fleet, _warehouse_option, _source_options, _merge_options, _output_option)
     add(Commands.status, _warehouse_option, _source_options, _output_option)
     add(Commands.unlock, _warehouse_option, _output_option).add_argument("--hours", type=float, required=True)
     add(Commands.repair, *one_replica)
@@ -261,9 +281,10 @@ def _destination_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--destination-table", help="the third part of the name (default: the source table's name)")
 
 
-def _rule_option(parser: argparse.ArgumentParser) -> None:
+def _merge_options(parser: argparse.ArgumentParser) -> None:
     rules = [rule.value for rule in MergeRule]
     parser.add_argument("--rule", choices=rules, default=MergeRule.REPLACE.value, help="default: %(default)s")
+    parser.add_argument("--follow-columns", action="store_true", help="go on when the source gains or loses columns")
 
 
 def _output_option(parser: argparse.ArgumentParser) -> None:

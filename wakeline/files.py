@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
@@ -40,6 +40,7 @@ class Files:
     def __init__(self, spark: SparkSession) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
+        self._own_folders: set[str] = set()
 
     def qualified(self, path: str) -> str:
         """``path`` made absolute, with its scheme."""
@@ -62,11 +63,15 @@ class Files:
         statuses = system.globStatus(location)
         return statuses[-1].getPath().toString() if statuses else None
 
+    def size(self, path: str) -> int:
+        """The bytes in a file or folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def larger_than(self, paths: Iterable[str], size: int) -> bool:
         """Whether the files and folders together hold more than ``size`` bytes."""
         for path in paths:
-            system, location = self._locate(path)
-            size -= system.getContentSummary(location).getLength()
+            size -= self.size(path)
             if size < 0:
                 return True
         return False
@@ -101,6 +106,21 @@ class Files:
         if system.exists(location) or not system.rename(self._path(source), location):
             raise OSError(f"could not move {source} to {target}")
 
+    def new_folder(self, parent: str, label: str) -> str:
+        """A path in ``parent`` that nothing has used before, for a folder that ``remove_own`` may remove again."""
+        folder = unused_path(parent, label)
+        self._own_folders.add(folder)
+        return folder
+
+    def remove_own(self, unneeded: Collection[str]) -> list[str]:
+        """Remove the folders from ``new_folder`` that are ``unneeded``. Any other path is left, and returned."""
+        own = {folder for folder in [*self._own_folders] if folder in unneeded}
+        for folder in own:
+            system, location = self._locate(folder)
+            system.delete(location, True)
+            self._own_folders.discard(folder)
+        return [path for path in unneeded if path not in own]
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Make a new folder with a random name in ``parent``, and remove that folder afterwards."""

@@ -18,6 +18,11 @@ def quote_all(names: Iterable[str]) -> list[str]:
     return [quote(name) for name in names]
 
 
+def sql_text(text: str) -> str:
+    """A string literal for Spark statements that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def column(name: str) -> Column:
     """The column with exactly this name."""
     return F.col(quote(name))

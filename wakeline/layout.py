@@ -19,6 +19,9 @@ UPDATE = 4
 # The order of a change log. The operation comes last, so an insert follows the delete at its position.
 LOG_ORDER = ("start_lsn", "seqval", "operation")
 
+# The prefix with which change capture tells these columns from those of the table.
+CAPTURE_PREFIX = "__$"
+
 # What a landing table adds to the source's columns, and to the name of its replica.
 OPERATION = "cdc_operation"
 CHANGED_AT = "change_datetime"

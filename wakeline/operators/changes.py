@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.lsn import fetch_lsn, lsn_literal
-from wakeline.functions.names import others, quote, quote_all
+from wakeline.functions.names import column, others, quote, quote_all
 from wakeline.functions.times import cut_to_millis, time_literal
 from wakeline.layout import CHANGED_AT, DELETE, INSERT, LOG_ORDER, MERGED_AT, OPERATION
 from wakeline.operators.joins import salted_join
@@ -32,7 +32,14 @@ def outside(log: DataFrame, from_lsn: bytes, to_lsn: bytes) -> DataFrame:
 
 def distinct_changes(log: DataFrame) -> DataFrame:
     """Each change once. Rows at the same position are copies, left by a transaction captured twice."""
-    return log.distinct()
+    return distinct_rows(log)
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """One of each set of equal rows, unchanged. Plain ``distinct`` would turn a negative zero into a positive one."""
+    floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
+    compared = {f"_compared_{number}": column(name) for number, name in enumerate(floats)}
+    return rows.withColumns(compared).dropDuplicates([*others(rows.columns, *floats), *compared]).drop(*compared)
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -90,8 +97,11 @@ def timed_net_changes(log: DataFrame, commits: DataFrame, keys: Sequence[str]) -
 
 
 def to_warehouse_changes(changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """Log rows as a merge takes them: an operation, and values in their warehouse types."""
-    return spec.convert(changes).withColumn(OPERATION, F.col("operation").cast("bigint"))
+    """Log rows as a merge takes them: an operation, and values under their own names and in warehouse types."""
+    operated = changes.withColumn(OPERATION, F.col("operation").cast("bigint"))
+    for name, alias in spec.log_aliases.items():
+        operated = operated.drop(name.lower()).withColumnRenamed(alias, name)
+    return spec.convert(operated)
 
 
 def to_landing_rows(timed: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:

@@ -48,6 +48,11 @@ def salted_join(
     return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a sample of ``rows`` shows a key that a join would have to salt."""
+    return bool(_frequent_values(rows, F.xxhash64(*quote_all(keys))))
+
+
 def find_keys(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a stored table whose key is ``wanted``. The scan skips all outside the range of those keys."""
     leading = column(keys[0])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.names import column, others, quote_all
 from wakeline.functions.times import cut_to_millis, time_literal
 from wakeline.layout import CHANGED_AT, DELETE, INSERT, LANDING_COLUMNS, MERGED_AT, OPERATION, UPDATE
-from wakeline.operators.changes import newest_per_key
+from wakeline.operators.changes import distinct_rows, newest_per_key
 from wakeline.operators.joins import attach, rows_per_key
 from wakeline.operators.merge import MergeRule
 
@@ -104,7 +104,7 @@ def last_merged(landing: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def compact(landing: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Each distinct pending row, and each key's last merged row: all that later merges and checks need."""
-    return pending(landing).distinct(), last_merged(landing, keys)
+    return distinct_rows(pending(landing)), last_merged(landing, keys)
 
 
 def ghost_keys(replica: DataFrame, landing: DataFrame, keys: Sequence[str]) -> DataFrame:

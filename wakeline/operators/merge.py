@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.names import column, others, quote, quote_all
 from wakeline.layout import DELETE, OPERATION
+from wakeline.operators.changes import newest_per_key
 from wakeline.operators.joins import drop_keys, rows_per_key, salted_join, without_keys
 
 
@@ -39,19 +40,27 @@ def merge(
     keys: Sequence[str],
     rule: MergeRule = MergeRule.REPLACE,
     inserts: Observation | None = None,
+    salted: bool = True,
 ) -> DataFrame:
     """The replica after ``changes``, which hold an operation and the replica's columns, once per key.
 
-    ``inserts`` is told the ``change_counts`` of the changes that are written as new rows.
+    A column that the changes lack keeps its stored values, and is null in new rows. ``inserts`` is told
+    the ``change_counts`` of the changes that are written as new rows. A caller who knows that the replica
+    has no hot key can do without ``salted`` joins, and the sample that they take.
     """
     if not keys:
         raise ValueError("changes cannot be merged without a key")
-    columns = quote_all(replica.columns)
+    columns, retired = quote_all(replica.columns), others(replica.columns, *changes.columns)
     if rule is MergeRule.REPLACE:
         known = changes.where(f"{OPERATION} IS NOT NULL")
-        kept, added = drop_keys(replica, known, keys), known.where(f"{OPERATION} != {DELETE}")
+        kept = (drop_keys if salted else without_keys)(replica, known, keys)
+        added = known.where(f"{OPERATION} != {DELETE}")
+        if retired:
+            stored = newest_per_key(replica.select(*quote_all([*keys, *retired])), keys, retired)
+            added = added.join(stored, list(keys), "left")
     else:
-        kept, added = _update_matched(replica, changes, keys), _unmatched(changes, replica, keys)
+        kept, added = _update_matched(replica, changes, keys, salted), _unmatched(changes, replica, keys)
+        added = added.withColumns({name: F.lit(None) for name in retired})
         if rule is MergeRule.GUARDED:
             added = added.where(f"{OPERATION} IS DISTINCT FROM {DELETE}")
     if inserts is not None:
@@ -74,10 +83,12 @@ def merge_actions(replica: DataFrame, changes: DataFrame, keys: Sequence[str]) -
     return matched.withColumns({"action": F.expr(action), "matched_rows": F.expr("coalesce(matched_rows, 0)")})
 
 
-def _update_matched(replica: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    new_names = {name: f"_new_{number}" for number, name in enumerate(others(replica.columns, *keys))}
+def _update_matched(replica: DataFrame, changes: DataFrame, keys: Sequence[str], salted: bool) -> DataFrame:
+    values = [name for name in others(replica.columns, *keys) if name in changes.columns]
+    new_names = {name: f"_new_{number}" for number, name in enumerate(values)}
     new_values = (column(name).alias(new_name) for name, new_name in new_names.items())
-    joined = salted_join(replica, changes.select(*quote_all(keys), OPERATION, *new_values), keys, "left")
+    lookup = changes.select(*quote_all(keys), OPERATION, *new_values)
+    joined = salted_join(replica, lookup, keys, "left") if salted else replica.join(lookup, list(keys), "left")
     updated = {name: F.expr(f"if({OPERATION} IS NULL, {quote(name)}, {new})") for name, new in new_names.items()}
     return joined.where(f"{OPERATION} IS DISTINCT FROM {DELETE}").withColumns(updated)
 

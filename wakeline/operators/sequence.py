@@ -39,6 +39,7 @@ class Scan:
         previous: The nearest input before the row that is not null.
         following: The nearest input after the row that is not null.
         running: The sum of the inputs up to and including the row. They must not be null.
+        greatest: The greatest input up to and including the row.
         drop_copies: Rows at the same place in the order are copies, of which only one is kept.
     """
 
@@ -46,12 +47,13 @@ class Scan:
     previous: Mapping[str, Column] = field(default_factory=dict)
     following: Mapping[str, Column] = field(default_factory=dict)
     running: Mapping[str, Column] = field(default_factory=dict)
+    greatest: Mapping[str, Column] = field(default_factory=dict)
     drop_copies: bool = False
 
     @property
     def inputs(self) -> dict[str, Column]:
         """The input of every new column."""
-        return {**self.previous, **self.following, **self.running}
+        return {**self.previous, **self.following, **self.running, **self.greatest}
 
 
 def scan_keys(rows: DataFrame, keys: Sequence[str], scan: Scan, sample_of: DataFrame | None = None) -> DataFrame:
@@ -106,6 +108,7 @@ def _scan_chunks(chunked: DataFrame, keys: Sequence[str], scan: Scan, spanning:
     joined = _scan_groups(chunked, groups, scan).join(_inherited(spanning, keys, scan), groups, "left")
     combined = {name: F.coalesce(name, _carried(name)) for name in (*scan.previous, *scan.following)}
     combined |= {name: F.col(name) + F.coalesce(_carried(name), F.lit(0)) for name in scan.running}
+    combined |= {name: F.greatest(name, _carried(name)) for name in scan.greatest}
     return joined.withColumns(combined).drop(_CHUNK, *map(_carried, scan.inputs))
 
 
@@ -121,6 +124,7 @@ def _inherited(chunked: DataFrame, keys: Sequence[str], scan: Scan) -> DataFrame
         *(F.max_by(name, F.when(F.isnotnull(name), F.col(_PLACE))).alias(name) for name in scan.previous),
         *(F.min_by(name, F.when(F.isnotnull(name), F.col(_PLACE))).alias(name) for name in scan.following),
         *(F.sum(name).alias(name) for name in scan.running),
+        *(F.max(name).alias(name) for name in scan.greatest),
     )
     chunks = Window.partitionBy(*quote_all(keys)).orderBy(_CHUNK)
     carried = _window_columns(scan, {name: F.col(name) for name in scan.inputs}, chunks, sum_until=-1)
@@ -131,6 +135,7 @@ def _window_columns(scan: Scan, inputs: Mapping[str, Column], window: WindowSpec
     so_far = window.rowsBetween(Window.unboundedPreceding, sum_until)
     columns = {name: _nearest("lag", inputs[name]).over(window) for name in scan.previous}
     columns |= {name: _nearest("lead", inputs[name]).over(window) for name in scan.following}
+    columns |= {name: F.max(inputs[name]).over(so_far) for name in scan.greatest}
     return columns | {name: F.sum(inputs[name]).over(so_far) for name in scan.running}
 
 

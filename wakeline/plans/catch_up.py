@@ -2,7 +2,7 @@
 
 The lock is taken over and held throughout, so the caller vouches that no other run is going on.
 Each run starts from the position that the one before has stored, and so does a later call if this
-one stops.
+one stops. A ``scope`` picks other control rows than those of the one replication.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
+from pyspark.sql import Column
+
 from wakeline.functions.lsn import LAST_LSN
 from wakeline.operators.changes import daily_positions
-from wakeline.operators.control import of_destination
 from wakeline.operators.traffic import backlog_ranges
 from wakeline.plans.incremental import LandedBatch, MergeRecord
 from wakeline.plans.sync import Replicator
@@ -46,32 +47,61 @@ class CompletedRun(NamedTuple):
         """The keys whose rows were overwritten."""
         return self.batch.changes - self.inserted - self.deleted
 
+    @property
+    def replica_rows(self) -> int:
+        """The rows of the replica, as counted while they were written."""
+        return MergeRecord.of(self.replica).replica_rows
+
 
-def catch_up_daily(replicator: Replicator, source: Source, destination: str) -> dict[date, CompletedRun]:
+def catch_up_daily(
+    replicator: Replicator, source: Source, destination: str, scope: Column | None = None
+) -> dict[date, CompletedRun]:
     """Make one incremental run for each day with commits above the destination's position."""
-    start = replicator.control.position(destination)
+    scope, start = _starting_point(replicator, source, destination, scope)
     if start is None:
         return {}
     ends = daily_positions(source.commits(start, LAST_LSN), start)
-    return dict(zip(ends, _run_up_to(list(ends.values()), replicator, source, destination), strict=True))
+    return dict(zip(ends, _run_up_to(list(ends.values()), replicator, source, destination, scope), strict=True))
+
 
+def catch_up_in_batches(
+    replicator: Replicator,
+    source: Source,
+    destination: str,
+    batches: int,
+    scope: Column | None = None,
+    up_to_mark: bool = True,
+) -> list[CompletedRun]:
+    """Make up to ``batches`` incremental runs with about as many changes each.
 
-def catch_up_in_batches(replicator: Replicator, source: Source, destination: str, batches: int) -> list[CompletedRun]:
-    """Make up to ``batches`` incremental runs with about as many changes each."""
-    start = replicator.control.position(destination)
+    The last one ends at the high-water mark, or without ``up_to_mark`` at the table's last change before it.
+    """
+    scope, start = _starting_point(replicator, source, destination, scope)
     if start is None:
         return []
     mark = newest_position(source)
     ends = [bytes(batch.to_lsn) for batch in backlog_ranges(source.changes(start, mark), batches)]
-    return _run_up_to([*ends[:-1], mark], replicator, source, destination)
+    return _run_up_to([*ends[:-1], mark] if up_to_mark else ends, replicator, source, destination, scope)
 
 
-def _run_up_to(ends: Sequence[bytes], replicator: Replicator, source: Source, destination: str) -> list[CompletedRun]:
+def _starting_point(
+    replicator: Replicator, source: Source, destination: str, scope: Column | None
+) -> tuple[Column, bytes | None]:
     source.spec.require_mergeable()
-    control, scope = replicator.control, of_destination(destination)
+    scope = replicator.own_rows(source, destination) if scope is None else scope
+    start = replicator.control.position(scope)
+    if start is not None:
+        replicator.require_unexpired(source, start)
+    return scope, start
+
+
+def _run_up_to(
+    ends: Sequence[bytes], replicator: Replicator, source: Source, destination: str, scope: Column
+) -> list[CompletedRun]:
+    control = replicator.control
     runs: list[CompletedRun] = []
     for to_lsn in ends:
-        from_lsn = control.position(destination) if runs else control.take_over(destination, replicator.clock())
+        from_lsn = control.position(scope) if runs else control.take_over(scope, replicator.clock())
         run = replicator.incremental_run(source, destination)
         runs.append(CompletedRun(run.run(from_lsn, to_lsn), run.replica.current()))
         if len(runs) < len(ends):

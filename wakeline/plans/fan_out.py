@@ -21,6 +21,7 @@ def land_for_destinations(source: Source, control: DataFrame, warehouse: Warehou
     part from its own start on. Positions are not moved, since nothing is merged.
     """
     spec = source.spec
+    spec.require_mergeable(beside=["start_lsn"])
     readers = active(control).where(of_table(spec.database, spec.name)).select("destination", "last_lsn_synced")
     starts = readers.dropna().groupBy("destination").agg(F.min("last_lsn_synced").alias("lsn")).collect()
     if not starts:

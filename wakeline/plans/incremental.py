@@ -15,13 +15,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 
 from wakeline.functions.lsn import format_lsn, parse_lsn
+from wakeline.functions.names import others
+from wakeline.layout import landing_schema
 from wakeline.operators.changes import to_landing_rows
 from wakeline.operators.landing import pending, winners
 from wakeline.operators.merge import MergeRule, change_counts
 from wakeline.plans.merging import stage_merge, taken_by
-from wakeline.runtime import materialized, together
+from wakeline.runtime import materialized, together, union_all
 from wakeline.sources.source import Source, read_net_changes
-from wakeline.spec import UnsupportedTable
 from wakeline.tables.landing import LandingTable, Rewrite
 from wakeline.tables.table import ROWS, Version
 from wakeline.tables.warehouse import Warehouse
@@ -63,12 +64,14 @@ class MergeRecord(NamedTuple):
         landing_version: The version of the landing table whose pending rows were merged.
         inserted: The number of changes that became new rows.
         inserted_deletes: How many of those were deletes, which only the literal rule inserts.
+        replica_rows: How many rows the replica has after the merge.
     """
 
     batch: str
     landing_version: int
     inserted: int
     inserted_deletes: int
+    replica_rows: int | None = None
 
     @classmethod
     def of(cls, replica: Version) -> MergeRecord | None:
@@ -81,8 +84,11 @@ def land_changes(source: Source, landing: LandingTable, from_lsn: bytes, to_lsn:
     """Append the last change of each key in a range of the log as a pending row.
 
     Both ends count, so the transaction at a stored position is read again and none can be skipped.
+    Columns that the landing table has and the source no longer has are null.
     """
     rows = to_landing_rows(read_net_changes(source, from_lsn, to_lsn), source.spec)
+    if stored := landing.current().parts.get(ROWS):
+        rows = union_all([stored.only(()).read(), rows])
     counts = Observation()
     staged = landing.stage(rows.observe(counts, *change_counts()))
     batch = LandedBatch(staged.paths[0], format_lsn(from_lsn), format_lsn(to_lsn), **counts.get)
@@ -97,14 +103,8 @@ class IncrementalRun:
         self, source: Source, warehouse: Warehouse, destination: str, rule: MergeRule, clock: Callable[[], datetime]
     ) -> None:
         self.replica = warehouse.replica(destination)
-        self.landing = warehouse.landing(destination, source.spec.landing_schema)
+        self.landing = warehouse.landing(destination, landing_schema(self.replica.current().rows.schema))
         self._source, self._rule, self._clock = source, rule, clock
-        held, wanted = self.replica.current().rows, source.spec.replica_schema
-        if not held.fits(wanted):
-            raise UnsupportedTable(
-                f"{destination} needs a full load: it holds {held.schema.simpleString()}, "
-                f"but the source has {wanted.simpleString()}"
-            )
 
     def run(self, from_lsn: bytes, to_lsn: bytes, until: Step = Step.MARKED) -> LandedBatch:
         """Start afresh. Rows that an earlier run left pending are merged along with the new ones."""
@@ -141,11 +141,13 @@ class IncrementalRun:
             self.landing.publish(self._stamp(read), last_marked=batch.folder)
 
     def _merge(self, batch: LandedBatch, read: Version) -> None:
-        base, inserts = self.replica.current(), Observation()
-        with self._winners(batch, read) as changes:
-            rows = stage_merge(self.replica, base.rows, changes, self._source.spec.keys, self._rule, inserts)
-        inserted = inserts.get
-        record = MergeRecord(batch.folder, read.number, inserted["changes"], inserted["deletes"])
+        base, spec, inserts, written = self.replica.current(), self._source.spec, Observation(), Observation()
+        with self._winners(batch, read) as pending_rows:
+            changes = pending_rows.drop(*others(base.rows.schema.names, *spec.columns))
+            rows = stage_merge(self.replica, base.rows, changes, spec.keys, self._rule, inserts, written)
+        untouched = rows.only(rows.paths[:-1])
+        count = written.get["rows"] + (untouched.read().count() if untouched.paths else 0)
+        record = MergeRecord(batch.folder, read.number, inserts.get["changes"], inserts.get["deletes"], count)
         self.replica.commit(base, {ROWS: rows}, lsn=batch.to_lsn, last_merge=record._asdict())
 
     def _winners(self, batch: LandedBatch, read: Version) -> AbstractContextManager[DataFrame]:

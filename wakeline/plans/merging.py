@@ -14,14 +14,18 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wakeline.layout import OPERATION
-from wakeline.operators.joins import find_keys
+from wakeline.operators.joins import find_keys, has_hot_key
 from wakeline.operators.landing import pending, winners
 from wakeline.operators.merge import MergeRule, merge
-from wakeline.runtime import materialized, together
+from wakeline.runtime import fits_broadcast, materialized, shuffle_partitions, together
+from wakeline.tables.buckets import Buckets
 from wakeline.tables.fileset import FileSet
 from wakeline.tables.landing import LandingTable
 from wakeline.tables.table import ROWS, Table, Version
 
+# A replica is bucketed anew once the session shuffles into this many times as many partitions.
+_OUTGROWN = 4
+
 
 def stage_merge(
     table: Table,
@@ -30,16 +34,31 @@ def stage_merge(
     keys: Sequence[str],
     rule: MergeRule = MergeRule.REPLACE,
     inserts: Observation | None = None,
+    written: Observation | None = None,
 ) -> FileSet:
     """The files that hold ``rows`` after one change per key, written but not yet published.
 
-    Of a large replica only the files with a changed key are rewritten.
+    Of a large replica only the files with a changed key are rewritten. But changes that are too many to
+    broadcast tend to touch every file. The replica is then bucketed by its key, and later merges of such
+    batches shuffle only the changes. One with a hot key is salted instead, since a bucket cannot be split.
+
+    The last of the paths is the new one, and ``written`` is told its number of ``rows``.
     """
-    return table.restage(
-        rows,
-        affected=lambda replica: find_keys(replica, changes, keys),
-        change=lambda replica: merge(replica, changes, keys, rule, inserts),
-    )
+
+    def merged(replica: DataFrame, batch: DataFrame, salted: bool) -> DataFrame:
+        result = merge(replica, batch, keys, rule, inserts, salted)
+        return result if written is None else result.observe(written, F.count("*").alias("rows"))
+
+    few_changes, buckets = fits_broadcast(changes), rows.buckets
+    wanted = Buckets(list(keys), shuffle_partitions(table.spark))
+    if not few_changes and buckets and buckets.keys == wanted.keys and buckets.count * _OUTGROWN > wanted.count:
+        replica = buckets.read(table.spark, rows.paths[0], rows.schema)
+        return table.stage_buckets(merged(replica, buckets.deal(changes), salted=False), buckets)
+
+    touched, untouched = rows.split(lambda replica: find_keys(replica, changes, keys))
+    if few_changes or untouched.size() > touched.size() or has_hot_key(rows.read(), keys):
+        return untouched + table.stage(merged(touched.read(), changes, salted=True))
+    return table.stage_buckets(merged(wanted.deal(rows.read()), wanted.deal(changes), salted=False), wanted)
 
 
 def merge_into(

@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.sources.records import REJECTED, parse_records
-from wakeline.tables.landing import LandingTable
-from wakeline.tables.table import Version
+from wakeline.tables.table import Table, Version
 
 
-def load_records(folder: str, schema: StructType, landing: LandingTable, quarantine_folder: str) -> Version:
+def load_records(
+    folder: str, schema: StructType, table: Table, quarantine_folder: str, keep_line_as: str | None = None
+) -> Version:
     """Append the lines in ``folder`` that fit ``schema``, and add the others to the quarantine as they are.
 
     Each line is parsed once. The accepted rows only appear after the rejected lines are safe.
+    ``keep_line_as`` names a further column for the line that each row came from.
     """
-    parsed = parse_records(landing.spark.read.text(folder), schema)
-    accepted, rejected = landing.stage_apart(parsed, F.isnull(REJECTED))
+    parsed = parse_records(table.spark.read.text(folder), schema, keep_line_as)
+    accepted, rejected = table.stage_apart(parsed, F.isnull(REJECTED))
     rejected.read().select(REJECTED).write.mode("append").text(quarantine_folder)
-    return landing.append_staged(replace(accepted, schema=schema))
+    return table.append_staged(replace(accepted, schema=parsed.drop(REJECTED).schema))

@@ -21,7 +21,7 @@ from wakeline.operators.merge import merge
 from wakeline.plans.full_load import copy_snapshot
 from wakeline.plans.merging import merge_into, stage_merge
 from wakeline.runtime import in_parallel, materialized
-from wakeline.sources.source import Source, newest_position, read_net_changes
+from wakeline.sources.source import Source, newest_position, read_net_changes, require_log_from
 from wakeline.tables.fileset import FileSet
 from wakeline.tables.table import Table, Version
 
@@ -35,7 +35,7 @@ def load_and_catch_up(source: Source, replica: Table) -> Version:
     """
     copy_snapshot(source, replica)
     mark = newest_position(source)
-    with materialized(_last_changes(source, FIRST_LSN, mark)) as changes:
+    with materialized(last_changes(source, FIRST_LSN, mark)) as changes:
         return merge_into(replica, changes, source.spec.keys, lsn=format_lsn(mark))
 
 
@@ -48,7 +48,7 @@ def copy_as_of(source: Source, replica: DataFrame, moment: datetime, copy: Table
     bound = position_at(source.commits(FIRST_LSN, LAST_LSN), moment)
     if bound is None:
         return copy.overwrite(replica, lsn=None)
-    with materialized(_last_changes(source, FIRST_LSN, bound)) as changes:
+    with materialized(last_changes(source, FIRST_LSN, bound)) as changes:
         return copy.overwrite(merge(replica, changes, source.spec.keys), lsn=format_lsn(bound))
 
 
@@ -58,8 +58,8 @@ def merge_keeping_deletes(source: Source, replica: Table) -> Version:
     A replica that lacks the two columns gets them, which rewrites it whole this one time.
     """
     spec, rows = source.spec, replica.read()
-    flagged = spec.convert(read_net_changes(source, FIRST_LSN, LAST_LSN)).selectExpr(
-        *quote_all(spec.columns), f"operation = {DELETE} AS {IS_DELETED}", CHANGED_AT, f"{UPDATE} AS {OPERATION}"
+    flagged = to_warehouse_changes(read_net_changes(source, FIRST_LSN, LAST_LSN), spec).selectExpr(
+        *quote_all(spec.columns), f"{OPERATION} = {DELETE} AS {IS_DELETED}", CHANGED_AT, f"{UPDATE} AS {OPERATION}"
     )
     with materialized(flagged) as updates:
         if IS_DELETED in rows.columns:
@@ -79,7 +79,8 @@ def sync_together(sources: Sequence[Source], replicas: Table) -> Version:
     def stage(source: Source) -> tuple[str, FileSet]:
         spec, held = source.spec, base.parts.get(source.spec.name)
         from_lsn = parse_lsn(base.properties["lsn"]) if held else FIRST_LSN
-        with materialized(_last_changes(source, from_lsn, mark)) as changes:
+        require_log_from(source, from_lsn)
+        with materialized(last_changes(source, from_lsn, mark)) as changes:
             if held:
                 return spec.name, stage_merge(replicas, held, changes, spec.keys)
             return spec.name, replicas.stage(merge(spec.replica_rows(source.snapshot()), changes, spec.keys))
@@ -87,9 +88,9 @@ def sync_together(sources: Sequence[Source], replicas: Table) -> Version:
     return replicas.commit(base, dict(in_parallel(replicas.spark, stage, sources)), lsn=format_lsn(mark))
 
 
-def _last_changes(source: Source, from_lsn: bytes, to_lsn: bytes) -> DataFrame:
+def last_changes(source: Source, from_lsn: bytes, to_lsn: bytes) -> DataFrame:
     """The last change of each key in a range of the log, as a merge takes it."""
     spec = source.spec
     spec.require_mergeable()
-    last = net_changes(source.changes(from_lsn, to_lsn), spec.keys)
+    last = net_changes(source.changes(from_lsn, to_lsn), spec.in_log(spec.keys))
     return to_warehouse_changes(last, spec).select(OPERATION, *quote_all(spec.columns))

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
+from pyspark.sql import Column
+
 from wakeline.functions.lsn import format_lsn, parse_lsn
 from wakeline.functions.times import utc_now
-from wakeline.operators.control import FULL, INCREMENTAL, REJECT, destinations_of, of_destination
+from wakeline.operators.control import FULL, INCREMENTAL, REJECT, destinations_of
 from wakeline.operators.merge import MergeRule
+from wakeline.plans.columns import add_new_columns, require_same_columns
 from wakeline.plans.full_load import copy_snapshot, load_in_full
 from wakeline.plans.incremental import IncrementalRun, Step
 from wakeline.runtime import in_parallel, in_waves
-from wakeline.sources.source import Source, newest_position
-from wakeline.tables.control import Claim, ControlTable, Replication, rows_of
+from wakeline.sources.source import Source, newest_position, require_log_from
+from wakeline.tables.control import Claim, Control, Replication, rows_of
 from wakeline.tables.warehouse import Warehouse, destination_name
 
 _log = logging.getLogger(__name__)
@@ -44,12 +46,19 @@ class Replicator:
 
     A position is stored last, after all rows are written. A run that fails keeps its lock and its
     old position, until ``resume`` finishes it or the lock is reset as stale.
+
+    Attributes:
+        control: Taking over a lock, as ``resume`` and catching up do, needs the warehouse's own ``ControlTable``.
+        refuse_expired: Refuse a position that the log no longer reaches back to, instead of reading on over the gap.
+        follow_columns: Go on when the source gains or loses columns, instead of asking for a full load.
     """
 
     warehouse: Warehouse
-    control: ControlTable
+    control: Control
     rule: MergeRule = MergeRule.REPLACE
     clock: Callable[[], datetime] = utc_now
+    refuse_expired: bool = True
+    follow_columns: bool = False
 
     def sync_table(
         self,
@@ -93,7 +102,10 @@ class Replicator:
 
         However many they are, the control table is written twice: to lock them and to release them.
         """
-        claims = self.control.claim({name: _barred(source, modes) for name, source in sources.items()}, self.clock())
+        databases = {name.database: source for name, source in sources.items() if self.refuse_expired}
+        log_starts = {database: source.log_start() for database, source in databases.items()}
+        wanted = {name: _barred(source, modes) for name, source in sources.items()}
+        claims = self.control.claim(wanted, self.clock(), log_starts)
         marks: dict[str, bytes] = {}
         for name, source in sources.items():
             if claims[name].mode != REJECT and name.database not in marks:
@@ -103,18 +115,20 @@ class Replicator:
             return self._attempt(name, sources[name], claims[name], marks.get(name.database))
 
         reports = in_parallel(self.warehouse.spark, run_one, claims)
-        self._release(report for report in reports if report.synced_lsn is not None)
+        reached = {report.replication: report.synced_lsn for report in reports if report.synced_lsn is not None}
+        self.control.complete(reached, self.clock())
         return reports
 
-    def resume(self, source: Source, destination: str, until: Step = Step.RELEASED) -> None:
+    def resume(self, source: Source, destination: str, until: Step = Step.RELEASED, scope: Column | None = None) -> None:
         """Take over a destination's lock, and finish its stopped run or else make a new one.
 
         The caller vouches that the lock's holder is no longer running. With an earlier step for
         ``until`` the run stops there and keeps the lock, say to look at the changes before they are
-        merged.
+        merged. ``scope`` picks other control rows than the replication's ``own_rows``.
         """
         source.spec.require_mergeable()
-        position = self.control.take_over(destination, self.clock())
+        scope = self.own_rows(source, destination) if scope is None else scope
+        position = self.control.take_over(scope, self.clock())
         if position is None:
             raise RunRefused(f"{destination} has no active control row with a position")
         run = self.incremental_run(source, destination)
@@ -122,9 +136,26 @@ class Replicator:
             batch, done = stopped
             run.finish(batch, done, until)
         else:
+            self.require_unexpired(source, position)
             batch = run.run(position, newest_position(source), until)
         if until is Step.RELEASED:
-            self.control.release({parse_lsn(batch.to_lsn): of_destination(destination)}, self.clock())
+            self.control.release({parse_lsn(batch.to_lsn): scope}, self.clock())
+
+    def own_rows(self, source: Source, destination: str) -> Column:
+        """True for the control rows of one replication.
+
+        Raises:
+            RunRefused: If another active replication writes to the same destination.
+        """
+        replication = Replication(source.spec.database, source.spec.name, destination)
+        if self.control.shares_destination(replication):
+            raise RunRefused(f"{destination}: shared_destination")
+        return rows_of([replication])
+
+    def require_unexpired(self, source: Source, position: bytes) -> None:
+        """Apply ``refuse_expired`` to a position that is taken over instead of claimed."""
+        if self.refuse_expired:
+            require_log_from(source, position)
 
     def incremental_run(self, source: Source, destination: str) -> IncrementalRun:
         """Prepare a run for a locked destination. If its replica is missing, that starts from a snapshot."""
@@ -132,6 +163,10 @@ class Replicator:
         if not replica.current().exists:
             _log.info("%s has a position but no replica, and starts from a snapshot", destination)
             copy_snapshot(source, replica)
+        if self.follow_columns:
+            add_new_columns(source.spec, replica, self.warehouse.landing(destination))
+        else:
+            require_same_columns(source.spec, replica)
         return IncrementalRun(source, self.warehouse, destination, self.rule, self.clock)
 
     def _attempt(self, name: Replication, source: Source, claim: Claim, mark: bytes | None) -> RunReport:
@@ -148,13 +183,6 @@ class Replicator:
         _log.info("%s: %s run read %d rows up to %s", name.destination, claim.mode.lower(), rows, format_lsn(mark))
         return RunReport(name, claim.mode, rows, mark)
 
-    def _release(self, succeeded: Iterable[RunReport]) -> None:
-        by_position = defaultdict(list)
-        for report in succeeded:
-            by_position[report.synced_lsn].append(report.replication)
-        if by_position:
-            self.control.release({lsn: rows_of(names) for lsn, names in by_position.items()}, self.clock())
-
 
 def _barred(source: Source, modes: Collection[str]) -> dict[str, str]:
     """The modes in which the source must not be run, each with the reason."""

@@ -13,6 +13,7 @@ from wakeline.operators.changes import timed_net_changes, to_landing_rows
 from wakeline.operators.landing import displaced_changes, not_landed, review_pending
 from wakeline.plans.fan_out import land_for_destinations
 from wakeline.plans.incremental import land_changes
+from wakeline.plans.record_load import load_records
 from wakeline.plans.upkeep import compact_landing, hold_back_doubtful
 from wakeline.queries import sql
 from wakeline.queries.works import LINE_KEY, MAIN_LINES, MAIN_ROWS, NOW, ROW_KEY, ROW_VALUES, Works
@@ -147,3 +148,13 @@ def record_export(spark: SparkSession, folder: str) -> DataFrame:
     write_records(works.read("source_rows"), records)
     lines = spark.read.text(records).selectExpr("json_tuple(value, 'id', 'time_created') AS (id, time_text)", "value")
     return lines.selectExpr("bigint(id) AS id", "time_text", "value AS record")
+
+
+def wide_record_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Export ``wide_rows`` as JSON lines in warehouse types, load the files again, and return each row with its line."""
+    works = Works(spark, folder)
+    source, warehouse = works.source("wide_rows", discover=True), works.warehouse
+    records, quarantine = warehouse.path("records", "wide_rows"), warehouse.path("records", "rejected")
+    write_records(source.spec.replica_rows(source.snapshot()), records)
+    loaded = load_records(records, source.spec.replica_schema, warehouse.replica(MAIN_LINES), quarantine, "record")
+    return loaded.rows.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 
 from wakeline.layout import LANDING_COLUMNS, OPERATION
 from wakeline.operators import merge
+from wakeline.operators.control import least_position
 from wakeline.operators.landing import pending, winners
 from wakeline.operators.merge import MergeRule
 from wakeline.plans import merging
 from wakeline.plans.roll_forward import copy_as_of, merge_keeping_deletes, sync_together
+from wakeline.plans.summary import Summary
 from wakeline.queries import sql
-from wakeline.queries.works import AS_OF, NOW, ROW_KEY, Works
+from wakeline.queries.works import AS_OF, MAIN_LINES, NOW, ROW_KEY, Works
 from wakeline.runtime import materialized, union_all
 
 _WINNERS = sql.greatest(sql.PENDING, sql.LANDING_ORDER)
@@ -103,3 +106,26 @@ WITH heads AS ({sql.replaced(sql.SOURCE, sql.last_changes(_COMMITTED))}),
      lines AS ({sql.replaced(_LINES, _LAST_LINE_CHANGES, "id, line_no, qty", "id, line_no")})
 SELECT id, bool_or(heads.id IS NOT NULL) AS has_row, count(line_no) AS line_count, sum(qty)::BIGINT AS total_qty
 FROM heads FULL JOIN lines USING (id) GROUP BY id"""
+
+
+def summary_from_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep totals of ``wide_rows`` by due month and state in step with its replica, from one run's changes alone."""
+    works = Works(spark, folder)
+    source, replica = works.source("wide_rows"), works.warehouse.replica(MAIN_LINES)
+    exact = replace(source, spec=replace(source.spec, types={**source.spec.types, "amount": "NUMERIC"}))
+    summary = Summary({"due_month": F.trunc("due_date", "month"), "is_open": F.col("is_open")}, ["qty", "amount"])
+    position = least_position(works.read("sync_control"), works.own_rows("wide_rows"))
+    summary.start(exact, replica, position)
+    if position is not None:
+        summary.sync(exact, replica, refuse_expired=False)
+    return summary.read(replica.current()).selectExpr(
+        "due_month", "is_open", "row_count AS line_count", "total_qty", "CAST(total_amount AS DECIMAL(38, 4))"
+    )
+
+
+_SUMMED = "id, line_no, due_date, is_open, qty, amount"
+_LINE_CHANGES = sql.last_changes(sql.own_unread("wide_rows"), "wide_changes", "id, line_no")
+SUMMARY_FROM_CHANGES_SQL = f"""
+SELECT date_trunc('month', due_date)::DATE AS due_month, is_open, count(*) AS line_count,
+       sum(qty)::BIGINT AS total_qty, sum(amount) AS total_amount
+FROM ({sql.replaced(f"(SELECT {_SUMMED} FROM wide_rows)", _LINE_CHANGES, _SUMMED, "id, line_no")}) GROUP BY ALL"""

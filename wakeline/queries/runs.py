@@ -4,24 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from contextlib import suppress
-from typing import Any
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.lsn import format_lsn, with_lsn_text
-from wakeline.operators.control import FULL, INCREMENTAL, destinations_of
+from wakeline.functions.lsn import fetch_lsn, format_lsn, with_lsn_text
+from wakeline.functions.times import time_literal
+from wakeline.operators.control import FULL, INCREMENTAL, active, destinations_of, of_destination
+from wakeline.operators.landing import pending
 from wakeline.operators.merge import MergeRule
-from wakeline.plans.catch_up import catch_up_daily
+from wakeline.plans.catch_up import catch_up_daily, catch_up_in_batches
 from wakeline.plans.fleet import sync_fleet
 from wakeline.plans.full_load import copy_snapshot
 from wakeline.plans.incremental import Step
 from wakeline.plans.merging import merge_pending
+from wakeline.plans.reload import reload_expired
 from wakeline.plans.roll_forward import load_and_catch_up
 from wakeline.plans.sync import RunRefused
 from wakeline.queries import sql
 from wakeline.queries.works import DATABASE, MAIN_LINES, MAIN_ROWS, NOW, PROJECT, Works
-from wakeline.runtime import empty_frame, local_frame, union_all
+from wakeline.runtime import empty_frame, in_parallel, local_frame, union_all
+
+CATCH_UP_BATCHES = 16
+
+# The time from which the source is taken to keep its log unless another is given.
+LOG_KEPT_FROM = datetime(2025, 3, 27)
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +86,7 @@ def wide_incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
     source, replica = works.source("wide_rows"), works.warehouse.replica(MAIN_LINES)
     copy_snapshot(source, replica)
     with suppress(RunRefused):
-        works.replicator().resume(source, MAIN_LINES)
+        works.replicator().resume(source, MAIN_LINES, scope=of_destination(MAIN_LINES))
     return replica.read()
 
 
@@ -101,7 +109,7 @@ def incremental_sync_restart(spark: SparkSession, folder: str) -> DataFrame:
     replicator, source = works.replicator(), works.source("source_rows")
     try:
         for step in (Step.LANDED, Step.MERGED, Step.MARKED, Step.RELEASED):
-            replicator.resume(source, MAIN_ROWS, until=step)
+            replicator.resume(source, MAIN_ROWS, until=step, scope=of_destination(MAIN_ROWS))
     except RunRefused:
         merge_pending(replica, landing, source.spec.keys, NOW)
     return replica.read()
@@ -125,7 +133,7 @@ def sync_destinations(spark: SparkSession, folder: str) -> DataFrame:
         for report in replicator.sync_destinations(works.source("source_rows"))
     )
     runs = local_frame(spark, outcomes, "destination string, mode string, rows_read bigint, synced_lsn string")
-    counted = _with_replica_count(runs, "destination", {name: table.read() for name, table in replicas.items()})
+    counted = _with_count(runs, "replica_count", {name: table.read() for name, table in replicas.items()})
     return counted.select("destination", "mode", "rows_read", "replica_count", "synced_lsn")
 
 
@@ -151,15 +159,16 @@ def scheduled_sync_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Catch the replica up with one incremental run per day, and report what each run did."""
     works = Works(spark, folder)
     works.start_replica()
-    runs = catch_up_daily(works.replicator(MergeRule.LITERAL), works.source("source_rows"), MAIN_ROWS)
+    replicator, source = works.replicator(MergeRule.LITERAL), works.source("source_rows")
+    runs = catch_up_daily(replicator, source, MAIN_ROWS, of_destination(MAIN_ROWS))
     outcomes = (
-        (day, run.batch.from_lsn, run.batch.to_lsn, run.batch.changes, run.inserted, run.updated, run.deleted)
+        (day, run.batch.from_lsn, run.batch.to_lsn, run.batch.changes)
+        + (run.inserted, run.updated, run.deleted, run.replica_rows)
         for day, run in runs.items()
     )
-    schema = """run_date date, from_lsn string, to_lsn string,
-                landed bigint, inserted bigint, updated bigint, deleted bigint"""
-    replicas = {day: run.replica.rows.read() for day, run in runs.items()}
-    return _with_replica_count(local_frame(spark, outcomes, schema), "run_date", replicas)
+    schema = """run_date date, from_lsn string, to_lsn string, landed bigint,
+                inserted bigint, updated bigint, deleted bigint, replica_count bigint"""
+    return local_frame(spark, outcomes, schema)
 
 
 SCHEDULED_SYNC_RUNS_SQL = f"""
@@ -187,6 +196,92 @@ SELECT run_date, {sql.text("low")} AS from_lsn, {sql.text("high")} AS to_lsn, co
 FROM runs LEFT JOIN steps USING (run_date) GROUP BY run_date, low, high"""
 
 
+def batched_catch_up(spark: SparkSession, folder: str, batches: int = CATCH_UP_BATCHES) -> DataFrame:
+    """Work off the backlog in runs of about equal size, each storing its position, and return the replica."""
+    works = Works(spark, folder)
+    replica, replicator, scope = works.start_replica(), works.replicator(MergeRule.LITERAL), works.own_rows("source_rows")
+    catch_up_in_batches(replicator, works.source("source_rows"), MAIN_ROWS, batches, scope, up_to_mark=False)
+    synced_lsn = F.lit(format_lsn(replicator.control.position(scope))).cast("string")
+    return replica.read().withColumn("synced_lsn", synced_lsn).where("synced_lsn IS NOT NULL")
+
+
+BATCHED_CATCH_UP_SQL = f"""
+WITH RECURSIVE
+    sizes AS (SELECT start_lsn, count(*) AS size FROM {sql.CHANGES} WHERE {sql.own_unread("source_rows")} GROUP BY ALL),
+    numbered AS (
+        SELECT start_lsn, {CATCH_UP_BATCHES} * (sum(size) OVER (ORDER BY start_lsn) - size) // sum(size) OVER () AS batch
+        FROM sizes),
+    runs AS (
+        SELECT batch, max(start_lsn) AS high,
+               coalesce(lag(max(start_lsn)) OVER (ORDER BY batch), {sql.own_position("source_rows")}) AS low
+        FROM numbered GROUP BY batch),
+    landed AS (
+        SELECT {sql.CONVERTED_ROW}, operation, row_number() OVER (PARTITION BY id ORDER BY batch) AS turn
+        FROM {sql.last_changes(log="runs JOIN change_log ON start_lsn BETWEEN low AND high", keys="batch, id")}),
+    steps AS (
+        SELECT id, 0::BIGINT AS turn, count(held.id) AS copies
+        FROM (SELECT DISTINCT id FROM landed) LEFT JOIN replica_rows held USING (id) GROUP BY id
+        UNION ALL
+        SELECT steps.id, landed.turn, CASE WHEN copies = 0 THEN 1 WHEN operation = 1 THEN 0 ELSE copies END
+        FROM steps JOIN landed ON landed.id = steps.id AND landed.turn = steps.turn + 1),
+    merged AS (
+        FROM replica_rows ANTI JOIN landed USING (id)
+        UNION ALL SELECT {sql.ROW} FROM {sql.greatest("landed", "turn")} JOIN steps USING (id, turn), range(copies))
+SELECT *, {sql.text(f"coalesce((SELECT max(high) FROM runs), {sql.own_position('source_rows')})")} AS synced_lsn
+FROM merged WHERE {sql.own_position("source_rows")} IS NOT NULL"""
+
+
+def replica_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the replica and its landing table SQL names, make an incremental run, and read both by those names."""
+    works = Works(spark, folder)
+    works.start_replica()
+    replica, landing = works.warehouse.publish(MAIN_ROWS)
+    with suppress(RunRefused):
+        replicator = works.replicator(MergeRule.LITERAL)
+        replicator.resume(works.source("source_rows"), MAIN_ROWS, scope=works.own_rows("source_rows"))
+    return spark.sql(f"SELECT held.*, cdc_operation FROM {replica} held LEFT JOIN {landing} landed ON held.id = landed.id")
+
+
+LANDED_BY_ONE_RUN = sql.as_landed(sql.last_changes(sql.own_unread("source_rows")))
+REPLICA_PUBLISH_SQL = f"""
+SELECT held.*, cdc_operation
+FROM ({sql.merged_into_replica(LANDED_BY_ONE_RUN)}) held LEFT JOIN {LANDED_BY_ONE_RUN} landed USING (id)"""
+
+
+def expired_position_reload(spark: SparkSession, folder: str, log_kept_from: datetime = LOG_KEPT_FROM) -> DataFrame:
+    """Reload the destinations of ``source_rows`` whose position is older than the log, and report on each.
+
+    Every destination starts with copies of the replica and the landing table, whose space a reload frees.
+    """
+    works = Works(spark, folder)
+    replicator, warehouse = works.replicator(), works.warehouse
+    names = [name for (name,) in destinations_of(active(replicator.control.read()), DATABASE, "source_rows").collect()]
+    copies = [(warehouse.replica(name), "replica_rows") for name in names]
+    copies += [(warehouse.landing(name), "landing_rows") for name in names]
+    in_parallel(spark, lambda copy: copy[0].overwrite(works.read(copy[1])), copies)
+
+    kept = works.read("commit_times").where(F.col("tran_end_time") >= time_literal(log_kept_from))
+    reports = reload_expired(replicator, works.source("source_rows"), fetch_lsn(kept, F.min("start_lsn")))
+    runs = local_frame(spark, reports, "destination string, action string, synced_lsn binary")
+    runs = _with_count(runs, "replica_count", {name: warehouse.replica(name).read() for name in names})
+    runs = _with_count(runs, "pending_rows", {name: pending(warehouse.landing(name).read()) for name in names})
+    return with_lsn_text(runs.select("destination", "action", "replica_count", "pending_rows", "synced_lsn"), "synced_lsn")
+
+
+EXPIRED_POSITION_RELOAD_SQL = f"""
+WITH destinations AS (
+         SELECT destination, min(last_lsn_synced) AS position, count(*) = 1 AND count(last_sync_end) = 1 AS idle
+         FROM sync_control
+         WHERE database_name = 'works' AND table_name = 'source_rows' AND active = 1 AND destination IS NOT NULL
+         GROUP BY destination),
+     kept AS (SELECT min(start_lsn) AS log_start FROM commit_times WHERE tran_end_time >= '{LOG_KEPT_FROM}')
+SELECT destination, CASE WHEN position < log_start THEN if(idle, 'RELOAD', 'REJECT') ELSE 'KEEP' END AS action,
+       if(action = 'RELOAD', (SELECT count(*) FROM source_rows), (SELECT count(*) FROM replica_rows)) AS replica_count,
+       if(action = 'RELOAD', 0, (SELECT count(*) FROM {sql.PENDING})) AS pending_rows,
+       {sql.text(f"if(action = 'RELOAD', {sql.MARK}, position)")} AS synced_lsn
+FROM destinations, kept"""
+
+
 def first_load_then_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     """Start a replica from a snapshot that was read while changes went on, and replay the log over it."""
     works = Works(spark, folder)
@@ -202,7 +297,7 @@ def fleet_sync(spark: SparkSession, folder: str) -> DataFrame:
     A replication that cannot run is reported as skipped, with the reason.
     """
     works = Works(spark, folder)
-    return with_lsn_text(sync_fleet(works.replicator(), works.extracts), "synced_lsn")
+    return with_lsn_text(sync_fleet(works.replicator(refuse_expired=True), works.extracts), "synced_lsn")
 
 
 def _first_load(works: Works, table: str) -> tuple[DataFrame, bytes | None]:
@@ -215,8 +310,8 @@ def _first_load(works: Works, table: str) -> tuple[DataFrame, bytes | None]:
     return works.warehouse.replica(report.replication.destination).read(), report.synced_lsn
 
 
-def _with_replica_count(runs: DataFrame, key: str, replicas: Mapping[Any, DataFrame]) -> DataFrame:
-    """``runs`` with the number of rows in the replica that belongs to each value of ``key``."""
-    ones = [rows.select(F.lit(name).alias(key), F.lit(1).alias("row")) for name, rows in replicas.items()]
-    counts = union_all([runs.select(key, F.lit(0).alias("row")), *ones]).groupBy(key)
-    return runs.join(counts.agg(F.sum("row").alias("replica_count")), key)
+def _with_count(runs: DataFrame, name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``runs`` with the column ``name``: the number of rows in the table that belongs to each ``destination``."""
+    ones = [rows.select(F.lit(key).alias("destination"), F.lit(1).alias("row")) for key, rows in tables.items()]
+    counts = union_all([runs.select("destination", F.lit(0).alias("row")), *ones]).groupBy("destination")
+    return runs.join(counts.agg(F.sum("row").alias(name)), "destination")

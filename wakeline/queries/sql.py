@@ -43,6 +43,17 @@ def position(destination: str) -> str:
     return f"(SELECT min(last_lsn_synced) FROM sync_control WHERE active = 1 AND destination = '{destination}')"
 
 
+def own_position(table: str) -> str:
+    """The least position that is stored for exactly the replication of a table to the dataset ``main``."""
+    return f"""(SELECT min(last_lsn_synced) FROM sync_control WHERE active = 1
+                AND database_name = 'works' AND table_name = '{table}' AND destination = 'dw.main.{table}')"""
+
+
+def own_unread(table: str) -> str:
+    """The condition for the changes that this replication's next run reads."""
+    return f"start_lsn BETWEEN {own_position(table)} AND {MARK}"
+
+
 def position_at(moment: datetime) -> str:
     """The newest position that was committed by a moment."""
     return f"(SELECT max(start_lsn) FROM commit_times WHERE tran_end_time <= '{moment}')"

@@ -7,7 +7,7 @@ from datetime import datetime
 from functools import cached_property
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from wakeline.layout import CONTROL_SCHEMA
 from wakeline.operators.changes import between, high_water_mark
@@ -18,10 +18,10 @@ from wakeline.runtime import scratch_path, together
 from wakeline.sources.extracts import Extracts
 from wakeline.sources.source import FrameSource
 from wakeline.spec import TableSpec
-from wakeline.tables.control import ControlTable
+from wakeline.tables.control import Control, ControlTable, Replication, rows_of
 from wakeline.tables.landing import LandingTable
 from wakeline.tables.table import Table
-from wakeline.tables.warehouse import Warehouse
+from wakeline.tables.warehouse import Warehouse, destination_name
 
 DATABASE = "works"
 PROJECT = "dw"
@@ -89,6 +89,10 @@ class Works:
         """The position stored for a destination, if it has an active control row with one."""
         return least_position(self.read("sync_control"), of_destination(destination))
 
+    def own_rows(self, table: str) -> Column:
+        """True for the control rows of exactly the replication of a table to the dataset ``main``."""
+        return rows_of([Replication(DATABASE, table, destination_name(PROJECT, "main", table))])
+
     def unread_range(self, destination: str) -> tuple[bytes | None, bytes | None]:
         """The positions between which the destination's next run would read."""
         return tuple(together(self.spark, lambda: self.position(destination), self.high_water_mark))
@@ -115,9 +119,15 @@ class Works:
         """Start the main destination's landing table from ``landing_rows``."""
         return self._started_from("landing_rows", self.warehouse.landing(MAIN_ROWS))
 
-    def replicator(self, rule: MergeRule = MergeRule.REPLACE) -> Replicator:
-        """The replication job on a new control table, with its clock stopped at ``NOW``."""
-        return Replicator(self.warehouse, self.start_control(), rule, clock=lambda: NOW)
+    def replicator(
+        self, rule: MergeRule = MergeRule.REPLACE, control: Control | None = None, refuse_expired: bool = False
+    ) -> Replicator:
+        """The replication job, by default on a new control table, with its clock stopped at ``NOW``.
+
+        The queries work off whatever the extracts still hold, so they accept a position from before
+        their first commit unless they ask to ``refuse_expired`` ones.
+        """
+        return Replicator(self.warehouse, control or self.start_control(), rule, lambda: NOW, refuse_expired)
 
     def _started_from(self, extract: str, table: AnyTable) -> AnyTable:
         table.adopt(self.extracts.path(extract), self.read(extract).schema)

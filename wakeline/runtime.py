@@ -26,6 +26,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark 4.1 can misjudge the partitions of a union that feeds a join, as when one merge follows another.
+    "spark.sql.unionOutputPartitioning": "false",
     # Runs and micro-batches repeat the same plans, whose compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -43,7 +43,7 @@ def write_records(rows: DataFrame, folder: str) -> None:
     rows.select(to_record(rows)).write.text(folder)
 
 
-def parse_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
+def parse_records(lines: DataFrame, schema: T.StructType, keep_line_as: str | None = None) -> DataFrame:
     """The columns of ``schema`` from each line in ``value``. ``REJECTED`` holds the line if it does not fit.
 
     A line fits if it is exactly one JSON object whose values have the declared types; a name that is
@@ -67,5 +67,6 @@ def parse_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
         fits &= record[name].try_cast("string").isNull() | (F.schema_of_variant(record[name]) == "STRING")
     return parsed.select(
         *(record[field.name].try_cast(field.dataType).alias(field.name) for field in schema),
+        *([F.col("value").alias(keep_line_as)] if keep_line_as else []),
         F.when(fits, None).otherwise(F.col("value")).alias(REJECTED),
     )

@@ -6,12 +6,14 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from wakeline.functions.lsn import FIRST_LSN, fetch_lsn, format_lsn
 from wakeline.functions.names import quote_all
-from wakeline.layout import DEFAULT_SCHEMA, LOG_ORDER
+from wakeline.layout import CAPTURE_PREFIX, DEFAULT_SCHEMA, LOG_ORDER
 from wakeline.operators.catalog import Catalog
 from wakeline.operators.changes import between, high_water_mark, timed_net_changes
-from wakeline.spec import TableSpec
+from wakeline.spec import TableSpec, UnsupportedTable
 
 
 class Source(Protocol):
@@ -25,7 +27,13 @@ class Source(Protocol):
         """All rows of the table."""
 
     def changes(self, from_lsn: bytes, to_lsn: bytes) -> DataFrame:
-        """``start_lsn``, ``seqval``, ``operation`` and the table's columns, for a range with both ends."""
+        """``start_lsn``, ``seqval``, ``operation`` and the table's columns, for a range with both ends.
+
+        A column of the table that has one of these three names comes under its alias, see ``as_log_rows``.
+        """
+
+    def net_changes(self, from_lsn: bytes, to_lsn: bytes) -> DataFrame:
+        """The last of those ``changes`` for each key, with its commit time."""
 
     def commits(self, from_lsn: bytes, to_lsn: bytes) -> DataFrame:
         """``start_lsn`` and ``tran_end_time`` of the transactions in a range with both ends."""
@@ -33,6 +41,9 @@ class Source(Protocol):
     def high_water_mark(self) -> bytes | None:
         """The database's newest committed position."""
 
+    def log_start(self) -> bytes | None:
+        """The oldest position that the database still keeps."""
+
 
 class SourceDatabase(Protocol):
     """A database whose tables can be opened as sources."""
@@ -71,7 +82,25 @@ def newest_position(source: Source) -> bytes:
 def read_net_changes(source: Source, from_lsn: bytes, to_lsn: bytes) -> DataFrame:
     """The last change of each key in a range of the source's log, with its commit time."""
     source.spec.require_mergeable()
-    return timed_net_changes(source.changes(from_lsn, to_lsn), source.commits(from_lsn, to_lsn), source.spec.keys)
+    return source.net_changes(from_lsn, to_lsn)
+
+
+def require_log_from(source: Source, position: bytes) -> None:
+    """Refuse a position that the log no longer reaches back to, since reading on would leave a silent gap.
+
+    ``FIRST_LSN`` asks for whatever there is.
+    """
+    if FIRST_LSN < position < (source.log_start() or FIRST_LSN):
+        raise UnsupportedTable(f"{source.spec.name} needs a full load: the log starts after {format_lsn(position)}")
+
+
+def as_log_rows(captured: DataFrame, spec: TableSpec) -> DataFrame:
+    """The ``LOG_ORDER`` of captured changes without its prefix, and the table's columns under their ``in_log`` names."""
+    prefix = CAPTURE_PREFIX if f"{CAPTURE_PREFIX}start_lsn" in captured.columns else ""
+    if spec.log_aliases and not prefix:
+        raise UnsupportedTable(f"{spec.name}: with the columns {[*spec.log_aliases]}, the log's own need their prefix")
+    own = captured.select(*quote_all([*(prefix + name for name in LOG_ORDER), *spec.columns]))
+    return own.toDF(*LOG_ORDER, *spec.in_log(spec.columns))
 
 
 @dataclass(frozen=True)
@@ -89,7 +118,12 @@ class FrameSource:
 
     def changes(self, from_lsn: bytes, to_lsn: bytes) -> DataFrame:
         """The log rows in a range, with the range pushed into the scan."""
-        return between(self.log, from_lsn, to_lsn).select(*LOG_ORDER, *quote_all(self.spec.columns))
+        return between(as_log_rows(self.log, self.spec), from_lsn, to_lsn)
+
+    def net_changes(self, from_lsn: bytes, to_lsn: bytes) -> DataFrame:
+        """The last change of each key in a range, with its commit time."""
+        keys = self.spec.in_log(self.spec.keys)
+        return timed_net_changes(self.changes(from_lsn, to_lsn), self.commits(from_lsn, to_lsn), keys)
 
     def commits(self, from_lsn: bytes, to_lsn: bytes) -> DataFrame:
         """The commit records in a range."""
@@ -98,3 +132,7 @@ class FrameSource:
     def high_water_mark(self) -> bytes | None:
         """The greatest position among the commit records."""
         return high_water_mark(self.commit_records)
+
+    def log_start(self) -> bytes | None:
+        """The least position among the commit records."""
+        return fetch_lsn(self.commit_records, F.min("start_lsn"))

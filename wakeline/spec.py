@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -87,16 +87,27 @@ class TableSpec:
 
     @property
     def merge_obstacle(self) -> str | None:
-        """Why the table's changes could not be matched to rows or told from the job's own columns."""
+        """Why the table's changes could not be matched to rows or told from the landing table's own columns."""
         if not self.keys:
             return "changes cannot be merged without a declared key"
-        reserved = [name for name in self.types if name.lower() in (*LANDING_COLUMNS, *LOG_ORDER)]
-        return f"the change log and the landing table use the names {reserved}" if reserved else None
+        reserved = [name for name in self.types if name.lower() in LANDING_COLUMNS]
+        return f"the landing table uses the names {reserved}" if reserved else None
 
-    def require_mergeable(self) -> None:
-        """Raise ``UnsupportedTable`` if there is a ``merge_obstacle``."""
+    @property
+    def log_aliases(self) -> dict[str, str]:
+        """The columns that are named like a log's own, such as ``operation``, and what they are called in log rows."""
+        return {name: f"__source_{name}" for name in self.types if name.lower() in LOG_ORDER}
+
+    def in_log(self, names: Iterable[str]) -> list[str]:
+        """What these columns are called in log rows."""
+        return [self.log_aliases.get(name, name) for name in names]
+
+    def require_mergeable(self, beside: Sequence[str] = ()) -> None:
+        """Raise ``UnsupportedTable`` if there is a ``merge_obstacle``, or a job's columns cannot stand ``beside`` these."""
         if self.merge_obstacle:
             raise UnsupportedTable(f"{self.name}: {self.merge_obstacle}")
+        if reserved := [name for name in self.types if name.lower() in beside]:
+            raise UnsupportedTable(f"{self.name}: this job stores log columns under the names {reserved}")
 
     def convert(self, rows: DataFrame) -> DataFrame:
         """``rows`` with this table's columns in their warehouse types, and any others as they are."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime, timedelta
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ from wakeline.operators import control
 from wakeline.runtime import local_frame
 from wakeline.tables.table import ROWS, Table, Version, retrying
 
+EXPIRED = "position_expired"
+
+# The oldest position that each database still keeps.
+LogStarts = Mapping[str, bytes | None]
+
 _SEPARATOR = "\0"
 _NAMES_SCHEMA = "database_name string, table_name string, destination string"
 
@@ -41,6 +46,28 @@ def rows_of(replications: Iterable[Replication]) -> Column:
     return names.isin([_SEPARATOR.join(replication) for replication in replications])
 
 
+class Control(Protocol):
+    """What plain runs need from a control table, wherever it is kept."""
+
+    def read(self) -> DataFrame:
+        """All control rows."""
+
+    def claim(
+        self, wanted: Mapping[Replication, Mapping[str, str]], now: datetime, log_starts: LogStarts | None = None
+    ) -> dict[Replication, Claim]:
+        """Lock the ``wanted`` replications that can run, and refuse the others."""
+
+    def complete(self, reached: Mapping[Replication, bytes], now: datetime) -> None:
+        """Unlock replications, and store the position that each has reached."""
+
+
+def restricted(claim: Claim, barred: Mapping[str, str], log_start: bytes | None) -> Claim:
+    """``claim``, or its refusal if its mode is ``barred`` or its position lies before the start of the log."""
+    expired = None not in (claim.from_lsn, log_start) and claim.from_lsn < log_start
+    refusal = claim.refusal or barred.get(claim.mode) or (EXPIRED if expired else None)
+    return Claim(control.REJECT, refusal=refusal) if refusal else claim
+
+
 class ControlTable(Table):
     """Every change is published on top of the version that it was decided on, or decided again.
 
@@ -54,7 +81,9 @@ class ControlTable(Table):
         """Write what ``change`` makes of the rows, and return them with any flags that it added."""
         return retrying(lambda: self._update(self.current(), change))
 
-    def claim(self, wanted: Mapping[Replication, Mapping[str, str]], now: datetime) -> dict[Replication, Claim]:
+    def claim(
+        self, wanted: Mapping[Replication, Mapping[str, str]], now: datetime, log_starts: LogStarts | None = None
+    ) -> dict[Replication, Claim]:
         """Lock the ``wanted`` replications that can run, and refuse the others without locking them.
 
         Each comes with the modes in which the caller will not run it, and the reason for each.
@@ -65,11 +94,9 @@ class ControlTable(Table):
             claims, idle = dict.fromkeys(wanted, Claim(control.REJECT, refusal="not_registered")), []
             for plan in control.plan_runs(base.rows.read().where(rows_of(wanted))).collect():
                 replication = Replication(*(plan[name] for name in REPLICATION))
-                if refusal := plan.refusal or wanted[replication].get(plan.mode):
-                    claims[replication] = Claim(control.REJECT, refusal=refusal)
-                    continue
-                claims[replication] = Claim(plan.mode, plan.from_lsn)
-                if plan.unlocked_rows:
+                planned, log_start = Claim(plan.mode, plan.from_lsn, plan.refusal), (log_starts or {}).get(plan.database_name)
+                claims[replication] = restricted(planned, wanted[replication], log_start)
+                if plan.unlocked_rows and not claims[replication].refusal:
                     idle.append(replication)
             if idle:
                 self._update(base, lambda rows: control.acquire(rows, now, rows_of(idle)))
@@ -77,16 +104,25 @@ class ControlTable(Table):
 
         return retrying(attempt)
 
-    def position(self, destination: str) -> bytes | None:
-        """The position from which a destination must read so as to miss nothing."""
-        return control.least_position(self.read(), control.of_destination(destination))
+    def complete(self, reached: Mapping[Replication, bytes], now: datetime) -> None:
+        """Unlock replications, and store the position that each has reached, all in one step."""
+        if reached:
+            self.release({lsn: rows_of(name for name in reached if reached[name] == lsn) for lsn in {*reached.values()}}, now)
+
+    def position(self, scope: Column) -> bytes | None:
+        """The position from which the rows in ``scope`` must read so as to miss nothing."""
+        return control.least_position(self.read(), scope)
+
+    def shares_destination(self, replication: Replication) -> bool:
+        """Whether another active replication writes to the same destination."""
+        writers = control.active(self.read()).where(control.of_destination(replication.destination))
+        return not writers.where(~rows_of([replication])).isEmpty()
 
-    def take_over(self, destination: str, now: datetime) -> bytes | None:
-        """Lock a destination's active rows whoever holds them, and return its position.
+    def take_over(self, scope: Column, now: datetime) -> bytes | None:
+        """Lock the active rows in ``scope`` whoever holds them, and return their position.
 
-        A destination without a position is left as it is.
+        Without a position they are left as they are.
         """
-        scope = control.of_destination(destination)
 
         def attempt() -> bytes | None:
             base = self.current()

@@ -13,17 +13,19 @@ from pyspark.sql.types import StructType
 from wakeline.files import Files, path_of_uri, with_ancestors
 from wakeline.runtime import empty_frame
 from wakeline.settings import REWRITE_WHOLE_BYTES
+from wakeline.tables.buckets import Buckets
 
 _FILE = "_file"
 
 
 @dataclass(frozen=True)
 class FileSet:
-    """The files are never changed, so it always reads as the same rows."""
+    """The files are never changed, so it always reads as the same rows. Only a single folder can have ``buckets``."""
 
     spark: SparkSession
     schema: StructType
     paths: tuple[str, ...] = ()
+    buckets: Buckets | None = None
 
     def __add__(self, other: FileSet) -> FileSet:
         return self.only(self.paths + other.paths)
@@ -40,13 +42,17 @@ class FileSet:
 
     def only(self, paths: Iterable[str]) -> FileSet:
         """The given paths under the same schema."""
-        return replace(self, paths=tuple(paths))
+        return replace(self, paths=tuple(paths), buckets=None)
 
     def without(self, paths: Iterable[str]) -> FileSet:
         """All but the given paths."""
         unwanted = set(paths)
         return self.only(path for path in self.paths if path not in unwanted)
 
+    def size(self) -> int:
+        """The bytes of all files."""
+        return sum(map(Files(self.spark).size, self.paths))
+
     @cached_property
     def is_large(self) -> bool:
         """Whether it pays to look for the files that a change touches, instead of rewriting all."""

@@ -2,8 +2,8 @@
 
 Spark cannot update Parquet in place, and overwriting a folder leaves it half-written for a while.
 So a job writes new rows to a new folder and then publishes a small numbered file that lists the
-paths which now make up the table. Readers take the highest number. No file is ever changed or
-removed, so a failed job leaves the table as it was and an earlier version stays readable.
+paths which now make up the table. Readers take the highest number. No file is ever changed,
+so a failed job leaves the table as it was and an earlier version stays readable.
 """
 
 from __future__ import annotations
@@ -17,15 +17,20 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wakeline.files import Files, unused_path, with_ancestors
+from wakeline.files import Files, with_ancestors
 from wakeline.runtime import as_schema
+from wakeline.tables.buckets import Buckets
 from wakeline.tables.fileset import FileSet
+from wakeline.tables.views import point_view
 
 # The part that holds a table's own rows. Other parts hold whatever must change together with them.
 ROWS = "rows"
 
 COMMIT_ATTEMPTS = 10
 
+# The property that names the view which every commit brings up to date.
+SQL_NAME = "sql_name"
+
 # The column by which one write deals rows to separate folders, and what its value is made up of.
 _SIDE = "side_"
 _NOT_MET, _MET, _VOLATILE = 0, 1, 2
@@ -69,11 +74,16 @@ class Version:
 
 
 class Table:
-    """The table in the folder ``path``. With a ``schema`` it reads as empty until it is written."""
+    """The table in the folder ``path``. With a ``schema`` it reads as empty until it is written.
+
+    Tables that share their ``files`` know which folders the others have written.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | None = None, files: Files | None = None
+    ) -> None:
         self.spark = spark
-        self._files = Files(spark)
+        self._files = files or Files(spark)
         self.path = self._files.qualified(path)
         self._unwritten = Version(parts={} if schema is None else {ROWS: FileSet(spark, schema)})
         self._newest_seen: Version | None = None
@@ -105,6 +115,12 @@ class Table:
         """Write ``rows`` to a new folder that no reader sees before it is committed."""
         return FileSet(self.spark, rows.schema, (self._write(rows.write),))
 
+    def stage_buckets(self, rows: DataFrame, buckets: Buckets) -> FileSet:
+        """Like ``stage``, for rows whose tasks each hold one of the ``buckets``."""
+        folder = self._new_folder()
+        buckets.write(rows, folder)
+        return FileSet(self.spark, rows.schema, (folder,), buckets)
+
     def stage_apart(
         self, rows: DataFrame, condition: Column, volatile: Column | None = None
     ) -> tuple[FileSet, FileSet]:
@@ -139,13 +155,23 @@ class Table:
         """
         version = Version(base.number + 1, {**base.parts, **parts}, {**base.properties, **properties})
         listed = {
-            name: {"schema": part.schema.jsonValue(), "paths": part.paths} for name, part in version.parts.items()
+            name: {"schema": part.schema.jsonValue(), "paths": part.paths, "buckets": part.buckets}
+            for name, part in version.parts.items()
         }
         content = {"number": version.number, "parts": listed, "properties": version.properties}
         if not self._files.publish_text(self._version_path(version.number), json.dumps(content)):
             raise ConcurrentUpdate(f"{self.path} has changed since version {base.number}")
+        if version.properties.get(SQL_NAME):
+            point_view(version.properties[SQL_NAME], self.current().rows)
         return version
 
+    def expose_as(self, sql_name: str) -> None:
+        """Let the view ``sql_name`` show the table's current rows from now on. Doing so again only renews the view."""
+        base = self.current()
+        point_view(sql_name, base.rows)
+        if base.properties.get(SQL_NAME) != sql_name:
+            self.commit(base, {}, **{SQL_NAME: sql_name})
+
     def create_if_missing(self, schema: StructType | str) -> None:
         """Publish the table without rows, unless it exists, so that it can be read before any arrive."""
         base = self.current()
@@ -159,8 +185,10 @@ class Table:
         return self.commit(Version(), {ROWS: FileSet(self.spark, schema, (self._files.qualified(path),))})
 
     def overwrite(self, rows: DataFrame, **properties: Any) -> Version:
-        """Create the table, or replace all that it holds and has recorded."""
-        return self.commit(Version(self.current().number), {ROWS: self.stage(rows)}, **properties)
+        """Create the table, or replace all that it holds and has recorded, except for its SQL name."""
+        base = self.current()
+        named = {name: value for name, value in base.properties.items() if name == SQL_NAME}
+        return self.commit(Version(base.number, properties=named), {ROWS: self.stage(rows)}, **properties)
 
     def append(self, rows: DataFrame) -> Version:
         """Add rows, creating the table if it is missing."""
@@ -189,8 +217,18 @@ class Table:
         in_use = {folder for path in paths for folder in with_ancestors(path)}
         return [folder for folder in self._files.matching(f"{self.path}/data/*") if folder not in in_use]
 
+    def free_space(self) -> list[str]:
+        """Remove the ``superseded_folders`` that this run has written itself, and return those that are left.
+
+        Earlier versions that read the removed ones can no longer be read.
+        """
+        return self._files.remove_own(self.superseded_folders())
+
+    def _new_folder(self) -> str:
+        return self._files.new_folder(f"{self.path}/data", "write")
+
     def _write(self, writer: DataFrameWriter) -> str:
-        folder = unused_path(f"{self.path}/data", "write")
+        folder = self._new_folder()
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
         return folder
 
@@ -199,8 +237,8 @@ class Table:
 
     def _load(self, path: str) -> Version:
         content = json.loads(self._files.read_text(path))
-        parts = {
-            name: FileSet(self.spark, StructType.fromJson(part["schema"]), tuple(part["paths"]))
-            for name, part in content["parts"].items()
-        }
+        parts = {name: self._load_part(**part) for name, part in content["parts"].items()}
         return Version(content["number"], parts, content["properties"])
+
+    def _load_part(self, schema: dict, paths: list[str], buckets: list | None = None) -> FileSet:
+        return FileSet(self.spark, StructType.fromJson(schema), tuple(paths), buckets and Buckets(*buckets))

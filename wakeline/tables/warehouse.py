@@ -8,12 +8,15 @@ import re
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from wakeline.layout import LANDING_SUFFIX
+from wakeline.files import Files
+from wakeline.functions.names import quote
+from wakeline.layout import LANDING_SUFFIX, landing_schema
 from wakeline.tables.control import ControlTable
 from wakeline.tables.landing import LandingTable
 from wakeline.tables.table import Table
 
 _PLAIN_NAME = re.compile("[a-z0-9][a-z0-9_.]{0,199}")
+_SQL_NAME = re.compile("[A-Za-z0-9_]+")
 
 
 def destination_name(project: str, dataset: str, source_table: str, destination_table: str | None = None) -> str:
@@ -34,6 +37,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._files = Files(spark)
 
     def control(self) -> ControlTable:
         """The control table of all replications into this warehouse."""
@@ -41,15 +45,30 @@ class Warehouse:
 
     def replica(self, destination: str, schema: StructType | None = None) -> Table:
         """A destination's copy of its source table."""
-        return Table(self.spark, self.path("replicas", destination), schema)
+        return Table(self.spark, self.path("replicas", destination), schema, self._files)
 
     def landing(self, destination: str, schema: StructType | None = None) -> LandingTable:
         """A destination's landing table, which has its name plus ``_changes``."""
-        return LandingTable(self.spark, self.path("landing", destination + LANDING_SUFFIX), schema)
+        return LandingTable(self.spark, self.path("landing", destination + LANDING_SUFFIX), schema, self._files)
 
     def table(self, name: str, schema: StructType | None = None) -> Table:
         """Any other table: a history, a quarantine, a stream's totals."""
-        return Table(self.spark, self.path("tables", name), schema)
+        return Table(self.spark, self.path("tables", name), schema, self._files)
+
+    def publish(self, destination: str) -> tuple[str, str]:
+        """Name a loaded replica ``dataset.table`` in the session's catalog, and its landing table alike.
+
+        Every later commit of either table keeps its name current. Returns the two names.
+        """
+        dataset, table = destination.split(".")[-2:]
+        if not _SQL_NAME.fullmatch(dataset + table):
+            raise ValueError(f"{destination}: a catalog takes only letters, digits and underscores in names")
+        replica = self.replica(destination)
+        landing = self.landing(destination, landing_schema(replica.current().rows.schema))
+        names = f"{quote(dataset)}.{quote(table)}", f"{quote(dataset)}.{quote(table + LANDING_SUFFIX)}"
+        replica.expose_as(names[0])
+        landing.expose_as(names[1])
+        return names
 
     def path(self, kind: str, name: str) -> str:
         """The folder for ``name`` among the things of its ``kind``."""
