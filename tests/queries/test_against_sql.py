@@ -11,7 +11,9 @@ QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 NEEDING_A_CONTROL_ROW = [
     "backlog_batches",
+    "batched_catch_up",
     "composite_key_lost_changes",
+    "expired_position_reload",
     "full_refresh",
     "incremental_sync",
     "incremental_sync_restart",
@@ -19,10 +21,12 @@ NEEDING_A_CONTROL_ROW = [
     "landing_missed_changes",
     "log_cleanup",
     "multi_destination_extract",
+    "replica_publish",
     "replica_range_compare",
     "replica_reconcile",
     "replication_lag",
     "scheduled_sync_runs",
+    "summary_from_changes",
     "sync_destinations",
     "wide_full_refresh",
     "wide_incremental_sync",

@@ -1,8 +1,9 @@
 """The queries whose result no single statement gives: estimates against exact answers, and round trips."""
 
 import json
+from base64 import b64encode
 from bisect import bisect_left, bisect_right
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 from statistics import fmean
 
 import pytest
@@ -13,6 +14,7 @@ from tests.support.rows import assert_rows
 from wakeline.plans.fleet import sync_fleet
 from wakeline.queries import estimates, landing, log, repairs, runs, sql, streams, traffic
 from wakeline.queries.works import MAIN_LINES, MAIN_ROWS, Works
+from wakeline.settings import CHUNK_ROWS
 
 DATED_CHANGES = f"{sql.CHANGES} JOIN commit_times USING (start_lsn) WHERE tran_end_time IS NOT NULL"
 
@@ -90,11 +92,13 @@ def test_the_forecast_beats_the_mean_on_the_week_that_it_has_not_seen(spark, sam
     assert error < 0.5 * fmean(abs(mean - row.actual) for row in week)
 
 
-def test_burst_detection_counts_every_dated_change_and_flags_few_hours(spark, folder):
+def test_burst_detection_counts_every_change_and_flags_few_hours(spark, folder):
     hours = estimates.change_burst_detection(spark, str(folder)).where("log_name = 'change_log'").collect()
-    expected = fetch(folder, f"SELECT date_trunc('hour', tran_end_time), count(*) FROM {DATED_CHANGES} GROUP BY ALL")
-    assert_rows([(row.hour_start, row.changes) for row in hours if row.changes], expected)
-    assert fmean(row.verdict == "normal" for row in hours) > 0.95
+    counts = f"""SELECT date_trunc('hour', tran_end_time), tran_end_time IS NULL AND start_lsn > {sql.MARK}, count(*)
+                 FROM {sql.CHANGES} LEFT JOIN commit_times USING (start_lsn) GROUP BY 1, 2"""
+    found = [(row.hour_start, row.period == "beyond_mark", row.changes) for row in hours if row.changes]
+    assert_rows(found, fetch(folder, counts))
+    assert fmean(row.verdict == "normal" for row in hours if row.period == "hour") > 0.95
 
 
 def test_the_empty_hours_of_a_thin_log_are_not_taken_for_stalled_capture(spark, sample_folder):
@@ -110,6 +114,20 @@ def test_every_long_pause_in_the_log_raises_an_alert(spark, folder):
         assert any(alert.since <= start < alert.since + timedelta(seconds=alert.seconds) for alert in alerts)
 
 
+@pytest.mark.parametrize("deliveries", [1, 3, 10])
+def test_late_and_undated_changes_are_counted_exactly_whatever_the_batches(spark, configure, sample_folder, deliveries):
+    configure(CHUNK_ROWS.name, 500)
+    alerts = streams.stream_lag_alerts(spark, str(sample_folder), deliveries).collect()
+    expected = f"""
+        SELECT if(time IS NULL, 'undated_changes', 'late_changes'), date_trunc('hour', coalesce(time, newest)), count(*)
+        FROM (SELECT tran_end_time AS time, max(tran_end_time) OVER (ORDER BY file_row_number) AS newest
+              FROM read_parquet('{sample_folder}/change_log.parquet', file_row_number = true)
+              LEFT JOIN commit_times USING (start_lsn))
+        WHERE time IS NULL OR newest > time + INTERVAL 1 HOUR GROUP BY ALL"""
+    assert_rows([(row.alert, row.since, row.changes) for row in alerts if row.changes], fetch(sample_folder, expected))
+    assert {row.alert for row in alerts} == {"late_changes", "undated_changes", "feed_silent", "destination_stalled"}
+
+
 def test_the_fleet_reports_on_every_active_replication(spark, sample_folder):
     outcomes = runs.fleet_sync(spark, str(sample_folder)).collect()
     plans = f"SELECT database_name, table_name, destination, mode FROM {sql.PLANS} WHERE active_rows > 0"
@@ -135,3 +153,15 @@ def test_the_fleet_takes_keys_and_types_from_the_catalog_and_outlives_a_failure(
 def test_a_range_with_a_malformed_bound_is_refused(spark, odd_folder):
     with pytest.raises(ValueError, match="not a log position"):
         log.change_range(spark, str(odd_folder), to_lsn="0x80AB")
+
+
+def test_wide_records_spell_every_type_in_its_fixed_way_and_load_again(spark, folder):
+    def spelled(value):
+        if isinstance(value, date):
+            return value.isoformat(timespec="milliseconds") if isinstance(value, datetime) else value.isoformat()
+        return b64encode(value).decode() if isinstance(value, bytes) else value
+
+    loaded = landing.wide_record_round_trip(spark, str(folder))
+    assert_same_as_sql(loaded.drop("record"), f"SELECT {sql.CONVERTED_LINE} FROM wide_rows", folder)
+    for row in loaded.toArrow().to_pylist():
+        assert json.loads(row.pop("record")) == {name: spelled(value) for name, value in row.items()}

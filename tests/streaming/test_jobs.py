@@ -4,12 +4,14 @@ import pytest
 
 from tests.support.rows import COMMITS, LANDING, LOG, ROW, assert_rows, commits_of, final_plan, hour, log_of, lsn
 from wakeline import TableSpec
+from wakeline.functions.lsn import format_lsn
 from wakeline.layout import DELETE, INSERT, LOG_ORDER, UPDATE
 from wakeline.operators.changes import to_warehouse_changes
-from wakeline.runtime import local_frame
+from wakeline.runtime import as_schema, local_frame
 from wakeline.settings import APPLIED_FOLDERS
 from wakeline.streaming.history import keep_history
 from wakeline.streaming.landing import land_every_change
+from wakeline.streaming.ledger import Ledger, commit_ledgers
 from wakeline.streaming.replay import Replay
 from wakeline.streaming.replica import APPLIED, apply_changes, apply_newest, merge_landed
 from wakeline.streaming.totals import count_by_hour, total_transactions
@@ -40,6 +42,29 @@ def test_a_late_change_neither_reverts_a_row_nor_brings_one_back(spark, feeds, t
     assert_rows(table.read(), [(1, "third"), (3, "new"), (9, "twice"), (9, "twice")])
 
 
+def test_changes_that_a_batch_run_has_passed_are_not_applied_again(spark, feeds, table):
+    table.overwrite(local_frame(spark, [(1, "third")], ROW), lsn=format_lsn(lsn(3)))
+    job = apply_changes(feeds.stream("log", LOG), table, SPEC)
+    feeds.run(job, log=log_of(spark, [*LATE[:2], (4, 0, INSERT, 4, "fourth")]))
+    assert_rows(table.read(), [(1, "third"), (4, "fourth")])
+
+
+def test_a_long_stream_keeps_few_folders_and_opens_only_those_that_a_batch_reaches(spark, configure, table):
+    configure(APPLIED_FOLDERS.name, 3)
+
+    def ledger():
+        return Ledger.open(table, table.current(), "seen", as_schema(LOG))
+
+    for number in range(22):
+        batch = table.stage(log_of(spark, [(number, 0, INSERT, number, "")]))
+        commit_ledgers(table.current(), ledger().extend(batch, (lsn(number), lsn(number))))
+
+    # 22 batches are two pages of nine, one of three and one of one.
+    assert len(ledger().files.paths) == 4
+    assert_rows(ledger().files.read().select("id"), spark.range(22))
+    assert_rows(ledger().reaching((lsn(0), lsn(0))).read().select("id"), spark.range(9))
+
+
 def test_deletes_are_still_remembered_after_the_applied_list_is_compacted(spark, configure, table):
     configure(APPLIED_FOLDERS.name, 3)
     table.create_if_missing(ROW)
@@ -70,7 +95,8 @@ def test_every_change_lands_once_with_the_commit_time_known_by_then(spark, feeds
     assert_rows(table.read(), expected)
 
 
-def test_hourly_counts_take_each_change_once(spark, feeds, table):
+def test_hourly_counts_take_each_change_once(spark, configure, feeds, table):
+    configure(APPLIED_FOLDERS.name, 2)
     job = count_by_hour(feeds.stream("log", LOG), lambda: commits_of(spark, {1: hour(1.1), 3: hour(1.9)}), table)
     feeds.run(job, log=log_of(spark, ON_TIME))
     assert_rows(table.read(), [(hour(1), 1, 1, 1)])
@@ -79,7 +105,8 @@ def test_hourly_counts_take_each_change_once(spark, feeds, table):
 
 
 @pytest.mark.usefixtures("at_either_scale")
-def test_a_transaction_is_totalled_whichever_side_comes_first(spark, feeds, table):
+def test_a_transaction_is_totalled_whichever_side_comes_first(spark, configure, feeds, table):
+    configure(APPLIED_FOLDERS.name, 2)
     job = total_transactions(feeds.stream("log", LOG), feeds.stream("commits", COMMITS), table)
     feeds.run(job, log=log_of(spark, ON_TIME), commits=commits_of(spark, {2: None, 4: hour(4)}))
     assert table.read().isEmpty()
@@ -123,7 +150,16 @@ def test_batches_are_planned_adaptively_so_that_skewed_joins_can_be_split(spark,
 def test_a_replay_hands_over_every_row_in_stored_order(spark, tmp_path):
     spark.range(900).write.parquet(str(tmp_path / "stored"))
     replay, batches = Replay(spark, deliveries=3), []
-    stream = replay.stream(spark.read.parquet(str(tmp_path / "stored")))
+    stream = replay.stream(spark.read.parquet(str(tmp_path / "stored")), in_order=True)
     replay.run(stream.writeStream.foreachBatch(lambda batch, _: batches.append(sorted(batch.collect()))))
     assert len(batches) == 3
     assert [row.id for batch in batches for row in batch] == list(range(900))
+
+
+def test_a_table_of_several_files_is_replayed_where_it_lies(spark, tmp_path):
+    spark.range(900, numPartitions=6).write.parquet(str(tmp_path / "stored"))
+    stored, replay, batches = spark.read.parquet(str(tmp_path / "stored")), Replay(spark, deliveries=3), []
+    stream = replay.stream(stored).select("id", "_metadata.file_path")
+    replay.run(stream.writeStream.foreachBatch(lambda batch, _: batches.append(batch.collect())))
+    assert [len(batch) for batch in batches] == [300] * 3
+    assert_rows([row for batch in batches for row in batch], stored.select("id", "_metadata.file_path"))

@@ -112,10 +112,10 @@ FROM (SELECT DISTINCT * FROM wide_changes)
 WINDOW by_key AS (PARTITION BY id, line_no ORDER BY {sql.LOG_ORDER}) QUALIFY operation != 1"""
 
 
-def stream_lag_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Raise alerts while changes arrive: for late ones, for a silent feed and for destinations that stand still."""
-    works, replay = Works(spark, folder), Replay(spark)
+def stream_lag_alerts(spark: SparkSession, folder: str, deliveries: int = 3) -> DataFrame:
+    """Raise alerts while changes arrive: for late and undated ones, a silent feed and destinations that stand still."""
+    works, replay = Works(spark, folder), Replay(spark, deliveries)
     alerts = works.warehouse.table("feed_alerts")
     monitor = FeedMonitor(DATABASE, "source_rows", works.extracts.commits, works.start_control().read, alerts)
-    replay.run(monitor.watch(replay.stream(works.read("change_log").select("start_lsn"))))
+    replay.run(monitor.watch(replay.stream(works.read("change_log").select("start_lsn"), in_order=True)))
     return alerts.read()

@@ -33,8 +33,8 @@ HOT_KEY_ROWS = Setting("spark.wakeline.hotKeyRows", 100_000)
 # The most links between transactions and keys that one task groups in memory.
 TASK_LINKS = Setting("spark.wakeline.taskLinks", 1_000_000)
 
-# A stream appends to its list of applied changes, and reduces it to one per key at this many folders.
-APPLIED_FOLDERS = Setting("spark.wakeline.appliedFolders", 32)
+# A stream remembers each batch that it has applied in a folder, and merges so many of like size into one.
+APPLIED_FOLDERS = Setting("spark.wakeline.appliedFolders", 8)
 
 # How many replications, or other independent jobs, are submitted to the cluster at the same time.
 PARALLEL_JOBS = Setting("spark.wakeline.parallelJobs", 8)

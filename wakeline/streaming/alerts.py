@@ -14,14 +14,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from wakeline.functions.lsn import format_lsn, lsn_literal, parse_lsn
 from wakeline.functions.times import cut_to_hour, seconds_between, time_literal
 from wakeline.layout import CHANGED_AT
-from wakeline.operators.changes import between
+from wakeline.operators.changes import between, with_commit_time
 from wakeline.operators.control import active, of_table
-from wakeline.operators.joins import without_keys
+from wakeline.operators.sequence import Scan, scan_ranges
 from wakeline.runtime import local_frame, materialized, union_all
-from wakeline.streaming.feeds import Lookup, lsn_range
+from wakeline.settings import CHUNK_ROWS
+from wakeline.streaming.feeds import ARRIVAL, Lookup, lsn_range, with_arrival
 from wakeline.tables.table import ROWS, Table
 
 LATE = "late_changes"
+UNDATED = "undated_changes"
 SILENT = "feed_silent"
 STALLED = "destination_stalled"
 
@@ -51,12 +53,14 @@ class Progress(NamedTuple):
 
 @dataclass(frozen=True)
 class FeedMonitor:
-    """Appends alerts about one table's feed: what is wrong, with what, since when and for how long.
+    """Keeps alerts about one table's feed: what is wrong, with what, since when and for how long.
 
-    - ``late_changes``: changes of one hour came after a batch that was newer by over ``late_after``
+    - ``late_changes``: changes of one hour came after a change that was newer by over ``late_after``
+    - ``undated_changes``: changes without a commit time came when the feed had reached this hour
     - ``feed_silent``: no change was committed, or none has arrived, for over ``silent_after``
     - ``destination_stalled``: a destination is behind the feed and has not run for over ``stalled_after``
 
+    The first two go by the order of files and of the rows in them, so their counts do not depend on batches.
     Without a ``clock``, which must keep the source's time, the newest commit that has arrived counts as now.
     """
 
@@ -73,10 +77,10 @@ class FeedMonitor:
     def watch(self, changes: DataFrame) -> DataStreamWriter:
         """The job. With a clock it also runs when nothing arrives, or a dead feed would go unnoticed."""
         self.alerts.create_if_missing(_SCHEMA)
-        positions = changes.select("start_lsn")
+        positions = with_arrival(changes).select("start_lsn", ARRIVAL)
         if self.clock:
             pulse = changes.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
-            positions = positions.union(pulse.select(lsn_literal(None)))
+            positions = union_all([positions, pulse.select(lsn_literal(None).alias("start_lsn"))])
         return positions.writeStream.foreachBatch(self._check)
 
     def _check(self, batch: DataFrame, batch_id: int) -> None:
@@ -85,45 +89,50 @@ class FeedMonitor:
         if base.properties.get("batch_id") == batch_id:
             return
         before = Progress.stored(base.properties)
-        with materialized(self._slots(batch)) as slots:
-            reached = _progress(slots, before)
-            if reached is None:
-                return
-            unreported = without_keys(self._faults(slots, before, reached), base.rows.read(), _IDENTITY)
-            with materialized(unreported) as new:
-                alerts = base.rows if new.isEmpty() else base.rows + self.alerts.stage(new)
+        with materialized(self._slots(batch, before)) as slots:
+            reached, known = _progress(slots, before), base.rows.read()
+            with materialized(self._news(slots, before, reached, known)) as news:
+                alerts = base.rows if news.isEmpty() else self.alerts.stage(_combined(known.unionByName(news)))
         if alerts != base.rows or reached != before:
-            self.alerts.commit(base, {ROWS: alerts}, batch_id=batch_id, **reached.properties())
-
-    def _faults(self, slots: DataFrame, before: Progress | None, reached: Progress) -> DataFrame:
-        """All that is wrong now, including what has been reported before."""
-        now = self.clock() if self.clock else reached.last
-        found = [self._silences(slots, before, now), self._stalls(reached, now)]
-        if before:
-            found.append(self._late_hours(slots, before))
-        return union_all(found).withColumn("raised_at", time_literal(now))
+            self.alerts.commit(base, {ROWS: alerts}, batch_id=batch_id, **(reached.properties() if reached else {}))
+
+    def _news(self, slots: DataFrame, before: Progress | None, reached: Progress | None, known: DataFrame) -> DataFrame:
+        """The batch's late and undated changes, and the silences and stalls that are not ``known`` yet."""
+        now = self.clock() if self.clock else reached and reached.last
+        counted = slots.where("late > 0 OR undated").selectExpr(
+            f"if(undated, '{UNDATED}', '{LATE}') AS alert",
+            "feed AS subject",
+            "hour AS since",
+            "seconds",
+            "if(undated, changes, late) AS changes",
+        )
+        if reached:
+            lasting = self._silences(slots.where("NOT undated"), before, now).union(self._stalls(reached, now))
+            counted = union_all([counted, lasting.join(known, list(_IDENTITY), "left_anti")])
+        return counted.withColumn("raised_at", time_literal(now))
 
-    def _slots(self, batch: DataFrame) -> DataFrame:
+    def _slots(self, batch: DataFrame, before: Progress | None) -> DataFrame:
         """The batch by slots of commit time, so that all later steps are small however many changes it has.
 
         A silence is longer than a slot, so none hides inside one.
         """
-        commits = between(self.commits(), *lsn_range(batch)).select("start_lsn", "tran_end_time").dropna()
-        transactions = batch.groupBy("start_lsn").count().join(commits.toDF("start_lsn", CHANGED_AT), "start_lsn")
-        hour = cut_to_hour(CHANGED_AT)
-        slot = F.floor(seconds_between(hour, F.col(CHANGED_AT)) / max(int(self.silent_after.total_seconds()), 1))
-        return transactions.groupBy(F.lit(self.table).alias("feed"), hour.alias("hour"), slot.alias("slot")).agg(
-            F.min(CHANGED_AT).alias("first"),
-            F.max(CHANGED_AT).alias("last"),
+        arrived = batch.where("start_lsn IS NOT NULL").withColumn("feed", F.lit(self.table))
+        timed = with_commit_time(arrived, between(self.commits(), *lsn_range(batch)))
+        chunk = F.expr(f"struct({ARRIVAL}.file, {ARRIVAL}.row div {CHUNK_ROWS.of(batch.sparkSession)} AS part)")
+        scanned = scan_ranges(timed, ["feed"], Scan([ARRIVAL], greatest={"newest": F.col(CHANGED_AT)}), chunk)
+        scanned = scanned.withColumn("newest", F.greatest("newest", time_literal(before and before.last)))
+
+        time, hour = F.col(CHANGED_AT), F.coalesce(cut_to_hour(CHANGED_AT), cut_to_hour("newest"))
+        slot = F.floor(seconds_between(hour, time) / max(int(self.silent_after.total_seconds()), 1))
+        return scanned.groupBy("feed", hour.alias("hour"), slot.alias("slot"), time.isNull().alias("undated")).agg(
+            F.min(time).alias("first"),
+            F.max(time).alias("last"),
             F.max("start_lsn").alias("lsn"),
-            F.sum("count").alias("changes"),
+            F.count("*").alias("changes"),
+            F.count_if(F.col("newest") - time > F.lit(self.late_after)).alias("late"),
+            F.max(seconds_between(time, F.col("newest"))).alias("seconds"),
         )
 
-    def _late_hours(self, slots: DataFrame, before: Progress) -> DataFrame:
-        late = slots.where(F.col("last") < time_literal(before.last - self.late_after))
-        hours = late.groupBy("feed", "hour").agg(F.min("first").alias("first"), F.sum("changes").alias("changes"))
-        return _alerts(hours, LATE, "feed", F.col("first"), time_literal(before.last), F.col("changes"))
-
     def _silences(self, slots: DataFrame, before: Progress | None, now: datetime) -> DataFrame:
         """The long gaps between spans of activity. All that earlier batches covered counts as one span."""
         known = [(self.table, now, now)]
@@ -149,7 +158,7 @@ class FeedMonitor:
 
 
 def _progress(slots: DataFrame, before: Progress | None) -> Progress | None:
-    first, last, lsn = slots.agg(F.min("first"), F.max("last"), F.max("lsn")).first()
+    first, last, lsn = slots.where("NOT undated").agg(F.min("first"), F.max("last"), F.max("lsn")).first()
     if lsn is None:
         return before
     if before is None:
@@ -157,13 +166,17 @@ def _progress(slots: DataFrame, before: Progress | None) -> Progress | None:
     return Progress(min(first, before.first), max(last, before.last), max(lsn, before.lsn))
 
 
-def _alerts(
-    rows: DataFrame, alert: str, subject: str, since: Column, until: Column, changes: Column | None = None
-) -> DataFrame:
+def _alerts(rows: DataFrame, alert: str, subject: str, since: Column, until: Column) -> DataFrame:
     return rows.select(
         F.lit(alert).alias("alert"),
         F.col(subject).alias("subject"),
         since.alias("since"),
         seconds_between(since, until).alias("seconds"),
-        F.lit(changes).cast("bigint").alias("changes"),
+    )
+
+
+def _combined(alerts: DataFrame) -> DataFrame:
+    """One row for each alert, to which several slots and batches may have added changes."""
+    return alerts.groupBy(*_IDENTITY).agg(
+        F.max("seconds").alias("seconds"), F.sum("changes").alias("changes"), F.min("raised_at").alias("raised_at")
     )

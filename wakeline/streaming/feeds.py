@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wakeline.operators.changes import between
+from wakeline.operators.changes import between, distinct_changes
 from wakeline.operators.joins import without_keys
 
 LsnRange = tuple[bytes | None, bytes | None]
 
+# The column that orders the rows of a stream: a struct of the ``file`` and the number of the ``row`` in it.
+ARRIVAL = "arrival_"
+
 # A table that a stream consults. It is called for each batch, and so is seen as it is by then.
 Lookup = Callable[[], DataFrame]
 
@@ -28,6 +31,14 @@ def read_change_files(
     return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
+def with_arrival(rows: DataFrame, by_name: bool = False) -> DataFrame:
+    """Rows that are read straight from Parquet with their ``ARRIVAL``. Files go by their time, or only ``by_name``."""
+    if ARRIVAL in rows.columns:
+        return rows
+    file = "_metadata.file_path" if by_name else "struct(_metadata.file_modification_time, _metadata.file_path)"
+    return rows.withColumn(ARRIVAL, F.expr(f"struct({file} AS file, _metadata.row_index AS row)"))
+
+
 def lsn_range(batch: DataFrame) -> LsnRange:
     """The first and last position of a batch. As filters they keep a lookup from reading all history."""
     return tuple(batch.agg(F.min("start_lsn"), F.max("start_lsn")).first())
@@ -35,4 +46,4 @@ def lsn_range(batch: DataFrame) -> LsnRange:
 
 def unseen(batch: DataFrame, seen: DataFrame, position: Sequence[str], span: LsnRange) -> DataFrame:
     """One copy of each change in ``batch`` whose ``position`` is not in ``seen``."""
-    return without_keys(batch.distinct(), between(seen, *span), position)
+    return without_keys(distinct_changes(batch), between(seen, *span), position)

@@ -11,6 +11,7 @@ from wakeline.layout import LOG_ORDER, OPERATION
 from wakeline.operators.changes import between, to_landing_rows, with_commit_time
 from wakeline.spec import TableSpec
 from wakeline.streaming.feeds import Lookup, lsn_range, unseen
+from wakeline.streaming.ledger import Ledger, commit_ledgers
 from wakeline.tables.table import ROWS, Table
 
 _POSITION = StructType().add("start_lsn", "binary").add("seqval", "binary")
@@ -21,14 +22,16 @@ def land_every_change(changes: DataFrame, commits: Lookup, landing: Table, spec:
 
     The table itself is the memory of what has landed, so a repeat is recognised however late it comes.
     """
-    spec.require_mergeable()
+    spec.require_mergeable(beside=LOG_ORDER)
     landing.create_if_missing(StructType([*_POSITION, *spec.landing_schema]))
 
     def land(batch: DataFrame, _: int) -> None:
         base, span = landing.current(), lsn_range(batch)
-        seen = base.rows.read().selectExpr(*_POSITION.names, f"int({OPERATION}) AS operation")
+        if None in span:
+            return
+        landed = Ledger.open(landing, base, ROWS, base.rows.schema)
+        seen = landed.reaching(span).read().selectExpr(*_POSITION.names, f"int({OPERATION}) AS operation")
         new = with_commit_time(unseen(batch, seen, LOG_ORDER, span), between(commits(), *span), batch)
-        rows = to_landing_rows(new, spec, keep=_POSITION.names)
-        landing.commit(base, {ROWS: base.rows + landing.stage(rows)})
+        commit_ledgers(base, landed.extend(landing.stage(to_landing_rows(new, spec, keep=_POSITION.names)), span))
 
     return changes.select(*LOG_ORDER, *quote_all(spec.columns)).writeStream.foreachBatch(land)

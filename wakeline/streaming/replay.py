@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wakeline.files import Files
+from wakeline.files import Files, path_of_uri
+from wakeline.functions.names import quote_all
 from wakeline.operators.ranges import even_cuts
 from wakeline.runtime import scratch_path
-from wakeline.streaming.feeds import read_change_files
+from wakeline.streaming.feeds import ARRIVAL, read_change_files, with_arrival
 
 _DELIVERY = "delivery_"
 
 
 class Replay:
-    """Hands over every row, unchanged and in stored order, in a number of ``deliveries`` of files."""
+    """Hands over every row, unchanged, in a number of ``deliveries`` of files."""
 
     def __init__(self, spark: SparkSession, deliveries: int = 3) -> None:
         self._spark, self._deliveries = spark, deliveries
@@ -23,16 +25,26 @@ class Replay:
         self._folder = scratch_path(spark, "replay")
         self._inputs: list[str] = []
 
-    def stream(self, stored: DataFrame) -> DataFrame:
-        """A stream that will receive the rows of ``stored``, which must be read straight from Parquet."""
+    def stream(self, stored: DataFrame, in_order: bool = False) -> DataFrame:
+        """A stream that will receive the rows of ``stored``, which must be whole columns of one Parquet table.
+
+        A folder with a file for each delivery is streamed where it lies, oldest files first. Other tables
+        are cut into deliveries by a copy. So is any that must come ``in_order`` of file name and row, and
+        its rows then carry their ``ARRIVAL``.
+        """
+        files = stored.inputFiles()
+        folders = {path_of_uri(file).rpartition("/")[0] for file in files}
+        if not in_order and len(files) >= max(self._deliveries, 2) and len(folders) == 1:
+            return read_change_files(self._spark, *folders, stored.schema, math.ceil(len(files) / self._deliveries))
+
         folder = f"{self._folder}/input-{len(self._inputs)}"
         self._inputs.append(folder)
-        place = {"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")}
-        placed = stored.withColumns(place)
-        numbered = even_cuts(placed.select(*place), self._deliveries).number(placed, _DELIVERY)
-        numbered.drop(*place).write.partitionBy(_DELIVERY).parquet(f"{folder}/waiting")
+        placed = with_arrival(stored, by_name=True)
+        schema = (placed if in_order else stored).schema
+        numbered = even_cuts(placed.select(ARRIVAL), self._deliveries).number(placed, _DELIVERY)
+        numbered.select(*quote_all(schema.names), _DELIVERY).write.partitionBy(_DELIVERY).parquet(f"{folder}/waiting")
         self._files.make_folder(f"{folder}/arrived")
-        return read_change_files(self._spark, f"{folder}/arrived", stored.schema)
+        return read_change_files(self._spark, f"{folder}/arrived", schema)
 
     def run(self, job: DataStreamWriter) -> None:
         """After each delivery, start the job from its checkpoint and let it stop when it has caught up."""

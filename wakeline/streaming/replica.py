@@ -3,32 +3,42 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wakeline.functions.lsn import lsn_literal, parse_lsn
 from wakeline.functions.names import column, quote, quote_all
 from wakeline.functions.times import zone_free_literal
-from wakeline.layout import DELETE, LOG_ORDER, MERGED_AT, OPERATION
+from wakeline.layout import LOG_ORDER, MERGED_AT, OPERATION
 from wakeline.operators.changes import newest_per_key, to_warehouse_changes
-from wakeline.operators.joins import drop_keys, find_keys
 from wakeline.operators.landing import landing_order, pending
-from wakeline.settings import APPLIED_FOLDERS
+from wakeline.plans.merging import stage_merge
+from wakeline.sources.source import as_log_rows
 from wakeline.spec import TableSpec
-from wakeline.tables.table import ROWS, Table
+from wakeline.streaming.ledger import Ledger, commit_ledgers
+from wakeline.tables.table import Table
 
 # The part of the replica that lists the changes applied to it, also for keys that were deleted.
 APPLIED = "applied"
 
 
 def apply_changes(changes: DataFrame, replica: Table, spec: TableSpec) -> DataStreamWriter:
-    """Let each key of the replica follow its last change by log position."""
-    spec.require_mergeable()
-    converted = to_warehouse_changes(changes.select(*LOG_ORDER, *quote_all(spec.columns)), spec)
-    return converted.writeStream.foreachBatch(lambda batch, _: apply_newest(batch, replica, spec.keys, LOG_ORDER))
+    """Let each key of the replica follow its last change by log position.
+
+    A replica that batch runs have brought to a position already shows every change up to it, so
+    these are skipped however late they arrive.
+    """
+    spec.require_mergeable(beside=LOG_ORDER)
+
+    def apply(batch: DataFrame, _: int) -> None:
+        if synced := replica.current().properties.get("lsn"):
+            batch = batch.where(F.col("start_lsn") > lsn_literal(parse_lsn(synced)))
+        apply_newest(batch, replica, spec.keys, LOG_ORDER)
+
+    return to_warehouse_changes(as_log_rows(changes, spec), spec).writeStream.foreachBatch(apply)
 
 
 def merge_landed(landing: DataFrame, replica: Table, keys: Sequence[str]) -> DataStreamWriter:
@@ -41,30 +51,21 @@ def merge_landed(landing: DataFrame, replica: Table, keys: Sequence[str]) -> Dat
 def apply_newest(batch: DataFrame, replica: Table, keys: Sequence[str], order: Sequence[str]) -> None:
     """Apply each key's greatest change by ``order``, unless one as great has been applied before.
 
-    The changes that count are written once. The same files then serve as new rows of the replica
-    and as new entries of the applied list, each of which reads only its own columns.
+    The changes that count are written once. The same files are then merged into the replica and
+    serve as new entries of the applied list, which reads only its own columns.
     """
     # Inside a struct a null counts as the least value, so only an empty batch has no minimum.
     (oldest,) = batch.agg(F.min(F.struct(quote(order[0])))).first()
     if oldest is None:
         return
     base = replica.current()
-    applied = replica.part(base, APPLIED, batch.select(*quote_all([*keys, *order])).schema)
-    rivals = _not_before(applied.read(), order[0], oldest[0])
-    newer = _newer_than(newest_per_key(batch, keys, order), rivals, keys, order)
-    deletes, upserts = replica.stage_apart(newer, F.col(OPERATION) == DELETE)
-    fresh = deletes + upserts
-    if not fresh.paths:
-        return
-    kept = replica.restage(
-        base.rows,
-        affected=lambda rows: find_keys(rows, fresh.read(), keys),
-        change=lambda rows: drop_keys(rows, fresh.read(), keys),
-    )
-    applied += replace(fresh, schema=applied.schema)
-    if len(applied.paths) >= APPLIED_FOLDERS.of(replica.spark):
-        applied = replica.stage(newest_per_key(applied.read(), keys, order))
-    replica.commit(base, {ROWS: kept + replace(upserts, schema=kept.schema), APPLIED: applied})
+    applied = Ledger.open(replica, base, APPLIED, batch.select(*quote_all([*keys, *order])).schema)
+    rivals = _not_before(applied.files.read(), order[0], oldest[0])
+    fresh = replica.stage(_newer_than(newest_per_key(batch, keys, order), rivals, keys, order))
+    changes = fresh.read().select(OPERATION, *quote_all(name for name in base.rows.schema.names if name in batch.columns))
+    if not changes.isEmpty():
+        applied = applied.extend(fresh, tidy=lambda entries: newest_per_key(entries, keys, order))
+        commit_ledgers(base, applied, rows=stage_merge(replica, base.rows, changes, keys))
 
 
 def _not_before(applied: DataFrame, name: str, oldest: Any) -> DataFrame:

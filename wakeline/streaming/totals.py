@@ -15,6 +15,7 @@ from wakeline.operators.changes import between, outside
 from wakeline.operators.joins import with_keys
 from wakeline.runtime import union_all
 from wakeline.streaming.feeds import Lookup, lsn_range, unseen
+from wakeline.streaming.ledger import Ledger, commit_ledgers
 from wakeline.tables.table import ROWS, Table
 
 # The parts that hold the positions already counted, and transactions that lack their commit or their changes.
@@ -34,15 +35,17 @@ def count_by_hour(changes: DataFrame, commits: Lookup, counts: Table) -> DataStr
 
     def add(batch: DataFrame, _: int) -> None:
         base, span = counts.current(), lsn_range(batch)
-        counted = counts.part(base, COUNTED, batch.schema)
-        new = counts.stage(unseen(batch, counted.read(), LOG_ORDER, span))
+        if None in span:
+            return
+        counted = Ledger.open(counts, base, COUNTED, batch.schema)
+        new = counts.stage(unseen(batch, counted.reaching(span).read(), LOG_ORDER, span))
         by_operation = (F.count_if(F.col("operation") == code).alias(name) for name, code in _COUNTS.items())
         transactions = new.read().groupBy("start_lsn").agg(*by_operation)
         timed = transactions.join(between(commits(), *span), "start_lsn", "left")
         hours = timed.select(cut_to_hour("tran_end_time").alias("hour_start"), *_COUNTS)
         both = hours.union(base.rows.read())
         totals = both.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        counts.commit(base, {ROWS: counts.stage(totals), COUNTED: counted + new})
+        commit_ledgers(base, counted.extend(new, span), rows=counts.stage(totals))
 
     return changes.select(*LOG_ORDER).writeStream.foreachBatch(add)
 
@@ -65,19 +68,20 @@ def _add_to_transactions(batch: DataFrame, totals: Table) -> None:
     if None in span:
         return
     arrived = batch.where("committed IS NULL").select(*LOG_ORDER)
-    counted = totals.part(base, COUNTED, arrived.schema)
-    new = totals.stage(unseen(arrived, counted.read(), LOG_ORDER, span))
+    counted = Ledger.open(totals, base, COUNTED, arrived.schema)
+    new = totals.stage(unseen(arrived, counted.reaching(span).read(), LOG_ORDER, span))
     added = _contributions(new.read(), batch.where("committed"))
 
     def has_news(rows: DataFrame) -> DataFrame:
         return with_keys(between(rows, *span), added.select("start_lsn").distinct(), ["start_lsn"])
 
-    reopened, complete = base.rows.split(has_news)
-    woken, waiting = totals.part(base, WAITING, added.schema).split(has_news)
+    reopened, complete = Ledger.open(totals, base, ROWS, added.schema).take_out(span, has_news)
+    woken, waiting = Ledger.open(totals, base, WAITING, added.schema).take_out(span, has_news)
     stored = (reopened + woken).read()
     sums = _add_up(added.unionByName(between(stored, *span))).unionByName(outside(stored, *span))
     now_complete, still_waiting = totals.stage_apart(sums, F.expr("committed AND changes > 0"))
-    totals.commit(base, {ROWS: complete + now_complete, WAITING: waiting + still_waiting, COUNTED: counted + new})
+    grown = (complete, now_complete), (waiting, still_waiting), (counted, new)
+    commit_ledgers(base, *(ledger.extend(files, span) for ledger, files in grown))
 
 
 def _contributions(changes: DataFrame, commits: DataFrame) -> DataFrame:
