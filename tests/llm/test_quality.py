@@ -39,15 +39,15 @@ def test_counts_and_rules_of_odd_rows(spark, untrained):
 
 def test_held_out_junk_is_rejected_with_the_probability_that_noisy_labels_allow(spark):
     draw, docs, labels = random.Random(1), [], [(None, 0), (1, None)]
-    for doc_id in range(1500):
+    for doc_id in range(3900):
         good = doc_id % 3 > 0
         docs.append((doc_id, prose(doc_id, 60) if good else " | ".join(invented_words(doc_id, 40)).upper()))
         labels.append((doc_id, int(good == (draw.random() < 0.85))))
     corpus = frame_of(spark, docs)
 
-    rows = by_id(judge_quality(corpus, fit_quality_model(corpus, labels_of(spark, labels[:1200]))))
+    rows = by_id(judge_quality(corpus, fit_quality_model(corpus, labels_of(spark, labels[:3600]))))
 
-    good, junk = ([rows[doc_id] for doc_id in range(1200, 1500) if (doc_id % 3 > 0) == side] for side in (True, False))
+    good, junk = ([rows[doc_id] for doc_id in range(3600, 3900) if (doc_id % 3 > 0) == side] for side in (True, False))
     assert all(row.kept for row in good) and np.mean([row.kept for row in junk]) < 0.05
     assert np.mean([row.quality for row in good]) == pytest.approx(0.85, abs=0.07)
     assert np.mean([row.quality for row in junk]) == pytest.approx(0.15, abs=0.07)

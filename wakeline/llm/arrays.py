@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Tasks take their Arrow batches in slices of about this size, which bounds their working memory.
-SLICE_BYTES = 256 * 1024
+SLICE_BYTES = 64 * 1024
 
 _ROW_OVERHEAD_BYTES = 512
 
@@ -105,13 +105,21 @@ def words(characters: Items) -> Items:
     return hash_runs(characters, (codes != 0x20) & ((codes < 0x09) | (codes > 0x0D)))
 
 
-def hash_runs(characters: Items, wanted: np.ndarray) -> Items:
-    """A hash of each maximal run of ``wanted`` characters within a text."""
+def hash_runs(characters: Items, wanted: np.ndarray, stem_length: int | None = None) -> Items:
+    """A hash of each maximal run of ``wanted`` characters within a text.
+
+    With a ``stem_length``, each is followed by a second hash, of only so many of the run's first characters.
+    """
     begins = starts_run(wanted) | starts_run(characters.owner)
+    owner, codes = characters.owner[begins & wanted], characters.value[wanted]
     starts = np.flatnonzero(begins[wanted])
-    codes = characters.value[wanted]
     _, place = unfold(np.diff(starts, append=len(codes)))
-    return Items(characters.owner[begins & wanted], np.add.reduceat(mix(place << 21 | codes), starts))
+    shares = mix(place << 21 | codes)
+    hashes = np.add.reduceat(shares, starts)
+    if stem_length is None:
+        return Items(owner, hashes)
+    stems = mix(np.add.reduceat(shares * (place < stem_length), starts))
+    return Items(np.repeat(owner, 2), np.column_stack([hashes, stems]).ravel())
 
 
 def ngrams(items: Items, length: int) -> tuple[Items, np.ndarray]:

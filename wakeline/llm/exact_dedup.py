@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.files import Files
+from wakeline.functions.names import sql_text
 from wakeline.llm.frames import look_up, store, whole_text
 from wakeline.runtime import shuffle_partitions
 
@@ -39,10 +40,9 @@ class DigestIndex:
             files.publish_text(layout, str(buckets or shuffle_partitions(spark)))
         self.buckets = int(files.read_text(layout))
         self._table = f"digest_index_{hashlib.sha256(path.encode()).hexdigest()[:24]}"
-        escaped = location.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._table} (digest BINARY, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{escaped}'"
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION {sql_text(location)}"
         )
 
     def entries(self) -> DataFrame:

@@ -21,6 +21,9 @@ from wakeline.llm.arrays import Items, code_points, hash_runs, map_slices, start
 from wakeline.llm.fitting import labelled_sample, log_loss, minimize, sigmoid, sum_by
 from wakeline.llm.frames import store, whole_text, with_fields
 
+# The first letters of a word are a term too, so that what is learnt about it carries over to its other forms.
+_STEM_LENGTH = 5
+
 
 @dataclass(frozen=True)
 class Training:
@@ -34,7 +37,7 @@ class Training:
     max_terms: int = 1_024
     min_evidence: float = 10.83
     rank: int = 4
-    sparsity: float = 0.5
+    sparsity: float = 0.3
     iterations: int = 200
     seed: int = 0
 
@@ -105,9 +108,9 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, threshold: floa
 
 
 def hashed_terms(texts: list[str]) -> Items:
-    """The different terms of each text, as 31-bit hashes. A term is a run of letters and digits, in lower case."""
+    """The different terms of each text, as 31-bit hashes: its runs of letters and digits in lower case, and their stems."""
     characters = code_points([text.lower() for text in texts])
-    owner, hashes = hash_runs(characters, np.char.isalnum(characters.value.view("U1")))
+    owner, hashes = hash_runs(characters, np.char.isalnum(characters.value.view("U1")), _STEM_LENGTH)
     pairs = np.sort(owner.astype(np.int64) << 32 | (hashes >> 33).view(np.int64))
     pairs = pairs[starts_run(pairs)]
     return Items(pairs >> 32, pairs.astype(np.int32))
