@@ -92,7 +92,8 @@ def first_fit(sizes, capacity):
 def sequence_lengths(pieces):
     """The length of each sequence, after checking that its pieces follow each other without a gap."""
     lengths = []
-    for _, members in groupby(sorted(pieces, key=lambda row: (row.sequence_id, row.offset)), lambda row: row.sequence_id):
+    ordered = sorted(pieces, key=lambda row: (row.sequence_id, row.offset))
+    for _, members in groupby(ordered, lambda row: row.sequence_id):
         lengths.append(0)
         for piece in members:
             assert piece.offset == lengths[-1]

@@ -35,7 +35,8 @@ def test_close_strings_share_keys_and_get_their_exact_distance(spark, edits):
     meet = F.arrays_overlap(index, probes) & F.arrays_overlap(*alphabets)
     meet &= expressions.may_be_close(*map(expressions.pair_parities, (left, right)), F.length(a) - F.length(b), edits)
 
-    for first, second, found, met in pairs.select(a, b, expressions.banded_distance(left, right, edits), meet).collect():
+    judged = pairs.select(a, b, expressions.banded_distance(left, right, edits), meet)
+    for first, second, found, met in judged.collect():
         distance = edit_distance(first, second)
         assert found == (distance if distance <= edits else None)
         assert met or distance > edits or min(len(first), len(second)) <= edits

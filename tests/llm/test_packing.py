@@ -74,7 +74,8 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, token
     (a,) = ids_of(" a")
     pieces = pack_documents(frame_of(spark, [(1, " a" * 5), (2, " a" * 3), (3, "")]), tokenizer, 1, sequence_length=8)
     sequences = assemble_sequences(pieces, pad_id=7, sequence_length=8).orderBy("sequence_id").collect()
-    assert [(unpacked(row.ids), row.offsets) for row in sequences] == [([a] * 5 + [1, 1, 7], [0, 6]), ([a, a, a, 1], [0])]
+    assert [unpacked(row.ids) for row in sequences] == [[a, a, a, a, a, 1, 1, 7], [a, a, a, 1]]
+    assert [row.offsets for row in sequences] == [[0, 6], [0]]
 
 
 def test_an_empty_table_has_no_sequences(spark, tokenizer):

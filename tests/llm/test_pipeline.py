@@ -21,14 +21,16 @@ def write_tables(spark, folder, docs, labels):
 def test_every_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path):
     footer, passage = prose(-1, 8), "".join(map(str, range(1000, 1100)))
     clean = {doc_id: prose(doc_id, 60) for doc_id in range(100, 140)} | {None: prose(99, 60), 1: prose(98, 20_000)}
-    junk = {doc_id: "!! ".join(invented_words(doc_id, 60)).upper() for doc_id in range(200, 220)} | {2: None, 3: "short"}
+    junk = {doc_id: "!! ".join(invented_words(doc_id, 60)).upper() for doc_id in range(200, 220)}
+    junk |= {2: None, 3: "short"}
     with_footer = {4: f"{prose(4, 60)}\n{footer}", 5: f"{prose(5, 60)}\n{footer}!", 6: f"{prose(4, 60)}\n{footer}"}
     near = {7: prose(7, 100), 8: f"{prose(7, 100)} and some more"}
     quoting = {9: f"{prose(9, 60)} <{passage}>", 10: f"[{passage}] {prose(10, 60)}"}
     texts = clean | junk | with_footer | near | quoting
     labels = [*((doc_id, 1) for doc_id in range(100, 130)), *((doc_id, 0) for doc_id in range(200, 215))]
     write_tables(spark, tmp_path, [*texts.items(), (100, clean[100])], labels)
-    effects = [(junk, {}), ([6], {5: prose(5, 60)}), ([8], {}), ([], {key: quoting[key].replace(passage, "") for key in quoting})]
+    unquoted = {doc_id: text.replace(passage, "") for doc_id, text in quoting.items()}
+    effects = [(junk, {}), ([6], {5: prose(5, 60)}), ([8], {}), ([], unquoted)]
 
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
     *filters, (_, pack) = corpus_pipeline.STAGES

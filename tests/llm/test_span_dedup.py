@@ -53,7 +53,8 @@ def assert_like_brute_force(rows, docs, window):
 
 
 def test_odd_rows_and_exact_lengths(spark):
-    passage, just_too_short, long = "".join(map(str, range(1000, 1100))), prose(2, 200).encode()[:399], prose(3, 100_000)
+    passage, long = "".join(map(str, range(1000, 1100))), prose(3, 100_000)
+    just_too_short = prose(2, 200).encode()[:399]
     shorter = just_too_short.decode(errors="ignore")
     docs = [
         *((1, None), (2, ""), (None, f"<{passage}>"), (3, f"[{passage}]"), (4, f"({shorter})"), (5, f"-{shorter}-")),

@@ -30,7 +30,8 @@ def test_held_out_urls_are_judged_by_their_looks(spark):
     for number in range(900):
         name, page = invented_words(number, 2)
         plain, tracking = f"https://{name}.example/{page}", f"?id={draw.getrandbits(80)}&s=1&t=2"
-        labelled.append([(plain, False), (plain + tracking, True), (f"https://{name}.invalid/{page}", True)][number % 3])
+        kinds = (plain, False), (plain + tracking, True), (f"https://{name}.invalid/{page}", True)
+        labelled.append(kinds[number % 3])
 
     model = fit_url_model(local_frame(spark, [*labelled[:600], (None, True)], "url string, blocked boolean"), FEW_TREES)
 

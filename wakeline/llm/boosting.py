@@ -115,7 +115,7 @@ def _grow(cells: DataFrame, features: Sequence[str], model: BoostedTrees, boosti
 
 
 def _histogram(cells: DataFrame, features: Sequence[str], model: BoostedTrees, tree: Tree, level: int) -> list[Row]:
-    """The sums of the loss's derivatives per ``node`` of a level, number of the ``feature`` and ``edge``, in that order."""
+    """The loss's derivatives, summed and ordered by ``node`` of a level, number of the ``feature`` and ``edge``."""
     scored = cells.select(
         F.expr(tree.sql(leaf_numbers=True)).alias("node"),
         model.probability().alias("p"),
@@ -124,7 +124,10 @@ def _histogram(cells: DataFrame, features: Sequence[str], model: BoostedTrees, t
         "_rows",
     )
     entries = scored.where(f"node >= {2**level}").selectExpr(
-        "node", "_rows * (p - int(label)) AS slope", "_rows * p * (1 - p) AS bend", "posexplode(bins) AS (feature, edge)"
+        "node",
+        "_rows * (p - int(label)) AS slope",
+        "_rows * p * (1 - p) AS bend",
+        "posexplode(bins) AS (feature, edge)",
     )
     sums = entries.groupBy("node", "feature", "edge").agg(F.sum("slope").alias("slope"), F.sum("bend").alias("bend"))
     return sorted(sums.collect(), key=lambda entry: (entry.node, entry.feature, entry.edge is None, entry.edge))
@@ -138,7 +141,8 @@ def _split_node(tree: Tree, node: int, by_feature: dict[str, list[Row]], boostin
         left_slope = left_bend = 0.0
         for entry in entries[:-1]:
             left_slope, left_bend = left_slope + entry.slope, left_bend + entry.bend
-            sides = (left_slope, left_bend + boosting.penalty), (slope - left_slope, bend - left_bend + boosting.penalty)
+            left = left_slope, left_bend + boosting.penalty
+            sides = left, (slope - left_slope, bend - left_bend + boosting.penalty)
             gain = sum(first**2 / second for first, second in sides) - slope**2 / (bend + boosting.penalty)
             # The margin keeps rounding in the sums from deciding between equally good splits.
             if gain > best * (1 + 1e-9):

@@ -66,12 +66,13 @@ def alphabet_keys(codes: Column, edits: int) -> Column:
 
 
 def pair_parities(codes: Column) -> Column:
-    """A struct of words with one bit for each class of pairs of neighbouring characters: whether their number is odd."""
+    """A struct of words with a bit for each class of pairs of neighbouring characters: whether their number is odd."""
     classes = F.transform(codes, lambda code, place: F.pmod(F.hash(code, F.get(codes, place + 1)), 64 * _PARITY_WORDS))
     names = [f"word{number}" for number in range(_PARITY_WORDS)]
 
     def flip(words: Column, bit: Column) -> Column:
-        masks = (F.call_function("shiftleft", (F.shiftright(bit, 6) == at).cast("long"), bit) for at in range(len(names)))
+        in_word = [(F.shiftright(bit, 6) == number).cast("long") for number in range(_PARITY_WORDS)]
+        masks = (F.call_function("shiftleft", one, bit) for one in in_word)
         return F.struct(*(words[name].bitwiseXOR(mask).alias(name) for name, mask in zip(names, masks)))
 
     return F.aggregate(classes, F.struct(*(F.lit(0).cast("long").alias(name) for name in names)), flip)

@@ -30,15 +30,16 @@ _LIST_MARK = r"\(?(?:\d{1,2}|[a-u]|[iv]{2,4})[.)](?=[ \t])"
 
 
 def canonical_text(text: Column) -> Column:
-    """The wording of a text: its letters and digits in lower case, in one spelling, without copyright lines and list marks."""
-    return _one_spelling(F.replace(_plain_lines(text), F.lit("\n")))
+    """A text's letters and digits in lower case and in one spelling, without copyright lines and list marks."""
+    return _joined(_plain_lines(text))
 
 
 def builtin_licenses(spark: SparkSession) -> DataFrame:
     """``license`` and ``text`` of common licences, with and without a title, and of their one-line notices."""
     names = literal_rows(spark, [*_names()], ["license", "name"])
     texts = literal_rows(spark, [*TEXTS.items(), ALL_RIGHTS_RESERVED], ["license", "text"])
-    named = names.withColumn("article", F.explode(F.lit(["", "a ", "the "]))).withColumn("name", F.concat("article", "name"))
+    with_articles = F.array(*(F.concat(F.lit(article), "name") for article in ("", "a ", "the ")))
+    named = names.select("license", F.explode(with_articles).alias("name"))
     notices = F.array(*(F.format_string(notice.format("%s"), "name") for notice in NOTICES))
     titled = named.join(texts, "license").select("license", F.concat_ws("\n", "name", "text"))
     return texts.union(titled).union(named.select("license", F.explode(notices)))
@@ -58,7 +59,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     plain = docs.select(*row_key(), _plain_lines(whole_text()).alias("plain"))
     parts = F.concat(F.array("plain"), F.split("plain", "\n\n"), F.split("plain", "\n"))
     parts = plain.select(*ROW_KEY, F.posexplode(F.array_distinct(parts)).alias("number", "part"))
-    hashed = parts.select(*ROW_KEY, "number", _digest(_one_spelling(F.replace("part", F.lit("\n")))))
+    hashed = parts.select(*ROW_KEY, "number", _digest(_joined(F.col("part"))))
     matches = look_up(hashed, digests, ["digest"]).withColumn("name", F.explode("names")).groupBy(*ROW_KEY)
     found = matches.agg(
         F.min(F.when(F.col("number") == 0, F.col("name"))).alias("license"),
@@ -77,14 +78,20 @@ def _names() -> Iterator[tuple[str, str]]:
 
 
 def _plain_lines(text: Column) -> Column:
-    """The text in lower case with only its letters, digits, ampersands and line ends, less copyright lines and list marks."""
+    """The canonical text with its line ends still in place, so that it is made once for all parts of a document."""
     wording = F.regexp_replace(F.lower(text), f"{_MARGIN}(?:{_COPYRIGHT_LINE}|{_LIST_MARK})", "")
-    return F.regexp_replace(wording, r"[^\p{L}\p{N}&\n]+", "")
+    return _respelled(F.regexp_replace(wording, r"[^\p{L}\p{N}&\n]+", ""), phrases=False)
 
 
-def _one_spelling(wording: Column) -> Column:
+def _joined(lines: Column) -> Column:
+    """Some ``_plain_lines`` as one. Only now can a phrase be seen that a line end has cut in two."""
+    return _respelled(F.replace(lines, F.lit("\n")), phrases=True)
+
+
+def _respelled(wording: Column, phrases: bool) -> Column:
     for other, usual in EQUIVALENT_SPELLINGS.items():
-        wording = F.replace(wording, F.lit(other.replace(" ", "")), F.lit(usual.replace(" ", "")))
+        if (" " in other) == phrases:
+            wording = F.replace(wording, F.lit(other.replace(" ", "")), F.lit(usual.replace(" ", "")))
     return wording
 
 

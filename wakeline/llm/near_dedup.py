@@ -258,7 +258,8 @@ def _promising_pairs(
     else:
         chosen = np.flatnonzero(equal.all(axis=2).argmax(axis=1) == tiles["band"].to_numpy()[tile])
     chosen = chosen[agreement[chosen] >= similarity.least_agreement]
-    return pa.record_batch({"a": left["node"][a[chosen]], "b": right["node"][b[chosen]], "agreement": agreement[chosen]})
+    pairs = [left["node"][a[chosen]], right["node"][b[chosen]], agreement[chosen]]
+    return pa.record_batch(pairs, ["a", "b", "agreement"])
 
 
 def _profile_arrays(profiles: pa.StructArray, similarity: Similarity) -> dict[str, np.ndarray]:

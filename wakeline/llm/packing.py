@@ -78,7 +78,8 @@ def pack_documents(
         bins = CapacityTree(len(pieces), sequence_length)
         number, offset = np.array([bins.place(length) for length in pieces["length"].to_pylist()]).T
         sequence_id = pieces["group"].to_numpy() * _SEQUENCES_PER_GROUP + number
-        return pieces.drop_columns("group").append_column("sequence_id", [sequence_id]).append_column("offset", [offset])
+        placed = pieces.append_column("sequence_id", [sequence_id]).append_column("offset", [offset])
+        return placed.drop_columns("group")
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     corpus_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1

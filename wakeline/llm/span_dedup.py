@@ -68,7 +68,7 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400, merge_bytes: in
 
 
 def _find_spans(texts: DataFrame, window: int, anchor_lengths: Sequence[int], merge_bytes: int) -> DataFrame:
-    """``ROW_KEY``, ``start`` and ``end`` of spans, perhaps overlapping, that cover all repeated windows of ``texts``."""
+    """``ROW_KEY``, ``start`` and ``end`` of spans, perhaps overlapping, that cover all repeated windows."""
     anchor_length, *longer = anchor_lengths
 
     def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +167,8 @@ def _merge_by_anchor(pieces: DataFrame, window: int, merge_bytes: int) -> DataFr
             for part in bounded_slices(batch["anchor_bytes"].to_numpy(), merge_bytes):
                 digest, digest_tag, copies, data = batch["pieces"][part].flatten().flatten()
                 piece, start, end = repeated_spans(data.to_pylist(), copies.to_numpy(), window)
-                yield pa.record_batch([digest.take(piece), digest_tag.take(piece), start, end], [*ROW_KEY, "start", "end"])
+                spans = [digest.take(piece), digest_tag.take(piece), start, end]
+                yield pa.record_batch(spans, [*ROW_KEY, "start", "end"])
 
     piece = F.struct(*_DIGEST, "copies", "data")
     groups = pieces.dropDuplicates(_DIGEST).groupBy("anchor", "anchor_bytes").agg(F.collect_list(piece).alias("pieces"))

@@ -57,7 +57,7 @@ class TextTokenizer:
         return [np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE) for text in texts]
 
     def _learn(self, words: set[str]) -> None:
-        """Tokenize the new ``words``, each after a blank, as one text, and tell them apart by their lengths in bytes."""
+        """Tokenize the new ``words``, each after a blank, as one text, and tell them apart by their sizes."""
         if self._cached_bytes > _CACHE_BYTES:
             self._words, self._cached_bytes = {}, 0
         new = list(words.difference(self._words))

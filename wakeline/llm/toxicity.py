@@ -108,7 +108,7 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, threshold: floa
 
 
 def hashed_terms(texts: list[str]) -> Items:
-    """The different terms of each text, as 31-bit hashes: its runs of letters and digits in lower case, and their stems."""
+    """The different terms of each text as 31-bit hashes: runs of letters and digits in lower case, and their stems."""
     characters = code_points([text.lower() for text in texts])
     owner, hashes = hash_runs(characters, np.char.isalnum(characters.value.view("U1")), _STEM_LENGTH)
     pairs = np.sort(owner.astype(np.int64) << 32 | (hashes >> 33).view(np.int64))
@@ -145,7 +145,8 @@ def _fit(terms: np.ndarray, present: Items, targets: np.ndarray, training: Train
     size = len(terms)
 
     def model_at(point: np.ndarray) -> FactorizationMachine:
-        return FactorizationMachine(terms, point[0], point[1 : size + 1], point[size + 1 :].reshape(training.rank, size))
+        (bias,), weights, vectors = np.split(point, [1, size + 1])
+        return FactorizationMachine(terms, bias, weights, vectors.reshape(training.rank, size))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         model = model_at(point)

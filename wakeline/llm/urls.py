@@ -67,7 +67,7 @@ def path_of(url: Column) -> Column:
 
 
 def label_by_host_words(pages: DataFrame, words: Sequence[str] = UNWANTED_HOST_WORDS) -> DataFrame:
-    """Weak labels for a crawl that has none: each ``url`` with a host, ``blocked`` if that holds one of the ``words``."""
+    """Weak labels for a crawl that has none: each ``url`` with a host, ``blocked`` if that holds one of ``words``."""
     host = host_of(F.col("url"))
     blocked = F.arrays_overlap(F.split(host, "[^a-z]+"), F.lit(list(words)))
     return pages.where(host != "").select("url", blocked.alias("blocked"))
@@ -88,7 +88,7 @@ def fit_url_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlMo
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
-    """``pages`` with the ``host`` and ``path`` of its ``url``, a ``block_score``, the ``rule`` that fits and a ``verdict``.
+    """``pages`` with ``host`` and ``path`` of its ``url``, a ``block_score``, the fitting ``rule`` and a ``verdict``.
 
     Of several rules the longest fits, then the one with the longer host, then the first given. Without
     one, ``rule`` is null and a score above the ``threshold`` blocks. A null or malformed URL has an empty
