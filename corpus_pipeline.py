@@ -73,7 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _on_texts(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The rows and texts that ``step`` leaves. The other columns pass it in a struct, where no result can replace them."""
+    """The rows and texts that ``step`` leaves. Other columns pass it in a struct, where no result can replace them."""
     others = [name for name in docs.columns if name not in ("doc_id", "text")]
     carried = F.struct(*quote_all(others)).alias("carried")
     columns = {name: F.col("carried")[name] if name in others else F.col(name) for name in docs.columns}
