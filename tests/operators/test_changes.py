@@ -75,4 +75,5 @@ def test_positions_follow_the_log_when_the_clock_was_set_back(spark):
 
 def test_dropping_copies_keeps_a_negative_zero(spark):
     rows = local_frame(spark, [(1, -0.0, -0.0)] * 2 + [(1, 0.5, -0.0)], "`row.id` int, wide double, `narrow.one` float")
-    assert sorted(str(tuple(row)) for row in changes.distinct_rows(rows).collect()) == ["(1, -0.0, -0.0)", "(1, 0.5, -0.0)"]
+    spelled = [str(tuple(row)) for row in changes.distinct_rows(rows).collect()]
+    assert sorted(spelled) == ["(1, -0.0, -0.0)", "(1, 0.5, -0.0)"]

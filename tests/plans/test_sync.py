@@ -219,7 +219,8 @@ def renamed(source, names):
     """The source with other column names, and with the prefix that tells the log's own from them."""
     rows = source.rows.withColumnsRenamed(names)
     log = source.log.toDF("__$start_lsn", "__$seqval", "__$operation", *rows.columns)
-    return replace(source, spec=TableSpec.from_schema("shop", "items", rows.schema, rows.columns[:1]), rows=rows, log=log)
+    spec = TableSpec.from_schema("shop", "items", rows.schema, rows.columns[:1])
+    return replace(source, spec=spec, rows=rows, log=log)
 
 
 def test_columns_may_be_named_like_those_of_the_log(spark, replicator, replica):
@@ -237,7 +238,8 @@ def test_a_run_that_follows_columns_adds_new_ones_and_keeps_dropped_ones(replica
     items.commit()
     sync(replicator, items)
     items.commit(put={2: "brush", 4: "drill"}, delete=[1])
-    replace(replicator, rule=rule, follow_columns=True).sync_table(renamed(items.source(), {"name": "title"}), "dw", "main")
+    following = replace(replicator, rule=rule, follow_columns=True)
+    following.sync_table(renamed(items.source(), {"name": "title"}), "dw", "main")
     assert_rows(replica.read(), [(2, "bolt", "brush"), (3, "clamp", None), (4, None, "drill")])
     assert_rows(landing.read().where("id > 2").select("name", "title"), [("clamp", None), (None, "drill")])
 

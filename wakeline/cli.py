@@ -228,7 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     import_control = add(Commands.import_control, _warehouse_option, _source_options, _output_option)
     import_control.add_argument("control_table", help="its name in the source database")
     sync = add(Commands.sync, *one_run)
-    sync.add_argument("--write-back", metavar="TABLE", help="keep lock and position in this control table of the source")
+    sync.add_argument("--write-back", metavar="TABLE", help="keep lock and position in this table of the source")
     reload = add(Commands.reload_expired, _warehouse_option, _source_options, _merge_options)
     reload.add_argument("--table", required=True, help="the source table")
     add(Commands.publish, _warehouse_option, _destination_options)

@@ -116,7 +116,8 @@ def _other_periods(traffic: DataFrame, threshold: float) -> DataFrame:
     )
     score = _root_gap(F.col("deletes"), F.col("_share") * F.col("changes")) / _CHANCE_SCATTER
     mass_delete = (score >= threshold) & (2 * F.col("deletes") > F.col("changes"))
-    judged = {"delete_score": F.round(score, 3), "verdict": F.when(mass_delete, "mass_delete").otherwise(F.col("period"))}
+    verdict = F.when(mass_delete, "mass_delete").otherwise(F.col("period"))
+    judged = {"delete_score": F.round(score, 3), "verdict": verdict}
     return traffic.where(F.col("period") != HOUR).join(usual, "log_name").withColumns(judged).drop("_share")
 
 

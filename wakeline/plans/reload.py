@@ -39,7 +39,9 @@ def reload_expired(replicator: Replicator, source: Source, log_start: bytes | No
     return [report for wave in in_waves(destinations) for report in _reload_wave(replicator, source, wave, log_start)]
 
 
-def _reload_wave(replicator: Replicator, source: Source, wave: list[Row], log_start: bytes | None) -> list[ReloadReport]:
+def _reload_wave(
+    replicator: Replicator, source: Source, wave: list[Row], log_start: bytes | None
+) -> list[ReloadReport]:
     spec, warehouse = source.spec, replicator.warehouse
     expired = [row for row in wave if None not in (row.position, log_start) and row.position < log_start]
     wanted = {Replication(spec.database, spec.name, row.destination): {FULL: "reset"} for row in expired if row.idle}

@@ -39,7 +39,7 @@ class Summary:
         return replica.commit(replica.current(), {ROWS: rows, SUMMARY: totals}, lsn=format_lsn(lsn))
 
     def sync(self, source: Source, replica: Table, refuse_expired: bool = True) -> Version:
-        """Merge the changes since the recorded position. The totals lose the old rows of their keys and gain the new."""
+        """Merge the changes since the recorded position. The totals lose their keys' old rows and gain the new."""
         base, keys, mark = replica.current(), source.spec.keys, newest_position(source)
         from_lsn = parse_lsn(base.properties["lsn"])
         if refuse_expired:
@@ -57,7 +57,8 @@ class Summary:
     def read(self, version: Version) -> DataFrame:
         """The groups, their ``row_count``, and a ``total_`` of each measure, which is null if all its values are."""
         totals = (
-            F.when(column(f"count_{name}") > 0, column(f"total_{name}")).alias(f"total_{name}") for name in self.measures
+            F.when(column(f"count_{name}") > 0, column(f"total_{name}")).alias(f"total_{name}")
+            for name in self.measures
         )
         return version.parts[SUMMARY].read().select(*quote_all(self.groups), "row_count", *totals)
 

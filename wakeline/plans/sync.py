@@ -119,7 +119,9 @@ class Replicator:
         self.control.complete(reached, self.clock())
         return reports
 
-    def resume(self, source: Source, destination: str, until: Step = Step.RELEASED, scope: Column | None = None) -> None:
+    def resume(
+        self, source: Source, destination: str, until: Step = Step.RELEASED, scope: Column | None = None
+    ) -> None:
         """Take over a destination's lock, and finish its stopped run or else make a new one.
 
         The caller vouches that the lock's holder is no longer running. With an earlier step for

@@ -151,7 +151,7 @@ def record_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wide_record_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Export ``wide_rows`` as JSON lines in warehouse types, load the files again, and return each row with its line."""
+    """Export ``wide_rows`` as JSON lines in warehouse types, load the files, and return each row with its line."""
     works = Works(spark, folder)
     source, warehouse = works.source("wide_rows", discover=True), works.warehouse
     records, quarantine = warehouse.path("records", "wide_rows"), warehouse.path("records", "rejected")

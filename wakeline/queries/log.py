@@ -235,8 +235,9 @@ def changes_with_parent_row(spark: SparkSession, folder: str) -> DataFrame:
 
 CHANGES_WITH_PARENT_ROW_SQL = f"""
 SELECT {sql.text("line.start_lsn")} AS start_lsn, {sql.text("line.seqval")} AS seqval, line.operation, line.id, line_no,
-       CASE WHEN parent.operation = 1 THEN 'deleted' WHEN parent.id IS NULL THEN 'unknown' ELSE 'live' END AS parent_state,
+       if(parent.id IS NULL, 'unknown', if(parent.operation = 1, 'deleted', 'live')) AS parent_state,
        {sql.text("parent.start_lsn")} AS parent_lsn,
        {", ".join(f"if(parent_state = 'live', {name}, NULL) AS {name}" for name in ROW_VALUES)}
 FROM (SELECT DISTINCT {sql.LOG_ORDER}, id, line_no FROM wide_changes) line
-ASOF LEFT JOIN {sql.last_changes(keys="id, start_lsn")} parent ON line.id = parent.id AND line.start_lsn >= parent.start_lsn"""
+ASOF LEFT JOIN {sql.last_changes(keys="id, start_lsn")} parent
+     ON line.id = parent.id AND line.start_lsn >= parent.start_lsn"""

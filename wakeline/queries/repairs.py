@@ -105,7 +105,8 @@ ROLLBACK_CHANGES_SQL = f"""
 WITH earliest AS (
          FROM change_log WHERE {_UNDONE} QUALIFY row_number() OVER (PARTITION BY id ORDER BY {sql.LOG_ORDER}) = 1),
      ends AS (
-         SELECT id, coalesce(earlier.operation != 1, earliest.operation != 2) AS existed, latest.operation != 1 AS remains,
+         SELECT id, coalesce(earlier.operation != 1, earliest.operation != 2) AS existed,
+                latest.operation != 1 AS remains,
                 existed = (earliest.operation != 2) AS fits,
                 if(fits AND existed, if(earliest.operation = 1, earliest, earlier), NULL) AS old
          FROM earliest JOIN {sql.last_changes()} latest USING (id)

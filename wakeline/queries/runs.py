@@ -199,7 +199,8 @@ FROM runs LEFT JOIN steps USING (run_date) GROUP BY run_date, low, high"""
 def batched_catch_up(spark: SparkSession, folder: str, batches: int = CATCH_UP_BATCHES) -> DataFrame:
     """Work off the backlog in runs of about equal size, each storing its position, and return the replica."""
     works = Works(spark, folder)
-    replica, replicator, scope = works.start_replica(), works.replicator(MergeRule.LITERAL), works.own_rows("source_rows")
+    replica, replicator = works.start_replica(), works.replicator(MergeRule.LITERAL)
+    scope = works.own_rows("source_rows")
     catch_up_in_batches(replicator, works.source("source_rows"), MAIN_ROWS, batches, scope, up_to_mark=False)
     synced_lsn = F.lit(format_lsn(replicator.control.position(scope))).cast("string")
     return replica.read().withColumn("synced_lsn", synced_lsn).where("synced_lsn IS NOT NULL")
@@ -209,7 +210,8 @@ BATCHED_CATCH_UP_SQL = f"""
 WITH RECURSIVE
     sizes AS (SELECT start_lsn, count(*) AS size FROM {sql.CHANGES} WHERE {sql.own_unread("source_rows")} GROUP BY ALL),
     numbered AS (
-        SELECT start_lsn, {CATCH_UP_BATCHES} * (sum(size) OVER (ORDER BY start_lsn) - size) // sum(size) OVER () AS batch
+        SELECT start_lsn,
+               {CATCH_UP_BATCHES} * (sum(size) OVER (ORDER BY start_lsn) - size) // sum(size) OVER () AS batch
         FROM sizes),
     runs AS (
         SELECT batch, max(start_lsn) AS high,
@@ -239,7 +241,7 @@ def replica_publish(spark: SparkSession, folder: str) -> DataFrame:
     with suppress(RunRefused):
         replicator = works.replicator(MergeRule.LITERAL)
         replicator.resume(works.source("source_rows"), MAIN_ROWS, scope=works.own_rows("source_rows"))
-    return spark.sql(f"SELECT held.*, cdc_operation FROM {replica} held LEFT JOIN {landing} landed ON held.id = landed.id")
+    return spark.sql(f"SELECT held.*, cdc_operation FROM {replica} held LEFT JOIN {landing} log ON held.id = log.id")
 
 
 LANDED_BY_ONE_RUN = sql.as_landed(sql.last_changes(sql.own_unread("source_rows")))
@@ -265,7 +267,8 @@ def expired_position_reload(spark: SparkSession, folder: str, log_kept_from: dat
     runs = local_frame(spark, reports, "destination string, action string, synced_lsn binary")
     runs = _with_count(runs, "replica_count", {name: warehouse.replica(name).read() for name in names})
     runs = _with_count(runs, "pending_rows", {name: pending(warehouse.landing(name).read()) for name in names})
-    return with_lsn_text(runs.select("destination", "action", "replica_count", "pending_rows", "synced_lsn"), "synced_lsn")
+    report = runs.select("destination", "action", "replica_count", "pending_rows", "synced_lsn")
+    return with_lsn_text(report, "synced_lsn")
 
 
 EXPIRED_POSITION_RELOAD_SQL = f"""

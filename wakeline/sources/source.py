@@ -95,7 +95,7 @@ def require_log_from(source: Source, position: bytes) -> None:
 
 
 def as_log_rows(captured: DataFrame, spec: TableSpec) -> DataFrame:
-    """The ``LOG_ORDER`` of captured changes without its prefix, and the table's columns under their ``in_log`` names."""
+    """The ``LOG_ORDER`` of captured changes without its prefix, and the table's columns by their ``in_log`` names."""
     prefix = CAPTURE_PREFIX if f"{CAPTURE_PREFIX}start_lsn" in captured.columns else ""
     if spec.log_aliases and not prefix:
         raise UnsupportedTable(f"{spec.name}: with the columns {[*spec.log_aliases]}, the log's own need their prefix")

@@ -103,7 +103,7 @@ class TableSpec:
         return [self.log_aliases.get(name, name) for name in names]
 
     def require_mergeable(self, beside: Sequence[str] = ()) -> None:
-        """Raise ``UnsupportedTable`` if there is a ``merge_obstacle``, or a job's columns cannot stand ``beside`` these."""
+        """Raise ``UnsupportedTable`` for a ``merge_obstacle``, or a clash with columns stored ``beside`` these."""
         if self.merge_obstacle:
             raise UnsupportedTable(f"{self.name}: {self.merge_obstacle}")
         if reserved := [name for name in self.types if name.lower() in beside]:

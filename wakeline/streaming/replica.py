@@ -62,7 +62,8 @@ def apply_newest(batch: DataFrame, replica: Table, keys: Sequence[str], order: S
     applied = Ledger.open(replica, base, APPLIED, batch.select(*quote_all([*keys, *order])).schema)
     rivals = _not_before(applied.files.read(), order[0], oldest[0])
     fresh = replica.stage(_newer_than(newest_per_key(batch, keys, order), rivals, keys, order))
-    changes = fresh.read().select(OPERATION, *quote_all(name for name in base.rows.schema.names if name in batch.columns))
+    values = [name for name in base.rows.schema.names if name in batch.columns]
+    changes = fresh.read().select(OPERATION, *quote_all(values))
     if not changes.isEmpty():
         applied = applied.extend(fresh, tidy=lambda entries: newest_per_key(entries, keys, order))
         commit_ledgers(base, applied, rows=stage_merge(replica, base.rows, changes, keys))

@@ -94,7 +94,8 @@ class ControlTable(Table):
             claims, idle = dict.fromkeys(wanted, Claim(control.REJECT, refusal="not_registered")), []
             for plan in control.plan_runs(base.rows.read().where(rows_of(wanted))).collect():
                 replication = Replication(*(plan[name] for name in REPLICATION))
-                planned, log_start = Claim(plan.mode, plan.from_lsn, plan.refusal), (log_starts or {}).get(plan.database_name)
+                planned = Claim(plan.mode, plan.from_lsn, plan.refusal)
+                log_start = (log_starts or {}).get(replication.database)
                 claims[replication] = restricted(planned, wanted[replication], log_start)
                 if plan.unlocked_rows and not claims[replication].refusal:
                     idle.append(replication)
@@ -107,7 +108,8 @@ class ControlTable(Table):
     def complete(self, reached: Mapping[Replication, bytes], now: datetime) -> None:
         """Unlock replications, and store the position that each has reached, all in one step."""
         if reached:
-            self.release({lsn: rows_of(name for name in reached if reached[name] == lsn) for lsn in {*reached.values()}}, now)
+            scopes = {lsn: rows_of(name for name in reached if reached[name] == lsn) for lsn in set(reached.values())}
+            self.release(scopes, now)
 
     def position(self, scope: Column) -> bytes | None:
         """The position from which the rows in ``scope`` must read so as to miss nothing."""

@@ -31,12 +31,14 @@ def point_view(name: str, files: FileSet) -> None:
     tables = {prefix + _digest(columns + location): location for location in _locations(files.paths)}
     for table, location in tables.items():
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {FILES_DATABASE}.{table} ({columns}) USING parquet LOCATION {sql_text(location)}"
+            f"CREATE TABLE IF NOT EXISTS {FILES_DATABASE}.{table} ({columns}) "
+            f"USING parquet LOCATION {sql_text(location)}"
         )
     nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {quote(field.name)}" for field in files.schema)
     selects = [f"SELECT * FROM {FILES_DATABASE}.{table}" for table in tables] or [f"SELECT {nulls} WHERE false"]
     # CREATE OR REPLACE would drop the view first, and leave a moment without it.
-    spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {' UNION ALL '.join(selects)}")
+    command = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+    spark.sql(f"{command} VIEW {name} AS {' UNION ALL '.join(selects)}")
     for known in spark.sql(f"SHOW TABLES IN {FILES_DATABASE} LIKE '{prefix}*'").collect():
         if known.tableName not in tables:
             spark.sql(f"DROP TABLE IF EXISTS {FILES_DATABASE}.{known.tableName}")
