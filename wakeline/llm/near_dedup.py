@@ -6,8 +6,9 @@ its pairs, because a class needs only enough links to hold it together:
 
 1. In a few cheap rounds, every node proposes its one most promising partner from another class.
    This joins a group of any size with a linear number of exact comparisons.
-2. A last round settles the buckets that still hold several classes. It compares signatures tile
-   by tile, and only across classes, so that no link which would join two classes is lost.
+2. A last round settles the buckets that still hold several classes, so that no link which would join
+   two classes is lost. It works tile by tile and only across classes, and exact bounds on the
+   similarity rule out the near misses before they become rows.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ from wakeline.operators.joins import salted_join
 from wakeline.runtime import empty_frame
 
 _DIGEST = ["digest", "digest_tag"]
+_PROFILE = ("node", "label", "size", "shareable", "signature", "parities")
+
+# With so many bits, the parities of two texts near the threshold show about 95% of their differences.
+_PARITY_BITS_PER_SHINGLE = 4
 
 
 @dataclass(frozen=True)
@@ -183,18 +188,40 @@ def _linkable(profiles: DataFrame, units: DataFrame, threshold: float) -> DataFr
     """The profiles of the nodes that share enough of their ``units`` with others to have a link at all.
 
     This clears the buckets of texts that have only a common passage, which would be large and fruitless.
+    The profiles get the number of ``shareable`` units, and the ``parities`` of all.
     """
+
+    @F.arrow_udf("binary")
+    def parities_of(lists: pa.Array) -> pa.Array:
+        return pa.array([_parities(own.values.to_numpy()) for own in lists], pa.binary())
+
     holders = units.select("node", F.explode("units").alias("unit")).groupBy("unit")
     lone = holders.agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
-    counted = profiles.join(units, "node", "left_semi").join(lone.groupBy("node").count(), "node", "left")
+    parities = units.select("node", parities_of("units").alias("parities"))
+    counted = profiles.join(parities, "node").join(lone.groupBy("node").count(), "node", "left")
     shareable = counted.withColumn("shareable", F.col("size") - F.coalesce("count", F.lit(0))).drop("count")
     return store(shareable.where(F.try_divide("shareable", "size") >= threshold), "linkable")
 
 
+def _parities(units: np.ndarray) -> bytes:
+    """A row of bits, a power of two long, in which each unit flips one."""
+    bits = max(8, 1 << (_PARITY_BITS_PER_SHINGLE * len(units) - 1).bit_length())
+    return np.packbits(np.bincount(units & (bits - 1), minlength=bits) & 1).tobytes()
+
+
+def _least_difference(left: bytes, right: bytes) -> int:
+    """At least so many units lie in only one of two texts with these ``_parities``. The longer row is folded to fit."""
+    shorter, longer = sorted((left, right), key=len)
+    differing = int.from_bytes(shorter)
+    for start in range(0, len(longer), len(shorter)):
+        differing ^= int.from_bytes(longer[start : start + len(shorter)])
+    return differing.bit_count()
+
+
 def _tiles(members: DataFrame, count: str, tile_nodes: int, seed: int = 0) -> DataFrame:
     """The ``count`` members of each bucket dealt at random into lists of about ``tile_nodes``."""
     tile = F.pmod(F.xxhash64("node", "bucket", F.lit(seed)), F.ceil(F.col(count) / tile_nodes))
-    profile = F.struct("node", "label", "size", "shareable", "signature")
+    profile = F.struct(*(name for name in _PROFILE if name in members.columns))
     grouped = members.groupBy("bucket", "band", "total", "outsiders", tile.alias("tile"))
     return grouped.agg(F.collect_list(profile).alias("nodes"))
 
@@ -252,19 +279,22 @@ def _promising_pairs(
 
     equal = left["signature"][a] == right["signature"][b]
     agreement = equal.sum(axis=(1, 2))
+    chosen = np.flatnonzero(agreement >= similarity.least_agreement)
     if best_only:
-        order = np.lexsort((-agreement, a))
-        chosen = order[starts_run(a[order])]
+        chosen = chosen[np.lexsort((-agreement[chosen], a[chosen]))]
+        chosen = chosen[starts_run(a[chosen])]
     else:
-        chosen = np.flatnonzero(equal.all(axis=2).argmax(axis=1) == tiles["band"].to_numpy()[tile])
-    chosen = chosen[agreement[chosen] >= similarity.least_agreement]
+        chosen = chosen[equal[chosen].all(axis=2).argmax(axis=1) == tiles["band"].to_numpy()[tile[chosen]]]
+        sizes = left["size"][a[chosen]] + right["size"][b[chosen]]
+        apart = np.fromiter(map(_least_difference, left["parities"][a[chosen]], right["parities"][b[chosen]]), int)
+        chosen = chosen[(sizes - apart) / (sizes + apart) >= similarity.threshold]
     pairs = [left["node"][a[chosen]], right["node"][b[chosen]], agreement[chosen]]
     return pa.record_batch(pairs, ["a", "b", "agreement"])
 
 
 def _profile_arrays(profiles: pa.StructArray, similarity: Similarity) -> dict[str, np.ndarray]:
-    arrays = {name: profiles.field(name).to_numpy() for name in ("node", "label", "size", "shareable")}
-    coordinates = np.frombuffer(b"".join(profiles.field("signature").to_pylist()), np.uint16)
+    arrays = {field.name: profiles.field(field.name).to_numpy(zero_copy_only=False) for field in profiles.type}
+    coordinates = np.frombuffer(b"".join(arrays["signature"]), np.uint16)
     return arrays | {"signature": coordinates.reshape(-1, similarity.bands, similarity.band_width)}
 
 
