@@ -7,7 +7,9 @@ Rules and classifier run together over Arrow batches, in one pass without a shuf
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -84,29 +86,33 @@ def fit_quality_model(
     labels: DataFrame,
     sample_rows: int = 4_000,
     sample_bytes: int = 8 * 1024**2,
-    penalty: float = 0.03,
-    iterations: int = 30,
+    penalties: Sequence[float] = (3.0, 0.3, 0.03),
+    iterations: int = 12,
 ) -> QualityModel:
     """Learn from the texts of ``docs`` that have a ``label`` (1: good) under their ``doc_id`` in ``labels``.
 
     The fit sees a random sample of at most ``sample_rows`` whole texts and ``sample_bytes`` bytes. Null
     labels are ignored, and copies of a text count once. Without any label, every probability is 0.5.
-    ``penalty`` is the L2 penalty on the weights.
+    The L2 ``penalties`` are tried in turn, and the texts that are set aside choose among them: noisy labels
+    need a strong one.
     """
     texts, targets = _fetch_within(labelled_sample(docs, labels, sample_rows), sample_rows, sample_bytes)
     features = _features_of(texts)
     learns = np.arange(len(targets)) % _CALIBRATION_SHARE != _CALIBRATION_SHARE - 1
 
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+    def objective(penalty: float, point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, errors = point[:-1], np.zeros(len(targets))
         loss, errors[learns] = log_loss(features.times(weights)[learns] + point[-1], targets[learns])
         gradient = sum_by(features.bucket, features.value * errors[features.owner], len(weights))
         return loss + 0.5 * penalty * np.sum(weights**2), np.append(gradient + penalty * weights, errors.sum())
 
-    fitted = minimize(objective, np.zeros(2**_FEATURE_BITS + 1), iterations)
-    weights, bias = fitted[:-1].astype(np.float32), fitted[-1]
-    slope, shift = _calibrate(features.times(weights)[~learns] + bias, targets[~learns])
-    return QualityModel(weights, slope, slope * bias + shift)
+    fitted, models = np.zeros(2**_FEATURE_BITS + 1), {}
+    for penalty in penalties:
+        fitted = minimize(partial(objective, penalty), fitted, iterations)
+        weights, bias = fitted[:-1].astype(np.float32), fitted[-1]
+        loss, slope, shift = _calibrate(features.times(weights)[~learns] + bias, targets[~learns])
+        models[loss] = QualityModel(weights, slope, slope * bias + shift)
+    return models[min(models)]
 
 
 def judge_quality(docs: DataFrame, model: QualityModel, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -201,8 +207,8 @@ def _fetch_within(sample: DataFrame, max_rows: int, max_bytes: int) -> tuple[pa.
     return rows["text"].combine_chunks(), rows["label"].to_numpy()
 
 
-def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Platt's slope and shift. Smoothed targets and a weak pull to the identity keep them finite on few rows."""
+def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float, float]:
+    """The least loss, with Platt's slope and shift. Smoothed targets and a weak prior keep them finite on few rows."""
     good = labels.sum()
     targets = np.where(labels == 1, (good + 1) / (good + 2), 1 / (len(labels) - good + 2))
     identity = np.array([1.0, 0.0])
@@ -212,4 +218,5 @@ def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
         pull = line - identity
         return loss + 0.5 * np.sum(pull**2), np.array([np.sum(errors * margins), errors.sum()]) + pull
 
-    return tuple(minimize(objective, identity, 50))
+    line = minimize(objective, identity, 50)
+    return objective(line)[0], *line
