@@ -91,7 +91,7 @@ class TableSpec:
         if not self.keys:
             return "changes cannot be merged without a declared key"
         reserved = [name for name in self.types if name.lower() in LANDING_COLUMNS]
-        return f"the landing table uses the names {reserved}" if reserved else None
+        return f"landing tables use the names {reserved}" if reserved else None
 
     @property
     def log_aliases(self) -> dict[str, str]:
