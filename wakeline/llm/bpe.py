@@ -103,9 +103,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, o
             encoded.append(shared.value.encode([[text[start:end] for start, end in pairwise(boundaries)]]))
         return pa.concat_arrays(encoded)
 
+    # Spark would otherwise encode a text again for each Python step that takes its ids.
+    encode_whole, encode_stitched = encode_whole.asNondeterministic(), encode_stitched.asNondeterministic()
     text = whole_text()
     short, long = docs.where(F.length(text) <= chunk_chars), docs.where(F.length(text) > chunk_chars)
-    chunks = long.select(*row_key(), F.posexplode(cut(text)).alias("number", "chunk"))
+    chunks = long.select(*row_key(), cut(text).alias("chunks"))
+    chunks = chunks.select(*ROW_KEY, F.posexplode("chunks").alias("number", "chunk"))
     scanned = chunks.repartition(*ROW_KEY, "number").select(*ROW_KEY, "number", scan("chunk").alias("boundaries"))
     scans = scanned.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(F.struct("number", "boundaries"))).alias("scans"))
     stitched = with_results(long, scans, lambda found: {"ids": encode_stitched(text, found["scans"]["boundaries"])})
