@@ -10,7 +10,8 @@ from wakeline.llm.inputs import vocabulary_path
 from wakeline.llm.queries import RANKS_FILE
 from wakeline.runtime import local_frame
 
-AWKWARD_TEXTS = st.lists(st.sampled_from([*"als'e1!é😀\n\t\xa0\x1c", " ", "  ", "'ll", "the"]), max_size=60).map("".join)
+AWKWARD_PARTS = [*"als'e1!.é中😀\0\n\t\v\x1c\x85\xa0\u2003", " ", "  ", "'ll", "the"]
+AWKWARD_TEXTS = st.lists(st.sampled_from(AWKWARD_PARTS), max_size=60).map("".join)
 
 
 @pytest.fixture(scope="module")

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -41,8 +42,8 @@ def test_the_tree_finds_the_first_bin_with_room(sizes):
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(texts=st.lists(AWKWARD_TEXTS, max_size=3))
-def test_remembering_words_does_not_change_the_ids(tokenizer, ids_of, texts):
-    assert [*map(unpacked, tokenizer.packed_ids(texts))] == [*map(ids_of, texts)]
+def test_tokenizing_each_word_once_does_not_change_the_ids(tokenizer, ids_of, texts):
+    assert [*map(unpacked, tokenizer.packed_ids(pa.array(texts, pa.string())))] == [*map(ids_of, texts)]
 
 
 def test_every_id_of_odd_rows_lies_in_exactly_one_piece(spark, tokenizer, ids_of):

@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import text_slices, unfold
+from wakeline.llm.arrays import bounded_slices, byte_lengths, unfold
 from wakeline.llm.frames import share, whole_text
-from wakeline.llm.tokens import ID_TYPE, TextTokenizer
+from wakeline.llm.tokens import BATCH_BYTES, ID_TYPE, TextTokenizer
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -68,8 +68,8 @@ def pack_documents(
 
     def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"]):
-                documents = [ids + end for ids in shared.value.packed_ids(batch["text"][part].to_pylist())]
+            for part in bounded_slices(byte_lengths(batch["text"]), BATCH_BYTES):
+                documents = [ids + end for ids in shared.value.packed_ids(batch["text"][part])]
                 yield _pieces(batch["doc_id"][part], documents, sequence_length)
 
     def first_fit_decreasing(group: pa.Table) -> pa.Table:

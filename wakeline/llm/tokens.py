@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-from itertools import pairwise
-
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from wakeline.llm.arrays import offsets_of
+from wakeline.llm.arrays import bounded_slices, byte_lengths, offsets_of
 
 # Ids are packed as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-# The byte-level pre-tokenizer starts a new piece at every blank that something other than white space follows.
-_WORD_START = re.compile(r" (?=\S)")
+# So much text repeats most of its words, and needs about ten times its size in memory.
+BATCH_BYTES = 12 * 1024**2
+
+_BYTES_PER_CALL = 8 * 1024
 
-_WORDS_PER_CALL = 2_000
-_CACHE_BYTES = 160 * 1024**2
-_CACHE_ENTRY_BYTES = 160
+# A word of this form is tokenized alike whether it stands alone or among others of the form.
+_CHAINABLE = r"^[ \n][^\s\p{Z}\x0B\x85]+$"
 
 
 class TextTokenizer:
@@ -39,33 +38,59 @@ class TextTokenizer:
         )
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.bincount(list(vocabulary.values()), [len(token) for token in vocabulary]).astype(int)
-        self._words: dict[str, bytes] = {}
-        self._cached_bytes = 0
 
-    def packed_ids(self, texts: Sequence[str]) -> list[bytes]:
-        """The ids of each text, packed as ``ID_TYPE``."""
+    def packed_ids(self, texts: pa.StringArray) -> list[bytes]:
+        """The ids of each text, packed as ``ID_TYPE``. A byte-level tokenizer sees each different word only once."""
         if not self._by_word:
-            return [ids.tobytes() for ids in self._encode(texts)]
-        split = [_WORD_START.split(text) for text in texts]
-        openings = self._encode([words.pop(0) for words in split])
-        self._learn(set().union(*split))
-        return [ids.tobytes() + b"".join(map(self._words.__getitem__, words)) for ids, words in zip(openings, split)]
+            return [self._encode(text) for text in texts.to_pylist()]
+        data, text_starts = _joined(texts), offsets_of(byte_lengths(texts))
+        cuts = _sure_boundaries(np.frombuffer(data, np.uint8))
+        cuts[text_starts] = True
+        word_starts = np.flatnonzero(cuts)
+        words = _cut(data, word_starts).dictionary_encode()
+        ids = self._encode_words(words.dictionary.cast(pa.string())).take(words.indices)
+        by_text = pa.ListArray.from_arrays(np.searchsorted(word_starts, text_starts).astype(np.int32), ids)
+        return pc.binary_join(by_text, b"").to_pylist()
 
-    def _encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+    def _encode(self, text: str) -> bytes:
         # The setting is lost when the tokenizer is sent to a worker.
         self._tokenizer.encode_special_tokens = True
-        return [np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE) for text in texts]
-
-    def _learn(self, words: set[str]) -> None:
-        """Tokenize the new ``words``, each after a blank, as one text, and tell them apart by their sizes."""
-        if self._cached_bytes > _CACHE_BYTES:
-            self._words, self._cached_bytes = {}, 0
-        new = list(words.difference(self._words))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            (ids,) = self._encode([" " + " ".join(some)])
-            word_starts = offsets_of([len(word.encode()) + 1 for word in some])
-            cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), word_starts) * ID_TYPE.itemsize
-            packed = ids.tobytes()
-            self._words.update(zip(some, (packed[first:after] for first, after in pairwise(cuts.tolist()))))
-            self._cached_bytes += _CACHE_ENTRY_BYTES * len(some) + word_starts[-1] + len(packed)
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+
+    def _encode_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The packed ids of each word. Most are chained into few calls, and told apart again by their sizes."""
+        chainable = pc.match_substring_regex(words, _CHAINABLE).to_numpy(zero_copy_only=False)
+        order, count = np.argsort(~chainable, kind="stable"), chainable.sum()
+        words, sizes = words.take(order), byte_lengths(words)[order]
+        chains = (_joined(words[part]).decode() for part in bounded_slices(sizes[:count], _BYTES_PER_CALL))
+        packed = b"".join(map(self._encode, [*chains, *words[count:].to_pylist()]))
+        token_starts = offsets_of(self._token_bytes[np.frombuffer(packed, ID_TYPE)])
+        return _cut(packed, np.searchsorted(token_starts, offsets_of(sizes)) * ID_TYPE.itemsize).take(np.argsort(order))
+
+
+def _sure_boundaries(data: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8 text, and its end, whether the byte-level pre-tokenizer is certain to split there.
+
+    It does so after an ASCII letter that other ASCII follows, and before the first of a run of
+    blanks or line ends. Beyond ASCII, only characters that begin with C2 or E1 to E3 can be white space.
+    """
+    padded = np.pad(data, (3, 1))
+    here, one_back, two_back, three_back = padded[3:], padded[2:-1], padded[1:-2], padded[:-3]
+    is_letter = _within(padded | 0x20, ord("a"), ord("z"))
+    after_visible = _within(one_back, ord("!"), ord("~")) | _within(two_back, 0xC3, 0xDF)
+    after_visible |= (three_back == 0xE0) | _within(three_back, 0xE4, 0xEF)
+    return is_letter[2:-1] & ~is_letter[3:] & (here < 0x80) | after_visible & ((here == 0x20) | (here == 0x0A))
+
+
+def _within(values: np.ndarray, low: int, high: int) -> np.ndarray:
+    return (values >= low) & (values <= high)
+
+
+def _joined(texts: pa.StringArray) -> bytes:
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts.cast(pa.binary())), b"")[0].as_py()
+
+
+def _cut(data: bytes, starts: np.ndarray) -> pa.BinaryArray:
+    """``data`` as the pieces between ``starts``, without a copy."""
+    buffers = [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers)
