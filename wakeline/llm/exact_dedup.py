@@ -65,6 +65,8 @@ class DigestIndex:
         hashed = docs.select(F.col("doc_id").cast("long"), text_digest(whole_text()).alias("digest"))
         rows = store(hashed.groupBy("digest", "doc_id").count(), "digests")
         texts = rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.sum("count").alias("group_size"))
+        # Unless they are stored, Spark moves the anti-join in front of the grouping, where copies would crowd a task.
+        texts = store(texts, "texts")
         self._append_unseen(texts.select("digest", "first_id"))
 
         judged = look_up(rows, texts.join(self.entries().hint("merge"), "digest").drop("first_id"), ["digest"])
