@@ -47,12 +47,12 @@ def drifting_copies():
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("spanning_rounds", [0, 2])
-def test_classes_are_those_of_comparing_all_pairs(spark, spanning_rounds):
+@pytest.mark.parametrize("spanning_passes", [0, 2])
+def test_classes_are_those_of_comparing_all_pairs(spark, spanning_passes):
     docs = drifting_copies()
     expected = near_duplicate_classes(docs)
 
-    rows = by_id(mark_near_duplicates(frame_of(spark, docs), Similarity(tile_nodes=8, spanning_rounds=spanning_rounds)))
+    rows = by_id(mark_near_duplicates(frame_of(spark, docs), Similarity(tile_nodes=8, spanning_passes=spanning_passes)))
 
     assert {doc_id: row.class_id for doc_id, row in rows.items()} == expected
     assert all(row.kept == (row.class_id == doc_id) for doc_id, row in rows.items())

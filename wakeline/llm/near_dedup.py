@@ -4,9 +4,9 @@ Texts with equal shingles become one node. Nodes whose signatures agree in a who
 bucket, and are linked if their exact similarity reaches the threshold. A bucket is never expanded into
 its pairs, because a class needs only enough links to hold it together:
 
-1. In a few cheap rounds, every node proposes its one most promising partner from another class.
+1. In a few cheap passes, every node proposes its one most promising partner from another class.
    This joins a group of any size with a linear number of exact comparisons.
-2. A last round settles the buckets that still hold several classes, so that no link which would join
+2. A last pass settles the buckets that still hold several classes, so that no link which would join
    two classes is lost. It works tile by tile and only across classes, and exact bounds on the
    similarity rule out the near misses before they become rows.
 """
@@ -41,7 +41,7 @@ class Similarity:
     """When two texts are near duplicates, and how they are searched for.
 
     With the defaults, a pair right at the threshold shares a bucket with a probability of 0.99995.
-    ``tile_nodes`` and ``spanning_rounds`` divide the work and do not change the result.
+    ``tile_nodes`` and ``spanning_passes`` divide the work and do not change the result.
     """
 
     threshold: float = 0.8
@@ -49,7 +49,7 @@ class Similarity:
     bands: int = 25
     band_width: int = 5
     tile_nodes: int = 64
-    spanning_rounds: int = 2
+    spanning_passes: int = 2
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_width, self.tile_nodes) < 1:
@@ -112,7 +112,7 @@ def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFram
     def merged(pairs: DataFrame) -> DataFrame:
         return connected_components(_verified(pairs, units, similarity.threshold).union(labels))
 
-    for seed in range(similarity.spanning_rounds):
+    for seed in range(similarity.spanning_passes):
         labels = merged(_best_partners(members.join(profiles, "node"), similarity, seed))
         members = _unsettled(members, labels)
         if members.isEmpty():
