@@ -1,8 +1,24 @@
-"""Settings that suit tables of a few rows."""
+"""Settings that suit tables of a few rows, and a watch on plans."""
+
+import re
 
 import pytest
 
+from wakeline.llm import frames
+
 
 @pytest.fixture(autouse=True)
 def few_partitions(configure):
     configure("spark.sql.shuffle.partitions", 3)
+
+
+@pytest.fixture
+def no_python_tasks(monkeypatch):
+    """Fail if any intermediate table is computed with Python on the executors."""
+    materialize = frames.materialize
+
+    def checked(rows, label):
+        assert not re.search("Python|Pandas|Arrow|ExistingRDD", rows._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(rows, label)
+
+    monkeypatch.setattr(frames, "materialize", checked)

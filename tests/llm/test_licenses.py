@@ -1,10 +1,14 @@
 import textwrap
 
+import pytest
+
 from tests.llm.corpus import frame_of, prose, rows_of
 from wakeline.llm.license_texts import TEXTS
 from wakeline.llm.licenses import builtin_licenses, scan_licenses
 from wakeline.runtime import local_frame
 
+pytestmark = pytest.mark.usefixtures("no_python_tasks")
+
 
 def test_licences_are_recognised_however_they_are_laid_out(spark):
     # The copyright holders are made up.

@@ -10,6 +10,8 @@ from wakeline.llm import edit_distance as expressions
 from wakeline.llm.line_dedup import remove_repeated_lines
 from wakeline.runtime import local_frame
 
+pytestmark = pytest.mark.usefixtures("no_python_tasks")
+
 ALPHABET = "abcdé😀 "
 
 

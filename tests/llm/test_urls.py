@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame_of, invented_words, rows_of
@@ -8,6 +9,8 @@ from wakeline.llm.queries import URL_RULES
 from wakeline.llm.urls import fit_url_model, judge_urls, label_by_host_words
 from wakeline.runtime import local_frame
 
+pytestmark = pytest.mark.usefixtures("no_python_tasks")
+
 FEW_TREES = Boosting(trees=3, depth=2)
 
 
