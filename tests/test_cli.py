@@ -3,9 +3,11 @@
 import pytest
 
 from tests.support.duck import assert_same_as_sql
-from tests.support.rows import assert_rows
+from tests.support.rows import assert_rows, hour, lsn
 from wakeline.cli import REFUSED, main
+from wakeline.layout import CONTROL_SCHEMA
 from wakeline.queries import log, runs, sql, streams
+from wakeline.runtime import local_frame
 
 SOURCE_ROWS = ["--table", "source_rows", "--project", "dw", "--dataset"]
 
@@ -74,7 +76,16 @@ def test_a_replica_follows_arriving_files_and_is_repaired(spark, run, source, ex
     assert run("follow", tmp_path / "arriving", *source, *SOURCE_ROWS, "main") == 0
     assert_same_as_sql(replica.read(), streams.STREAM_APPLY_SQL, extracts)
     assert run("repair", *source, *SOURCE_ROWS, "main") == 0
-    assert_same_as_sql(replica.read().distinct(), f"FROM {sql.SOURCE}", extracts)
+    assert_same_as_sql(replica.read(), f"FROM {sql.SOURCE}", extracts)
+
+
+def test_an_expired_replica_is_reloaded_and_published(spark, run, source, extracts, warehouse):
+    expired = ("works", "source_rows", lsn(1), "dw.old.source_rows", 1, hour(1), hour(2))
+    warehouse.control().import_rows(local_frame(spark, [expired], CONTROL_SCHEMA))
+    assert run("sync", *source, *SOURCE_ROWS, "old") == REFUSED
+    assert run("reload-expired", *source, "--table", "source_rows") == 0
+    assert run("publish", *SOURCE_ROWS, "old") == 0
+    assert_same_as_sql(spark.sql("SELECT * FROM old.source_rows"), f"FROM {sql.SOURCE}", extracts)
 
 
 def test_all_captured_tables_are_registered_and_loaded_at_once(run, source, extracts, warehouse):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.names import quote
 from wakeline.layout import DELETE, INSERT
+from wakeline.operators.joins import salted_join
 from wakeline.operators.sequence import Scan, scan_keys
 from wakeline.runtime import materialize
 
@@ -53,6 +54,6 @@ def _with_successor(moves: DataFrame) -> DataFrame:
 
 def _skip_ahead(unfinished: DataFrame, chains: DataFrame) -> DataFrame:
     onward = chains.selectExpr("move AS successor", "struct(final_id, moves, successor) AS onward")
-    return unfinished.join(onward, "successor").selectExpr(
+    return salted_join(unfinished, onward, ["successor"], "inner").selectExpr(
         "move", "old_id", "new_id", "onward.final_id", "moves + onward.moves AS moves", "onward.successor"
     )

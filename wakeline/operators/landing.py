@@ -12,7 +12,7 @@ from wakeline.functions.names import column, others, quote_all
 from wakeline.functions.times import cut_to_millis, time_literal
 from wakeline.layout import CHANGED_AT, DELETE, INSERT, LANDING_COLUMNS, MERGED_AT, OPERATION, UPDATE
 from wakeline.operators.changes import distinct_rows, newest_per_key
-from wakeline.operators.joins import attach, rows_per_key
+from wakeline.operators.joins import rows_per_key, salted_join
 from wakeline.operators.merge import MergeRule
 
 
@@ -135,4 +135,5 @@ def displaced_changes(changes: DataFrame, leading_key: str, rest_of_key: str) ->
     kept = newest_per_key(changes, [leading_key], [CHANGED_AT, rest_of_key]).select(
         column(leading_key), column(rest_of_key).alias(kept_name)
     )
-    return attach(changes, kept, [leading_key]).where(column(rest_of_key) != column(kept_name))
+    compared = salted_join(changes, kept.hint("rebalance"), [leading_key], "inner")
+    return compared.where(column(rest_of_key) != column(kept_name))
