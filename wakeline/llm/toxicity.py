@@ -10,6 +10,7 @@ therefore first counts all terms of the training texts, and the model gets those
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,12 +31,15 @@ class Training:
     """How a model is fitted. The fit itself sees at most ``sample_rows`` texts and ``max_terms`` terms of each.
 
     ``min_evidence`` is the G statistic from which a term counts as dependent on the label; by chance, one
-    term in a thousand reaches the default. ``sparsity`` is an L1 penalty on weights and on the lengths of vectors.
+    term in a thousand reaches the default. In a large sample so do common words that hardly matter, so a term
+    must also change the odds by ``min_odds_ratio``, either way. ``sparsity`` is an L1 penalty on weights and
+    on the lengths of vectors.
     """
 
     sample_rows: int = 30_000
     max_terms: int = 1_024
     min_evidence: float = 10.83
+    min_odds_ratio: float = 2.0
     rank: int = 4
     sparsity: float = 0.3
     iterations: int = 200
@@ -132,12 +136,14 @@ def _telling_terms(examples: DataFrame, training: Training) -> np.ndarray:
     def log_likelihood(toxic: Column, total: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / total)).otherwise(0.0) for part in (toxic, total - toxic))
 
-    evidence = 2 * (
-        log_likelihood(F.col("toxic"), F.col("texts"))
-        + log_likelihood(toxic_texts - F.col("toxic"), texts - F.col("texts"))
-        - log_likelihood(F.lit(toxic_texts), F.lit(texts))
-    )
-    telling = counts.where(evidence >= training.min_evidence).orderBy(evidence.desc(), "term")
+    def log_odds(toxic: Column, total: Column) -> Column:
+        return F.log((toxic + 0.5) / (total - toxic + 0.5))
+
+    holding, lacking = (F.col("toxic"), F.col("texts")), (toxic_texts - F.col("toxic"), texts - F.col("texts"))
+    overall = log_likelihood(F.lit(toxic_texts), F.lit(texts))
+    evidence = 2 * (log_likelihood(*holding) + log_likelihood(*lacking) - overall)
+    matters = F.abs(log_odds(*holding) - log_odds(*lacking)) >= math.log(training.min_odds_ratio)
+    telling = counts.where(matters & (evidence >= training.min_evidence)).orderBy(evidence.desc(), "term")
     return np.sort(np.array([row.term for row in telling.take(training.max_terms)], np.int32))
 
 
