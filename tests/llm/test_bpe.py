@@ -50,6 +50,12 @@ def test_odd_rows_get_the_ids_of_the_library_and_decode_again(spark, vocabulary,
     )
 
 
+def test_broken_utf8_is_read_as_replacement_characters(spark, vocabulary, library):
+    # The stray byte is made up for the test.
+    docs = spark.range(1).selectExpr("id AS doc_id", "string(X'61FF62') AS text")
+    assert bpe.encode(docs, vocabulary).first().ids == library.encode_ordinary("a\ufffdb")
+
+
 def test_decoding_gives_raw_bytes_or_null(spark, vocabulary):
     lists = [[vocabulary.ranks[b"\xc3"]], [], None, [0, None], [0, 10**6], [-1]]
     decoded = bpe.decode(local_frame(spark, [(ids,) for ids in lists], "ids array<int>"), vocabulary)

@@ -3,6 +3,7 @@
 They take a DataFrame with the columns ``doc_id`` (a whole number) and ``text``, and share these rules:
 
 - A null text counts as empty. Every text is processed whole, however long it is.
+- Where characters are read in Python, bytes that are not valid UTF-8 count as replacement characters.
 - Where the smallest ``doc_id`` wins, a null one comes last, and a hash of the text breaks ties.
 - Further columns pass through untouched, unless a result column has the same name and replaces them.
 - An empty table gives an empty result with the usual columns.

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import map_slices, offsets_of
-from wakeline.llm.frames import ROW_KEY, row_key, share, whole_text, with_results
+from wakeline.llm.frames import ROW_KEY, readable_text, row_key, share, with_results
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -105,7 +105,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, o
 
     # Spark would otherwise encode a text again for each Python step that takes its ids.
     encode_whole, encode_stitched = encode_whole.asNondeterministic(), encode_stitched.asNondeterministic()
-    text = whole_text()
+    text = readable_text()
     short, long = docs.where(F.length(text) <= chunk_chars), docs.where(F.length(text) > chunk_chars)
     chunks = long.select(*row_key(), cut(text).alias("chunks"))
     chunks = chunks.select(*ROW_KEY, F.posexplode("chunks").alias("number", "chunk"))

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.frames import whole_text
+from wakeline.llm.frames import readable_text
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
@@ -24,7 +24,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     usable = labels.select("doc_id", F.col("label").try_cast("int")).where("doc_id IS NOT NULL AND label IN (0, 1)")
     by_id = usable.groupBy("doc_id").agg(F.max("label").alias("label")).withColumn("draw", F.xxhash64("doc_id"))
     chosen = F.broadcast(by_id.orderBy("draw").limit(max_rows))
-    return docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id").drop("doc_id")
+    return docs.select("doc_id", readable_text().alias("text")).join(chosen, "doc_id").drop("doc_id")
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -25,6 +25,16 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def readable_text() -> Column:
+    """The ``whole_text`` for Python, which takes only valid UTF-8. Other bytes become replacement characters."""
+    return F.make_valid_utf8(whole_text())
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed only once although a lambda reads it for every item of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
 def row_key() -> list[Column]:
     """Two numbers that order documents by id, and are equal only for rows with the same id and text.
 

@@ -11,7 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm import edit_distance
-from wakeline.llm.frames import ROW_KEY, join_by_row, look_up, row_key, store, unused_name, whole_text, with_results
+from wakeline.llm.frames import (
+    ROW_KEY,
+    join_by_row,
+    look_up,
+    once,
+    row_key,
+    store,
+    unused_name,
+    whole_text,
+    with_results,
+)
 from wakeline.operators.joins import salted_join
 
 _PLACE = [*ROW_KEY, "line_no"]
@@ -62,8 +72,7 @@ def _split(text: Column) -> Column:
 
 
 def _pick(lines: Column, numbers: Column) -> Column:
-    """The lines with these numbers. Passing them through a lambda variable keeps the text from being split for each."""
-    return F.transform(F.array(lines), lambda once: F.transform(numbers, lambda number: once[number]))[0]
+    return once(lines, lambda split: F.transform(numbers, lambda number: split[number]))
 
 
 def _probes(edits: int) -> Column:
@@ -114,7 +123,7 @@ def _near_an_earlier_line(lines: DataFrame, edits: int, tile_lines: int) -> Data
     half = salted_join(pairs, lines.selectExpr("id AS earlier_id", "line AS earlier"), ["earlier_id"], "inner")
     both = salted_join(half, lines.select("id", "place", "line"), ["id"], "inner", sample_of=pairs)
     codes = F.struct(*(edit_distance.code_points(F.col(name)).alias(name) for name in ("line", "earlier")))
-    close = F.exists(F.array(codes), lambda pair: edit_distance.banded_distance(pair.line, pair.earlier, edits) >= 0)
+    close = once(codes, lambda pair: edit_distance.banded_distance(pair.line, pair.earlier, edits) >= 0)
     return store(both.select("place.*", close.alias("close")), "verified-lines").where("close").distinct()
 
 

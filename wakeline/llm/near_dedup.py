@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from wakeline.llm.arrays import bounded_slices, map_slices, mix, offsets_of, starts_run, to_lists, to_structs, unfold
 from wakeline.llm.components import connected_components
 from wakeline.llm.darts import shingle_counts, signatures
-from wakeline.llm.frames import ROW_KEY, doc_id_of, join_by_row, look_up, row_key, store, whole_text, with_results
+from wakeline.llm.frames import ROW_KEY, doc_id_of, join_by_row, look_up, readable_text, row_key, store, with_results
 from wakeline.operators.joins import salted_join
 from wakeline.runtime import empty_frame
 
@@ -75,7 +75,7 @@ def mark_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     shorter than a shingle matches only the same words, and all texts without words form one class.
     Exactly one row of each class is ``kept``, also when that row is repeated.
     """
-    signed = docs.select(*row_key(), _signature(whole_text(), similarity).alias("signed"))
+    signed = docs.select(*row_key(), _signature(readable_text(), similarity).alias("signed"))
     signed = store(signed.select(*ROW_KEY, "signed.*"), "signatures")
     nodes = signed.groupBy(*_DIGEST).agg(
         F.min(F.struct(*ROW_KEY)).alias("first"),
@@ -180,7 +180,7 @@ def _fetch_units(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
         return map_slices(lambda part: to_lists(shingle_counts(part, length).units(), len(part)), texts)
 
     length = similarity.shingle_words
-    texts = join_by_row(docs.select(*row_key(), whole_text().alias("text")), nodes.select("node", "first.*"))
+    texts = join_by_row(docs.select(*row_key(), readable_text().alias("text")), nodes.select("node", "first.*"))
     return store(texts.dropDuplicates(ROW_KEY).select("node", shingle_units("text").alias("units")), "shingles")
 
 

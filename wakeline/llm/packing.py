@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import bounded_slices, byte_lengths, unfold
-from wakeline.llm.frames import share, whole_text
+from wakeline.llm.frames import share, readable_text
 from wakeline.llm.tokens import BATCH_BYTES, ID_TYPE, TextTokenizer
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -81,7 +81,7 @@ def pack_documents(
         placed = pieces.append_column("sequence_id", [sequence_id]).append_column("offset", [offset])
         return placed.drop_columns("group")
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
     corpus_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     draw = F.xxhash64(F.lit(seed), "doc_id", "start", "ids")
     pieces = texts.mapInArrow(cut_pieces, _PIECES)

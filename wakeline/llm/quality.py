@@ -29,7 +29,7 @@ from wakeline.llm.arrays import (
     words,
 )
 from wakeline.llm.fitting import labelled_sample, log_loss, minimize, sigmoid, sum_by
-from wakeline.llm.frames import share, store, whole_text, with_fields
+from wakeline.llm.frames import readable_text, share, store, with_fields
 
 # The characters that separate words, and those that count as symbols.
 WHITE_SPACE = " \t\n\v\f\r"
@@ -135,7 +135,7 @@ def judge_quality(docs: DataFrame, model: QualityModel, thresholds: Thresholds =
         kept = ~failed & (found["quality"] >= thresholds.min_quality)
         return {name: found[name] for name in (*COUNTS, "quality")} | {"base_failed": failed, "kept": kept}
 
-    return with_fields(docs, measure.asNondeterministic()(whole_text()), verdict)
+    return with_fields(docs, measure.asNondeterministic()(readable_text()), verdict)
 
 
 def _measure(texts: list[str], model: QualityModel) -> pa.Array:

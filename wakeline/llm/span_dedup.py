@@ -25,7 +25,17 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import bounded_slices, byte_lengths, mix, offsets_of, starts_run, text_slices, unfold
 from wakeline.llm.bwt import repeated_spans
-from wakeline.llm.frames import ROW_KEY, join_by_row, look_up, row_key, store, unused_name, whole_text, with_results
+from wakeline.llm.frames import (
+    ROW_KEY,
+    join_by_row,
+    look_up,
+    once,
+    row_key,
+    store,
+    unused_name,
+    whole_text,
+    with_results,
+)
 
 _DIGEST = ["digest", "digest_tag"]
 _SEGMENTS = (
@@ -60,8 +70,8 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400, merge_bytes: in
             "n_bytes": F.length(data).cast("long"),
             "n_removed": F.aggregate(removed, F.lit(0).cast("long"), lambda sum, span: sum + span.end - span.start),
             "spans": removed,
-            "kept_bytes": _without(data, removed, whole_characters=False).cast("binary"),
-            "text": _without(data, removed, whole_characters=True),
+            "kept_bytes": once(data, lambda read: _without(read, removed, whole_characters=False)).cast("binary"),
+            "text": once(data, lambda read: _without(read, removed, whole_characters=True)),
         }
 
     return with_results(docs, store(_maximal_runs(spans), "spans"), remainder).drop(held)

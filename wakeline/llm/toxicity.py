@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import Items, code_points, hash_runs, map_slices, starts_run, to_lists
 from wakeline.llm.fitting import labelled_sample, log_loss, minimize, sigmoid, sum_by
-from wakeline.llm.frames import store, whole_text, with_fields
+from wakeline.llm.frames import readable_text, store, with_fields
 
 # The first letters of a word are a term too, so that what is learnt about it carries over to its other forms.
 _STEM_LENGTH = 5
@@ -108,7 +108,7 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, threshold: floa
     def verdict(value: Column) -> dict[str, Column]:
         return {"score": value, "predicted": (value >= threshold).cast("int")}
 
-    return with_fields(docs, score.asNondeterministic()(whole_text()), verdict)
+    return with_fields(docs, score.asNondeterministic()(readable_text()), verdict)
 
 
 def hashed_terms(texts: list[str]) -> Items:
