@@ -67,14 +67,14 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Slices of about ``SLICE_BYTES`` of an array of texts without nulls."""
-    return bounded_slices(byte_lengths(texts) + _ROW_OVERHEAD_BYTES, SLICE_BYTES)
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Slices of about ``size`` bytes of an array of texts without nulls."""
+    return bounded_slices(byte_lengths(texts) + _ROW_OVERHEAD_BYTES, size)
 
 
-def map_slices(work: Callable[[list[str]], pa.Array], texts: pa.Array) -> pa.Array:
+def map_slices(work: Callable[[list[str]], pa.Array], texts: pa.Array, size: int = SLICE_BYTES) -> pa.Array:
     """The results of ``work`` for all ``texts``, which it gets a slice at a time."""
-    return pa.concat_arrays([work(texts[part].to_pylist()) for part in text_slices(texts)] or [work([])])
+    return pa.concat_arrays([work(texts[part].to_pylist()) for part in text_slices(texts, size)] or [work([])])
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:
@@ -82,6 +82,11 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).to_numpy().astype(np.int64)
 
 
+def joined(texts: pa.Array) -> bytes:
+    """The bytes of all texts, end to end."""
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts.cast(pa.binary())), b"")[0].as_py()
+
+
 def to_lists(items: Items, count: int) -> pa.ListArray:
     """One list of values for each of ``count`` texts."""
     offsets = np.searchsorted(items.owner, np.arange(count + 1))

@@ -10,19 +10,29 @@ from __future__ import annotations
 
 import base64
 import heapq
-from array import array
 from collections.abc import Mapping, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import map_slices, offsets_of
+from wakeline.llm.arrays import (
+    Items,
+    bounded_slices,
+    byte_lengths,
+    joined,
+    map_slices,
+    offsets_of,
+    starts_run,
+    text_slices,
+    to_lists,
+)
 from wakeline.llm.frames import ROW_KEY, readable_text, row_key, share, with_results
 
 # The split pattern of the GPT-2 family of vocabularies.
@@ -31,8 +41,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A boundary this close to the end of a chunk may be an effect of the cut, as in "'l" for "'ll".
 _LOOKAHEAD_CHARS = 4
 
-_CACHE_BYTES = 160 * 1024**2
-_CACHE_ENTRY_BYTES = 160
+# The different pieces of so much text are merged together.
+_SLICE_BYTES = 1024**2
+
+# Pieces up to this size are merged side by side, one step for all at a time. Longer ones would hold up the rest.
+_SHORT_PIECE_BYTES = 32
+
+_NO_RANK = 2**31 - 1
 
 
 class Vocabulary:
@@ -47,7 +62,12 @@ class Vocabulary:
             raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
         self.ranks = dict(ranks)
         self.pattern = regex.compile(pattern)
-        self._encoded = _EncodedPieces(self.ranks)
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        splits = ((token[:at], token[at:], rank) for token, rank in ranks.items() for at in range(1, len(token)))
+        merges = {ranks[a] << 32 | ranks[b]: rank for a, b, rank in splits if a in ranks and b in ranks}
+        self._pairs, self._pair_ranks = pd.Index(list(merges), np.int64), np.array([*merges.values(), _NO_RANK])
 
     @classmethod
     def read(cls, path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -61,14 +81,41 @@ class Vocabulary:
 
     def encode(self, texts: Sequence[Sequence[str]]) -> pa.ListArray:
         """The ids of texts that have been split into pieces."""
-        packed = [b"".join(map(self._encoded.__getitem__, pieces)) for pieces in texts]
-        offsets = offsets_of([len(ids) // 4 for ids in packed]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+        pieces = pa.array(list(chain.from_iterable(texts)), pa.string()).dictionary_encode()
+        ids = self._merge(pieces.dictionary.cast(pa.binary())).take(pieces.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(offsets_of([*map(len, texts)])), ids.values)
+
+    def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each list of ids."""
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        tokens = self._tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._tokens))))
+        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
 
-    def tokens(self) -> pa.BinaryArray:
-        """The bytes of each id, null for an id that is not in use."""
-        by_rank = {rank: token for token, rank in self.ranks.items()}
-        return pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
+    def _merge(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        is_token = pc.is_in(pieces, self._tokens).to_numpy(zero_copy_only=False)
+        alone = is_token | (byte_lengths(pieces) > _SHORT_PIECE_BYTES)
+        singly = [merge_bytes(piece, self.ranks) for piece in pieces.filter(alone).to_pylist()]
+        merged = [self._merge_side_by_side(pieces.filter(~alone)), pa.array(singly, pa.list_(pa.int32()))]
+        return pa.concat_arrays(merged).take(np.argsort(np.argsort(alone, kind="stable")))
+
+    def _merge_side_by_side(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        """What ``merge_bytes`` gives for each piece. ``ranks`` holds the rank of each id joined with the next."""
+        ids = self._byte_ids[np.frombuffer(joined(pieces), np.uint8)]
+        owner = np.repeat(np.arange(len(pieces)), byte_lengths(pieces))
+        ranks, changed = np.full(len(ids), _NO_RANK), np.arange(len(ids))
+        while len(changed):
+            changed = changed[(changed >= 0) & (changed < len(ids) - 1)]
+            changed = changed[owner[changed] == owner[changed + 1]]
+            ranks[changed] = self._pair_ranks[self._pairs.get_indexer(ids[changed] << 32 | ids[changed + 1])]
+
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ids)), np.flatnonzero(starts_run(owner)))
+            at = best[best >> 32 != _NO_RANK] & 0xFFFFFFFF
+            ids[at], ranks[at] = ranks[at], _NO_RANK
+            stay = np.delete(np.arange(len(ids)), at + 1)
+            ids, owner, ranks, at = ids[stay], owner[stay], ranks[stay], at - np.arange(len(at))
+            changed = np.concatenate([at - 1, at])
+        return to_lists(Items(owner, ids.astype(np.int32)), len(pieces))
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, overlap_chars: int = 256) -> DataFrame:
@@ -83,7 +130,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, o
 
     @F.arrow_udf("array<int>")
     def encode_whole(texts: pa.Array) -> pa.Array:
-        return map_slices(lambda part: shared.value.encode([*map(shared.value.pattern.findall, part)]), texts)
+        split = shared.value.pattern.findall
+        return map_slices(lambda part: shared.value.encode([*map(split, part)]), texts, _SLICE_BYTES)
 
     @F.arrow_udf("array<string>")
     def cut(texts: pa.Array) -> pa.Array:
@@ -94,14 +142,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, o
     def scan(chunks: pa.Array) -> pa.Array:
         return pa.array([shared.value.boundaries(chunk) for chunk in chunks.to_pylist()], pa.list_(pa.int32()))
 
+    def stitched_pieces(text: str, scans: pa.ListScalar) -> list[str]:
+        placed = [found.values.to_numpy() + number * chunk_chars for number, found in enumerate(scans)]
+        return [text[start:end] for start, end in pairwise(stitch(text, placed, shared.value.pattern))]
+
     @F.arrow_udf("array<int>")
     def encode_stitched(texts: pa.Array, scans: pa.Array) -> pa.Array:
-        encoded = [shared.value.encode([])]
-        for text, chunks in zip(texts.to_pylist(), scans, strict=True):
-            placed = [found.values.to_numpy() + number * chunk_chars for number, found in enumerate(chunks)]
-            boundaries = stitch(text, placed, shared.value.pattern)
-            encoded.append(shared.value.encode([[text[start:end] for start, end in pairwise(boundaries)]]))
-        return pa.concat_arrays(encoded)
+        parts = ((texts[part].to_pylist(), scans[part]) for part in text_slices(texts, _SLICE_BYTES))
+        return pa.concat_arrays([shared.value.encode([*map(stitched_pieces, *part)]) for part in parts])
 
     # Spark would otherwise encode a text again for each Python step that takes its ids.
     encode_whole, encode_stitched = encode_whole.asNondeterministic(), encode_stitched.asNondeterministic()
@@ -121,14 +169,12 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     These need not be valid UTF-8, since a token can be part of a character. They are null if the list
     is null or holds a null or unknown id.
     """
-    shared = share(docs.sparkSession, vocabulary.tokens())
+    shared = share(docs.sparkSession, vocabulary)
 
     @F.arrow_udf("binary")
     def concatenate(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        tokens = shared.value.take(pa.array(ids, mask=(ids < 0) | (ids >= len(shared.value))))
-        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
+        parts = bounded_slices(lists.value_lengths().fill_null(0).to_numpy(), _SLICE_BYTES)
+        return pa.concat_arrays([shared.value.decode(lists[part]) for part in parts])
 
     return docs.withColumn("decoded", concatenate("ids"))
 
@@ -177,18 +223,3 @@ def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
         if end < size and (rank := rank_of(piece[start : ends[end]])) is not None:
             heapq.heappush(heap, (rank, start, end, ends[end]))
     return [ranks[piece[start:end]] for start, end in enumerate(ends[:size]) if end]
-
-
-class _EncodedPieces(dict):
-    """The packed ids of the pieces that a worker has met, forgotten whenever they fill ``_CACHE_BYTES``."""
-
-    def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        self._ranks, self._bytes = ranks, 0
-
-    def __missing__(self, piece: str) -> bytes:
-        if self._bytes > _CACHE_BYTES:
-            self.clear()
-            self._bytes = 0
-        self[piece] = packed = array("i", merge_bytes(piece.encode(), self._ranks)).tobytes()
-        self._bytes += _CACHE_ENTRY_BYTES + len(piece) + len(packed)
-        return packed

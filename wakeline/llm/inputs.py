@@ -10,6 +10,8 @@ from wakeline.files import Files
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # A file between these sizes is worth several tasks, but likely one Parquet row group, which only one task can read.
 _ONE_TASK_BYTES = 4 * 1024**2
 _ROW_GROUP_BYTES = 128 * 1024**2
@@ -29,6 +31,12 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return docs.repartition(spark.sparkContext.defaultParallelism) if len(docs.inputFiles()) == 1 else docs
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Hand Python smaller batches from now on, unless the session sets their size. Token ids outgrow their text."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "12m")
+
+
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """The tokenizer file ``name`` in ``folder``, by default the one that the variable ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ[TOKENIZER_DIR], name)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm import bpe
 from wakeline.llm.exact_dedup import DigestIndex
-from wakeline.llm.inputs import read_documents, read_table, vocabulary_path
+from wakeline.llm.inputs import limit_arrow_batches, read_documents, read_table, vocabulary_path
 from wakeline.llm.licenses import builtin_licenses, scan_licenses
 from wakeline.llm.line_dedup import remove_repeated_lines
 from wakeline.llm.near_dedup import mark_near_duplicates
@@ -41,6 +41,7 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the number and digest of its token ids, and the digest of the bytes that they decode to."""
+    limit_arrow_batches(spark)
     vocabulary = bpe.Vocabulary.read(vocabulary_path(RANKS_FILE))
     return bpe.decode(bpe.encode(read_documents(spark, folder), vocabulary), vocabulary).select(
         "doc_id",

@@ -7,13 +7,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from wakeline.llm.arrays import bounded_slices, byte_lengths, offsets_of
+from wakeline.llm.arrays import bounded_slices, byte_lengths, joined, offsets_of
 
 # Ids are packed as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
 # So much text repeats most of its words, and needs about ten times its size in memory.
-BATCH_BYTES = 12 * 1024**2
+BATCH_BYTES = 13 * 1024**2
 
 _BYTES_PER_CALL = 8 * 1024
 
@@ -43,7 +43,7 @@ class TextTokenizer:
         """The ids of each text, packed as ``ID_TYPE``. A byte-level tokenizer sees each different word only once."""
         if not self._by_word:
             return [self._encode(text) for text in texts.to_pylist()]
-        data, text_starts = _joined(texts), offsets_of(byte_lengths(texts))
+        data, text_starts = joined(texts), offsets_of(byte_lengths(texts))
         cuts = _sure_boundaries(np.frombuffer(data, np.uint8))
         cuts[text_starts] = True
         word_starts = np.flatnonzero(cuts)
@@ -62,7 +62,7 @@ class TextTokenizer:
         chainable = pc.match_substring_regex(words, _CHAINABLE).to_numpy(zero_copy_only=False)
         order, count = np.argsort(~chainable, kind="stable"), chainable.sum()
         words, sizes = words.take(order), byte_lengths(words)[order]
-        chains = (_joined(words[part]).decode() for part in bounded_slices(sizes[:count], _BYTES_PER_CALL))
+        chains = (joined(words[part]).decode() for part in bounded_slices(sizes[:count], _BYTES_PER_CALL))
         packed = b"".join(map(self._encode, [*chains, *words[count:].to_pylist()]))
         token_starts = offsets_of(self._token_bytes[np.frombuffer(packed, ID_TYPE)])
         return _cut(packed, np.searchsorted(token_starts, offsets_of(sizes)) * ID_TYPE.itemsize).take(np.argsort(order))
@@ -86,10 +86,6 @@ def _within(values: np.ndarray, low: int, high: int) -> np.ndarray:
     return (values >= low) & (values <= high)
 
 
-def _joined(texts: pa.StringArray) -> bytes:
-    return pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts.cast(pa.binary())), b"")[0].as_py()
-
-
 def _cut(data: bytes, starts: np.ndarray) -> pa.BinaryArray:
     """``data`` as the pieces between ``starts``, without a copy."""
     buffers = [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)]
