@@ -97,20 +97,25 @@ def fit_quality_model(
     need a strong one.
     """
     texts, targets = _fetch_within(labelled_sample(docs, labels, sample_rows), sample_rows, sample_bytes)
-    features = _features_of(texts)
+    blocks = [(part, _features_of(texts[part].to_pylist())) for part in text_slices(texts)]
     learns = np.arange(len(targets)) % _CALIBRATION_SHARE != _CALIBRATION_SHARE - 1
 
+    def margins(weights: np.ndarray) -> np.ndarray:
+        return np.concatenate([[], *(features.times(weights) for _, features in blocks)])
+
     def objective(penalty: float, point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, errors = point[:-1], np.zeros(len(targets))
-        loss, errors[learns] = log_loss(features.times(weights)[learns] + point[-1], targets[learns])
-        gradient = sum_by(features.bucket, features.value * errors[features.owner], len(weights))
-        return loss + 0.5 * penalty * np.sum(weights**2), np.append(gradient + penalty * weights, errors.sum())
+        loss, errors[learns] = log_loss(margins(weights)[learns] + point[-1], targets[learns])
+        gradient = np.append(penalty * weights, errors.sum())
+        for part, features in blocks:
+            np.add.at(gradient, features.bucket, features.value * errors[part][features.owner])
+        return loss + 0.5 * penalty * np.sum(weights**2), gradient
 
     fitted, models = np.zeros(2**_FEATURE_BITS + 1), {}
     for penalty in penalties:
         fitted = minimize(partial(objective, penalty), fitted, iterations)
         weights, bias = fitted[:-1].astype(np.float32), fitted[-1]
-        loss, slope, shift = _calibrate(features.times(weights)[~learns] + bias, targets[~learns])
+        loss, slope, shift = _calibrate(margins(weights)[~learns] + bias, targets[~learns])
         models[loss] = QualityModel(weights, slope, slope * bias + shift)
     return models[min(models)]
 
@@ -180,18 +185,14 @@ def _features(characters: Items, all_words: Items, count: int) -> Features:
         cells.append(owner << _FEATURE_BITS | hashes.astype(np.int32) & (2**_FEATURE_BITS - 1))
     cells = np.sort(np.concatenate(cells))
     firsts = np.flatnonzero(starts_run(cells))
-    owner, bucket = np.divmod(cells[firsts].astype(np.int64), 2**_FEATURE_BITS)
+    owner, bucket = np.divmod(cells[firsts], 2**_FEATURE_BITS)
     times = np.diff(firsts, append=len(cells))
-    return Features(count, owner, bucket, np.sqrt(times / sum_by(owner, times, count)[owner]))
+    return Features(count, owner, bucket, np.sqrt(times / sum_by(owner, times, count)[owner], dtype=np.float32))
 
 
-def _features_of(texts: pa.Array) -> Features:
-    entries = []
-    for part in [*text_slices(texts)] or [slice(0, 0)]:
-        characters = code_points(texts[part].to_pylist())
-        _, owner, bucket, value = _features(characters, words(characters), part.stop - part.start)
-        entries.append((owner + part.start, bucket, value))
-    return Features(len(texts), *map(np.concatenate, zip(*entries)))
+def _features_of(texts: list[str]) -> Features:
+    characters = code_points(texts)
+    return _features(characters, words(characters), len(texts))
 
 
 def _fetch_within(sample: DataFrame, max_rows: int, max_bytes: int) -> tuple[pa.Array, np.ndarray]:
