@@ -42,7 +42,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _LOOKAHEAD_CHARS = 4
 
 # The different pieces of so much text are merged together.
-_SLICE_BYTES = 1024**2
+_SLICE_BYTES = 512 * 1024
 
 # Pieces up to this size are merged side by side, one step for all at a time. Longer ones would hold up the rest.
 _SHORT_PIECE_BYTES = 32

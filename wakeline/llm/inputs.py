@@ -34,7 +34,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Hand Python smaller batches from now on, unless the session sets their size. Token ids outgrow their text."""
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, "12m")
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
