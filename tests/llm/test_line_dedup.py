@@ -58,6 +58,17 @@ def test_removed_lines_are_those_of_comparing_all_pairs(spark, edits, tile_lines
     assert {doc_id: row.text for doc_id, row in rows.items()} == without_repeated_lines(docs, edits, 10, 16)
 
 
+def test_a_short_line_that_many_documents_share_stays_once_and_matches_only_exactly(spark):
+    docs = [(doc_id, f"Home\nPage {doc_id}\n \n|") for doc_id in range(60)]
+
+    rows = rows_of(remove_repeated_lines(frame_of(spark, docs)))
+
+    assert_rows(
+        [(row.doc_id, row.text, row.n_removed_lines) for row in rows],
+        [(*docs[0], 0), *((doc_id, f"Page {doc_id}\n ", 2) for doc_id in range(1, 60))],
+    )
+
+
 def test_odd_rows_keep_their_defined_lines(spark):
     line, own, long, blank = prose(1, 10), prose(2, 10), prose(3, 30_000), " " * 30
     docs = [(1, None), (2, ""), (None, line), (3, f"{line}\n{blank}\nok\n{blank}\nok\n"), (4, own), (4, own)]
@@ -68,7 +79,8 @@ def test_odd_rows_keep_their_defined_lines(spark):
     assert_rows(
         [(row.doc_id, row.text, row.n_lines, row.n_removed_lines) for row in rows],
         [
-            *((1, "", 0, 0), (2, "", 0, 0), (None, "", 1, 1), (*docs[3], 6, 0), (4, own, 1, 0), (4, own, 1, 0)),
+            *((1, "", 0, 0), (2, "", 0, 0), (None, "", 1, 1), (4, own, 1, 0), (4, own, 1, 0)),
+            (3, f"{line}\n{blank}\nok\n{blank}\n", 6, 1),
             *((5, f"{long}\n!!!{long}", 3, 1), (6, "", 20_000, 20_000)),
         ],
     )

@@ -48,7 +48,7 @@ def test_repeated_span_removal(spark, folder, docs):
 
 def test_repeated_line_removal_leaves_each_line_once(spark, folder, docs):
     rows = queries.repeated_line_removal(spark, str(folder)).collect()
-    lines = [line for row in rows for line in row.text.split("\n") if len(line.strip()) >= 10]
+    lines = [line for row in rows for line in row.text.split("\n") if line.strip()]
     assert len(rows) == len(docs) and len(lines) == len(set(lines))
 
 

@@ -29,14 +29,15 @@ _ENTRY = ["id", "place", "length", "parities"]
 
 
 def remove_repeated_lines(
-    docs: DataFrame, max_edits: int = 2, min_chars: int = 10, min_fuzzy_chars: int = 24, tile_lines: int = 500
+    docs: DataFrame, max_edits: int = 2, min_chars: int = 1, min_fuzzy_chars: int = 24, tile_lines: int = 500
 ) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, and with ``n_lines`` (before) and ``n_removed_lines``.
 
     Lines end at ``\\n`` and are ordered by ``doc_id``, then by their place in the text. A line goes if an
     earlier line of the input equals it, or is within ``max_edits`` insertions, deletions and replacements
-    of characters while both have ``min_fuzzy_chars``. Blank lines and those under ``min_chars`` always
-    stay. An empty text has no lines. A repeated row is one document listed twice: both get the same result.
+    of characters while both have ``min_fuzzy_chars``. Blank lines always stay. Any other exact repeat
+    goes however short it is, unless ``min_chars`` is raised to spare the lines under that length.
+    An empty text has no lines. A repeated row is one document listed twice: both get the same result.
     ``tile_lines`` is the share of a crowded index entry that one task probes, and does not change the result.
     """
     if not 0 <= max_edits <= edit_distance.MAX_EDITS or min_fuzzy_chars <= max_edits:
