@@ -1,7 +1,7 @@
 import random
 
 from tests.llm.corpus import by_id, frame_of, prose, rows_of
-from wakeline.llm.toxicity import Training, fit_toxicity_model, score_toxicity
+from wakeline.llm.toxicity import Training, fit_toxicity_model, hashed_terms, score_toxicity
 from wakeline.runtime import local_frame
 
 # Made-up words that stand for two insults and two groups. Each insult is toxic only with its own group.
@@ -29,6 +29,30 @@ def test_pairs_of_terms_are_learned_where_single_weights_fail(spark):
     assert held_out_accuracy(spark, Training(rank=0)) < 0.8
 
 
+def test_a_group_word_that_is_frequent_in_clean_texts_counts_beside_its_insult(spark):
+    # Made up for the test: every text names a group, and most toxic ones are so for the invented word "vrask".
+    draw, docs, labels = random.Random(2), [], []
+    for doc_id in range(2400):
+        insult, group = draw.randrange(2), draw.randrange(2)
+        insulting, cursing = draw.random() < 0.25, draw.random() < 0.2
+        docs.append((doc_id, f"{prose(doc_id, 15)} {GROUPS[group]} {INSULTS[insult] * insulting} {'vrask' * cursing}"))
+        labels.append((doc_id, int(cursing or (insulting and insult == group))))
+    corpus = frame_of(spark, docs)
+
+    rows = by_id(score_toxicity(corpus, fit_toxicity_model(corpus, labels_of(spark, labels[:1800]))))
+
+    assert sum(rows[doc_id].predicted == label for doc_id, label in labels[1800:]) / 600 > 0.99
+
+
+def test_every_telling_term_is_kept_however_many_there_are(spark):
+    marks = " ".join(f"w{number}" for number in range(800))
+    docs = [(doc_id, f"{prose(doc_id, 15)} {marks * (doc_id % 2)}") for doc_id in range(40)]
+
+    model = fit_toxicity_model(frame_of(spark, docs), labels_of(spark, [(doc_id, doc_id % 2) for doc_id in range(40)]))
+
+    assert set(hashed_terms([marks]).value) <= set(model.terms)
+
+
 def test_odd_rows_are_scored_by_their_whole_text(spark):
     docs = [(doc_id, f"{prose(doc_id, 15)} {INSULTS[0] * (doc_id % 4 == 0)}") for doc_id in range(200)]
     labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(200)] + [(None, 1), (1, None), (2, 0), (999, 1)]

@@ -5,7 +5,8 @@ their vectors to its log odds. So the model can learn that an insult and the nam
 together although neither is alone.
 
 A long text holds thousands of harmless terms, whose noise would drown a few telling ones. Spark
-therefore first counts all terms of the training texts, and the model gets those that depend on the label.
+therefore first counts all terms of the training texts, and the model gets those that depend on the label:
+in all texts, or in the texts that hold such a term. The second kind may say nothing on its own.
 """
 
 from __future__ import annotations
@@ -18,17 +19,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import Items, code_points, hash_runs, map_slices, starts_run, to_lists
+from wakeline.llm.arrays import (
+    Items,
+    bounded_slices,
+    code_points,
+    hash_runs,
+    map_slices,
+    offsets_of,
+    starts_run,
+    to_lists,
+    unfold,
+)
 from wakeline.llm.fitting import labelled_sample, log_loss, minimize, sigmoid, sum_by
 from wakeline.llm.frames import readable_text, store, with_fields
 
 # The first letters of a word are a term too, so that what is learnt about it carries over to its other forms.
 _STEM_LENGTH = 5
 
+# A task counts about so many pairs of terms at a time, which bounds its working memory.
+_SLICE_PAIRS = 65_536
+
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. The fit itself sees at most ``sample_rows`` texts and ``max_terms`` terms of each.
+    """How a model is fitted. The fit itself sees at most ``sample_rows`` texts, with all their telling terms.
 
     ``min_evidence`` is the G statistic from which a term counts as dependent on the label; by chance, one
     term in a thousand reaches the default. In a large sample so do common words that hardly matter, so a term
@@ -37,7 +51,6 @@ class Training:
     """
 
     sample_rows: int = 30_000
-    max_terms: int = 1_024
     min_evidence: float = 10.83
     min_odds_ratio: float = 2.0
     rank: int = 4
@@ -80,19 +93,12 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
         return map_slices(lambda part: to_lists(hashed_terms(part), len(part)), texts)
 
     sample = labelled_sample(docs, labels, training.sample_rows)
-    examples = store(sample.select(terms_of("text").alias("terms"), "label").distinct(), "toxicity-examples")
-    terms = _telling_terms(examples, training)
-
-    @F.arrow_udf("array<long>")
-    def numbers_of(lists: pa.Array) -> pa.Array:
-        owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-        return to_lists(_known(Items(owner, lists.flatten().to_numpy()), terms), len(lists))
-
-    rows = examples.select(numbers_of("terms").alias("present"), "label", F.xxhash64("terms", "label").alias("draw"))
-    rows = rows.orderBy("draw").limit(training.sample_rows).toArrow()
-    lists = rows["present"].combine_chunks()
-    present = Items(lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy())
-    return _fit(terms, present, rows["label"].to_numpy(), training)
+    examples = sample.select(terms_of("text").alias("terms"), "label").distinct()
+    examples = store(examples.withColumn("draw", F.xxhash64("terms", "label")), "toxicity-examples")
+    alone = _telling_terms(examples, training)
+    terms = np.union1d(alone, _partners(examples, alone, training))
+    _, present, targets = _collect(examples, terms, training.sample_rows)
+    return _fit(terms, present, targets, training)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, threshold: float = 0.7) -> DataFrame:
@@ -127,8 +133,24 @@ def _known(found: Items, terms: np.ndarray) -> Items:
     return Items(found.owner[known], places[known])
 
 
+def _items_of(lists: pa.Array) -> Items:
+    return Items(np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy())
+
+
+def _collect(examples: DataFrame, terms: np.ndarray, max_rows: int) -> tuple[np.ndarray, Items, np.ndarray]:
+    """The sorted draws of the examples, the places in ``terms`` of the terms that each holds, and their labels."""
+
+    @F.arrow_udf("array<long>")
+    def numbers_of(lists: pa.Array) -> pa.Array:
+        return to_lists(_known(_items_of(lists), terms), len(lists))
+
+    rows = examples.select(numbers_of("terms").alias("present"), "label", "draw")
+    rows = rows.orderBy("draw").limit(max_rows).toArrow()
+    return rows["draw"].to_numpy(), _items_of(rows["present"].combine_chunks()), rows["label"].to_numpy()
+
+
 def _telling_terms(examples: DataFrame, training: Training) -> np.ndarray:
-    """The terms whose presence depends most on the label, by the G test of their two-by-two table."""
+    """The terms whose presence depends on the label, by the G test of their two-by-two table."""
     texts, toxic_texts = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     counts = examples.select(F.explode("terms").alias("term"), "label").groupBy("term")
     counts = counts.agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
@@ -143,8 +165,56 @@ def _telling_terms(examples: DataFrame, training: Training) -> np.ndarray:
     overall = log_likelihood(F.lit(toxic_texts), F.lit(texts))
     evidence = 2 * (log_likelihood(*holding) + log_likelihood(*lacking) - overall)
     matters = F.abs(log_odds(*holding) - log_odds(*lacking)) >= math.log(training.min_odds_ratio)
-    telling = counts.where(matters & (evidence >= training.min_evidence)).orderBy(evidence.desc(), "term")
-    return np.sort(np.array([row.term for row in telling.take(training.max_terms)], np.int32))
+    telling = counts.where(matters & (evidence >= training.min_evidence)).select("term")
+    return np.sort(np.array([row.term for row in telling.collect()], np.int32))
+
+
+def _partners(examples: DataFrame, anchors: np.ndarray, training: Training) -> np.ndarray:
+    """The terms whose presence depends on the label among the texts that hold one of the ``anchors``.
+
+    Every pair of a term and an anchor is tested, but pairs are too many to shuffle. A task gets the
+    texts of each of its terms, knows the anchors of every text, and counts its pairs a slice at a time.
+    """
+    if not len(anchors):
+        return anchors
+    draws, present, labels = _collect(examples, anchors, training.sample_rows)
+    sizes = np.bincount(present.owner, minlength=len(draws))
+    starts, cells = offsets_of(sizes), 2 * present.value + labels[present.owner]
+    totals = np.bincount(cells, minlength=2 * len(anchors)).reshape(-1, 2).T
+    # A term is tested once for each anchor. The further evidence keeps its chance of passing by luck as in one test.
+    min_evidence = training.min_evidence + 2 * math.log(len(anchors))
+
+    def telling(terms: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        run, place = unfold(sizes[texts])
+        keys = np.sort(2 * len(anchors) * terms[run] + cells[starts[texts][run] + place])
+        firsts = np.flatnonzero(starts_run(keys >> 1))
+        toxic = np.add.reduceat(keys & 1, firsts)
+        holding = np.array([np.diff(firsts, append=len(keys)) - toxic, toxic])
+        term, anchor = np.divmod(keys[firsts] >> 1, len(anchors))
+        return term[_differ(holding, totals[:, anchor] - holding, min_evidence, training.min_odds_ratio)]
+
+    @F.arrow_udf("boolean")
+    def is_partner(lists: pa.Array) -> pa.Array:
+        held, found = _known(_items_of(lists), draws), np.zeros(len(lists), bool)
+        for part in bounded_slices(sum_by(held.owner, sizes[held.value], len(lists)), _SLICE_PAIRS):
+            own = slice(*np.searchsorted(held.owner, [part.start, part.stop]))
+            found[telling(held.owner[own], held.value[own])] = True
+        return pa.array(found)
+
+    texts = examples.select(F.explode("terms").alias("term"), "draw").groupBy("term")
+    partners = texts.agg(F.collect_list("draw").alias("draws")).where(is_partner("draws")).select("term")
+    return np.array([row.term for row in partners.collect()], np.int32)
+
+
+def _differ(holding: np.ndarray, lacking: np.ndarray, min_evidence: float, min_odds_ratio: float) -> np.ndarray:
+    """Whether each two-by-two table passes the G test and the test of odds. The rows count clean and toxic texts."""
+
+    def log_likelihood(counts: np.ndarray) -> np.ndarray:
+        return np.sum(counts * np.log(np.maximum(counts, 1) / np.maximum(counts[0] + counts[1], 1)), axis=0)
+
+    evidence = 2 * (log_likelihood(holding) + log_likelihood(lacking) - log_likelihood(holding + lacking))
+    odds_ratio = (holding[1] + 0.5) * (lacking[0] + 0.5) / ((holding[0] + 0.5) * (lacking[1] + 0.5))
+    return (evidence >= min_evidence) & (np.maximum(odds_ratio, 1 / odds_ratio) >= min_odds_ratio)
 
 
 def _fit(terms: np.ndarray, present: Items, targets: np.ndarray, training: Training) -> FactorizationMachine:
