@@ -5,9 +5,11 @@ from hashlib import sha256
 import pytest
 
 from tests.llm import brute_force
+from tests.llm.corpus import frame_of
 from tests.support.duck import assert_same_as_sql, fetch
 from tests.support.rows import assert_rows
 from wakeline.llm import queries
+from wakeline.llm.exact_dedup import DigestIndex
 
 
 @pytest.fixture
@@ -33,6 +35,29 @@ def test_a_job_matches_its_sql_in_all_that_is_not_learned(spark, folder, query,
     assert_same_as_sql(query(spark, str(folder)).drop(*learned), statement, folder)
 
 
+def test_exact_duplicates_meet_a_filled_index_and_are_counted_over_all_batches(spark, tmp_path, monkeypatch):
+    docs = [(1, "a"), (2, "b"), (2, "b"), (3, "a"), (7, "a"), (8, "c"), (9, "b"), (None, "c"), (None, "d")]
+    frame_of(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    unseen, known = DigestIndex.unseen, []
+
+    def counting(index, rows):
+        new = unseen(index, rows)
+        known.append(rows.count() - new.count())
+        return new
+
+    monkeypatch.setattr(DigestIndex, "unseen", counting)
+    expected = [(1, 1, 3, True), (3, 1, 3, False), (7, 1, 3, False), (8, 8, 2, True), (None, 8, 2, False)]
+    expected += [(2, 2, 3, True), (2, 2, 3, False), (9, 2, 3, False), (None, None, 1, True)]
+
+    assert_rows(queries.exact_duplicates(spark, str(tmp_path)).drop("text_sha256"), expected)
+    assert known == [0, 2]
+
+
+def test_an_empty_table_has_no_exact_duplicates(spark, tmp_path):
+    frame_of(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    assert queries.exact_duplicates(spark, str(tmp_path)).isEmpty()
+
+
 def test_near_duplicate_classes(spark, folder, docs):
     classes = queries.near_duplicate_classes(spark, str(folder)).select("doc_id", "class_id")
     assert_rows(classes, brute_force.near_duplicate_classes(docs).items())

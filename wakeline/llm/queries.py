@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm import bpe
 from wakeline.llm.exact_dedup import DigestIndex
+from wakeline.llm.frames import look_up, store
 from wakeline.llm.inputs import limit_arrow_batches, read_documents, read_table, vocabulary_path
 from wakeline.llm.licenses import builtin_licenses, scan_licenses
 from wakeline.llm.line_dedup import remove_repeated_lines
@@ -115,8 +116,20 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document with the one that stays for its text, after all have been added to a new digest index."""
-    return DigestIndex(spark, scratch_path(spark, "digest-index")).add(read_documents(spark, folder))
+    """Each document with the one that stays for its text, after all have been added to a new digest index.
+
+    The lower half of the ids fills the index, and the rest is deduplicated against it. Null ids come in the
+    second batch, so the smallest id of a text stays. ``group_size`` counts the rows of both batches.
+    """
+    docs, doc_id = read_documents(spark, folder), F.col("doc_id")
+    middle = F.lit(docs.agg(F.percentile_approx(doc_id, 0.5)).first()[0])
+    index = DigestIndex(spark, scratch_path(spark, "digest-index"))
+    first = index.add(docs.where(doc_id <= middle))
+    second = index.add(docs.where((doc_id > middle) | doc_id.isNull()))
+
+    judged = store(first.unionByName(second).drop("group_size"), "judged-documents")
+    sizes = judged.groupBy("text_sha256").agg(F.count("*").alias("group_size"))
+    return look_up(judged, sizes, ["text_sha256"]).select(*first.columns)
 
 
 EXACT_DUPLICATES_SQL = r"""
