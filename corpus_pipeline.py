@@ -21,7 +21,7 @@ from wakeline.llm.near_dedup import mark_near_duplicates
 from wakeline.llm.packing import pack_documents
 from wakeline.llm.quality import fit_quality_model, judge_quality
 from wakeline.llm.queries import END_OF_DOCUMENT_ID, TOKENIZER_FILE
-from wakeline.llm.span_dedup import remove_repeated_spans
+from wakeline.llm.span_dedup import PASSAGE_WORDS, remove_repeated_spans
 from wakeline.llm.tokens import TextTokenizer
 
 _HAS_A_WORD = r"text RLIKE '\\S'"
@@ -44,8 +44,8 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 400 bytes that occurs twice, and then drop the documents that have no word left."""
-    return _on_texts(docs, lambda texts: remove_repeated_spans(texts).where(_HAS_A_WORD))
+    """Cut out every string of 400 bytes or of 50 words that occurs twice, and drop the documents with no word left."""
+    return _on_texts(docs, lambda texts: remove_repeated_spans(texts, min_words=PASSAGE_WORDS).where(_HAS_A_WORD))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -50,6 +50,23 @@ def without_repeated_spans(docs, window):
     return results
 
 
+def repeated_passages(docs, window):
+    """For each document, the runs of words that lie in repeated windows of words, as (start, end) in bytes."""
+    found = [list(re.finditer(rb"[^\x20\x09-\x0D]+", (text or "").encode())) for _, text in docs]
+    split = [[match[0] for match in matches] for matches in found]
+    windows = [[tuple(words[at : at + window]) for at in range(len(words) - window + 1)] for words in split]
+    counts = Counter(words for own in windows for words in own)
+    results = []
+    for matches, own in zip(found, windows):
+        covered = bytearray(len(matches))
+        for at, words in enumerate(own):
+            if counts[words] > 1:
+                covered[at : at + window] = b"\1" * window
+        runs = [run.span() for run in re.finditer(b"\1+", covered)]
+        results.append([(matches[first].start(), matches[after - 1].end()) for first, after in runs])
+    return results
+
+
 def edit_distance(left, right):
     row = list(range(len(right) + 1))
     for number, character in enumerate(left, start=1):

@@ -46,6 +46,18 @@ def test_every_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path):
     assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == texts
 
 
+def test_a_repeated_passage_of_many_short_words_is_cut(spark, tmp_path):
+    passage = prose(1, 51)
+    assert len(passage.encode()) < 390
+    texts = {1: f"{prose(2, 60)} < {passage} >", 2: f"[ {passage} ] {prose(3, 60)}", 3: prose(4, 120)}
+    docs = local_frame(spark, [(doc_id, text, "mine", len(text)) for doc_id, text in texts.items()], DOCUMENTS)
+
+    rows = corpus_pipeline.cut_repeated_spans(spark, docs, str(tmp_path)).collect()
+
+    left = {doc_id: text.replace(passage, "") for doc_id, text in texts.items()}
+    assert sorted(rows) == [(doc_id, text, "mine", len(text)) for doc_id, text in left.items()]
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "sequence_id", "ids").isEmpty()

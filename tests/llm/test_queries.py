@@ -5,7 +5,7 @@ from hashlib import sha256
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.corpus import frame_of
+from tests.llm.corpus import frame_of, prose
 from tests.support.duck import assert_same_as_sql, fetch
 from tests.support.rows import assert_rows
 from wakeline.llm import queries
@@ -71,6 +71,25 @@ def test_repeated_span_removal(spark, folder, docs):
     )
 
 
+def test_repeated_passages_under_400_bytes_are_reported_but_not_removed(spark, tmp_path):
+    short, long = prose(1, 51), prose(2, 120)
+    docs = [(1, f"< {short} >"), (None, f"[ {short} ]"), (2, long), (2, long), (2, prose(3, 60)), (3, None)]
+    frame_of(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    size = len(short.encode())
+    assert size < 390
+    passages = [(1, size)] * 2 + [(1, len(long.encode()))] * 2 + [(0, 0)] * 2
+    expected = []
+    for (doc_id, text), found in zip(docs, passages, strict=True):
+        data = (text or "").encode()
+        n_removed, n_spans, kept = (len(data), 1, b"") if text == long else (0, 0, data)
+        expected.append((doc_id, len(data), n_removed, n_spans, sha256(kept).hexdigest(), *found))
+
+    result = queries.repeated_span_removal(spark, str(tmp_path))
+
+    assert result.columns == "doc_id n_bytes n_removed n_spans kept_sha256 n_passages n_passage_bytes".split()
+    assert_rows(result, expected)
+
+
 def test_repeated_line_removal_leaves_each_line_once(spark, folder, docs):
     rows = queries.repeated_line_removal(spark, str(folder)).collect()
     lines = [line for row in rows for line in row.text.split("\n") if line.strip()]

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.llm import brute_force
 from tests.llm.brute_force import without_repeated_spans
 from tests.llm.corpus import frame_of, prose, rows_of
 from tests.support.rows import assert_rows
@@ -75,6 +76,51 @@ def test_a_passage_in_very_many_contexts_is_split_without_losing_a_match(spark):
     assert_like_brute_force(rows, docs, 48)
 
 
+def assert_cut_by_both_rules(rows, docs, min_bytes, min_words):
+    expected, passages = [], brute_force.repeated_passages(docs, min_words)
+    for (doc_id, text), (_, runs, _), own in zip(docs, without_repeated_spans(docs, min_bytes), passages, strict=True):
+        gone = {at for start, end in runs + own for at in range(start, end)}
+        expected.append((doc_id, bytes(byte for at, byte in enumerate((text or "").encode()) if at not in gone)))
+    assert any(passages)
+    assert_rows([(row.doc_id, row.kept_bytes) for row in rows], expected)
+    assert all(row.n_bytes - row.n_removed == len(row.kept_bytes) for row in rows)
+
+
+def test_passages_go_by_their_number_of_words_whatever_divides_them(spark):
+    passage, too_short, halved, number = prose(1, 50), prose(2, 49), prose(3, 60).split(), "1234567890" * 40
+    rewrapped, letters = passage.replace(" ", " \r\n\t"), " ".join(random.Random(1).choices("abcdefgh", k=50))
+    docs = [
+        *((1, None), (2, ""), (3, " " * 300), (None, f"< {passage} >"), (4, f"\n[  {rewrapped}"), (5, passage)),
+        *((6, f"( {too_short} )"), (7, f"- {too_short} -"), (8, f"x{passage}"), (9, passage.replace(" ", "\xa0"))),
+        *((10, "a " * 50), (11, "b " * 51), (12, "c d " * 20_000), (13, letters), (13, letters), (13, prose(4, 70))),
+        *((14, " ".join(halved[:30])), (15, " ".join(halved[30:])), (16, " ".join(halved))),
+        *((17, f"{prose(5, 30_000)} ! {prose(5, 55)} ?"), (18, f"<{number}> {passage}"), (19, f"[{number}]")),
+    ]
+    assert_cut_by_both_rules(rows_of(remove_repeated_spans(frame_of(spark, docs), min_words=50)), docs, 400, 50)
+
+
+def test_words_in_very_many_contexts_and_layouts_are_split_without_losing_a_match(spark):
+    draw, passage = random.Random(1), prose(1, 24).split()
+
+    def quoted(words):
+        before, after = (draw.choices("xyz", k=draw.randrange(12)) for _ in range(2))
+        return "".join(word + draw.choice([" ", "\n", "  "]) for word in before + words + after)
+
+    docs = [(number, quoted(passage[number % 3 : 24 - number % 5 * 2])) for number in range(150)]
+    rows = rows_of(remove_repeated_spans(frame_of(spark, docs), merge_bytes=200, min_words=20))
+    assert_cut_by_both_rules(rows, docs, 400, 20)
+
+
+def test_long_texts_of_few_words_have_no_passage(spark):
+    docs = [(1, " " * 200), (2, "x" * 200 + " y")]
+    assert_rows(remove_repeated_spans(frame_of(spark, docs), min_words=50).select("doc_id", "text"), docs)
+
+
+def test_a_passage_needs_a_word(spark):
+    with pytest.raises(ValueError):
+        remove_repeated_spans(frame_of(spark, []), min_words=0)
+
+
 def test_the_text_loses_the_characters_that_a_cut_goes_through(spark):
     # In UTF-8, "é" and "ĩ" end in the same byte, and "ä" and "ö" begin with the same one.
     rows = rows_of(remove_repeated_spans(frame_of(spark, [(1, "üé12345678äü"), (2, "ñĩ12345678öñ")]), min_bytes=8))

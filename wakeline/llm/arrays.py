@@ -104,10 +104,14 @@ def code_points(texts: list[str]) -> Items:
     return Items(owner, np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32))
 
 
+def in_word(codes: np.ndarray) -> np.ndarray:
+    """Whether each character or byte is other than the blank and the controls from tab to carriage return."""
+    return (codes != 0x20) & ((codes < 0x09) | (codes > 0x0D))
+
+
 def words(characters: Items) -> Items:
-    """A hash of each run of characters other than the blank and the controls from tab to carriage return."""
-    codes = characters.value
-    return hash_runs(characters, (codes != 0x20) & ((codes < 0x09) | (codes > 0x0D)))
+    """A hash of each run of characters that are ``in_word``."""
+    return hash_runs(characters, in_word(characters.value))
 
 
 def hash_runs(characters: Items, wanted: np.ndarray, stem_length: int | None = None) -> Items:

@@ -9,7 +9,7 @@ the step at which a block splits gives the common prefix. Here each step doubles
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -81,14 +81,16 @@ def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> Interleave
     return Interleave(rows, common_prefix)
 
 
-def repeated_spans(segments: Sequence[bytes], copies: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """Segment, start and end of each run of ``window``-byte strings that occur more than once.
+def repeated_spans(
+    segments: Sequence[Sequence], copies: np.ndarray, window: int, encode: Callable[..., np.ndarray] = symbols_of
+) -> tuple[np.ndarray, ...]:
+    """Segment, start and end of each run of strings of ``window`` symbols that occur more than once.
 
-    A segment stands for so many ``copies`` of itself.
+    A segment stands for so many ``copies`` of itself. Its symbols are bytes, unless ``encode`` takes others.
     """
     count = min(len(segments), max(2, sum(map(len, segments)) // SHARD_BYTES))
     dealt = np.concatenate([np.arange(shard, len(segments), count) for shard in range(count)])
-    shards = [build_shard(symbols_of(segments[shard::count])) for shard in range(count)]
+    shards = [build_shard(encode(segments[shard::count])) for shard in range(count)]
     merged = merge_transforms([shard.transform for shard in shards], window)
     shard_starts = offsets_of([len(shard.positions) for shard in shards])
     positions = np.concatenate([shard.positions + start for shard, start in zip(shards, shard_starts)])[merged.rows]
@@ -107,6 +109,16 @@ def repeated_spans(segments: Sequence[bytes], copies: np.ndarray, window: int) -
     return dealt[segment], first - bounds[segment], after - 1 + window - bounds[segment]
 
 
+def repeated_word_spans(segments: Sequence[bytes], copies: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """The ``repeated_spans`` with a symbol for each different word. Window, starts and ends count words."""
+    numbers = {b"": END}
+
+    def encode(shard: Sequence[list[bytes]]) -> np.ndarray:
+        return np.array([numbers.setdefault(word, len(numbers)) for words in shard for word in (*words, b"")])
+
+    return repeated_spans([segment.split() for segment in segments], copies, window, encode)
+
+
 class _Ties:
     """The blocks of an order whose entries are equal so far. Splitting them reorders the entries in place."""
 

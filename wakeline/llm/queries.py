@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from wakeline.llm import bpe
 from wakeline.llm.exact_dedup import DigestIndex
-from wakeline.llm.frames import look_up, store
+from wakeline.llm.frames import ROW_KEY, join_by_row, look_up, row_key, store
 from wakeline.llm.inputs import limit_arrow_batches, read_documents, read_table, vocabulary_path
 from wakeline.llm.licenses import builtin_licenses, scan_licenses
 from wakeline.llm.line_dedup import remove_repeated_lines
 from wakeline.llm.near_dedup import mark_near_duplicates
 from wakeline.llm.packing import pack_documents
 from wakeline.llm.quality import COUNTS, fit_quality_model, judge_quality
-from wakeline.llm.span_dedup import remove_repeated_spans
+from wakeline.llm.span_dedup import remove_repeated_spans, repeated_passages
 from wakeline.llm.tokens import TextTokenizer
 from wakeline.llm.toxicity import fit_toxicity_model, score_toxicity
 from wakeline.llm.urls import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, label_by_host_words
@@ -141,14 +141,27 @@ WINDOW same AS (PARTITION BY text_sha256)
 
 
 def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """For each document, how much of it lies in repeated strings of 400 bytes, and the digest of the rest."""
-    return remove_repeated_spans(read_documents(spark, folder)).select(
+    """For each document, how much of it lies in repeated strings of 400 bytes, and the digest of the rest.
+
+    Fifty words can take fewer bytes than that. So ``n_passages`` and ``n_passage_bytes`` tell how much of it lies in
+    repeated passages of 50 words, removed or not.
+    """
+    docs = read_documents(spark, folder)
+    passages = repeated_passages(docs)
+    digests = remove_repeated_spans(docs.select(*row_key(), "doc_id", "text")).select(
+        *ROW_KEY,
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+    found = F.coalesce("passages", F.array())
+    counts = {
+        "n_passages": F.size(found).cast("long"),
+        "n_passage_bytes": F.aggregate(found, F.lit(0).cast("long"), lambda sum, span: sum + span.end - span.start),
+    }
+    return join_by_row(digests, passages, how="left").withColumns(counts).drop(*ROW_KEY, "passages")
 
 
 def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:

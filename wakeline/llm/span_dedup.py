@@ -11,11 +11,14 @@ Equal windows only need to meet each other, so the corpus is first divided by co
    Burrows-Wheeler transforms (see ``bwt``).
 4. An anchor with too many different segments, as in a passage that a third of all documents quote,
    is divided again by longer anchors. The longest is the whole window, so no group stays large.
+
+Passages of many words are found in the same way, with words as the symbols in the place of bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +26,20 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import bounded_slices, byte_lengths, mix, offsets_of, starts_run, text_slices, unfold
-from wakeline.llm.bwt import repeated_spans
+from wakeline.llm.arrays import (
+    Items,
+    bounded_slices,
+    byte_lengths,
+    hash_runs,
+    in_word,
+    joined,
+    mix,
+    offsets_of,
+    starts_run,
+    text_slices,
+    unfold,
+)
+from wakeline.llm.bwt import repeated_spans, repeated_word_spans
 from wakeline.llm.frames import (
     ROW_KEY,
     join_by_row,
@@ -37,32 +52,54 @@ from wakeline.llm.frames import (
     with_results,
 )
 
+# So many words in a row do not recur by chance, however few bytes they take.
+PASSAGE_WORDS = 50
+
 _DIGEST = ["digest", "digest_tag"]
+_MERGE_BYTES = 128 * 1024
+# A segment's `start` counts symbols, its `offset` and `length` bytes.
 _SEGMENTS = (
-    "row_id long, row_tag long, copies long, start int, length int, anchor long, recurs boolean, "
+    "row_id long, row_tag long, copies long, start int, offset int, length int, anchor long, recurs boolean, "
     "digest long, digest_tag long"
 )
+_SPANS = "row_id long, row_tag long, start long, end long"
+
+
+class _Words(NamedTuple):
+    """The hash of each word and where it starts and ends in its text, and the ``bounds`` of each text's words."""
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    bounds: np.ndarray
 
 
-def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400, merge_bytes: int = 128 * 1024) -> DataFrame:
+def remove_repeated_spans(
+    docs: DataFrame, min_bytes: int = 400, merge_bytes: int = _MERGE_BYTES, min_words: int | None = None
+) -> DataFrame:
     """Cut out each byte covered by a string of ``min_bytes`` UTF-8 bytes that also starts anywhere else.
 
     All occurrences go, the first one too. They may overlap and lie in the same document, but never span
-    two. A repeated row counts as a second occurrence. A text shorter than ``min_bytes`` stays as it is.
+    two. A repeated row counts as a second occurrence. A text shorter than ``min_bytes`` has no such string.
     ``merge_bytes`` is how much one merge takes in, and does not change the result.
 
+    With ``min_words``, each passage of so many words that also starts anywhere else goes too, whatever
+    white space divides its words. Both rules judge the input, not what the other one leaves.
+
     The result is ``docs`` with ``n_bytes``, ``n_removed``, ``spans`` (``start`` and ``end`` of each
     maximal removed run, from 0, end excluded) and ``kept_bytes``. ``text`` becomes what is left,
     without the characters that a cut went through.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be positive")
+    spans = _find_spans(_texts(docs, min_bytes), min_bytes, _anchor_lengths(min_bytes), merge_bytes, by_words=False)
+    if min_words:
+        spans = spans.union(_find_passages(docs, min_words, merge_bytes))
     # Inside a lambda the name `text` would mean the new column, so the bytes get a name of their own.
     held = unused_name(docs, "data")
     docs, data = docs.withColumn(held, whole_text().cast("binary")), F.col(held)
-    texts = docs.select(*row_key(), data.alias("data"), F.lit(1).cast("long").alias("copies"))
-    anchor_lengths = sorted({max(min_bytes // 4, 1), max(min_bytes * 15 // 16, 1), min_bytes})
-    spans = _find_spans(texts.where(F.length("data") >= min_bytes), min_bytes, anchor_lengths, merge_bytes)
 
     def remainder(found: Column) -> dict[str, Column]:
         removed = F.coalesce(found["spans"], F.array())
@@ -77,36 +114,87 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400, merge_bytes: in
     return with_results(docs, store(_maximal_runs(spans), "spans"), remainder).drop(held)
 
 
-def _find_spans(texts: DataFrame, window: int, anchor_lengths: Sequence[int], merge_bytes: int) -> DataFrame:
-    """``ROW_KEY``, ``start`` and ``end`` of spans, perhaps overlapping, that cover all repeated windows."""
+def repeated_passages(docs: DataFrame, min_words: int = PASSAGE_WORDS, merge_bytes: int = _MERGE_BYTES) -> DataFrame:
+    """What ``remove_repeated_spans`` would cut for ``min_words``, without cutting it.
+
+    Each document that has any gets one row: its ``ROW_KEY`` and its ``passages``, the ``start`` and ``end``
+    in bytes of each maximal run of words that lie in repeated passages.
+    """
+    if min_words < 1:
+        raise ValueError("min_words must be positive")
+    return _maximal_runs(_find_passages(docs, min_words, merge_bytes)).withColumnRenamed("spans", "passages")
+
+
+def _texts(docs: DataFrame, min_bytes: int) -> DataFrame:
+    texts = docs.select(*row_key(), whole_text().cast("binary").alias("data"), F.lit(1).cast("long").alias("copies"))
+    return texts.where(F.length("data") >= min_bytes)
+
+
+def _anchor_lengths(window: int) -> list[int]:
+    return sorted({max(window // 4, 1), max(window * 15 // 16, 1), window})
+
+
+def _find_passages(docs: DataFrame, window: int, merge_bytes: int) -> DataFrame:
+    """``ROW_KEY``, and ``start`` and ``end`` in bytes, of each run of words that lie in repeated windows of words."""
+
+    def in_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in text_slices(batch["data"])):
+            words = _words_of(rows["data"])
+            owner, _ = unfold(rows["spans"].value_lengths().to_numpy())
+            first, after = (words.bounds[owner] + edge.to_numpy() for edge in rows["spans"].flatten().flatten())
+            edges = {"start": words.starts[first], "end": words.ends[after - 1]}
+            yield pa.record_batch({name: rows[name].take(owner) for name in ROW_KEY} | edges)
+
+    texts = _texts(docs, min_bytes=2 * window - 1)
+    runs = _maximal_runs(_find_spans(texts, window, _anchor_lengths(window), merge_bytes, by_words=True))
+    return store(join_by_row(texts, store(runs, "word-spans")).mapInArrow(in_bytes, _SPANS), "passages")
+
+
+def _words_of(texts: pa.Array) -> _Words:
+    sizes, codes = byte_lengths(texts), np.frombuffer(joined(texts), np.uint8)
+    owner, wanted = np.repeat(np.arange(len(texts), dtype=np.int32), sizes), in_word(codes)
+    words, offsets = hash_runs(Items(owner, codes), wanted), offsets_of(sizes)
+    begins = starts_run(wanted) | starts_run(owner)
+    starts, ends = np.flatnonzero(wanted & begins), np.flatnonzero(wanted & np.roll(begins, -1)) + 1
+    before = offsets[words.owner]
+    return _Words(words.value, starts - before, ends - before, np.searchsorted(starts, offsets))
+
+
+def _find_spans(
+    texts: DataFrame, window: int, anchor_lengths: Sequence[int], merge_bytes: int, by_words: bool
+) -> DataFrame:
+    """``ROW_KEY``, ``start`` and ``end`` of spans of symbols, perhaps overlapping, that cover all repeated windows."""
     anchor_length, *longer = anchor_lengths
 
     def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (_segments(batch[part], window, anchor_length) for part in text_slices(batch["data"]))
+            yield from (_segments(batch[part], window, anchor_length, by_words) for part in text_slices(batch["data"]))
 
     segments = store(texts.mapInArrow(cut_segments, _SEGMENTS), "segments")
     pieces = _fetch_distinct(segments, texts)
     is_crowded = (F.col("anchor_bytes") > merge_bytes) & F.lit(bool(longer))
-    found = _merge_by_anchor(pieces.where(~is_crowded), window, merge_bytes)
+    found = _merge_by_anchor(pieces.where(~is_crowded), window, merge_bytes, by_words)
     crowded = pieces.where(is_crowded).select(*_DIGEST, "data", "copies").toDF(*ROW_KEY, "data", "copies")
     if not crowded.isEmpty():
-        found = found.union(_find_spans(crowded, window, longer, merge_bytes))
+        found = found.union(_find_spans(crowded, window, longer, merge_bytes, by_words))
 
     placed = look_up(segments, _maximal_runs(found).toDF(*_DIGEST, "spans"), _DIGEST)
     each = placed.select(*ROW_KEY, "start", F.explode("spans").alias("span"))
     return each.selectExpr(*ROW_KEY, "start + span.start AS start", "start + span.end AS end")
 
 
-def _segments(texts: pa.RecordBatch, window: int, anchor_length: int) -> pa.RecordBatch:
-    """The segments of texts that all have a whole window. ``recurs`` marks those that hold their anchor twice."""
-    data = b"".join(texts["data"].to_pylist())
-    bounds = offsets_of(byte_lengths(texts["data"]))
-    hashes = _substring_hashes(data, anchor_length)
+def _segments(texts: pa.RecordBatch, window: int, anchor_length: int, by_words: bool) -> pa.RecordBatch:
+    """The segments of the texts that have a whole window. ``recurs`` marks those that hold their anchor twice."""
+    if by_words:
+        data, starts, ends, bounds = _words_of(texts["data"])
+        hashes = _longer_hashes(data, 1, anchor_length)
+    else:
+        data, bounds = b"".join(texts["data"].to_pylist()), offsets_of(byte_lengths(texts["data"]))
+        hashes = _substring_hashes(data, anchor_length)
     anchors = _sliding_minimum(hashes, window - anchor_length + 1)
 
     # Windows that reach into the next text form runs of their own, which are dropped.
-    after_last = bounds[1:] - window + 1
+    after_last = np.maximum(bounds[1:] - window + 1, bounds[:-1])
     edges = np.union1d(np.flatnonzero(starts_run(anchors)), np.concatenate([bounds[:-1], after_last]))
     owner = np.searchsorted(bounds, edges[:-1], "right") - 1
     inside = edges[:-1] < after_last[owner]
@@ -121,18 +209,24 @@ def _segments(texts: pa.RecordBatch, window: int, anchor_length: int) -> pa.Reco
     end = after - 1 + window
     digests = b"".join([xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(first.tolist(), end.tolist())])
     digest, digest_tag = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+    start = first - bounds[owner]
+    offset, length = (starts[first], ends[end - 1] - starts[first]) if by_words else (start, end - first)
     return pa.record_batch(
         {name: texts[name].take(owner) for name in (*ROW_KEY, "copies")}
-        | {"start": (first - bounds[owner]).astype(np.int32), "length": (end - first).astype(np.int32)}
+        | {"start": start.astype(np.int32), "offset": offset.astype(np.int32), "length": length.astype(np.int32)}
         | {"anchor": anchors[first].view(np.int64), "recurs": recurs, "digest": digest, "digest_tag": digest_tag}
     )
 
 
 def _substring_hashes(data: bytes, length: int) -> np.ndarray:
-    """A hash of the ``length`` bytes from each position on, built from the hashes of its halves."""
+    """A hash of the ``length`` bytes from each position on."""
     covered = min(length, 8)
     eights = np.ndarray(len(data) - covered + 1, "<u8", data + bytes(8), strides=1)
-    hashes = mix(eights << (64 - 8 * covered))
+    return _longer_hashes(mix(eights << (64 - 8 * covered)), covered, length)
+
+
+def _longer_hashes(hashes: np.ndarray, covered: int, length: int) -> np.ndarray:
+    """Hashes of ``length`` symbols from those of ``covered`` ones, each built from the hashes of its halves."""
     while covered < length:
         step = min(covered, length - covered)
         hashes = hashes[:-step] * np.uint64(0xD1342543DE82EF95) + hashes[step:]
@@ -156,33 +250,33 @@ def _fetch_distinct(segments: DataFrame, texts: DataFrame) -> DataFrame:
     shared = segments.groupBy("anchor").agg(occurrences.alias("occurrences")).where("occurrences > 1")
     distinct = (
         look_up(segments, shared.select("anchor"), ["anchor"], "left_semi")
-        .groupBy("anchor", *_DIGEST, "length")
-        .agg(F.sum("copies").alias("copies"), F.min(F.struct(*ROW_KEY, "start")).alias("at"))
+        .groupBy("anchor", *_DIGEST)
+        .agg(F.sum("copies").alias("copies"), F.min(F.struct(*ROW_KEY, "offset", "length")).alias("at"))
     )
-    distinct = store(distinct, "distinct-segments")
+    distinct = store(distinct.select("anchor", *_DIGEST, "copies", "at.*"), "distinct-segments")
     sized = look_up(distinct, distinct.groupBy("anchor").agg(F.sum("length").alias("anchor_bytes")), ["anchor"])
 
     kept = ["anchor", "anchor_bytes", *_DIGEST, "copies"]
-    wanted = sized.select("at.*", "length", *kept).groupBy(*ROW_KEY)
-    wanted = wanted.agg(F.collect_list(F.struct("start", "length", *kept)).alias("wanted"))
+    wanted = sized.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("offset", "length", *kept)).alias("wanted"))
     each = join_by_row(texts, wanted).select("data", F.inline("wanted"))
-    return store(each.select(*kept, F.expr("substring(data, start + 1, length) AS data")), "pieces")
+    return store(each.select(*kept, F.expr("substring(data, `offset` + 1, length) AS data")), "pieces")
 
 
-def _merge_by_anchor(pieces: DataFrame, window: int, merge_bytes: int) -> DataFrame:
+def _merge_by_anchor(pieces: DataFrame, window: int, merge_bytes: int, by_words: bool) -> DataFrame:
     """The repeated spans of ``pieces``, each under the digest of its piece in the place of a ``ROW_KEY``."""
+    merge = repeated_word_spans if by_words else repeated_spans
 
     def merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded_slices(batch["anchor_bytes"].to_numpy(), merge_bytes):
                 digest, digest_tag, copies, data = batch["pieces"][part].flatten().flatten()
-                piece, start, end = repeated_spans(data.to_pylist(), copies.to_numpy(), window)
+                piece, start, end = merge(data.to_pylist(), copies.to_numpy(), window)
                 spans = [digest.take(piece), digest_tag.take(piece), start, end]
                 yield pa.record_batch(spans, [*ROW_KEY, "start", "end"])
 
     piece = F.struct(*_DIGEST, "copies", "data")
     groups = pieces.dropDuplicates(_DIGEST).groupBy("anchor", "anchor_bytes").agg(F.collect_list(piece).alias("pieces"))
-    return groups.mapInArrow(merge_shards, "row_id long, row_tag long, start long, end long")
+    return groups.mapInArrow(merge_shards, _SPANS)
 
 
 def _maximal_runs(spans: DataFrame) -> DataFrame:
