@@ -58,6 +58,16 @@ def test_a_repeated_passage_of_many_short_words_is_cut(spark, tmp_path):
     assert sorted(rows) == [(doc_id, text, "mine", len(text)) for doc_id, text in left.items()]
 
 
+def test_a_document_is_dropped_only_if_a_repeated_passage_is_all_that_it_holds(spark, tmp_path):
+    passage, own = prose(1, 51), prose(2, 60)
+    texts = {1: passage.replace(" ", "\n"), 2: f"{own} {passage}"}
+    docs = local_frame(spark, [(doc_id, text, "mine", len(text)) for doc_id, text in texts.items()], DOCUMENTS)
+
+    rows = corpus_pipeline.cut_repeated_spans(spark, docs, str(tmp_path)).collect()
+
+    assert rows == [(2, f"{own} ", "mine", len(own) + 1)]
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "sequence_id", "ids").isEmpty()
