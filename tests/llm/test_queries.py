@@ -71,6 +71,15 @@ def test_repeated_span_removal(spark, folder, docs):
     )
 
 
+def test_repeated_passages_are_counted_like_brute_force(spark, folder, docs):
+    passages = brute_force.repeated_passages(docs, 50)
+    assert any(passages)
+    assert_rows(
+        queries.repeated_span_removal(spark, str(folder)).select("doc_id", "n_passages", "n_passage_bytes"),
+        [(doc_id, len(runs), sum(end - start for start, end in runs)) for (doc_id, _), runs in zip(docs, passages)],
+    )
+
+
 def test_repeated_passages_under_400_bytes_are_reported_but_not_removed(spark, tmp_path):
     short, long = prose(1, 51), prose(2, 120)
     docs = [(1, f"< {short} >"), (None, f"[ {short} ]"), (2, long), (2, long), (2, prose(3, 60)), (3, None)]
