@@ -19,7 +19,8 @@ def monitor(spark, warehouse):
 
 
 def changes_in(spark, hours):
-    return log_of(spark, [(number, 0, UPDATE, 1, "") for number in hours])
+    """Changes that arrive in this order. Several files would be written side by side, and arrive in any."""
+    return log_of(spark, [(number, 0, UPDATE, 1, "") for number in hours]).coalesce(1)
 
 
 def raised(monitor):
